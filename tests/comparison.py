@@ -5,17 +5,21 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 _TOLERANCE = 1e-9
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement over views of a data folder's tables."""
+    """Run a statement over a data folder's tables.
+
+    They are loaded through Arrow, as DuckDB trusts Parquet statistics, which leave NaN out.
+    """
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            source = table / "*.parquet" if table.is_dir() else table
-            connection.read_parquet(str(source)).create_view(table.stem)
+            if table.stem in sql:
+                connection.from_arrow(pq.read_table(table)).create(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

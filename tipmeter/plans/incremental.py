@@ -18,6 +18,8 @@ from tipmeter.operators.summaries import monthly_summary
 from tipmeter.plans.ingest import store_training_table, training_table
 from tipmeter.runtime.scratch import materialize
 from tipmeter.schemas import DOUBLE, INT, LONG, STRING, WALL_CLOCK
+from tipmeter.sources.conform import require_input
+from tipmeter.sources.monthly_table import Month, in_months
 from tipmeter.sources.snapshots import Snapshots, upsert
 from tipmeter.sources.trip_data import TripData
 from tipmeter.sources.trips import FIRST_EDITION
@@ -39,7 +41,7 @@ def _names(files: list[Row]) -> list[str]:
     return [file.source_file for file in files]
 
 
-def _months(files: list[Row]) -> list[tuple[str, int]]:
+def _months(files: list[Row]) -> list[Month]:
     return [(file.taxi_type, file.pickup_month) for file in files]
 
 
@@ -57,12 +59,15 @@ class ResumableBuild:
         """Build every file not yet finished, or only those up to `through_month`.
 
         Output that was written but not recorded is replaced. So is a month that now belongs to
-        another file, because a late delivery has shifted the positions.
+        another file, because a late or withdrawn delivery has shifted the positions.
         """
         files = data.files.select(*_FILE.names)
+        run = 1
+        if self._progress.exists():
+            run += self._finished().agg(F.max("finished_in_run")).first()[0] or 0
+            self._empty_months_without_a_file(files)
         if through_month is not None:
             files = files.where(F.col("pickup_month") <= through_month)
-        run = (self._finished().agg(F.max("finished_in_run")).first()[0] or 0) + 1
 
         def pending() -> DataFrame:
             unfinished = files.join(self._finished(), _FILE.names, "left_anti")
@@ -82,6 +87,14 @@ class ResumableBuild:
         counts = stored.agg(trip_count(), distinct_trips, tipped_count())
         return self._finished().join(counts, list(MONTH_KEY), "left").fillna(0)
 
+    def _empty_months_without_a_file(self, files: DataFrame) -> None:
+        def orphaned() -> DataFrame:
+            return self._finished().join(files, list(MONTH_KEY), "left_anti")
+
+        for step in _in_steps(orphaned, FILES_PER_STEP):
+            self.table.empty_months(_months(step))
+            self._progress.commit(finished=self._finished().where(~in_months(_months(step))))
+
     def _finished(self) -> DataFrame:
         return self._progress.read("finished")
 
@@ -101,15 +114,16 @@ class ReissuableTable:
 
     def build(self, data: TripData) -> None:
         """Start over from the first delivery of every file."""
-        stored = store_training_table(data, self._folder)
-        none_replaced = self._state.read("replaced").limit(0)
-        self._state.commit(replaced=none_replaced, summary=monthly_summary(stored))
+        store_training_table(data, self._folder)
+        self._start_record()
 
     def apply(self, data: TripData, reissues: DataFrame) -> None:
         """Replace each reissued monthly file by its newest edition, unless a later one is in use.
 
         An edition is a whole file, so its month is replaced even if no trip of it is clean.
         """
+        if not self._state.exists():
+            self._start_record()
         editions = reissues.groupBy(*_FILE_KEY).agg(F.max("edition").alias("edition"))
         offered = materialize(editions.join(data.files, _FILE_KEY), "offered-editions")
         offered = offered.select(*_FILE.names, "edition")
@@ -124,7 +138,7 @@ class ReissuableTable:
             trips = join_lookup(reissues, due, [*_FILE_KEY, "edition"], "inner")
             self.table.replace_months(model_table(trips, data.lookup), _months(step))
 
-            refreshed = monthly_summary(self.table.read_months(_months(step)))
+            refreshed = monthly_summary(self.table.read().where(in_months(_months(step))))
             untouched = self._state.read("summary").join(due, list(MONTH_KEY), "left_anti")
             self._state.commit(
                 replaced=upsert(self._state.read("replaced"), due, MONTH_KEY),
@@ -140,6 +154,12 @@ class ReissuableTable:
             .select(*MONTH_KEY, edition, *schemas.TIP_MEASURES.names, "avg_fare_amount")
         )
 
+    def _start_record(self) -> None:
+        """Summarise the stored table, taking all its months to be first deliveries."""
+        require_input(self.table.spark, self.table.path)
+        none_replaced = self._state.read("replaced").limit(0)
+        self._state.commit(replaced=none_replaced, summary=monthly_summary(self.table.read()))
+
 
 class MergedZoneSummary:
     """A zone summary stored as sums, so that new files add to it and old ones are not reread.

@@ -1,9 +1,12 @@
-"""Scratch space in the cluster's shared checkpoint folder."""
+"""Intermediate tables, and scratch space for them in the cluster's shared checkpoint folder."""
 
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tipmeter.errors import TipmeterError
 from tipmeter.runtime.filesystem import NewFolder
@@ -27,6 +30,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def constant_table(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    """A few rows as part of the plan, so that their size is known and no Python worker starts."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return the rows as stored."""
     rows.write.mode("overwrite").parquet(path)

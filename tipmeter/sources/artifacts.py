@@ -53,7 +53,8 @@ class ArtifactFolder:
     def read_table(self, name: str) -> DataFrame:
         schema = TABLES[name].schema
         with self._reading(name, "csv") as path:
-            _require_names(name, csv_header(self.spark, path), schema)
+            if (header := csv_header(self.spark, path)) != schema.names:
+                raise ArtifactError(name, f"has the columns {header}, not {schema.names}")
             rows = read_csv(self.spark, path, schema)
             _parse_fully(rows)
         return rows
@@ -71,16 +72,14 @@ class ArtifactFolder:
         filesystem.write_text(self.spark, f"{self.path}/{METRICS}.json", text + "\n")
 
     def read_metrics(self) -> DataFrame:
-        def per_service(text: DataFrame, figures: T.DataType) -> DataFrame:
-            parsed = F.from_json("value", T.MapType(schemas.STRING, figures), {"mode": "FAILFAST"})
-            return text.select(F.explode(parsed).alias("taxi_type", "figures"))
-
         with self._reading(METRICS, "json") as path:
-            text = self.spark.read.text(path, wholetext=True)
-            for row in per_service(text, T.MapType(schemas.STRING, schemas.DOUBLE)).collect():
-                if set(row.figures or ()) != set(schemas.METRICS.names):
-                    raise ArtifactError(METRICS, f"has other figures for {row.taxi_type}")
-        return per_service(text, schemas.METRICS).select("taxi_type", "figures.*")
+            text = filesystem.read_text(self.spark, path)
+            written = json.loads(text)
+        if not (isinstance(written, dict) and all(map(_holds_the_metrics, written.values()))):
+            raise ArtifactError(METRICS, f"does not give {schemas.METRICS.names} per service")
+        by_service = F.from_json(F.lit(text), T.MapType(schemas.STRING, schemas.METRICS))
+        rows = self.spark.range(1).select(F.explode(by_service).alias("taxi_type", "figures"))
+        return rows.select("taxi_type", "figures.*")
 
     def write_notes(self, text: str) -> None:
         filesystem.write_text(self.spark, f"{self.path}/{NOTES}.md", text)
@@ -96,13 +95,16 @@ class ArtifactFolder:
             raise ArtifactError(name, f"is missing: there is no {path}")
         try:
             yield path
-        except (PySparkException, Py4JJavaError, UnicodeDecodeError) as error:
+        except (PySparkException, Py4JJavaError, ValueError) as error:
             raise ArtifactError(name, f"is unreadable at {path}") from error
 
 
-def _require_names(artifact: str, found: list[str], schema: T.StructType) -> None:
-    if found != schema.names:
-        raise ArtifactError(artifact, f"has the columns {found}, not {schema.names}")
+def _holds_the_metrics(figures: object) -> bool:
+    return (
+        isinstance(figures, dict)
+        and set(figures) == set(schemas.METRICS.names)
+        and all(isinstance(figure, int | float | None) for figure in figures.values())
+    )
 
 
 def _parse_fully(rows: DataFrame) -> None:

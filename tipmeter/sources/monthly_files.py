@@ -4,7 +4,6 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from tipmeter.errors import InputError
 from tipmeter.operators.joins import join_lookup
 from tipmeter.operators.reshape import union_all
 from tipmeter.runtime.concurrency import concurrently
+from tipmeter.runtime.scratch import constant_table
 from tipmeter.sources.conform import conform, require_columns
 from tipmeter.sources.trips import OPTIONAL_COLUMNS, harmonize
 
@@ -23,6 +23,8 @@ _MONTH_BITS, _PART_BITS, _ROW_BITS = 10, 20, 33
 # Spark spells the same location 'file:///a' in a listing and 'file:/a' in row metadata.
 _URI_SCHEME = r"^[^/]*/+"
 
+_PARTS = schemas.struct(part=schemas.STRING, source_file=schemas.STRING, first_trip_id=schemas.LONG)
+
 
 def read_monthly_files(
     spark: SparkSession, folder: str, months: Mapping[str, int], service: Service
@@ -34,7 +36,7 @@ def read_monthly_files(
     """
     schema = schemas.service_trips(service)
     if not months:
-        return harmonize(spark.createDataFrame([], schema), service)
+        return harmonize(constant_table(spark, [], schema), service)
 
     files = concurrently(spark, lambda name: spark.read.parquet(f"{folder}/{name}"), months)
     derived_or_optional = ("trip_id", "source_file", *OPTIONAL_COLUMNS)
@@ -67,7 +69,7 @@ def _part_index(
             }
             for place, path in enumerate(paths)
         ]
-    return spark.createDataFrame(pa.Table.from_pylist(index))
+    return constant_table(spark, index, _PARTS)
 
 
 def _identify(scan: DataFrame, parts: DataFrame) -> DataFrame:

@@ -3,12 +3,21 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipmeter.config import MONTH_KEY
 from tipmeter.runtime import filesystem
+from tipmeter.runtime.scratch import constant_table
+
+# A service and one of its months.
+Month = tuple[str, int]
+
+
+def in_months(months: Iterable[Month]) -> Column:
+    """A filter on service and month, which prunes the partitions of a stored table."""
+    return F.concat_ws("/", *MONTH_KEY).isin([f"{service}/{month}" for service, month in months])
 
 
 @dataclass(frozen=True)
@@ -26,25 +35,23 @@ class MonthlyTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def read_months(self, months: Iterable[tuple[str, int]]) -> DataFrame:
-        """The rows of some (service, month) pairs."""
-        wanted = [f"{taxi_type}/{month}" for taxi_type, month in months]
-        return self.read().where(F.concat_ws("/", *MONTH_KEY).isin(wanted))
-
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self._overwrite(rows, "static")
         return self.read()
 
-    def replace_months(self, rows: DataFrame, months: Iterable[tuple[str, int]]) -> None:
-        """Make `rows` the content of the given (service, month) pairs and touch no others."""
+    def replace_months(self, rows: DataFrame, months: Iterable[Month]) -> None:
+        """Make `rows` the content of the given months and touch no others."""
         emptied = {month for month in months if filesystem.exists(self.spark, self._folder(*month))}
         if emptied:
             emptied -= set(map(tuple, rows.select(*MONTH_KEY).distinct().collect()))
         self._overwrite(rows, "dynamic")
         # A dynamic overwrite passes over the months that receive no rows.
-        for month in emptied:
-            nothing = rows.select(*self.schema.names).drop(*MONTH_KEY).limit(0)
+        self.empty_months(emptied)
+
+    def empty_months(self, months: Iterable[Month]) -> None:
+        for month in months:
+            nothing = constant_table(self.spark, [], self.schema).drop(*MONTH_KEY)
             nothing.write.mode("overwrite").parquet(self._folder(*month))
 
     def _folder(self, taxi_type: str, pickup_month: int) -> str:

@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from tipmeter.config import SERVICE_NAMES, SERVICES, YEAR, Service
 from tipmeter.errors import InputError
 from tipmeter.operators.reshape import union_all
 from tipmeter.runtime import filesystem
+from tipmeter.runtime.scratch import constant_table
 from tipmeter.sources.conform import read_parquet, require_input
 from tipmeter.sources.monthly_files import read_monthly_files
 from tipmeter.sources.trips import (
@@ -98,11 +98,8 @@ class PublishedFiles(TripData):
 
     @cached_property
     def listing(self) -> DataFrame:
-        columns = {
-            "file_name": [entry.name for entry in self._entries],
-            "delivered_at": [entry.modified_at for entry in self._entries],
-        }
-        return self.spark.createDataFrame(pa.table(columns), schemas.FILE_LISTING)
+        rows = [{"file_name": each.name, "delivered_at": each.modified_at} for each in self._entries]
+        return constant_table(self.spark, rows, schemas.FILE_LISTING)
 
     @cached_property
     def lookup(self) -> DataFrame:
