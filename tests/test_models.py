@@ -68,13 +68,25 @@ def test_unseen_null_and_unsplittable_levels_set_no_slot(spark):
         trips = [{**others, **numbers, "vendor_id": vendor} for vendor in vendors]
         return frame(spark, trips, schemas.FEATURE_COLUMNS)
 
-    encoder = Encoder.learn(rows("a", "a", '"é', '"é', '"é', "rare"), min_trips=2)
-    vectors = [row[VECTOR] for row in encoder.encode(rows('"é', "a", "rare", "A", None)).collect()]
-    assert [list(vector.toArray()[6:8]) for vector in vectors] == [[1, 0], [0, 1]] + [[0, 0]] * 3
-    assert list(vectors[0].toArray()[:6]) == [1, 2, 3, 4, 5, 1e300]
+    encoder = Encoder.learn(rows(*["a", '"é', "c"] * 2, '"é', "rare"), leaf_trips=2)
+    encoded = encoder.encode(rows('"é', "a", "c", "rare", "A", None)).collect()
+    vectors = [list(row[VECTOR]) for row in encoded]
+    assert [vector[6:8] for vector in vectors] == [[1, 0], [0, 1], [-1, 0]] + [[0, 0]] * 3
+    assert vectors[0][:6] == [1, 2, 3, 4, 5, 1e300]
     assert len(vectors[0]) == len(encoder.slot_features) == 6 + 2 + 7
 
 
+@pytest.mark.parametrize("generous", ["0", "3"])
+def test_one_split_sets_either_level_of_a_shared_slot_apart(learnable_table, generous):
+    vendor = (F.col("trip_id") % 6).cast("string")
+    target = F.when(vendor == generous, 3.0).otherwise(1.0)
+    trips = learnable_table.withColumns(
+        {"vendor_id": vendor, "tip_given": F.lit(1), "log_tip_amount": target}
+    )
+    stump = fit_stage(trips, REGRESSOR, replace(DEFAULT_SETTINGS, max_rounds=1, max_depth=1))
+    assert stump.predict(trips).where("predicted_log_tip != log_tip_amount").count() == 0
+
+
 def test_a_model_depends_on_its_own_fit_trips_alone(learnable_table, models, small_trees):
     """A refit in another layout, with all other labels changed, scores like the saved model."""
     own = F.expr("taxi_type = 'yellow' AND pickup_month <= 10")

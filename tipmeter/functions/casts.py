@@ -10,19 +10,12 @@ from pyspark.sql import types as T
 # Spark's own cast would also accept forms such as 'NaN', 'Infinity', '2d' and '0x1p3'.
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
-_LARGEST_FEATURE = 1e300
-
 
 def nan_to_null(value: Column | str) -> Column:
     """Spark orders NaN above every number and averages it in; null is skipped as missing."""
     return F.nanvl(value, F.lit(None))
 
 
-def finite(value: Column | str) -> Column:
-    """A number that is not null, with infinities made merely huge, as MLlib rejects them."""
-    return F.least(F.greatest(value, F.lit(-_LARGEST_FEATURE)), F.lit(_LARGEST_FEATURE))
-
-
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of strings, sent to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

@@ -21,8 +21,8 @@ _CLASS_PROBABILITIES = "_probabilities"
 
 # Every tree level is a Spark job, so small fits are fastest in a few tasks. The limits do not
 # depend on the cluster, which keeps the partitioning, and with it the model, reproducible.
-_MIN_TRIPS_PER_TASK = 20_000
-_MAX_TRIPS_PER_TASK = 250_000
+_MIN_TRIPS_PER_TASK = 100_000
+_MAX_TRIPS_PER_TASK = 500_000
 _TASKS_OF_A_SMALL_FIT = 8
 
 
@@ -109,14 +109,15 @@ def fit_stage(
 
     leaf_trips = max(settings.min_leaf_trips, math.ceil(settings.min_leaf_share * total))
     encoder = Encoder.learn(trips, leaf_trips)
-    booster = _booster(stage, settings, leaf_trips)
     # MLlib samples rows by position to choose its thresholds, so positions are fixed by trip id.
-    arranged = trips.repartition(_task_count(total), "trip_id").sortWithinPartitions("trip_id")
-    encoded = encoder.encode(arranged).select(VECTOR, TARGETS[stage], _HELD_BACK).persist()
-    try:
-        trees = _boost(booster, encoded, settings, can_stop_early=0 < held_back < total)
-    finally:
-        encoded.unpersist()
+    encoded = (
+        encoder.number_levels(trips)
+        .repartition(_task_count(total), "trip_id")
+        .sortWithinPartitions("trip_id")
+        .select(encoder.vector(), TARGETS[stage], _HELD_BACK)
+    )
+    booster = _booster(stage, settings, leaf_trips)
+    trees = _boost(booster, encoded, settings, can_stop_early=0 < held_back < total)
     return StageModel(stage, encoder, trees)
 
 
@@ -145,7 +146,8 @@ def _booster(
         "seed": settings.seed,
     }
     if stage == CLASSIFIER:
-        return GBTClassifier(lossType="logistic", **shared).setProbabilityCol(_CLASS_PROBABILITIES)
+        classifier = GBTClassifier(lossType="logistic", predictionCol="", **shared)
+        return classifier.setRawPredictionCol("").setProbabilityCol(_CLASS_PROBABILITIES)
     return GBTRegressor(lossType="squared", predictionCol="predicted_log_tip", **shared)
 
 

@@ -1,21 +1,33 @@
-"""The feature vector of one fitted stage: unscaled numbers, then one-hot categories."""
+"""The input vector of one fitted stage: unscaled numbers, then one-hot categories.
 
+MLlib's trees store and visit every slot of every trip, so their cost grows with the width of the
+vector. Two things narrow it without changing which splits a tree can make:
+
+- A level with fewer trips than the smallest leaf can never be split off, and gets no slot.
+- A feature's levels exclude each other, so two of them share a slot, one as +1 and one as -1. A
+  threshold above zero splits off the first, and a threshold below zero the second.
+"""
+
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipmeter.config import CATEGORICAL_FEATURES, NUMERIC_FEATURES, RIDE_SIZE_FEATURES
-from tipmeter.functions.casts import finite, text_array
+from tipmeter.config import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from tipmeter.functions.casts import text_array
 from tipmeter.operators.reshape import feature_levels
 
 VECTOR = "_features"
 
+# MLlib rejects infinite values, and to a tree this is just as large.
+_LARGEST_NUMBER = 1e300
+
 
 @dataclass(frozen=True)
 class Encoder:
-    """Maps each categorical feature to the levels that have a slot, in slot order.
+    """The levels that each categorical feature has slots for.
 
     Any other value, null included, leaves all of the feature's slots at zero.
     """
@@ -23,16 +35,14 @@ class Encoder:
     levels: dict[str, list[str]]
 
     @classmethod
-    def learn(cls, trips: DataFrame, min_trips: int) -> "Encoder":
-        """Give a slot to every level with at least `min_trips` trips, the commonest first.
+    def learn(cls, trips: DataFrame, leaf_trips: int) -> "Encoder":
+        """Find the levels that can fill a leaf: at most `trips / leaf_trips` per feature.
 
-        With `min_trips` at the smallest leaf size this loses nothing, because no split can set a
-        rarer level apart. It keeps the vector narrow, which matters as MLlib stores every slot
-        of every trip, and it limits a feature to `trips / min_trips` collected levels.
+        The commonest come first, where looking them up is quickest.
         """
         counts = feature_levels(trips, CATEGORICAL_FEATURES, keep=[])
         counts = counts.groupBy("feature", "level_name").agg(F.count("*").alias("trips"))
-        frequent = counts.where(F.col("trips") >= min_trips).collect()
+        frequent = counts.where(F.col("trips") >= leaf_trips).collect()
         levels = {feature: [] for feature in CATEGORICAL_FEATURES}
         for level in sorted(frequent, key=lambda row: (-row.trips, row.level_name)):
             levels[level.feature].append(level.level_name)
@@ -41,34 +51,40 @@ class Encoder:
     @property
     def slot_features(self) -> list[str]:
         """The feature that each slot of the vector belongs to."""
-        one_hot = (feature for feature, levels in self.levels.items() for _ in levels)
+        one_hot = (name for name, width in self._widths().items() for _ in range(width))
         return [*NUMERIC_FEATURES, *one_hot]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector to batch or streaming rows whose numeric features are not null."""
-        numbers = {
-            f"_{feature}": finite(feature) if feature in RIDE_SIZE_FEATURES else F.col(feature)
-            for feature in NUMERIC_FEATURES
-        }
-        coded = [feature for feature, levels in self.levels.items() if levels]
-        one_hot = [f"_{feature}_slots" for feature in coded]
-        inputs = rows.withColumns(numbers).select("*", *map(self._level_index, coded))
-        if coded:
-            indexes = [f"_{feature}" for feature in coded]
-            encoder = OneHotEncoder(inputCols=indexes, outputCols=one_hot, dropLast=True)
-            inputs = encoder.fit(inputs).transform(inputs)
-        assembler = VectorAssembler(inputCols=[*numbers, *one_hot], outputCol=VECTOR)
-        # Without slot metadata, trees test a slot by a threshold instead of a slower set lookup.
-        return assembler.transform(inputs).select(*rows.columns, VECTOR).withMetadata(VECTOR, {})
-
-    def _level_index(self, feature: str) -> Column:
-        """The level's slot, or the index after the last one, which one-hot encoding drops.
-
-        Declaring the number of indexes spares `OneHotEncoder` a scan.
-        """
-        levels = self.levels[feature]
-        position = F.coalesce(F.array_position(text_array(levels), F.col(feature)), F.lit(0))
-        indexes = len(levels) + 1
-        declared = {"ml_attr": {"type": "nominal", "num_vals": indexes}}
-        index = F.pmod(position - 1, F.lit(indexes)).cast("double")
-        return index.alias(f"_{feature}", metadata=declared)
+        """Add the vector to batch or streaming rows whose numeric features are not missing."""
+        return self.number_levels(rows).select(*rows.columns, self.vector())
+
+    def number_levels(self, rows: DataFrame) -> DataFrame:
+        """Add each level's number from 1, or 0 without a slot: the compact form to shuffle."""
+        return rows.withColumns(
+            {
+                f"_{name}": F.zeroifnull(F.array_position(text_array(levels), F.col(name)))
+                for name, levels in self.levels.items()
+            }
+        )
+
+    def vector(self) -> Column:
+        """The vector of a row that has been through `number_levels`."""
+        # `transform` also keeps this projection out of whole-stage code generation, which would
+        # fuse it into one method too large for the JVM to compile and run several times slower.
+        numbers = F.transform(F.array(*NUMERIC_FEATURES), _finite)
+        categories = (F.expr(_slots(f"int(_{name})", n)) for name, n in self._widths().items())
+        return array_to_vector(F.concat(numbers, *categories)).alias(VECTOR)
+
+    def _widths(self) -> dict[str, int]:
+        return {name: math.ceil(len(levels) / 2) for name, levels in self.levels.items() if levels}
+
+
+def _finite(number: Column) -> Column:
+    return F.least(F.greatest(number, F.lit(-_LARGEST_NUMBER)), F.lit(_LARGEST_NUMBER))
+
+
+def _slots(level: str, width: int) -> str:
+    """SQL for one feature's slots. The first `width` levels set theirs to +1, the rest to -1."""
+    slot = f"pmod({level} - 1, {width})"
+    value = f"CASE WHEN {level} = 0 THEN 0D WHEN {level} <= {width} THEN 1D ELSE -1D END"
+    return f"array_repeat(0D, {slot}) || array({value}) || array_repeat(0D, {width - 1} - {slot})"
