@@ -109,7 +109,9 @@ def arrow_table(rows: Sequence[dict], schema: T.StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Sequence[dict], schema: T.StructType | None = None) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Sequence[dict], schema: T.StructType | None = None
+) -> DataFrame:
     table = arrow_table(rows, schema) if schema else pa.Table.from_pylist(list(rows))
     return spark.createDataFrame(table, schema)
 
@@ -182,12 +184,14 @@ def learnable_trips(per_month: int = 150) -> list[dict]:
                 zone, code = draw.choice([1, 1, 1, 2, 3, 5]), draw.choice([1, 1, 1, 5])
                 fare = round(draw.uniform(4, 80), 2)
                 tipped = draw.random() < (0.3 if zone == 2 or code == 5 else 0.95)
+                minutes = draw.uniform(3, 50)
+                start = datetime(2025, month, draw.randint(1, 4), draw.randrange(24))
                 trips.append(
                     trip(
                         service.name,
                         month,
-                        minutes=draw.uniform(3, 50),
-                        pickup_datetime=datetime(2025, month, draw.randint(1, 4), draw.randrange(24)),
+                        minutes,
+                        pickup_datetime=start,
                         pulocationid=zone,
                         dolocationid=draw.randint(1, 12),
                         ratecodeid=code,
@@ -228,9 +232,10 @@ def awkward_trips(count: int = 1500) -> list[dict]:
     trips = []
     for _ in range(count):
         month = draw.choice([1, 2, 3, 5, 6, 7, 8, 9, 10, 11, 12, 13])
+        day, hour = draw.randint(1, 20), draw.randint(7, 9)
         usual = {
-            "pickup_datetime": datetime(2025, min(month, 12), draw.randint(1, 20), draw.randint(7, 9)),
-            "pulocationid": draw.choice([1, 1, 1, 1, 1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9, 10, 77, None]),
+            "pickup_datetime": datetime(2025, min(month, 12), day, hour),
+            "pulocationid": draw.choice([1] * 6 + [2, 2, 3, 4, 5, 6, 7, 8, 9, 10, 77, None]),
             "dolocationid": draw.randint(1, 5),
             "fare_amount": draw.randint(5, 30) * 1.0,
             "tip_amount": draw.choice([0.0, 1.0, 2.35, 3.3, round(draw.uniform(1, 9), 2)]),

@@ -16,7 +16,8 @@ def spark():
     """A session in a time zone with daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "3g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")

@@ -68,7 +68,7 @@ def test_metrics_are_one_json_object_with_whole_counts(artifacts):
         assert row[1:7] == (12, 24, 4, 1800, 1500, 300)
 
 
-def test_a_rebuild_replaces_everything_and_retires_old_models(spark, artifacts, small_trees, tmp_path):
+def test_a_rebuild_replaces_all_and_retires_old_models(spark, artifacts, small_trees, tmp_path):
     folder = copy_of(artifacts, tmp_path / "artifacts")
     yellow = [row for row in learnable_trips() if row["taxi_type"] == "yellow"]
     data_dir = write_tables(tmp_path / "data", yellow)

@@ -81,7 +81,8 @@ def test_adjusted_rates_equal_backfitting_over_the_trips(awkward_table, trips):
         effects = dict.fromkeys(ADJUSTED_FEATURES, 0.0)
         for feature in ADJUSTED_FEATURES * 5:
             others = sum(effect for name, effect in effects.items() if name != feature)
-            effects[feature] = (own.tip_given - base - others).groupby(own[feature]).transform("mean")
+            residual = own.tip_given - base - others
+            effects[feature] = residual.groupby(own[feature]).transform("mean")
         for feature in ADJUSTED_FEATURES:
             for level, group in own.groupby(feature):
                 adjusted = base + effects[feature][group.index[0]]

@@ -45,8 +45,8 @@ def scored(spark, trips):
 
 def test_running_totals_include_ties_and_cross_slices(scored, trips):
     totals = with_running_totals(scored, ["vendor_id"], ["tip_probability"], ["tip_given"])
-    so_far = trips.groupby(["vendor_id", "tip_probability"]).tip_given.sum().groupby(level=0).cumsum()
-    in_all = trips.groupby("vendor_id").tip_given.sum()
+    by_vendor = trips.groupby(["vendor_id", "tip_probability"]).tip_given.sum().groupby(level=0)
+    so_far, in_all = by_vendor.cumsum(), by_vendor.sum()
     rows = totals.collect()
     assert len(rows) == len(trips)
     for row in rows:
@@ -61,7 +61,8 @@ def test_tied_scores_count_half(spark):
 
 
 def test_quality_within_subgroups(scored, trips):
-    groups = {row.level_name: row for row in evaluation.subgroup_quality(scored, ["vendor_id"]).collect()}
+    quality = evaluation.subgroup_quality(scored, ["vendor_id"])
+    groups = {row.level_name: row for row in quality.collect()}
     for level, group in trips.groupby("vendor_id"):
         expected = metrics_by_hand(group)
         assert {name: groups[level][name] for name in expected} == pytest.approx(expected)
@@ -96,9 +97,8 @@ def test_calibration_lists_all_bands_and_puts_certainty_in_the_last(scored, trip
 
 def test_intervals_agree_with_resampling_the_trips_themselves(scored, trips):
     exact = metrics_by_hand(trips)
-    resampled = pd.DataFrame(
-        metrics_by_hand(trips.sample(frac=1, replace=True, random_state=seed)) for seed in range(400)
-    )
+    samples = (trips.sample(frac=1, replace=True, random_state=seed) for seed in range(400))
+    resampled = pd.DataFrame(map(metrics_by_hand, samples))
     intervals = metric_intervals(scored).collect()
     assert {row.metric: row.estimate for row in intervals} == pytest.approx(exact)
     for row in intervals:

@@ -176,7 +176,8 @@ def test_backtest_folds_keep_their_rows_without_a_model(learnable_table, small_t
 
 
 def test_a_cap_changes_the_model_only_where_it_binds(learnable_table, small_trees):
-    report = experiments.cost_of_sampling(learnable_table, {"yellow": 60, "green": 150}, small_trees)
+    caps = {"yellow": 60, "green": 150}
+    report = experiments.cost_of_sampling(learnable_table, caps, small_trees)
     rows = {row[:2]: row for row in report.collect()}
     assert rows["green", "sample"][2:] == pytest.approx(rows["green", "all"][2:])
     assert (rows["yellow", "sample"].fit_trips, rows["yellow", "all"].fit_trips) == (600, 1500)
@@ -186,7 +187,8 @@ def test_a_cap_changes_the_model_only_where_it_binds(learnable_table, small_tree
 
 def test_tuning_chooses_one_rate_where_both_periods_hold_both_labels(learnable_table, small_trees):
     table = learnable_table.where("taxi_type = 'yellow' OR pickup_month != 10 OR tip_given = 1")
-    trials = experiments.tune_classifier(table, (5, 20), replace(small_trees, max_depth=2)).collect()
+    settings = replace(small_trees, max_depth=2)
+    trials = experiments.tune_classifier(table, (5, 20), settings).collect()
     assert sorted(trial[:4] for trial in trials) == [("yellow", pct, 1350, 150) for pct in (5, 20)]
     best = max(trials, key=lambda trial: (trial.valid_auc, -trial.rate_pct))
     assert [trial for trial in trials if trial.chosen] == [best]

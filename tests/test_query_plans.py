@@ -12,6 +12,7 @@ from tipmeter.queries import inputs
 from tipmeter.queries.catalog import REPORTS
 from tipmeter.queries.sql import statement
 from tipmeter.runtime.scratch import scratch_folder
+from tipmeter.sources import trip_data
 from tipmeter.sources.trip_data import open_trip_data
 
 
@@ -43,6 +44,17 @@ def test_a_choice_of_files_reaches_the_scans(spark, sample_dir, plan_of):
     assert scans and all("source_file,green_tripdata_2025-03.parquet" in scan for scan in scans)
 
 
+def test_the_test_months_are_read_by_file_name(spark, sample_dir, plan_of):
+    scans = trip_scans(plan_of(inputs.holdout(spark, sample_dir).test))
+    assert scans and all("2025-11.parquet" in s and "2025-10.parquet" not in s for s in scans)
+
+
+def test_months_of_too_many_files_are_filtered_after_the_scan(spark, awkward_dir, monkeypatch):
+    by_name = inputs.holdout(spark, awkward_dir).test
+    monkeypatch.setattr(trip_data, "_MAX_FILES_IN_FILTER", 2)
+    assert_same_rows(inputs.holdout(spark, awkward_dir).test, by_name)
+
+
 def test_trips_are_cleaned_named_and_scored_in_place(spark, sample_dir, models, plan_of):
     plan = plan_of(score_by_service(inputs.table(spark, sample_dir), models))
     exchanges = [node for node in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", node)]

@@ -19,9 +19,9 @@ MONTH_SIZES = {1: CAP - 1, 2: CAP, 3: CAP + 1, 4: 60_000, 5: 1}
 def trips(spark):
     sizes = spark.createDataFrame(list(MONTH_SIZES.items()), "pickup_month int, trips long")
     first_id = F.col("pickup_month") * 100_000
-    return sizes.select(
-        "pickup_month", F.explode(F.sequence(first_id + 1, first_id + F.col("trips"))).alias("trip_id")
-    ).withColumn("taxi_type", F.explode(F.lit(["yellow", "green"])))
+    ids = F.explode(F.sequence(first_id + 1, first_id + F.col("trips")))
+    services = F.explode(F.lit(["yellow", "green"]))
+    return sizes.select("pickup_month", ids.alias("trip_id")).withColumn("taxi_type", services)
 
 
 @pytest.fixture(scope="module")

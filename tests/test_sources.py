@@ -102,7 +102,7 @@ def test_missing_inputs_are_reported(spark, tmp_path):
     with pytest.raises(InputError, match="does not exist"):
         open_trip_data(spark, str(tmp_path / "nowhere"))
     with pytest.raises(InputError, match="neither trip tables nor monthly files"):
-        open_trip_data(spark, str(tmp_path))
+        open_trip_data(spark, str(tmp_path)).trips.count()
 
     incomplete = as_delivered([], YELLOW).drop_columns("fare_amount")
     pq.write_table(incomplete, tmp_path / "yellow_trips.parquet")
@@ -120,7 +120,7 @@ def test_lookup_csv_keeps_text_and_nulls_only_the_markers(spark, tmp_path, awkwa
 
 
 def test_lookup_csv_from_a_spreadsheet(spark, tmp_path):
-    with_byte_order_mark = ("﻿LocationID", *LOOKUP_HEADER[1:])
+    with_byte_order_mark = ("\ufeffLocationID", *LOOKUP_HEADER[1:])
     path = write_lookup(tmp_path / "zones.csv", [with_byte_order_mark, *ZONES[:3]], "\r\n")
     assert [tuple(row) for row in read_lookup_csv(spark, path).collect()] == ZONES[:3]
 

@@ -38,7 +38,8 @@ def forget_that_the_first_batch_finished(folder: Path) -> None:
 def stream_trips(spark, awkward_dir, tmp_path):
     def run(job):
         data, landing, out = open_trip_data(spark, awkward_dir), tmp_path / "in", tmp_path / "out"
-        for at, rows in enumerate(instalments(builders.numbered(builders.awkward_trips(), "trip_id"))):
+        all_trips = builders.numbered(builders.awkward_trips(), "trip_id")
+        for at, rows in enumerate(instalments(all_trips)):
             for service in SERVICES:
                 (landing / service.name).mkdir(parents=True, exist_ok=True)
                 file = landing / service.name / f"{at}.parquet"
@@ -55,7 +56,8 @@ def stream_trips(spark, awkward_dir, tmp_path):
 @pytest.fixture
 def stream_requests(spark, awkward_dir, tmp_path):
     def run(job):
-        options, landing, out = inputs.options(spark, awkward_dir), tmp_path / "in", tmp_path / "out"
+        options = inputs.options(spark, awkward_dir)
+        landing, out = tmp_path / "in", tmp_path / "out"
         landing.mkdir()
         for at, rows in enumerate(instalments(builders.awkward_requests())):
             pq.write_table(builders.arrow_table(rows, schemas.REQUESTS), landing / f"{at}.parquet")
@@ -105,7 +107,8 @@ def test_each_request_gets_the_batch_answer_once(spark, stream_requests, awkward
 
 
 def test_demand_tells_requests_from_retries(spark, stream_requests, awkward_dir, tmp_path):
-    boroughs = {r.request_id: r.pickup_borough for r in request_features(spark, awkward_dir).collect()}
+    features = request_features(spark, awkward_dir)
+    boroughs = {row.request_id: row.pickup_borough for row in features.collect()}
 
     def group(request: dict) -> tuple:
         service = request["taxi_type"] if request["taxi_type"] in ("yellow", "green") else "other"

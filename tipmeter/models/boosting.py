@@ -13,6 +13,7 @@ from tipmeter.config import CLASSIFIER, FEATURES, REGRESSOR, SEED
 from tipmeter.functions.features import is_tipped
 from tipmeter.functions.measures import tipped_count, trip_count
 from tipmeter.models.encoder import VECTOR, Encoder
+from tipmeter.runtime.scratch import checkpoint_root
 
 TARGETS = {CLASSIFIER: "tip_given", REGRESSOR: "log_tip_amount"}
 
@@ -157,6 +158,8 @@ def _boost(
     settings: BoostingSettings,
     can_stop_early: bool,
 ) -> GBTClassificationModel | GBTRegressionModel:
+    # MLlib cuts the lineage of its residuals every few trees, if it has a folder to do so in.
+    checkpoint_root(encoded.sparkSession)
     least_rounds = min(settings.min_rounds, settings.max_rounds)
     if can_stop_early and least_rounds < settings.max_rounds:
         trees = booster.fit(encoded, {booster.validationIndicatorCol: _HELD_BACK})

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipmeter.functions.features import in_fit_months, in_test_months
 from tipmeter.models.hurdle import HurdleModel, fit_services
 from tipmeter.operators.holdout import Holdout, temporal_holdout
 from tipmeter.operators.maps import feature_outlines
@@ -35,7 +36,12 @@ def table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:
-    return temporal_holdout(table(spark, data_dir))
+    """The fit and test months of the training table, each reading only its own files."""
+    data = open_trip_data(spark, data_dir)
+    return Holdout(
+        fit=model_table(data.trips_in(in_fit_months()), data.lookup),
+        test=model_table(data.trips_in(in_test_months()), data.lookup),
+    )
 
 
 def stored_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from tipmeter import schemas
 from tipmeter.config import CENTRAL_BOROUGH
+from tipmeter.functions.cleaning import is_clean
 from tipmeter.operators import sampling, summaries
+from tipmeter.operators.model_table import clean_trips, with_zone_names
 from tipmeter.operators.reshape import union_all
 from tipmeter.plans import build
 from tipmeter.queries import inputs
+from tipmeter.sources.trip_data import open_trip_data
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +48,9 @@ def borough_leaderboard(
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """500 random clean trips for display, the first 20 marked as the preview."""
-    return sampling.sample_rows(inputs.table(spark, data_dir))
+    data = open_trip_data(spark, data_dir)
+    drawn = sampling.sample_rows(data.trips.where(is_clean()))
+    return with_zone_names(clean_trips(drawn), data.lookup).select(*schemas.SAMPLE_ROWS.names)
 
 
 def sampled_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 SELECT taxi_type, chart, x_value,
-       (row_number() OVER (PARTITION BY taxi_type, chart ORDER BY x_value))::INT AS point_no, y_value
+       (row_number() OVER (PARTITION BY taxi_type, chart ORDER BY x_value))::INT AS point_no,
+       y_value
 FROM (
     SELECT taxi_type, 'monthly_tip_rate' AS chart, pickup_month AS x_value, tip_rate AS y_value
     FROM monthly_summary

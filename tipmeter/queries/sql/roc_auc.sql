@@ -7,7 +7,8 @@ WITH ranked AS (
         SELECT taxi_type, tip_given, tip_probability AS baseline, trip_distance, fare_amount,
                trip_duration_minutes
         FROM baseline_scores JOIN clean_trips USING (taxi_type, trip_id, tip_given)
-    ) UNPIVOT (score FOR score_name IN (baseline, trip_distance, fare_amount, trip_duration_minutes))
+    )
+    UNPIVOT (score FOR score_name IN (baseline, trip_distance, fare_amount, trip_duration_minutes))
 )
 SELECT taxi_type, score_name, count(*) FILTER (tip_given = 1) AS positives,
        count(*) FILTER (tip_given = 0) AS negatives,

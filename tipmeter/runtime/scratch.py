@@ -12,20 +12,25 @@ from tipmeter.errors import TipmeterError
 from tipmeter.runtime.filesystem import NewFolder
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder of `spark.checkpoint.dir`, made the context's checkpoint folder too.
+
+    Only a local session may leave the setting open. It then gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise TipmeterError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tipmeter-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise TipmeterError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="tipmeter-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts until the application exits."""
-    folder = NewFolder(spark, f"{_checkpoint_root(spark)}/tipmeter-{purpose}-{uuid.uuid4().hex}")
+    folder = NewFolder(spark, f"{checkpoint_root(spark)}/tipmeter-{purpose}-{uuid.uuid4().hex}")
     folder.remove_on_exit()
     return folder.path
 

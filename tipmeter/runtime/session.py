@@ -4,9 +4,15 @@ from pyspark.sql import SparkSession
 
 
 def get_session(app_name: str = "tipmeter") -> SparkSession:
-    """A session that takes its master, sizes and checkpoint folder from `spark-submit`."""
+    """A session that takes its master, sizes and checkpoint folder from `spark-submit`.
+
+    Skewed joins are split even if that costs a shuffle. Partitioned writes skip their sort, as a
+    task rarely holds more than one month. Plans are built without recording Python call sites.
+    """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

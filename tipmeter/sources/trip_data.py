@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tipmeter import schemas
@@ -12,18 +12,15 @@ from tipmeter.config import SERVICE_NAMES, SERVICES, YEAR, Service
 from tipmeter.errors import InputError
 from tipmeter.operators.reshape import union_all
 from tipmeter.runtime import filesystem
+from tipmeter.runtime.concurrency import concurrently
 from tipmeter.runtime.scratch import constant_table
 from tipmeter.sources.conform import read_parquet, require_input
 from tipmeter.sources.monthly_files import read_monthly_files
-from tipmeter.sources.trips import (
-    FILE_SUFFIX,
-    file_prefix,
-    monthly_files,
-    read_trip_table,
-    with_file_month,
-)
+from tipmeter.sources.trips import monthly_files, read_trip_table, with_file_month
 from tipmeter.sources.zones import read_lookup_csv, read_lookup_table
 
+_MAX_FILES_IN_FILTER = 1000
+
 
 class TripData(ABC):
     """The inputs of one year. Each is opened and checked when it is first used."""
@@ -55,7 +52,7 @@ class TripData(ABC):
     @cached_property
     def delivered_rows(self) -> DataFrame:
         """All services' rows, including any that came in stray files."""
-        return union_all(map(self.service_rows, SERVICES))
+        return union_all(concurrently(self.spark, self.service_rows, SERVICES).values())
 
     @cached_property
     def trips(self) -> DataFrame:
@@ -69,6 +66,17 @@ class TripData(ABC):
         """The trips of some monthly files, without reading the rows of the others."""
         return self.trips.where(F.col("source_file").isin(list(source_files)))
 
+    def trips_in(self, months: Column) -> DataFrame:
+        """The trips whose `pickup_month` meets a condition.
+
+        The month is joined in, so a scan cannot filter on it. Restated as a list of file names,
+        the condition lets the scan skip the other months.
+        """
+        chosen = self.files.where(months).take(_MAX_FILES_IN_FILTER + 1)
+        if len(chosen) > _MAX_FILES_IN_FILTER:
+            return self.trips.where(months)
+        return self.trips_of([file.source_file for file in chosen])
+
 
 class TripTables(TripData):
     """Warehouse layout: `<service>_trips`, `trip_files` and `zone_lookup`, each `.parquet`."""
@@ -90,15 +98,10 @@ class TripTables(TripData):
 class PublishedFiles(TripData):
     """Download layout: `<service>_tripdata_<year>-<month>.parquet` and `taxi_zone_lookup.csv`."""
 
-    def __init__(self, spark: SparkSession, folder: str, year: int = YEAR):
-        super().__init__(spark, folder, year)
-        self._entries = filesystem.list_folder(spark, folder)
-        if not any(map(self._months, SERVICES)):
-            raise InputError(f"{folder} holds neither trip tables nor monthly files of {year}")
-
     @cached_property
     def listing(self) -> DataFrame:
-        rows = [{"file_name": each.name, "delivered_at": each.modified_at} for each in self._entries]
+        entries = filesystem.list_folder(self.spark, self.folder)
+        rows = [{"file_name": entry.name, "delivered_at": entry.modified_at} for entry in entries]
         return constant_table(self.spark, rows, schemas.FILE_LISTING)
 
     @cached_property
@@ -106,21 +109,22 @@ class PublishedFiles(TripData):
         return read_lookup_csv(self.spark, f"{self.folder}/taxi_zone_lookup.csv")
 
     def service_rows(self, service: Service) -> DataFrame:
-        return read_monthly_files(self.spark, self.folder, self._months(service), service)
+        return self._read(service, self._taken)
 
     def trips_of(self, source_files: Collection[str]) -> DataFrame:
-        def wanted_rows(service: Service) -> DataFrame:
-            months = self._months(service)
-            wanted = {name: month for name, month in months.items() if name in source_files}
-            return read_monthly_files(self.spark, self.folder, wanted, service)
-
-        return with_file_month(union_all(map(wanted_rows, SERVICES)), self.files)
-
-    def _months(self, service: Service) -> dict[str, int]:
-        prefix = file_prefix(service, self.year)
-        names = sorted(entry.name for entry in self._entries)
-        taken = [name for name in names if name.startswith(prefix) and name.endswith(FILE_SUFFIX)]
-        return {name: month for month, name in enumerate(taken, start=1)}
+        wanted = [file for file in self._taken if file.source_file in source_files]
+        return with_file_month(union_all(self._read(each, wanted) for each in SERVICES), self.files)
+
+    @cached_property
+    def _taken(self) -> list[Row]:
+        if taken := self.files.collect():
+            return taken
+        raise InputError(f"{self.folder} has neither trip tables nor monthly files of {self.year}")
+
+    def _read(self, service: Service, files: list[Row]) -> DataFrame:
+        own = [file for file in files if file.taxi_type == service.name]
+        months = {file.source_file: file.pickup_month for file in own}
+        return read_monthly_files(self.spark, self.folder, months, service)
 
 
 def open_trip_data(spark: SparkSession, folder: str, year: int = YEAR) -> TripData:

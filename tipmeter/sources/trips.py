@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipmeter import schemas
-from tipmeter.config import SERVICES, YEAR, Service
+from tipmeter.config import SERVICE_NAMES, YEAR, Service
 from tipmeter.operators.joins import join_lookup
 from tipmeter.sources.conform import read_parquet
 
+# How the name of a service's monthly file starts and ends.
+FILE_PREFIX = "{service}_tripdata_{year}-"
 FILE_SUFFIX = ".parquet"
 
 # No job computes anything from these, so a delivery without them is still usable.
@@ -17,10 +19,6 @@ OPTIONAL_COLUMNS = ("total_amount", *schemas.SERVICE_EXTRAS)
 FIRST_EDITION = 1
 
 
-def file_prefix(service: Service, year: int) -> str:
-    return f"{service.name}_tripdata_{year}-"
-
-
 def harmonize(rows: DataFrame, service: Service) -> DataFrame:
     """Give a service's time columns their common names and tag its rows with `taxi_type`."""
     common_names = {service.time_prefix + name: name for name in schemas.TRIP_TIMES}
@@ -47,7 +45,10 @@ def monthly_files(listing: DataFrame, year: int = YEAR) -> DataFrame:
     shifts the later ones.
     """
     name = F.col("source_file")
-    owners = [F.when(name.startswith(file_prefix(each, year)), each.name) for each in SERVICES]
+    owners = [
+        F.when(name.startswith(FILE_PREFIX.format(service=service, year=year)), service)
+        for service in SERVICE_NAMES
+    ]
     place = F.row_number().over(Window.partitionBy("taxi_type").orderBy(name))
     return (
         listing.withColumnRenamed("file_name", "source_file")

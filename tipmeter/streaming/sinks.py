@@ -36,7 +36,7 @@ class LiveTable(ABC):
         """A writer that may be given the same batch twice."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Continue from the saved progress, at an interval such as '1 minute' or until caught up."""
+        """Resume from saved progress, at an interval such as '1 minute' or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", self._progress).trigger(**trigger)
         if not self._large_state:
