@@ -95,6 +95,15 @@ def test_a_lost_artifact_is_named(artifacts, tmp_path, lost, named):
     assert raised.value.artifact == named
 
 
+def test_trees_from_another_fit_are_refused(spark, artifacts, tmp_path):
+    folder = copy_of(artifacts, tmp_path / "copy", "regressor")
+    for service in ("yellow", "green"):
+        target = Path(folder.path, f"{service}_model_bundle", "regressor")
+        shutil.copytree(Path(artifacts.path, "yellow_model_bundle", "regressor"), target)
+    with pytest.raises(ArtifactError, match="'green_model_bundle' was only partly replaced"):
+        load_bundles(spark, folder.path)
+
+
 def test_a_changed_artifact_is_named(spark, tmp_path):
     folder = ArtifactFolder(spark, str(tmp_path))
     # Deliberately corrupted artifacts.

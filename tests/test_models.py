@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from tests.comparison import assert_same_rows
 from tests.metrics import metrics_by_hand
 from tipmeter import schemas
 from tipmeter.config import CLASSIFIER, FEATURES, NUMERIC_FEATURES, REGRESSOR

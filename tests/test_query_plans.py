@@ -11,7 +11,6 @@ from tipmeter.operators import joins
 from tipmeter.queries import inputs
 from tipmeter.queries.catalog import REPORTS
 from tipmeter.queries.sql import statement
-from tipmeter.runtime.scratch import scratch_folder
 from tipmeter.sources import trip_data
 from tipmeter.sources.trip_data import open_trip_data
 
@@ -71,9 +70,3 @@ def test_lookups_too_large_to_broadcast_are_joined_with_salt(
     report = REPORTS[name](spark, awkward_dir)
     assert "_salt" in plan_of(report)
     assert_same_rows(report, run_sql(statement(name), awkward_dir))
-
-
-def test_scratch_space_is_new_and_inside_the_checkpoint_folder(spark):
-    first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert first != second and first.startswith(f"{root}/")

@@ -2,20 +2,22 @@
 
 import csv
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import ZONES, as_delivered, file_name, trip, write_tables
+from tests.builders import ZONES, as_delivered, file_name, frame, shape, square, trip, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tipmeter.config import GREEN, YELLOW
 from tipmeter.errors import InputError
 from tipmeter.plans.ingest import ingest_trips, store_training_table
 from tipmeter.queries.sql import statement
+from tipmeter.sources.csv_tables import read_csv, write_csv
 from tipmeter.sources.trip_data import open_trip_data
-from tipmeter.sources.zones import read_lookup_csv
+from tipmeter.sources.zones import read_lookup_csv, read_shape_table
 
 LOOKUP_HEADER = ("LocationID", "Borough", "Zone", "service_zone")
 IN_DAYLIGHT_GAP = datetime(2025, 3, 9, 2, 30)
@@ -113,6 +115,29 @@ def test_missing_inputs_are_reported(spark, tmp_path):
         data.service_rows(GREEN)
 
 
+def test_any_short_mix_of_special_characters_survives_csv(spark, tmp_path):
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "灯", "\ufeff"]
+    texts = [None, *("".join(chars) for n in (1, 2, 3) for chars in product(alphabet, repeat=n))]
+    rows = frame(spark, [{"first": text, "no": no, "last": text} for no, text in enumerate(texts)])
+    write_csv(rows, str(tmp_path))
+    assert_same_rows(read_csv(spark, str(tmp_path), rows.schema), rows)
+
+
+def test_the_two_documented_losses_of_csv(spark, tmp_path):
+    rows = frame(spark, [{"no": no, "text": text} for no, text in enumerate(["", 'a\0"'])])
+    write_csv(rows, str(tmp_path))
+    read = read_csv(spark, str(tmp_path), rows.schema).orderBy("no").collect()
+    assert [row.text for row in read] == [None, 'a"']
+
+
+def test_shapes_may_carry_more_properties(spark, tmp_path):
+    feature = shape("Old Mill", [square(0, 0)]) | {"feature_pos": 1}
+    wider = feature | {"properties": {"area": 2.5, "zone": "Old Mill"}}
+    pq.write_table(pa.Table.from_pylist([wider]), tmp_path / "shapes.parquet")
+    read = read_shape_table(spark, str(tmp_path / "shapes.parquet")).first()
+    assert read.asDict(recursive=True) == feature
+
+
 def test_lookup_csv_keeps_text_and_nulls_only_the_markers(spark, tmp_path, awkward_dir):
     reordered = [("extra", *reversed(row)) for row in (LOOKUP_HEADER, *ZONES)]
     lookup = read_lookup_csv(spark, write_lookup(tmp_path / "zones.csv", reordered))

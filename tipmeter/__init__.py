@@ -1,3 +1 @@
 """Analyse and predict taxi tips with Apache Spark."""
-
-__version__ = "0.1.0"

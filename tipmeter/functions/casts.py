@@ -30,10 +30,17 @@ def coerce(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
     """Convert a column whose type has drifted.
 
     Integers lose their fraction, and values that do not fit become null. An instant becomes its
-    time on the UTC clock, which is what a writer without a time zone put there.
+    time on the UTC clock, which is what a writer without a time zone put there. A struct keeps
+    the wanted members.
     """
     if stored == wanted:
         return value
+    if isinstance(stored, T.StructType) and isinstance(wanted, T.StructType):
+        members = (
+            coerce(value[field.name], stored[field.name].dataType, field.dataType).alias(field.name)
+            for field in wanted
+        )
+        return F.when(value.isNotNull(), F.struct(*members))
     if isinstance(stored, T.TimestampType) and isinstance(wanted, T.TimestampNTZType):
         epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
         return F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)

@@ -1,19 +1,25 @@
 """Outer rings of GeoJSON geometries and the mean of their points."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _RING = "array<array<double>>"
-_STRICT_JSON = {"allowNonNumericNumbers": "false"}
 
 
 def _parse(text: Column, schema: str) -> Column:
-    return F.from_json(text, schema, _STRICT_JSON)
+    """Null unless the whole text is a value of that shape.
+
+    `from_json` ignores what follows a valid value, so the text is made a list's last but one.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), f"array<{schema}>")
+    return F.try_element_at(listed, F.lit(-2))
 
 
 def _is_point(numbers: Column) -> Column:
     lon_plus_lat = F.get(numbers, 0) + F.get(numbers, 1)
-    return lon_plus_lat.isNotNull() & ~F.isnan(lon_plus_lat)
+    return lon_plus_lat.isNotNull() & (F.abs(lon_plus_lat) < math.inf)
 
 
 def outer_points(geometry: Column) -> Column:
@@ -26,7 +32,7 @@ def outer_points(geometry: Column) -> Column:
 
 
 def readable_points(points: Column) -> Column:
-    """The points if every one has a longitude and a latitude, and no points otherwise."""
+    """The points if every one has a finite longitude and latitude, and no points otherwise."""
     return F.when(F.forall(points, _is_point), points).otherwise(F.array().cast(_RING))
 
 

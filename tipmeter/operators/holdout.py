@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipmeter.config import VALID_MONTH
 from tipmeter.functions.features import in_fit_months, in_test_months, is_tipped
 
 
@@ -24,22 +23,25 @@ class Holdout:
     def tipped_test(self) -> DataFrame:
         return self.test.where(is_tipped())
 
+    def sizes(self) -> DataFrame:
+        """Per service with trips, the sizes of the four sets and of the validation month."""
+        fit = self.fit.withColumn("is_test", F.lit(False))
+        test = self.test.withColumn("is_test", F.lit(True))
+        is_test = F.col("is_test")
+        return (
+            fit.unionByName(test)
+            .groupBy("taxi_type")
+            .agg(
+                F.count_if(~is_test).alias("samples_train_valid"),
+                F.count_if(F.col("month_split") == "valid").alias("samples_valid"),
+                F.count_if(is_test).alias("samples_test"),
+                F.count_if(~is_test & is_tipped()).alias("tipped_fit"),
+                F.count_if(is_test & is_tipped()).alias("tipped_test"),
+            )
+            .withColumn("tip_rate_test", F.try_divide("tipped_test", "samples_test"))
+        )
+
 
 def temporal_holdout(trips: DataFrame) -> Holdout:
     """Split by file month, so that models are tested on later deliveries than they have seen."""
     return Holdout(fit=trips.where(in_fit_months()), test=trips.where(in_test_months()))
-
-
-def holdout_sizes(trips: DataFrame) -> DataFrame:
-    """Per service, the sizes of the sets of `temporal_holdout`, from one scan."""
-    return (
-        trips.groupBy("taxi_type")
-        .agg(
-            F.count_if(in_fit_months()).alias("samples_train_valid"),
-            F.count_if(F.col("pickup_month") == VALID_MONTH).alias("samples_valid"),
-            F.count_if(in_test_months()).alias("samples_test"),
-            F.count_if(in_fit_months() & is_tipped()).alias("tipped_fit"),
-            F.count_if(in_test_months() & is_tipped()).alias("tipped_test"),
-        )
-        .withColumn("tip_rate_test", F.try_divide("tipped_test", "samples_test"))
-    )

@@ -20,7 +20,7 @@ from tipmeter.operators.sampling import sample_rows
 from tipmeter.operators.summaries import all_summaries
 from tipmeter.plans.ingest import store_training_table
 from tipmeter.runtime.concurrency import side_by_side
-from tipmeter.runtime.scratch import scratch_folder
+from tipmeter.runtime.scratch import work_folder
 from tipmeter.sources.artifacts import METRICS, NOTES, ArtifactFolder
 from tipmeter.sources.trip_data import open_trip_data
 
@@ -41,19 +41,20 @@ def build_artifacts(
     that all later steps share.
     """
     data = open_trip_data(spark, input_folder, year)
-    table = store_training_table(data, scratch_folder(spark, "build"), caps, seed)
     artifacts = ArtifactFolder(spark, output_folder)
 
-    def publish_models_and_metrics() -> None:
+    def models_and_metrics(table: DataFrame) -> None:
         models = publish_models(table, artifacts, replace(settings, seed=seed))
         artifacts.write_metrics(service_metrics(table, models))
 
-    def publish_tables_and_notes() -> None:
+    def summaries_and_notes(table: DataFrame) -> None:
         publish_summaries(table, artifacts, seed)
         profile = dataset_profile(cleaning_funnel(data.trips, data.files), data.lookup, caps or {})
         artifacts.write_notes(dataset_notes(profile, year))
 
-    side_by_side(spark, publish_models_and_metrics, publish_tables_and_notes)
+    with work_folder(spark, "training") as folder:
+        table = store_training_table(data, folder, caps, seed)
+        side_by_side(spark, lambda: models_and_metrics(table), lambda: summaries_and_notes(table))
     return artifacts
 
 

@@ -9,7 +9,7 @@ from tipmeter.queries.predictions import request_features
 
 def temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of each service's fit and test sets and of their tipped subsets."""
-    return holdout.holdout_sizes(inputs.trips(spark, data_dir))
+    return inputs.holdout(spark, data_dir).sizes()
 
 
 def feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

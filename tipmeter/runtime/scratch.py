@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +30,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    return NewFolder(spark, f"{checkpoint_root(spark)}/tipmeter-{purpose}-{uuid.uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts until the application exits."""
-    folder = NewFolder(spark, f"{checkpoint_root(spark)}/tipmeter-{purpose}-{uuid.uuid4().hex}")
+    folder = _new_folder(spark, purpose)
     folder.remove_on_exit()
     return folder.path
 
 
+@contextmanager
+def work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new shared folder that lasts until the end of the block."""
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def constant_table(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
     """A few rows as part of the plan, so that their size is known and no Python worker starts."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

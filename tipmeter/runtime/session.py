@@ -1,18 +1,56 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line, and settings that single jobs prefer."""
+
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A task rarely holds more than a month or two, so a partitioned write need not sort its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+# Keeps the state of a stream off the JVM heap.
+STATE_IN_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+_lock = threading.Lock()
+_jobs_using: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def get_session(app_name: str = "tipmeter") -> SparkSession:
     """A session that takes its master, sizes and checkpoint folder from `spark-submit`.
 
-    Skewed joins are split even if that costs a shuffle. Partitioned writes skip their sort, as a
-    task rarely holds more than one month. Plans are built without recording Python call sites.
+    It splits skewed joins even where that costs a shuffle.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, until the last job using them is done."""
+    with _lock:
+        applied = [
+            name
+            for name in settings
+            if _jobs_using[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in applied:
+            _jobs_using[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _lock:
+            for name in applied:
+                _jobs_using[spark, name] -= 1
+                if not _jobs_using[spark, name]:
+                    del _jobs_using[spark, name]
+                    spark.conf.unset(name)

@@ -1,4 +1,8 @@
-"""CSV files whose text survives a round trip unchanged."""
+"""CSV files whose text survives a round trip.
+
+There are two exceptions, both from Spark's CSV reader: empty text comes back as null, and a NUL
+character is lost from a value that needs quotes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T

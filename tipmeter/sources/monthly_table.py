@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from tipmeter.config import MONTH_KEY
 from tipmeter.runtime import filesystem
 from tipmeter.runtime.scratch import constant_table
+from tipmeter.runtime.session import UNSORTED_WRITES, preferring
 
 # A service and one of its months.
 Month = tuple[str, int]
@@ -59,4 +60,5 @@ class MonthlyTable:
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.select(*self.schema.names).write.partitionBy(*MONTH_KEY)
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+        with preferring(rows.sparkSession, UNSORTED_WRITES):
+            writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)

@@ -1,17 +1,14 @@
 """Stored tables that a stream keeps current, exactly once across restarts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tipmeter.runtime.session import STATE_IN_ROCKSDB, preferring
 from tipmeter.sources.snapshots import Snapshots, upsert
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class LiveTable(ABC):
     """A stream with its table in `<folder>/table` and its saved progress in `<folder>/progress`.
@@ -39,9 +36,8 @@ class LiveTable(ABC):
         """Resume from saved progress, at an interval such as '1 minute' or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", self._progress).trigger(**trigger)
-        if not self._large_state:
-            return writer.start()
-        with _default_setting(self._spark, _STATE_STORE, _ROCKSDB):
+        # A stream copies the session's settings as it starts.
+        with preferring(self._spark, STATE_IN_ROCKSDB if self._large_state else {}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -91,16 +87,3 @@ class UpsertedTable(LiveTable):
 
     def _upsert(self, changed: DataFrame, _batch_id: int) -> None:
         self._snapshots.commit(rows=upsert(self.read(), changed, self._key))
-
-
-@contextmanager
-def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Apply a setting that the session leaves open, long enough for a stream to copy it."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
