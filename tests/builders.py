@@ -277,7 +277,7 @@ def awkward_shapes() -> list[dict]:
         shape("Beyond", [[]]),
         shape("Beyond", [], "MultiPolygon"),
         shape("Beyond", [square(0, 0)], "MultiPolygon"),
-        # Deliberately cut-off JSON.
+        # Cut-off JSON, made up for the tests.
         shape("Beyond", "[[[1, 2], [3"),
         shape("", [square(20, 20)]),
         shape(None, [square(20, 20)]),

@@ -13,11 +13,15 @@ from tipmeter.sources.artifacts import ArtifactFolder
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a time zone with daylight saving, which no result may depend on."""
+    """A session in a time zone with daylight saving, which no result may depend on.
+
+    Generated code that does not compile fails a test, instead of silently running slower.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "3g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.fallback", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")

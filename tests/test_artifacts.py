@@ -106,7 +106,7 @@ def test_trees_from_another_fit_are_refused(spark, artifacts, tmp_path):
 
 def test_a_changed_artifact_is_named(spark, tmp_path):
     folder = ArtifactFolder(spark, str(tmp_path))
-    # Deliberately corrupted artifacts.
+    # Corrupted artifacts, made up for this test.
     (tmp_path / "hourly_summary.csv").write_text("taxi_type,hour\nyellow,1\n")
     (tmp_path / "zone_options.csv").write_text("zone,borough,option_no\nA,B,first\n")
     with pytest.raises(ArtifactError, match="'hourly_summary' has the columns"):

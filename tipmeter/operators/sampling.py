@@ -20,6 +20,9 @@ PREVIEW_ROWS = 20
 _BANDS_PER_DOUBLING = 32
 _NO_CAP = 2**63 - 1
 
+# One task merges the winners of all others, so their number must not grow with the input.
+_MAX_DRAWING_TASKS = 8192
+
 
 def cap_per_month(
     trips: DataFrame, caps: Mapping[str, int] = SAMPLE_CAPS, seed: int = SEED
@@ -64,6 +67,7 @@ def sample_rows(
     lot = F.xxhash64(F.lit("display"), F.lit(seed), "taxi_type", "trip_id")
     return (
         trips.withColumn("_lot", lot)
+        .coalesce(_MAX_DRAWING_TASKS)
         .orderBy(*order)
         .limit(size)
         .withColumn("sample_no", F.row_number().over(Window.orderBy(*order)))

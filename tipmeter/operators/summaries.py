@@ -4,6 +4,8 @@ Trips are combined on the map side before any shuffle, so a zone with a third of
 no more than another. Windows only ever rank the aggregated rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,10 @@ def _ranked(zones: DataFrame) -> DataFrame:
 
 
 def zone_options(pickups: DataFrame) -> DataFrame:
-    """The distinct pickup zones of trips or of a zone summary, numbered by borough and name."""
+    """The distinct pickup zones of trips or of a zone summary, numbered by borough and name.
+
+    One task numbers them, which is safe because there are no more than the lookup has rows.
+    """
     return (
         pickups.select(F.col("pickup_zone").alias("zone"), F.col("pickup_borough").alias("borough"))
         .distinct()
@@ -52,22 +57,23 @@ def zone_options(pickups: DataFrame) -> DataFrame:
     )
 
 
-def all_summaries(trips: DataFrame) -> dict[str, DataFrame]:
-    """The three summaries and the zone options by name, from a single scan of the trips."""
-    keys = (MONTH_KEY, HOUR_KEY, ZONE_KEY)
+def in_one_scan(trips: DataFrame, *keys: Sequence[str]) -> list[DataFrame]:
+    """The tip measures and average fare under each of several groupings, from a single scan."""
     columns = dict.fromkeys(column for key in keys for column in key)
     grouped = trips.groupingSets([list(key) for key in keys], *columns)
     groups = materialize(grouped.agg(*tip_measures(), average_fare()), "summaries")
+    # Clean trips have no null keys, so a null marks a row of another grouping.
+    return [groups.dropna(subset=key).drop(*(columns.keys() - set(key))) for key in keys]
 
-    def summary(key: tuple[str, ...], *extras: str) -> DataFrame:
-        # Clean trips have no null keys, so a null marks a row of another grouping set.
-        return groups.dropna(subset=list(key)).select(*key, *_MEASURES, *extras)
 
+def all_summaries(trips: DataFrame) -> dict[str, DataFrame]:
+    """The three summaries and the zone options by name."""
+    monthly, hourly, zones = in_one_scan(trips, MONTH_KEY, HOUR_KEY, ZONE_KEY)
     return {
-        "monthly_summary": summary(MONTH_KEY, "avg_fare_amount"),
-        "hourly_summary": summary(HOUR_KEY),
-        "zone_summary": _ranked(summary(ZONE_KEY)),
-        "zone_options": zone_options(summary(ZONE_KEY)),
+        "monthly_summary": monthly,
+        "hourly_summary": hourly.drop("avg_fare_amount"),
+        "zone_summary": _ranked(zones.drop("avg_fare_amount")),
+        "zone_options": zone_options(zones),
     }
 
 

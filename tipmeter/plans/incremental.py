@@ -100,7 +100,10 @@ class ResumableBuild:
 
 
 class ReissuableTable:
-    """The training table and its monthly summary, kept in step with republished files."""
+    """The training table and its monthly summary, kept in step with republished files.
+
+    It can take over a table that another job stored, and must be its only writer from then on.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = training_table(spark, folder)

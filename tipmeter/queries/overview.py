@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipmeter import schemas
-from tipmeter.config import CENTRAL_BOROUGH
+from tipmeter.config import CENTRAL_BOROUGH, HOUR_KEY, MONTH_KEY
 from tipmeter.functions.cleaning import is_clean
 from tipmeter.operators import sampling, summaries
 from tipmeter.operators.model_table import clean_trips, with_zone_names
@@ -61,11 +61,9 @@ def sampled_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip rate by month and average tip by hour, served from the saved summaries."""
-    trips, artifacts = inputs.trips(spark, data_dir), inputs.new_artifacts(spark)
-    saved = {
-        "monthly_summary": summaries.monthly_summary(trips),
-        "hourly_summary": summaries.hourly_summary(trips),
-    }
+    monthly, hourly = summaries.in_one_scan(inputs.trips(spark, data_dir), MONTH_KEY, HOUR_KEY)
+    saved = {"monthly_summary": monthly, "hourly_summary": hourly}
+    artifacts = inputs.new_artifacts(spark)
     artifacts.write_tables(saved)
     return summaries.trend_series(*artifacts.read_tables(saved).values())
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # A task rarely holds more than a month or two, so a partitioned write need not sort its rows.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 # Keeps the state of a stream off the JVM heap.
 STATE_IN_ROCKSDB = {

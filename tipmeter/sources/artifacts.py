@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipmeter import schemas
@@ -16,11 +15,14 @@ from tipmeter.config import HOUR_KEY, MONTH_KEY
 from tipmeter.errors import ArtifactError
 from tipmeter.runtime import filesystem
 from tipmeter.runtime.concurrency import concurrently
+from tipmeter.runtime.scratch import constant_table
 from tipmeter.sources.csv_tables import csv_header, read_csv, write_csv
 
 
 @dataclass(frozen=True)
 class PublishedTable:
+    """The columns of a CSV artifact and the order of its rows."""
+
     schema: T.StructType
     order: tuple[str, ...]
 
@@ -73,13 +75,12 @@ class ArtifactFolder:
 
     def read_metrics(self) -> DataFrame:
         with self._reading(METRICS, "json") as path:
-            text = filesystem.read_text(self.spark, path)
-            written = json.loads(text)
+            written = json.loads(filesystem.read_text(self.spark, path))
         if not (isinstance(written, dict) and all(map(_holds_the_metrics, written.values()))):
             raise ArtifactError(METRICS, f"does not give {schemas.METRICS.names} per service")
-        by_service = F.from_json(F.lit(text), T.MapType(schemas.STRING, schemas.METRICS))
-        rows = self.spark.range(1).select(F.explode(by_service).alias("taxi_type", "figures"))
-        return rows.select("taxi_type", "figures.*")
+        rows = [{"taxi_type": service, **figures} for service, figures in written.items()]
+        schema = schemas.struct(*schemas.struct(taxi_type=schemas.STRING), *schemas.METRICS)
+        return constant_table(self.spark, rows, schema)
 
     def write_notes(self, text: str) -> None:
         filesystem.write_text(self.spark, f"{self.path}/{NOTES}.md", text)

@@ -1,6 +1,5 @@
 """Scanning monthly trip files as they are published, without ids and with drifting types."""
 
-import re
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -20,9 +19,6 @@ from tipmeter.sources.trips import OPTIONAL_COLUMNS, harmonize
 # A trip id packs the file's month, the part's place in the file and the row's place in the part.
 _MONTH_BITS, _PART_BITS, _ROW_BITS = 10, 20, 33
 
-# Spark spells the same location 'file:///a' in a listing and 'file:/a' in row metadata.
-_URI_SCHEME = r"^[^/]*/+"
-
 _PARTS = schemas.struct(part=schemas.STRING, source_file=schemas.STRING, first_trip_id=schemas.LONG)
 
 
@@ -63,7 +59,8 @@ def _part_index(
             raise InputError(f"Too many files or parts to number the trips of {name}")
         index += [
             {
-                "part": re.sub(_URI_SCHEME, "", path),
+                # Row metadata spells 'file:///a' as 'file:/a'.
+                "part": path.replace(":///", ":/", 1),
                 "source_file": name,
                 "first_trip_id": (month << _PART_BITS | place) << _ROW_BITS,
             }
@@ -73,11 +70,12 @@ def _part_index(
 
 
 def _identify(scan: DataFrame, parts: DataFrame) -> DataFrame:
-    located = scan.withColumns(
+    """Add `source_file` and `trip_id`. A row of a part that is not in the index stops the job."""
+    place = {"part": F.col("_metadata.file_path"), "trip_id": F.col("_metadata.row_index")}
+    unindexed = F.raise_error(F.concat(F.lit("No monthly file has the part "), "part"))
+    return join_lookup(scan.withColumns(place).drop("source_file"), parts, ["part"]).withColumns(
         {
-            "part": F.regexp_replace("_metadata.file_path", _URI_SCHEME, ""),
-            "trip_id": F.col("_metadata.row_index"),
+            "source_file": F.coalesce("source_file", unindexed),
+            "trip_id": F.col("first_trip_id") + F.col("trip_id"),
         }
     )
-    indexed = join_lookup(located.drop("source_file"), parts, ["part"], "inner")
-    return indexed.withColumn("trip_id", F.col("first_trip_id") + F.col("trip_id"))
