@@ -1,9 +1,12 @@
 """The commands, run in the test session."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
 from tipmeter.cli import main
+from tipmeter.queries.catalog import REPORTS
 
 
 @pytest.fixture
@@ -46,6 +49,11 @@ def test_a_report_can_be_saved(run, awkward_dir, tmp_path):
     assert sorted(pd.read_parquet(tmp_path / "profile").file_count) == [13, 13]
 
 
+def test_every_report_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert [name for name in REPORTS if f"`{name}`" not in documented] == []
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["build", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 1
     assert "nowhere does not exist" in capsys.readouterr().err
