@@ -34,5 +34,5 @@ def is_clean() -> Column:
 
 def broken_rules() -> Column:
     """The reasons for rejecting a trip, in rule order; empty for a clean trip."""
-    reasons = [F.when(met, None).otherwise(reason) for reason, met in cleaning_rules().items()]
-    return F.array_compact(F.array(*reasons))
+    reasons = [F.when(met, "").otherwise(reason) for reason, met in cleaning_rules().items()]
+    return F.array_remove(F.array(*reasons), "")

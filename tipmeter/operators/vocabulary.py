@@ -17,6 +17,7 @@ from tipmeter.operators.reshape import each_of, feature_levels, union_all
 from tipmeter.runtime.scratch import materialize
 
 _LEVEL_KEY = ["taxi_type", "feature", "level_name"]
+_NO_SLOT = -1
 
 
 def feature_vocabulary(fit_trips: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def encode_trips(trips: DataFrame, vocabulary: DataFrame) -> DataFrame:
         return F.when(for_classifier, F.col(both)[CLASSIFIER]).otherwise(F.col(both)[REGRESSOR])
 
     vector_size = F.coalesce(of_stage("sizes"), F.lit(len(NUMERIC_FEATURES))).cast("int")
-    found_slots = [of_stage(f"{feature}_slots") for feature in CATEGORICAL_FEATURES]
+    # array_compact would be shorter, but it takes the whole projection out of generated code.
+    found = [F.ifnull(of_stage(f"{name}_slots"), F.lit(_NO_SLOT)) for name in CATEGORICAL_FEATURES]
     return (
         rows.withColumn("stage", each_of(STAGES))
         .where(for_classifier | is_tipped())
@@ -73,7 +75,7 @@ def encode_trips(trips: DataFrame, vocabulary: DataFrame) -> DataFrame:
             "stage",
             vector_size.alias("vector_size"),
             F.array(*NUMERIC_FEATURES).alias("numeric_values"),
-            F.array_compact(F.array(*found_slots)).alias("hot_slots"),
+            F.array_remove(F.array(*found), _NO_SLOT).alias("hot_slots"),
         )
         .withColumn("unseen_count", len(CATEGORICAL_FEATURES) - F.size("hot_slots"))
     )
