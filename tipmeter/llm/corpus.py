@@ -26,12 +26,8 @@ class Aside:
     def result(self, rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
         """The given columns under their own names, followed by the operator's results."""
         results = {name: F.col(name) for name in names} | columns
-        given = [
-            F.col(aside).alias(name)
-            for aside, name in self._names.items()
-            if name.lower() not in results
-        ]
-        return rows.select(*given, *(column.alias(name) for name, column in results.items()))
+        given = {aside: name for aside, name in self._names.items() if name.lower() not in results}
+        return rows.select(*given, *results.values()).toDF(*given.values(), *results)
 
 
 class Corpus(Aside):
