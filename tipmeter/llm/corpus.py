@@ -53,8 +53,11 @@ class Corpus(Aside):
         """Left-join `findings`, at most one per row key, to `rows` (by default the corpus's).
 
         The text crosses the shuffle once, and not at all if nothing after the join reads it.
+        Findings grow with the corpus, so they are never broadcast; each task hashes its share of
+        them, which spares sorting the texts.
         """
         rows = (self.rows if rows is None else rows).drop("text")
         found = findings.withColumnsRenamed({name: f"found_{name}" for name in ROW_KEY})
         same_row = [F.col(name).eqNullSafe(F.col(f"found_{name}")) for name in ROW_KEY]
-        return rows.join(found, same_row, "left").withColumn("text", self._text)
+        joined = rows.join(found.hint("shuffle_hash"), same_row, "left")
+        return joined.withColumn("text", self._text)
