@@ -66,7 +66,7 @@ def learnable_table(spark, learnable_dir) -> DataFrame:
 @pytest.fixture(scope="session")
 def small_trees() -> BoostingSettings:
     """Enough to learn the two rules of the learnable trips."""
-    return BoostingSettings(max_rounds=3, min_rounds=2, max_depth=3)
+    return BoostingSettings(max_rounds=3, max_depth=3)
 
 
 @pytest.fixture(scope="session")

@@ -11,10 +11,11 @@ from tests.builders import frame
 from tests.metrics import metrics_by_hand
 from tipmeter import schemas
 from tipmeter.config import CLASSIFIER, FEATURES, NUMERIC_FEATURES, REGRESSOR
+from tipmeter.errors import InputError
 from tipmeter.models import diagnostics, experiments
-from tipmeter.models.boosting import DEFAULT_SETTINGS, fit_stage
-from tipmeter.models.encoder import VECTOR, Encoder
-from tipmeter.models.hurdle import fit_services
+from tipmeter.models.boosting import DEFAULT_SETTINGS, is_held_back, rounds_to_keep
+from tipmeter.models.encoder import VECTOR, learn_encoders
+from tipmeter.models.hurdle import fit_services, fit_single_stage, of_service
 from tipmeter.models.ranges import tip_ranges
 from tipmeter.models.scoring import expected_tip_hotspots, score_by_service
 from tipmeter.operators.holdout import temporal_holdout
@@ -42,9 +43,57 @@ def test_default_models_beat_constants_on_the_test_months(full_fit):
         assert trips.tip_probability.mean() == pytest.approx(trips.tip_given.mean(), abs=0.03)
 
 
-def test_default_models_stop_early(full_fit):
-    kept = [stage.trees.getNumTrees for model in full_fit[1].values() for stage in model.stages]
-    assert DEFAULT_SETTINGS.min_rounds <= min(kept) < max(kept) < DEFAULT_SETTINGS.max_rounds
+def test_default_models_stop_early_at_their_best_held_back_loss(full_fit):
+    table, models = full_fit
+    held_back = temporal_holdout(table).fit.where(is_held_back(DEFAULT_SETTINGS))
+    for name, model in models.items():
+        for stage in model.stages:
+            losses = stage.loss_by_round(of_service(held_back, name))
+            assert 1 < len(losses) < DEFAULT_SETTINGS.max_rounds
+            assert losses[-1] == pytest.approx(min(losses), abs=DEFAULT_SETTINGS.tolerance)
+
+
+def test_patience_outlasts_flat_rounds_but_not_too_many():
+    settings = replace(DEFAULT_SETTINGS, patience=3, tolerance=0.01)
+    assert rounds_to_keep([5, 4, 4, 4.1, 3, 3, 3, 3, 1], settings) == 5
+    assert rounds_to_keep([5, 4.995, 5, 5, 1], settings) == 1
+    assert rounds_to_keep([5, 4, 3], settings) == 3
+
+
+def test_a_rare_zone_that_never_tips_is_learned(spark):
+    number = F.col("id")
+    trips = spark.range(100_000).withColumns(
+        dict.fromkeys(FEATURES, F.lit("same"))
+        | dict.fromkeys(NUMERIC_FEATURES, F.lit(1.0))
+        | {
+            "taxi_type": F.lit("yellow"),
+            "trip_id": number,
+            "pickup_zone": F.when(number < 190, "rare").otherwise((number % 9).cast("string")),
+            "tip_given": ((number >= 190) & (number % 7 > 0)).cast("int"),
+            "log_tip_amount": F.lit(1.0),
+        }
+    )
+    (model,) = fit_single_stage(trips, CLASSIFIER, replace(DEFAULT_SETTINGS, max_rounds=3)).values()
+    rare, usual = model.predict(trips.where("trip_id IN (0, 200)")).orderBy("trip_id").collect()
+    assert rare.tip_probability < 0.3 and usual.tip_probability > 0.8
+
+
+def test_saved_bundles_know_every_level_of_the_vocabulary(learnable_table, models):
+    vocabulary = feature_vocabulary(temporal_holdout(learnable_table).fit).collect()
+    saved = [
+        (name, stage.stage, feature, level)
+        for name, model in models.items()
+        for stage in model.stages
+        for feature, levels in stage.encoder.levels.items()
+        for level in levels
+    ]
+    assert sorted(saved) == sorted(row[:4] for row in vocabulary)
+
+
+def test_too_many_levels_are_refused_and_not_trimmed(learnable_table, monkeypatch):
+    monkeypatch.setattr("tipmeter.models.encoder.MAX_LEVELS", 20)
+    with pytest.raises(InputError, match="more than 20 category levels"):
+        fit_services(learnable_table)
 
 
 def test_tip_ranges_cover_about_eight_in_ten_unseen_tips(full_fit):
@@ -59,7 +108,7 @@ def test_tip_ranges_cover_about_eight_in_ten_unseen_tips(full_fit):
         assert (tips - trips.tip_mid).abs().mean() < (tips - tips.median()).abs().mean()
 
 
-def test_unseen_null_and_unsplittable_levels_set_no_slot(spark):
+def test_every_seen_level_sets_a_slot_and_no_other_value_does(spark):
     numbers = dict(zip(NUMERIC_FEATURES, [1, 2, 3, 4.0, 5.0, math.inf], strict=True))
     others = dict.fromkeys(FEATURES, "same")
 
@@ -67,10 +116,12 @@ def test_unseen_null_and_unsplittable_levels_set_no_slot(spark):
         trips = [{**others, **numbers, "vendor_id": vendor} for vendor in vendors]
         return frame(spark, trips, schemas.FEATURE_COLUMNS)
 
-    encoder = Encoder.learn(rows(*["a", '"é', "c"] * 2, '"é', "rare"), leaf_trips=2)
+    seen = rows(*["a", '"é', "c"] * 2, '"é', "rare")
+    labelled = seen.withColumns({"taxi_type": F.lit("green"), "tip_given": F.lit(0)})
+    (encoder,) = learn_encoders(labelled).values()
     encoded = encoder.encode(rows('"é', "a", "c", "rare", "A", None)).collect()
     vectors = [list(row[VECTOR]) for row in encoded]
-    assert [vector[6:8] for vector in vectors] == [[1, 0], [0, 1], [-1, 0]] + [[0, 0]] * 3
+    assert [vector[6:8] for vector in vectors] == [[1, 0], [0, 1], [-1, 0], [0, -1]] + [[0, 0]] * 2
     assert vectors[0][:6] == [1, 2, 3, 4, 5, 1e300]
     assert len(vectors[0]) == len(encoder.slot_features) == 6 + 2 + 7
 
@@ -82,7 +133,8 @@ def test_one_split_sets_either_level_of_a_shared_slot_apart(learnable_table, gen
     trips = learnable_table.withColumns(
         {"vendor_id": vendor, "tip_given": F.lit(1), "log_tip_amount": target}
     )
-    stump = fit_stage(trips, REGRESSOR, replace(DEFAULT_SETTINGS, max_rounds=1, max_depth=1))
+    one_split = replace(DEFAULT_SETTINGS, max_rounds=1, max_depth=1)
+    stump = fit_single_stage(trips, REGRESSOR, one_split)["yellow"]
     assert stump.predict(trips).where("predicted_log_tip != log_tip_amount").count() == 0
 
 
@@ -115,7 +167,7 @@ def test_a_service_with_one_label_is_reported_and_keeps_its_counts(learnable_tab
 def test_two_trips_are_enough_to_fit(spark, learnable_table, small_trees, stage):
     two = [learnable_table.where(f"tip_given = {label}").first().asDict() for label in (0, 1)]
     trips = frame(spark, two, schemas.MODEL_TABLE)
-    model = fit_stage(trips, stage, small_trees)
+    (model,) = fit_single_stage(trips, stage, small_trees).values()
     expected = 0.5 if stage == CLASSIFIER else two[1]["log_tip_amount"]
     assert [row[-1] for row in model.predict(trips).collect()] == pytest.approx([expected] * 2)
     assert sum(model.importances().values()) == 0

@@ -1,8 +1,5 @@
 """Conversions that never stop a job over an odd value."""
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,11 +13,6 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
-def text_array(texts: Iterable[str]) -> Column:
-    """A constant array of strings, sent to the JVM in one call instead of one per element."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
-
-
 def parse_number(text: Column) -> Column:
     """The value of a plain decimal number, and null for any other text."""
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))

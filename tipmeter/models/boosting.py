@@ -1,28 +1,34 @@
 """One stage of the tip model: MLlib gradient-boosted trees with early stopping."""
 
+import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from threading import Semaphore
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipmeter.config import CLASSIFIER, FEATURES, REGRESSOR, SEED
 from tipmeter.functions.features import is_tipped
-from tipmeter.functions.measures import tipped_count, trip_count
 from tipmeter.models.encoder import VECTOR, Encoder
 from tipmeter.runtime.scratch import checkpoint_root
 
+logger = logging.getLogger(__name__)
+
+Trees = GBTClassificationModel | GBTRegressionModel
+
 TARGETS = {CLASSIFIER: "tip_given", REGRESSOR: "log_tip_amount"}
 
-_HELD_BACK = "_held_back"
 _CLASS_PROBABILITIES = "_probabilities"
 
 # Every tree level is a Spark job, so small fits are fastest in a few tasks. The limits do not
 # depend on the cluster, which keeps the partitioning, and with it the model, reproducible.
-_MIN_TRIPS_PER_TASK = 100_000
+_MIN_TRIPS_PER_TASK = 20_000
 _MAX_TRIPS_PER_TASK = 500_000
 _TASKS_OF_A_SMALL_FIT = 8
 
@@ -31,21 +37,20 @@ _TASKS_OF_A_SMALL_FIT = 8
 class BoostingSettings:
     """How a stage is boosted.
 
-    Boosting stops at the first round that lowers the loss on the held-back trips by less than
-    the share `tolerance`. On few held-back trips that can happen by chance right away, so a
-    model never has fewer than `min_rounds`. A leaf needs both `min_leaf_trips` and the share
-    `min_leaf_share` of the stage's trips.
+    Boosting stops once `patience` rounds in a row have not lowered the loss on the held-back trips
+    by more than `tolerance`, and the model keeps the rounds up to the last gain. Each fit caches
+    its trips, so at most `concurrent_fits` run at a time.
     """
 
     max_rounds: int = 150
-    min_rounds: int = 5
     learning_rate: float = 0.1
     max_depth: int = 5
-    max_bins: int = 128
+    max_bins: int = 255
     min_leaf_trips: int = 20
-    min_leaf_share: float = 0.002
     held_back_pct: int = 10
-    tolerance: float = 1e-3
+    patience: int = 10
+    tolerance: float = 1e-7
+    concurrent_fits: int = 4
     seed: int = SEED
 
 
@@ -58,7 +63,7 @@ class StageModel:
 
     stage: str
     encoder: Encoder
-    trees: GBTClassificationModel | GBTRegressionModel
+    trees: Trees
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `tip_probability` (classifier) or `predicted_log_tip` (regressor)."""
@@ -70,11 +75,8 @@ class StageModel:
 
     def loss_by_round(self, trips: DataFrame) -> list[float]:
         """The mean log loss or squared error on at least one trip, after each round."""
-        rows = self.encoder.encode(stage_trips(trips, self.stage))
-        if self.stage == REGRESSOR:
-            return list(self.trees.evaluateEachIteration(rows, "squared"))
-        # MLlib reports twice the negative log likelihood.
-        return [loss / 2 for loss in self.trees.evaluateEachIteration(rows)]
+        rows = stage_trips(trips, self.stage).where(_has_finite_target(self.stage))
+        return _losses(self.trees, self.encoder.encode(rows))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain from all splits, with its levels taken together."""
@@ -86,45 +88,88 @@ class StageModel:
 
 
 def stage_trips(trips: DataFrame, stage: str) -> DataFrame:
-    """The trips that a stage deals with: all of them, or those with a positive, finite tip."""
-    if stage == CLASSIFIER:
-        return trips
-    return trips.where(is_tipped() & (F.col("log_tip_amount") < math.inf))
+    """The trips that a stage deals with: all of them, or the tipped ones."""
+    return trips if stage == CLASSIFIER else trips.where(is_tipped())
+
+
+def is_held_back(settings: BoostingSettings) -> Column:
+    """Whether a fit trip only serves to tell when boosting should stop."""
+    lot = F.xxhash64(F.lit("held back"), F.lit(settings.seed), "trip_id")
+    return F.pmod(lot, F.lit(100)) < settings.held_back_pct
+
+
+def rounds_to_keep(losses: Sequence[float], settings: BoostingSettings) -> int:
+    """The last round that gained before the patience ran out, given the loss after each round."""
+    kept = 1
+    for number, loss in enumerate(losses, start=1):
+        if number - kept > settings.patience:
+            break
+        if loss < losses[kept - 1] - settings.tolerance:
+            kept = number
+    return kept
 
 
 def fit_stage(
-    fit_trips: DataFrame, stage: str, settings: BoostingSettings = DEFAULT_SETTINGS
+    fit_trips: DataFrame,
+    stage: str,
+    encoder: Encoder,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> StageModel | None:
     """Fit one stage on a service's trips, which are read several times and so should be stored.
 
     Returns None if there is nothing to learn: the classifier needs tipped and untipped trips,
-    and the regressor needs tipped ones.
+    and the regressor needs tipped ones. If the trips are so few that none is held back, or that
+    the rest leave nothing to learn, all of them serve for both purposes.
     """
-    trips = stage_trips(fit_trips, stage).select(
-        "trip_id", *FEATURES, *TARGETS.values(), _is_held_back(settings).alias(_HELD_BACK)
+    trips = stage_trips(fit_trips, stage).select("trip_id", *FEATURES, *TARGETS.values())
+    usable, held_back = _has_finite_target(stage), is_held_back(settings)
+    sides = (usable, usable & ~held_back, usable & held_back, ~usable)
+    counts = trips.agg(
+        *(F.array(F.count_if(side), F.count_if(side & is_tipped())) for side in sides)
+    ).first()
+    everything, learning, judging, infinite = (
+        _Trips(trips.where(side), *count) for side, count in zip(sides, counts, strict=True)
     )
-    counts = trips.agg(trip_count(), tipped_count(), F.count_if(_HELD_BACK))
-    total, tipped, held_back = counts.first()
-    if tipped == 0 or (stage == CLASSIFIER and tipped == total):
+    if infinite.size:
+        logger.warning("The %s cannot learn from %d infinite tips", stage, infinite.size)
+    if not everything.can_teach(stage):
         return None
+    if not (judging.size and learning.can_teach(stage)):
+        learning = judging = everything
 
-    leaf_trips = max(settings.min_leaf_trips, math.ceil(settings.min_leaf_share * total))
-    encoder = Encoder.learn(trips, leaf_trips)
-    # MLlib samples rows by position to choose its thresholds, so positions are fixed by trip id.
-    encoded = (
-        encoder.number_levels(trips)
-        .repartition(_task_count(total), "trip_id")
-        .sortWithinPartitions("trip_id")
-        .select(encoder.vector(), TARGETS[stage], _HELD_BACK)
-    )
-    booster = _booster(stage, settings, leaf_trips)
-    trees = _boost(booster, encoded, settings, can_stop_early=0 < held_back < total)
-    return StageModel(stage, encoder, trees)
+    learned, judged = (side.encoded(stage, encoder) for side in (learning, judging))
+    with _fitting_places(settings.concurrent_fits):
+        return StageModel(stage, encoder, _boost(stage, learned, judged, everything.size, settings))
 
 
-def _is_held_back(settings: BoostingSettings) -> Column:
-    lot = F.xxhash64(F.lit("held back"), F.lit(settings.seed), "trip_id")
-    return F.pmod(lot, F.lit(100)) < settings.held_back_pct
+@dataclass(frozen=True)
+class _Trips:
+    """Some of a stage's fit trips, with their number and how many are tipped."""
+
+    rows: DataFrame
+    size: int
+    tipped: int
+
+    def can_teach(self, stage: str) -> bool:
+        return self.tipped > 0 and (stage == REGRESSOR or self.tipped < self.size)
+
+    def encoded(self, stage: str, encoder: Encoder) -> DataFrame:
+        # MLlib samples rows by position to choose its thresholds, so trip ids fix the positions.
+        return (
+            encoder.number_levels(self.rows)
+            .repartition(_task_count(self.size), "trip_id")
+            .sortWithinPartitions("trip_id")
+            .select(encoder.vector(), TARGETS[stage])
+        )
+
+
+def _has_finite_target(stage: str) -> Column:
+    return F.col(TARGETS[stage]) < math.inf
+
+
+@cache
+def _fitting_places(count: int) -> Semaphore:
+    return Semaphore(count)
 
 
 def _task_count(trips: int) -> int:
@@ -132,18 +177,15 @@ def _task_count(trips: int) -> int:
     return max(few, math.ceil(trips / _MAX_TRIPS_PER_TASK))
 
 
-def _booster(
-    stage: str, settings: BoostingSettings, leaf_trips: int
-) -> GBTClassifier | GBTRegressor:
+def _booster(stage: str, settings: BoostingSettings, rounds: int) -> GBTClassifier | GBTRegressor:
     shared = {
         "featuresCol": VECTOR,
         "labelCol": TARGETS[stage],
-        "maxIter": settings.max_rounds,
+        "maxIter": rounds,
         "stepSize": settings.learning_rate,
         "maxDepth": settings.max_depth,
         "maxBins": settings.max_bins,
-        "minInstancesPerNode": min(leaf_trips, 2**31 - 1),
-        "validationTol": settings.tolerance,
+        "minInstancesPerNode": settings.min_leaf_trips,
         "seed": settings.seed,
     }
     if stage == CLASSIFIER:
@@ -153,16 +195,36 @@ def _booster(
 
 
 def _boost(
-    booster: GBTClassifier | GBTRegressor,
-    encoded: DataFrame,
-    settings: BoostingSettings,
-    can_stop_early: bool,
-) -> GBTClassificationModel | GBTRegressionModel:
+    stage: str, learning: DataFrame, held_back: DataFrame, trips: int, settings: BoostingSettings
+) -> Trees:
+    """Boost beyond the point where the patience runs out, and cut the model back.
+
+    MLlib can neither wait for a gain nor continue a fit. Its first trees do not depend on how
+    many follow, so the number grown affects only the time. Few trips overfit soon, and are first
+    tried with few rounds.
+    """
     # MLlib cuts the lineage of its residuals every few trees, if it has a folder to do so in.
-    checkpoint_root(encoded.sparkSession)
-    least_rounds = min(settings.min_rounds, settings.max_rounds)
-    if can_stop_early and least_rounds < settings.max_rounds:
-        trees = booster.fit(encoded, {booster.validationIndicatorCol: _HELD_BACK})
-        if trees.getNumTrees >= least_rounds:
-            return trees
-    return booster.fit(encoded, {booster.maxIter: least_rounds})
+    checkpoint_root(learning.sparkSession)
+    rounds = settings.patience + math.ceil(math.sqrt(trips) / 2)
+    while True:
+        trees = _booster(stage, settings, min(rounds, settings.max_rounds)).fit(learning)
+        kept = rounds_to_keep(_losses(trees, held_back), settings)
+        if rounds >= min(kept + settings.patience, settings.max_rounds):
+            return _first_trees(trees, kept)
+        rounds *= 2
+
+
+def _losses(trees: Trees, encoded: DataFrame) -> list[float]:
+    if isinstance(trees, GBTRegressionModel):
+        return list(trees.evaluateEachIteration(encoded, "squared"))
+    # MLlib reports twice the negative log likelihood.
+    return [loss / 2 for loss in trees.evaluateEachIteration(encoded)]
+
+
+def _first_trees(trees: Trees, count: int) -> Trees:
+    """The model as it was after `count` rounds. Only MLlib's JVM classes can build it."""
+    jvm, model = SparkSession.active()._jvm, trees._java_obj
+    first = [jvm.scala.Array.copyOf(each, count) for each in (model.trees(), model.treeWeights())]
+    classes = [trees.numClasses] if isinstance(trees, GBTClassificationModel) else []
+    build = getattr(jvm, model.getClass().getName())
+    return trees._copyValues(type(trees)(build(trees.uid, *first, trees.numFeatures, *classes)))

@@ -1,26 +1,28 @@
 """The input vector of one fitted stage: unscaled numbers, then one-hot categories.
 
-MLlib's trees store and visit every slot of every trip, so their cost grows with the width of the
-vector. Two things narrow it without changing which splits a tree can make:
-
-- A level with fewer trips than the smallest leaf can never be split off, and gets no slot.
-- A feature's levels exclude each other, so two of them share a slot, one as +1 and one as -1. A
-  threshold above zero splits off the first, and a threshold below zero the second.
+Every level of the stage's vocabulary has a place in the vector. MLlib's trees store and visit every
+slot of every trip, so two levels of one feature share a slot, as +1 and as -1. That loses no split:
+a threshold above zero sets the first level apart, and a threshold below zero the second.
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipmeter.config import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from tipmeter.functions.casts import text_array
-from tipmeter.operators.reshape import feature_levels
+from tipmeter.config import NUMERIC_FEATURES
+from tipmeter.errors import InputError
+from tipmeter.operators.vocabulary import feature_vocabulary
 
 VECTOR = "_features"
 
+# A larger vocabulary is refused, and never trimmed.
+MAX_LEVELS = 100_000
+
 # MLlib rejects infinite values, and to a tree this is just as large.
 _LARGEST_NUMBER = 1e300
 
@@ -34,20 +36,6 @@ class Encoder:
 
     levels: dict[str, list[str]]
 
-    @classmethod
-    def learn(cls, trips: DataFrame, leaf_trips: int) -> "Encoder":
-        """Find the levels that can fill a leaf: at most `trips / leaf_trips` per feature.
-
-        The commonest come first, where looking them up is quickest.
-        """
-        counts = feature_levels(trips, CATEGORICAL_FEATURES, keep=[])
-        counts = counts.groupBy("feature", "level_name").agg(F.count("*").alias("trips"))
-        frequent = counts.where(F.col("trips") >= leaf_trips).collect()
-        levels = {feature: [] for feature in CATEGORICAL_FEATURES}
-        for level in sorted(frequent, key=lambda row: (-row.trips, row.level_name)):
-            levels[level.feature].append(level.level_name)
-        return cls(levels)
-
     @property
     def slot_features(self) -> list[str]:
         """The feature that each slot of the vector belongs to."""
@@ -59,32 +47,45 @@ class Encoder:
         return self.number_levels(rows).select(*rows.columns, self.vector())
 
     def number_levels(self, rows: DataFrame) -> DataFrame:
-        """Add each level's number from 1, or 0 without a slot: the compact form to shuffle."""
-        return rows.withColumns(
-            {
-                f"_{name}": F.zeroifnull(F.array_position(text_array(levels), F.col(name)))
-                for name, levels in self.levels.items()
-            }
+        """Add each level's number from 0, the compact form to shuffle. Other values come last."""
+        features = list(self.levels)
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            list(self.levels.values()), features, [f"_{name}" for name in features], "keep"
         )
+        return indexer.transform(rows)
 
     def vector(self) -> Column:
         """The vector of a row that has been through `number_levels`."""
         # `transform` also keeps this projection out of whole-stage code generation, which would
         # fuse it into one method too large for the JVM to compile and run several times slower.
         numbers = F.transform(F.array(*NUMERIC_FEATURES), _finite)
-        categories = (F.expr(_slots(f"int(_{name})", n)) for name, n in self._widths().items())
+        categories = (
+            F.expr(_slots(f"int(_{name})", len(levels))) for name, levels in self.levels.items()
+        )
         return array_to_vector(F.concat(numbers, *categories)).alias(VECTOR)
 
     def _widths(self) -> dict[str, int]:
-        return {name: math.ceil(len(levels) / 2) for name, levels in self.levels.items() if levels}
+        return {name: math.ceil(len(levels) / 2) for name, levels in self.levels.items()}
+
+
+def learn_encoders(fit_trips: DataFrame) -> dict[tuple[str, str], Encoder]:
+    """The encoder of each service and stage that has trips, from one `feature_vocabulary`."""
+    vocabulary = feature_vocabulary(fit_trips).take(MAX_LEVELS + 1)
+    if len(vocabulary) > MAX_LEVELS:
+        raise InputError(f"The fit trips have more than {MAX_LEVELS} category levels")
+    levels: dict[tuple[str, str], dict[str, list[str]]] = defaultdict(dict)
+    for level in sorted(vocabulary, key=lambda row: row.slot):
+        levels[level.taxi_type, level.stage].setdefault(level.feature, []).append(level.level_name)
+    return {fit: Encoder(its_levels) for fit, its_levels in levels.items()}
 
 
 def _finite(number: Column) -> Column:
     return F.least(F.greatest(number, F.lit(-_LARGEST_NUMBER)), F.lit(_LARGEST_NUMBER))
 
 
-def _slots(level: str, width: int) -> str:
-    """SQL for one feature's slots. The first `width` levels set theirs to +1, the rest to -1."""
-    slot = f"pmod({level} - 1, {width})"
-    value = f"CASE WHEN {level} = 0 THEN 0D WHEN {level} <= {width} THEN 1D ELSE -1D END"
+def _slots(level: str, count: int) -> str:
+    """SQL for the slots of `count` levels. The first half set theirs to +1, the rest to -1."""
+    width = math.ceil(count / 2)
+    slot = f"({level} % {width})"
+    value = f"CASE WHEN {level} < {width} THEN 1D WHEN {level} < {count} THEN -1D ELSE 0D END"
     return f"array_repeat(0D, {slot}) || array({value}) || array_repeat(0D, {width - 1} - {slot})"

@@ -1,7 +1,9 @@
 """The two-stage (hurdle) model: whether a trip is tipped, and how much if it is."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tipmeter.config import SERVICE_NAMES, STAGES
 from tipmeter.functions.scores import tip_amounts
 from tipmeter.models.boosting import DEFAULT_SETTINGS, BoostingSettings, StageModel, fit_stage
+from tipmeter.models.encoder import learn_encoders
 from tipmeter.runtime.concurrency import concurrently
 
 logger = logging.getLogger(__name__)
@@ -35,35 +38,38 @@ def of_service(rows: DataFrame, taxi_type: str) -> DataFrame:
     return rows.where(F.col("taxi_type") == taxi_type)
 
 
-def fit_hurdle(
-    fit_trips: DataFrame, taxi_type: str, settings: BoostingSettings = DEFAULT_SETTINGS
-) -> HurdleModel | None:
-    """Fit both stages on one service's trips, or report that it cannot be done and return None."""
-    trips = of_service(fit_trips, taxi_type)
-    stages = concurrently(trips.sparkSession, lambda name: fit_stage(trips, name, settings), STAGES)
-    if not all(stages.values()):
-        logger.warning("No %s model: fitting needs both tipped and untipped trips", taxi_type)
-        return None
-    return HurdleModel(taxi_type, **stages)
-
-
 def fit_services(
-    fit_trips: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS
+    fit_trips: DataFrame,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    services: Sequence[str] = SERVICE_NAMES,
 ) -> dict[str, HurdleModel]:
-    """An independent model for each service that can be fitted, by service name."""
-    models = concurrently(
-        fit_trips.sparkSession, lambda name: fit_hurdle(fit_trips, name, settings), SERVICE_NAMES
-    )
-    return {name: model for name, model in models.items() if model}
+    """An independent model for each service that can be fitted. The others are reported."""
+    fitted, models = _fit_stages(fit_trips, services, STAGES, settings), {}
+    for name in services:
+        if all((name, stage) in fitted for stage in STAGES):
+            models[name] = HurdleModel(name, *(fitted[name, stage] for stage in STAGES))
+        else:
+            logger.warning("No %s model: fitting needs both tipped and untipped trips", name)
+    return models
 
 
 def fit_single_stage(
     fit_trips: DataFrame, stage: str, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> dict[str, StageModel]:
     """One of the two stages for each service on which it can be fitted, by service name."""
-    models = concurrently(
-        fit_trips.sparkSession,
-        lambda name: fit_stage(of_service(fit_trips, name), stage, settings),
-        SERVICE_NAMES,
-    )
-    return {name: model for name, model in models.items() if model}
+    fitted = _fit_stages(fit_trips, SERVICE_NAMES, [stage], settings)
+    return {name: model for (name, _), model in fitted.items()}
+
+
+def _fit_stages(
+    fit_trips: DataFrame, services: Sequence[str], stages: Sequence[str], settings: BoostingSettings
+) -> dict[tuple[str, str], StageModel]:
+    encoders = learn_encoders(fit_trips.where(F.col("taxi_type").isin(list(services))))
+
+    def fit(key: tuple[str, str]) -> StageModel | None:
+        taxi_type, stage = key
+        return fit_stage(of_service(fit_trips, taxi_type), stage, encoders[key], settings)
+
+    with_trips = [key for key in product(services, stages) if key in encoders]
+    models = concurrently(fit_trips.sparkSession, fit, with_trips)
+    return {key: model for key, model in models.items() if model}

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipmeter.functions.display import rounded
@@ -19,8 +19,8 @@ RANGE_QUANTILES = {"tip_low": 0.1, "tip_mid": 0.5, "tip_high": 0.9}
 # Trips are grouped by their predicted log tip, in bands of this width.
 _BAND_WIDTH = 0.1
 
-# The quantiles of a band with fewer fit trips are too noisy; it takes those of its service.
-_MIN_BAND_TRIPS = 200
+# In the blend with a band's own quantiles, those of its service weigh as much as this many trips.
+_PRIOR_TRIPS = 50
 
 
 def tip_ranges(holdout: Holdout, regressors: Mapping[str, StageModel]) -> DataFrame:
@@ -28,7 +28,8 @@ def tip_ranges(holdout: Holdout, regressors: Mapping[str, StageModel]) -> DataFr
 
     MLlib has no quantile loss. A trip's range is therefore its predicted log tip shifted by the
     quantiles of the residuals of fit trips with a similar prediction, so that ranges can be
-    lopsided, and wider for some sizes of tip than for others.
+    lopsided, and wider for some sizes of tip than for others. The fewer such trips there are,
+    the more the quantiles of all the service's residuals count.
     """
     band_key = ["taxi_type", "band"]
 
@@ -43,14 +44,18 @@ def tip_ranges(holdout: Holdout, regressors: Mapping[str, StageModel]) -> DataFr
         .agg(trip_count(), quantiles("residual", list(RANGE_QUANTILES.values())).alias("shifts")),
         "residual-quantiles",
     )
-    by_band = spreads.where(F.col("trips") >= _MIN_BAND_TRIPS).drop("trips")
+    by_band = spreads.where(F.col("band").isNotNull())
     by_service = spreads.where(F.col("band").isNull()).select(
         "taxi_type", F.col("shifts").alias("service_shifts")
     )
 
-    shifts = F.coalesce("shifts", "service_shifts")
+    def shift(at: int) -> Column:
+        overall = F.col("service_shifts")[at]
+        own_weight = F.col("trips") / (F.col("trips") + _PRIOR_TRIPS)
+        return overall + F.coalesce(own_weight * (F.col("shifts")[at] - overall), F.lit(0.0))
+
     bounds = [
-        rounded(to_dollars(F.col("predicted_log_tip") + shifts[at]), 2).alias(name)
+        rounded(to_dollars(F.col("predicted_log_tip") + shift(at)), 2).alias(name)
         for at, name in enumerate(RANGE_QUANTILES)
     ]
     trips = join_lookup(banded(holdout.tipped_test), by_service, ["taxi_type"])
