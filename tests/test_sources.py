@@ -9,7 +9,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import ZONES, as_delivered, file_name, frame, shape, square, trip, write_tables
+from tests.builders import (
+    NAN,
+    ZONES,
+    as_delivered,
+    file_name,
+    frame,
+    shape,
+    square,
+    trip,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tipmeter.config import GREEN, YELLOW
 from tipmeter.errors import InputError
@@ -76,7 +86,8 @@ def test_published_files_get_months_by_position_and_standard_types(spark, downlo
 def test_some_published_files_are_read_alone_and_keep_their_ids(spark, downloads):
     data, name = open_trip_data(spark, str(downloads)), file_name("yellow", 4)
     alone = data.trips_of([name])
-    assert [path.rpartition("/")[2] for path in alone.inputFiles()] == [name]
+    read = [path.rpartition("/")[2] for path in alone.inputFiles() if "_tripdata_" in path]
+    assert read == [name]
     assert_same_rows(alone, data.trips.where(data.trips.source_file == name))
 
 
@@ -100,6 +111,37 @@ def test_a_missing_column_is_reported_with_its_file(spark, tmp_path):
         open_trip_data(spark, str(tmp_path)).trips.count()
 
 
+@pytest.fixture(params=["tables", "published files"])
+def read_parts(request, spark, tmp_path):
+    """Stores yellow trips as three parts, the last one changed, and reads them back."""
+
+    def read(change) -> list:
+        folder, part = tmp_path / "with space é", published([trip(ratecodeid=5, tip_amount=NAN)])
+        parts = folder / file_name("yellow", 1)
+        if request.param == "tables":
+            part = as_delivered([trip(ratecodeid=5, tip_amount=NAN, trip_id=1)], YELLOW)
+            parts = folder / "yellow_trips.parquet"
+        parts.mkdir(parents=True)
+        for number, content in enumerate([part, part, change(part)]):
+            pq.write_table(content, parts / f"part-{number}.parquet")
+        return open_trip_data(spark, str(folder)).service_rows(YELLOW).collect()
+
+    return read
+
+
+@pytest.mark.parametrize("column", ["tip_amount", "tpep_pickup_datetime"])
+def test_a_later_part_without_a_column_fails_by_name(read_parts, column):
+    with pytest.raises(InputError, match=rf"part-2.parquet lacks the column\(s\) {column}"):
+        read_parts(lambda part: part.drop_columns(column))
+
+
+def test_a_later_part_with_a_drifted_type_is_converted(read_parts):
+    def drifted(part: pa.Table) -> pa.Table:
+        return part.drop_columns(["ratecodeid", "airport_fee"]).append_column("RatecodeID", [[4.0]])
+
+    assert sorted(row.ratecodeid for row in read_parts(drifted)) == [4, 5, 5]
+
+
 def test_missing_inputs_are_reported(spark, tmp_path):
     with pytest.raises(InputError, match="does not exist"):
         open_trip_data(spark, str(tmp_path / "nowhere"))

@@ -44,11 +44,3 @@ def conform(
         return coerce(F.col(found.name), found.dataType, field.dataType).alias(field.name)
 
     return rows.select(*map(declared, schema))
-
-
-def read_parquet(
-    spark: SparkSession, path: str, schema: T.StructType, optional: Collection[str] = ()
-) -> DataFrame:
-    """Read a delivered Parquet table as its declared schema, converting drifted types."""
-    require_input(spark, path)
-    return conform(spark.read.parquet(path), schema, path, optional)

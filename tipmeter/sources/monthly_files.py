@@ -1,19 +1,17 @@
 """Scanning monthly trip files as they are published, without ids and with drifting types."""
 
-from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipmeter import schemas
 from tipmeter.config import Service
-from tipmeter.errors import InputError
 from tipmeter.operators.joins import join_lookup
 from tipmeter.operators.reshape import union_all
-from tipmeter.runtime.concurrency import concurrently
-from tipmeter.runtime.scratch import constant_table
-from tipmeter.sources.conform import conform, require_columns
+from tipmeter.runtime.scratch import constant_table, materialize
+from tipmeter.sources.conform import conform
+from tipmeter.sources.parts import checked_scans
 from tipmeter.sources.trips import OPTIONAL_COLUMNS, harmonize
 
 # A trip id packs the file's month, the part's place in the file and the row's place in the part.
@@ -27,46 +25,38 @@ def read_monthly_files(
 ) -> DataFrame:
     """Read a service's files, given as name to month, as one table of harmonized trips.
 
-    A monthly file may also be a folder of Parquet parts. Files that agree in their column types
+    A monthly file may also be a folder of Parquet parts. Parts that agree in their column types
     share one scan. A `trip_id` says where the row lies, so it is the same on every read.
     """
     schema = schemas.service_trips(service)
     if not months:
         return harmonize(constant_table(spark, [], schema), service)
 
-    files = concurrently(spark, lambda name: spark.read.parquet(f"{folder}/{name}"), months)
     derived_or_optional = ("trip_id", "source_file", *OPTIONAL_COLUMNS)
     needed = [column for column in schema.names if column not in derived_or_optional]
-    paths_by_layout = defaultdict(list)
-    for name, file in files.items():
-        require_columns(file.columns, needed, f"{folder}/{name}")
-        paths_by_layout[file.schema].append(f"{folder}/{name}")
-
-    parts = _part_index(spark, files, months)
-    scans = (spark.read.schema(layout).parquet(*paths) for layout, paths in paths_by_layout.items())
+    scans = checked_scans(spark, [f"{folder}/{name}" for name in months], needed)
+    parts = _part_index(spark, folder, months)
     tables = (conform(_identify(scan, parts), schema, folder, OPTIONAL_COLUMNS) for scan in scans)
     return harmonize(union_all(tables), service)
 
 
-def _part_index(
-    spark: SparkSession, files: Mapping[str, DataFrame], months: Mapping[str, int]
-) -> DataFrame:
+def _part_index(spark: SparkSession, folder: str, months: Mapping[str, int]) -> DataFrame:
     """Every physical part, with the monthly file that it belongs to and its first trip id."""
-    index = []
-    for name, month in months.items():
-        paths = sorted(files[name].inputFiles())
-        if month >= 1 << _MONTH_BITS or len(paths) > 1 << _PART_BITS:
-            raise InputError(f"Too many files or parts to number the trips of {name}")
-        index += [
-            {
-                # Row metadata spells 'file:///a' as 'file:/a'.
-                "part": path.replace(":///", ":/", 1),
-                "source_file": name,
-                "first_trip_id": (month << _PART_BITS | place) << _ROW_BITS,
-            }
-            for place, path in enumerate(paths)
-        ]
-    return constant_table(spark, index, _PARTS)
+    parts = union_all(
+        spark.read.load(f"{folder}/{name}", "binaryFile").select(
+            F.col("_metadata.file_path").alias("part"),
+            F.lit(name).alias("source_file"),
+            F.lit(month).cast("long").alias("month"),
+        )
+        for name, month in months.items()
+    )
+    place = F.row_number().over(Window.partitionBy("month").orderBy("part")) - 1
+    first_trip_id = F.when(
+        (F.col("month") < 1 << _MONTH_BITS) & (place < 1 << _PART_BITS),
+        F.shiftleft(F.shiftleft("month", _PART_BITS) + place, _ROW_BITS),
+    ).otherwise(F.raise_error("Too many files or parts to number their trips"))
+    index = parts.select("part", "source_file", first_trip_id.alias("first_trip_id"))
+    return materialize(index, "parts")
 
 
 def _identify(scan: DataFrame, parts: DataFrame) -> DataFrame:

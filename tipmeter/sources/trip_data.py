@@ -14,8 +14,9 @@ from tipmeter.operators.reshape import union_all
 from tipmeter.runtime import filesystem
 from tipmeter.runtime.concurrency import concurrently
 from tipmeter.runtime.scratch import constant_table
-from tipmeter.sources.conform import read_parquet, require_input
+from tipmeter.sources.conform import require_input
 from tipmeter.sources.monthly_files import read_monthly_files
+from tipmeter.sources.parts import read_parquet
 from tipmeter.sources.trips import monthly_files, read_trip_table, with_file_month
 from tipmeter.sources.zones import read_lookup_csv, read_lookup_table
 

@@ -1,12 +1,13 @@
 """Trip tables of either service, brought to common columns and placed in their months."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipmeter import schemas
 from tipmeter.config import SERVICE_NAMES, YEAR, Service
+from tipmeter.errors import InputError
 from tipmeter.operators.joins import join_lookup
-from tipmeter.sources.conform import read_parquet
+from tipmeter.sources.parts import read_parquet
 
 # How the name of a service's monthly file starts and ends.
 FILE_PREFIX = "{service}_tripdata_{year}-"
@@ -44,18 +45,33 @@ def monthly_files(listing: DataFrame, year: int = YEAR) -> DataFrame:
     the name nor the dates inside matter: an empty file holds its place, and a missing file
     shifts the later ones.
     """
+    place = F.row_number().over(Window.partitionBy("taxi_type").orderBy("source_file"))
+    return (
+        listing.withColumnRenamed("file_name", "source_file")
+        .withColumn("taxi_type", service_of_file(year))
+        .where(F.col("taxi_type").isNotNull())
+        .withColumn("pickup_month", place)
+    )
+
+
+def service_of_file(year: int = YEAR) -> Column:
+    """The service that `source_file` is a monthly file of by its name, and null for a stray."""
     name = F.col("source_file")
     owners = [
         F.when(name.startswith(FILE_PREFIX.format(service=service, year=year)), service)
         for service in SERVICE_NAMES
     ]
-    place = F.row_number().over(Window.partitionBy("taxi_type").orderBy(name))
-    return (
-        listing.withColumnRenamed("file_name", "source_file")
-        .withColumn("taxi_type", F.coalesce(*owners))
-        .where(F.col("taxi_type").isNotNull() & name.endswith(FILE_SUFFIX))
-        .withColumn("pickup_month", place)
-    )
+    return F.when(name.endswith(FILE_SUFFIX), F.coalesce(*owners))
+
+
+def require_unshifted(stored_files: DataFrame, files: DataFrame) -> None:
+    """Fail unless each file whose trips are stored still has the month that they are stored in."""
+    key = ["taxi_type", "source_file", "pickup_month"]
+    if moved := stored_files.join(files, key, "left_anti").orderBy(*key).first():
+        raise InputError(
+            f"{moved.source_file} is stored as month {moved.pickup_month}, but a late or withdrawn "
+            "file has shifted the months; build the table again"
+        )
 
 
 def with_file_month(rows: DataFrame, files: DataFrame) -> DataFrame:
