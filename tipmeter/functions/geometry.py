@@ -11,10 +11,12 @@ _RING = "array<array<double>>"
 def _parse(text: Column, schema: str) -> Column:
     """Null unless the whole text is a value of that shape.
 
-    `from_json` ignores what follows a valid value, so the text is made a list's last but one.
+    Spark ignores what follows a valid value, so the text is read inside two lists. Their lengths
+    are one and two only if it is a single value that does not close the list itself.
     """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     listed = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), f"array<{schema}>")
-    return F.try_element_at(listed, F.lit(-2))
+    return F.when(alone == 1, F.try_element_at(listed, F.lit(-2)))
 
 
 def _is_point(numbers: Column) -> Column:

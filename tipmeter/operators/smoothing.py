@@ -1,6 +1,6 @@
 """Zone tip rates steadied by blending each zone with those that it touches."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipmeter.config import SERVICE_NAMES
@@ -65,25 +65,26 @@ def neighbour_links(outlines: DataFrame) -> DataFrame:
     """State each zone's neighbours, the other zones that share a point with it, as a signed sum.
 
     Over a zone's rows, `sign` times the value of `source` adds up to the total over its
-    `neighbours`. A source is a zone, or a cluster of all zones that touch exactly the same hubs.
-    Every zone also links to itself, to take its own part out of its cluster again. `counted_in`
-    lists the nodes that the zone's own value goes into.
+    `neighbours`. A source is a zone or a cluster. With each zone's hubs listed from the largest
+    down, a cluster holds the zones whose lists begin alike, so the largest hubs have the fewest
+    clusters. Every zone also links to itself, to take its own part out of its first cluster again.
+    `counted_in` lists the nodes that the zone's own value goes into.
     """
     corners = materialize(_corners(outlines), "corners")
     is_hub = F.col("sharers") > MAX_ZONES_AT_CORNER
-    hubs = F.array_sort(F.collect_list(F.when(is_hub, F.col("point")))).alias("hubs")
-    cluster = F.when(F.size("hubs") > 0, node("cluster", F.sha2(F.to_json("hubs"), 256)))
-    zones = corners.groupBy("zone").agg(hubs).withColumn("cluster", cluster)
-    zones = materialize(zones, "zone-hubs")
+    hub = F.struct((-F.col("sharers")).alias("order"), "company")
+    hubs = F.array_sort(F.collect_set(F.when(is_hub, hub))).alias("hubs")
+    zones = materialize(corners.groupBy("zone").agg(hubs), "zone-hubs")
 
     own = zones.select(
         "zone",
         node("zone", "zone").alias("source"),
-        F.when(F.col("cluster").isNull(), 0).otherwise(-1).alias("sign"),
+        F.when(F.size("hubs") == 0, 0).otherwise(-1).alias("sign"),
     )
     links = union_all([own, _border_links(corners.where(~is_hub), zones), _hub_links(zones)])
     neighbours = F.sum(F.col("sign") * F.col("members")).over(Window.partitionBy("zone"))
-    counted_in = F.array_compact(F.array(node("zone", "zone"), "cluster")).alias("counted_in")
+    clusters = F.transform("hubs", lambda _, place: _cluster(place))
+    counted_in = F.array_prepend(clusters, node("zone", "zone")).alias("counted_in")
     return (
         links.fillna(1, ["sign", "members"])
         .select("zone", "source", "sign", neighbours.cast("int").alias("neighbours"))
@@ -92,14 +93,22 @@ def neighbour_links(outlines: DataFrame) -> DataFrame:
 
 
 def _corners(outlines: DataFrame) -> DataFrame:
-    """The distinct outer points of each named zone, with the number of zones that share each."""
+    """The distinct outer points of each named zone, with the number of zones that share each.
+
+    Points that the same zones share have the same `company`, and make a single hub.
+    """
     point = F.explode(F.arrays_zip("lons", "lats")).alias("point")
-    return (
-        outlines.where(F.col("zone").isNotNull())
-        .select("zone", point)
-        .distinct()
-        .withColumn("sharers", F.count("*").over(Window.partitionBy("point")))
+    points = outlines.where(F.col("zone").isNotNull()).select("zone", point).distinct()
+    points = materialize(points, "points")
+    shared = points.groupBy("point").agg(
+        F.count("*").alias("sharers"), F.bit_xor(F.xxhash64("zone")).alias("company")
     )
+    return join_lookup(points, materialize(shared, "point-sharers"), ["point"])
+
+
+def _cluster(last_place: Column) -> Column:
+    """The node of all zones whose `hubs` are the same up to and including this place."""
+    return node("cluster", F.sha2(F.to_json(F.slice("hubs", 1, last_place + 1)), 256))
 
 
 def _border_links(corners: DataFrame, zones: DataFrame) -> DataFrame:
@@ -114,7 +123,14 @@ def _border_links(corners: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _hub_links(zones: DataFrame) -> DataFrame:
-    """Links from each zone to the clusters that it shares a hub with, and their sizes."""
-    at_hubs = zones.select("zone", F.col("cluster").alias("source"), F.explode("hubs").alias("hub"))
-    clusters = at_hubs.groupBy("hub", "source").agg(F.count("*").alias("members"))
-    return at_hubs.select("zone", "hub").join(clusters, "hub").drop("hub").distinct()
+    """Links from each zone to the clusters whose last hub is the first one that they share."""
+    at_hubs = zones.select("*", F.posexplode("hubs").alias("place", "hub"))
+    larger_hubs = F.slice("hubs", 1, F.col("place")).alias("larger_hubs")
+    clusters = at_hubs.groupBy("hub", larger_hubs, _cluster(F.col("place")).alias("source")).agg(
+        F.count("*").alias("members")
+    )
+    return (
+        join_lookup(at_hubs, materialize(clusters, "hub-clusters"), ["hub"], "inner")
+        .where(~F.arrays_overlap("hubs", "larger_hubs"))
+        .select("zone", "source", "members")
+    )
