@@ -19,7 +19,7 @@ from tipmeter.operators.sampling import sample_rows
 from tipmeter.plans import build, serve
 from tipmeter.queries.predictions import request_features
 from tipmeter.queries.sql import statement
-from tipmeter.sources.artifacts import ArtifactFolder
+from tipmeter.sources.artifacts import ArtifactFolder, open_artifacts
 
 
 def copy_of(artifacts: ArtifactFolder, folder: Path, *left_out: str) -> ArtifactFolder:
@@ -29,7 +29,7 @@ def copy_of(artifacts: ArtifactFolder, folder: Path, *left_out: str) -> Artifact
 
 def test_published_tables_survive_csv_and_are_in_order(spark, awkward_dir, awkward_table, tmp_path):
     folder = ArtifactFolder(spark, str(tmp_path))
-    build.publish_summaries(awkward_table, folder)
+    build.publish_summaries(awkward_table, sample_rows(awkward_table), folder)
     tables = folder.read_tables()
     assert_same_rows(tables.pop("sample_rows"), sample_rows(awkward_table))
     for name, rows in tables.items():
@@ -68,11 +68,24 @@ def test_metrics_are_one_json_object_with_whole_counts(artifacts):
         assert row[1:7] == (12, 24, 4, 1800, 1500, 300)
 
 
-def test_a_rebuild_replaces_all_and_retires_old_models(spark, artifacts, small_trees, tmp_path):
-    folder = copy_of(artifacts, tmp_path / "artifacts")
+def test_a_rebuild_takes_over_whole_or_not_at_all(spark, artifacts, small_trees, tmp_path):
+    output = str(shutil.copytree(Path(artifacts.path).parent, tmp_path / "artifacts"))
     yellow = [row for row in learnable_trips() if row["taxi_type"] == "yellow"]
     data_dir = write_tables(tmp_path / "data", yellow)
-    build.build_artifacts(spark, data_dir, folder.path, caps={"yellow": 40}, settings=small_trees)
+
+    def rebuild() -> None:
+        build.build_artifacts(spark, data_dir, output, caps={"yellow": 40}, settings=small_trees)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(build, "publish_models", lambda *_: 1 / 0)
+        rebuild()
+    served = build.build_report(open_artifacts(spark, output))
+    assert_same_rows(served, build.build_report(artifacts))
+    assert set(load_bundles(spark, output)) == {"yellow", "green"}
+
+    rebuild()
+    folder = open_artifacts(spark, output)
+    assert not Path(folder.path, "green_model_bundle").exists()
     (row,) = build.build_report(folder).collect()
     assert (row.taxi_type, row.summary_trips, row.samples_test) == ("yellow", 480, 80)
     assert list(load_bundles(spark, folder.path)) == ["yellow"]

@@ -9,6 +9,7 @@ from tests.builders import file_name, reissued, trip, write_tables
 from tests.comparison import assert_same_rows
 from tipmeter import schemas
 from tipmeter.config import GREEN, ZONE_KEY
+from tipmeter.errors import InputError
 from tipmeter.functions.measures import tip_measures
 from tipmeter.operators.summaries import monthly_summary
 from tipmeter.plans.incremental import MergedZoneSummary, ReissuableTable, ResumableBuild
@@ -123,13 +124,34 @@ def test_merged_files_count_once(spark, awkward_dir, awkward_table, tmp_path):
     assert_same_rows(job.read(), in_one_pass)
 
 
-def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path):
+def test_a_reissue_after_a_late_file_leaves_the_other_months_alone(spark, tmp_path):
+    trips = [trip("green", month, fare_amount=float(month)) for month in range(1, 7)]
+
+    def delivered(*months: int):
+        names, folder = [file_name("green", month) for month in months], tmp_path / str(len(months))
+        edition = [reissued(5, 2, fare_amount=55.0)]
+        return open_trip_data(spark, write_tables(folder, trips, names, reissues=edition))
+
+    def fares() -> list[float]:
+        return [row.fare_amount for row in job.table.read().orderBy("pickup_month").collect()]
+
+    job, complete = ReissuableTable(spark, str(tmp_path / "out")), delivered(1, 2, 3, 4, 5, 6)
+    reissues = read_reissues(spark, f"{complete.folder}/green_reissues.parquet", GREEN)
+    job.build(delivered(1, 3, 4, 5, 6))
+    with pytest.raises(InputError, match="2025-03.parquet is stored as month 2"):
+        job.apply(complete, reissues)
+    assert fares() == [1, 3, 4, 5, 6]
+    job.build(complete)
+    job.apply(complete, reissues)
+    assert fares() == [1, 2, 3, 4, 55, 6]
+
+
+def test_ten_runs_leave_three_versions(spark, tmp_path):
     def writer() -> Snapshots:
         return Snapshots(spark, str(tmp_path), rows=schemas.struct(id=schemas.LONG))
 
-    writer().commit(rows=spark.range(1))
-    later = writer()
-    for size in range(2, 7):
-        later.commit(rows=spark.range(size))
-    assert sorted(int(path.name) for path in tmp_path.iterdir()) == [1, 4, 5, 6]
-    assert writer().read("rows").count() == 6
+    for size in range(1, 11):
+        writer().commit(rows=spark.range(size, numPartitions=1))
+    stopped_before_commit(lambda: writer().commit(rows=spark.range(99)))
+    assert len(list(tmp_path.iterdir())) == 3
+    assert writer().read("rows").count() == 10

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipmeter.config import SEED, SERVICE_NAMES, YEAR
+from tipmeter.config import MONTH_KEY, SEED, SERVICE_NAMES, YEAR
 from tipmeter.functions.measures import sum_if
 from tipmeter.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from tipmeter.models.bundles import bundle_name, load_bundles, save_bundles
@@ -22,7 +22,8 @@ from tipmeter.plans.ingest import store_training_table
 from tipmeter.runtime.concurrency import side_by_side
 from tipmeter.runtime.scratch import work_folder
 from tipmeter.sources.artifacts import METRICS, NOTES, ArtifactFolder
-from tipmeter.sources.trip_data import open_trip_data
+from tipmeter.sources.trip_data import TripData, open_trip_data
+from tipmeter.sources.versions import Versions
 
 
 def build_artifacts(
@@ -39,25 +40,39 @@ def build_artifacts(
     With `caps`, models and summaries describe a sample of each monthly file instead of all
     trips. `seed` decides every random choice. Raw trips are cleaned once, into a scratch table
     that all later steps share.
+
+    Each build gets a numbered subfolder and takes over only when it is complete, so a stopped
+    one leaves the earlier build in service. `open_artifacts` finds the current one.
     """
     data = open_trip_data(spark, input_folder, year)
-    artifacts = ArtifactFolder(spark, output_folder)
+    with Versions(spark, output_folder).writing() as path, work_folder(spark, "training") as folder:
+        artifacts = ArtifactFolder(spark, path)
+        table = store_training_table(data, folder, caps, seed)
 
-    def models_and_metrics(table: DataFrame) -> None:
-        models = publish_models(table, artifacts, replace(settings, seed=seed))
-        artifacts.write_metrics(service_metrics(table, models))
+        def models_and_metrics() -> None:
+            models = publish_models(table, artifacts, replace(settings, seed=seed))
+            artifacts.write_metrics(service_metrics(table, models))
 
-    def summaries_and_notes(table: DataFrame) -> None:
-        publish_summaries(table, artifacts, seed)
-        profile = dataset_profile(cleaning_funnel(data.trips, data.files), data.lookup, caps or {})
-        artifacts.write_notes(dataset_notes(profile, year))
+        def summaries_and_notes() -> None:
+            publish_summaries(table, sample_rows(table, seed=seed), artifacts)
+            profile = dataset_profile(_file_counts(data, table, caps), data.lookup, caps or {})
+            artifacts.write_notes(dataset_notes(profile, year))
 
-    with work_folder(spark, "training") as folder:
-        table = store_training_table(data, folder, caps, seed)
-        side_by_side(spark, lambda: models_and_metrics(table), lambda: summaries_and_notes(table))
+        side_by_side(spark, models_and_metrics, summaries_and_notes)
     return artifacts
 
 
+def _file_counts(data: TripData, table: DataFrame, caps: Mapping[str, int] | None) -> DataFrame:
+    """Each file's raw and clean rows. Without caps, the table has the latter and spares a pass."""
+    if caps:
+        return cleaning_funnel(data.trips, data.files)
+    counts = data.files
+    for name, rows in {"raw_rows": data.trips, "clean_rows": table}.items():
+        by_month = rows.groupBy(*MONTH_KEY).agg(F.count("*").alias(name))
+        counts = counts.join(by_month, list(MONTH_KEY), "left")
+    return counts
+
+
 def publish_models(
     table: DataFrame, artifacts: ArtifactFolder, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> dict[str, HurdleModel]:
@@ -67,12 +82,12 @@ def publish_models(
     return models
 
 
-def publish_summaries(table: DataFrame, artifacts: ArtifactFolder, seed: int = SEED) -> None:
-    """Write the three summaries, the zone options and the sample rows of a training table."""
+def publish_summaries(table: DataFrame, sample: DataFrame, artifacts: ArtifactFolder) -> None:
+    """Write the three summaries and the zone options of a training table, and its sample rows."""
     side_by_side(
         artifacts.spark,
         lambda: artifacts.write_tables(all_summaries(table)),
-        lambda: artifacts.write_tables({"sample_rows": sample_rows(table, seed=seed)}),
+        lambda: artifacts.write_tables({"sample_rows": sample}),
     )
 
 

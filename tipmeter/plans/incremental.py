@@ -22,13 +22,14 @@ from tipmeter.sources.conform import require_input
 from tipmeter.sources.monthly_table import Month, in_months
 from tipmeter.sources.snapshots import Snapshots, upsert
 from tipmeter.sources.trip_data import TripData
-from tipmeter.sources.trips import FIRST_EDITION
+from tipmeter.sources.trips import FIRST_EDITION, require_unshifted
 
 # Files are worked through this many at a time. A stop costs at most one such step.
 FILES_PER_STEP = 16
 
+_BUILD_PROGRESS = "build_progress"
 _FILE_KEY = ["taxi_type", "source_file"]
-_FILE = schemas.struct(*schemas.MONTH_COLUMNS, source_file=STRING)
+_FILE = schemas.MONTHLY_FILES
 
 
 def _in_steps(pending: Callable[[], DataFrame], files_per_step: int) -> Iterator[list[Row]]:
@@ -51,7 +52,7 @@ class ResumableBuild:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = training_table(spark, folder)
         finished = schemas.struct(*_FILE, finished_in_run=INT)
-        self._progress = Snapshots(spark, f"{folder}/build_progress", finished=finished)
+        self._progress = Snapshots(spark, f"{folder}/{_BUILD_PROGRESS}", finished=finished)
 
     def run(
         self, data: TripData, through_month: int | None = None, files_per_step: int = FILES_PER_STEP
@@ -64,13 +65,13 @@ class ResumableBuild:
         files = data.files.select(*_FILE.names)
         run = 1
         if self._progress.exists():
-            run += self._finished().agg(F.max("finished_in_run")).first()[0] or 0
+            run += self.finished().agg(F.max("finished_in_run")).first()[0] or 0
             self._empty_months_without_a_file(files)
         if through_month is not None:
             files = files.where(F.col("pickup_month") <= through_month)
 
         def pending() -> DataFrame:
-            unfinished = files.join(self._finished(), _FILE.names, "left_anti")
+            unfinished = files.join(self.finished(), _FILE.names, "left_anti")
             return unfinished.orderBy("pickup_month", "taxi_type")
 
         for step in _in_steps(pending, files_per_step):
@@ -78,31 +79,32 @@ class ResumableBuild:
             self.table.replace_months(rows, _months(step))
             done = files.where(F.col("source_file").isin(_names(step)))
             done = done.withColumn("finished_in_run", F.lit(run))
-            self._progress.commit(finished=upsert(self._finished(), done, MONTH_KEY))
+            self._progress.commit(finished=upsert(self.finished(), done, MONTH_KEY))
+
+    def finished(self) -> DataFrame:
+        """The files whose trips are stored, each with its month."""
+        return self._progress.read("finished")
 
     def report(self) -> DataFrame:
         """Each finished file with the run that finished it and what is stored for it."""
         distinct_trips = F.count_distinct("trip_id").alias("distinct_trips")
         stored = self.table.read().groupBy(*MONTH_KEY)
         counts = stored.agg(trip_count(), distinct_trips, tipped_count())
-        return self._finished().join(counts, list(MONTH_KEY), "left").fillna(0)
+        return self.finished().join(counts, list(MONTH_KEY), "left").fillna(0)
 
     def _empty_months_without_a_file(self, files: DataFrame) -> None:
         def orphaned() -> DataFrame:
-            return self._finished().join(files, list(MONTH_KEY), "left_anti")
+            return self.finished().join(files, list(MONTH_KEY), "left_anti")
 
         for step in _in_steps(orphaned, FILES_PER_STEP):
             self.table.empty_months(_months(step))
-            self._progress.commit(finished=self._finished().where(~in_months(_months(step))))
-
-    def _finished(self) -> DataFrame:
-        return self._progress.read("finished")
+            self._progress.commit(finished=self.finished().where(~in_months(_months(step))))
 
 
 class ReissuableTable:
     """The training table and its monthly summary, kept in step with republished files.
 
-    It can take over a table that another job stored, and must be its only writer from then on.
+    It can take over the table of a `ResumableBuild`, and must be its only writer from then on.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -111,6 +113,7 @@ class ReissuableTable:
         self._state = Snapshots(
             spark,
             f"{folder}/editions",
+            files=_FILE,
             replaced=schemas.struct(*_FILE, edition=INT),
             summary=schemas.MONTHLY_SUMMARY,
         )
@@ -118,15 +121,18 @@ class ReissuableTable:
     def build(self, data: TripData) -> None:
         """Start over from the first delivery of every file."""
         store_training_table(data, self._folder)
-        self._start_record()
+        self._start_record(data.files)
 
     def apply(self, data: TripData, reissues: DataFrame) -> None:
         """Replace each reissued monthly file by its newest edition, unless a later one is in use.
 
-        An edition is a whole file, so its month is replaced even if no trip of it is clean.
+        An edition is a whole file, so its month is replaced even if no trip of it is clean. If the
+        listing's months have shifted since the table was stored, nothing is replaced.
         """
         if not self._state.exists():
-            self._start_record()
+            require_input(data.spark, f"{self._folder}/{_BUILD_PROGRESS}")
+            self._start_record(ResumableBuild(data.spark, self._folder).finished())
+        require_unshifted(self._state.read("files"), data.files)
         editions = reissues.groupBy(*_FILE_KEY).agg(F.max("edition").alias("edition"))
         offered = materialize(editions.join(data.files, _FILE_KEY), "offered-editions")
         offered = offered.select(*_FILE.names, "edition")
@@ -144,6 +150,7 @@ class ReissuableTable:
             refreshed = monthly_summary(self.table.read().where(in_months(_months(step))))
             untouched = self._state.read("summary").join(due, list(MONTH_KEY), "left_anti")
             self._state.commit(
+                files=upsert(self._state.read("files"), due, MONTH_KEY),
                 replaced=upsert(self._state.read("replaced"), due, MONTH_KEY),
                 summary=untouched.unionByName(refreshed),
             )
@@ -157,11 +164,11 @@ class ReissuableTable:
             .select(*MONTH_KEY, edition, *schemas.TIP_MEASURES.names, "avg_fare_amount")
         )
 
-    def _start_record(self) -> None:
+    def _start_record(self, files: DataFrame) -> None:
         """Summarise the stored table, taking all its months to be first deliveries."""
-        require_input(self.table.spark, self.table.path)
         none_replaced = self._state.read("replaced").limit(0)
-        self._state.commit(replaced=none_replaced, summary=monthly_summary(self.table.read()))
+        summary = monthly_summary(self.table.read())
+        self._state.commit(files=files, replaced=none_replaced, summary=summary)
 
 
 class MergedZoneSummary:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipmeter import schemas
-from tipmeter.config import SEED
+from tipmeter.config import MONTH_KEY, SEED
 from tipmeter.errors import ReconciliationError
 from tipmeter.functions.cleaning import is_clean
 from tipmeter.operators.model_table import clean_trips, training_rows
@@ -37,7 +37,8 @@ def store_training_table(
     """
     trips = clean_trips(data.trips)
     if caps:
-        trips = cap_per_month(trips, caps, seed)
+        # Drawing scatters the months over the tasks, which would each write a file per month.
+        trips = cap_per_month(trips, caps, seed).hint("rebalance", *map(F.col, MONTH_KEY))
     return training_table(data.spark, folder).replace(training_rows(trips, data.lookup))
 
 

@@ -70,8 +70,8 @@ def explore_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five CSV tables, and return the three summaries as read back, stacked."""
-    artifacts = inputs.new_artifacts(spark)
-    build.publish_summaries(inputs.table(spark, data_dir), artifacts)
+    artifacts, sample = inputs.new_artifacts(spark), sample_rows(spark, data_dir)
+    build.publish_summaries(inputs.pickups(spark, data_dir), sample, artifacts)
     groups = {"monthly": "pickup_month", "hourly": "pickup_hour", "zone": "pickup_zone"}
     saved = artifacts.read_tables(f"{name}_summary" for name in groups)
     stacked = union_all(

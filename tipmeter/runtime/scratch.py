@@ -1,5 +1,7 @@
 """Intermediate tables, and scratch space for them in the cluster's shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +15,8 @@ from pyspark.sql.types import StructType
 from tipmeter.errors import TipmeterError
 from tipmeter.runtime.filesystem import NewFolder
 
+_scopes: list[list[NewFolder]] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder of `spark.checkpoint.dir`, made the context's checkpoint folder too.
@@ -25,6 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise TipmeterError("Set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="tipmeter-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -35,12 +40,29 @@ def _new_folder(spark: SparkSession, purpose: str) -> NewFolder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts until the application exits."""
+    """A new shared folder that lasts until the open `scratch_scope` or the application ends."""
     folder = _new_folder(spark, purpose)
     folder.remove_on_exit()
+    if _scopes:
+        _scopes[-1].append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that any thread makes during the block when the block ends.
+
+    A report's rows may be read from scratch tables, so a long-lived application wraps each
+    report in a scope, together with the step that saves its rows.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _scopes.pop():
+            folder.remove()
+
+
 @contextmanager
 def work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new shared folder that lasts until the end of the block."""

@@ -24,10 +24,12 @@ _jobs_using: Counter[tuple[SparkSession, str]] = Counter()
 def get_session(app_name: str = "tipmeter") -> SparkSession:
     """A session that takes its master, sizes and checkpoint folder from `spark-submit`.
 
-    It splits skewed joins even where that costs a shuffle, and it serves no web page.
+    It splits skewed joins even where that costs a shuffle, builds plans without recording each
+    Python call site, and serves no web page.
     """
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()

@@ -99,6 +99,7 @@ SCORES = struct(
 TIP_MEASURES = struct(trips=LONG, tip_rate=DOUBLE, avg_tip_amount=DOUBLE)
 ZONE_COLUMNS = struct(taxi_type=STRING, pickup_borough=STRING, pickup_zone=STRING)
 MONTH_COLUMNS = struct(taxi_type=STRING, pickup_month=INT)
+MONTHLY_FILES = struct(*MONTH_COLUMNS, source_file=STRING)
 
 MONTHLY_SUMMARY = struct(*MONTH_COLUMNS, *TIP_MEASURES, avg_fare_amount=DOUBLE)
 HOURLY_SUMMARY = struct(*struct(taxi_type=STRING, pickup_hour=INT), *TIP_MEASURES)

@@ -17,6 +17,7 @@ from tipmeter.runtime import filesystem
 from tipmeter.runtime.concurrency import concurrently
 from tipmeter.runtime.scratch import constant_table
 from tipmeter.sources.csv_tables import csv_header, read_csv, write_csv
+from tipmeter.sources.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -100,6 +101,11 @@ class ArtifactFolder:
             raise ArtifactError(name, f"is unreadable at {path}") from error
 
 
+def open_artifacts(spark: SparkSession, folder: str) -> ArtifactFolder:
+    """The last finished build in an output folder, or the folder itself if it is a single build."""
+    return ArtifactFolder(spark, Versions(spark, folder).current() or folder)
+
+
 def _holds_the_metrics(figures: object) -> bool:
     return (
         isinstance(figures, dict)
