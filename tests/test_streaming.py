@@ -1,5 +1,6 @@
 """Live tables equal their batch counterparts, across restarts and a repeated batch."""
 
+import json
 import random
 from collections import Counter
 from functools import partial
@@ -7,12 +8,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import builders
 from tests.comparison import assert_same_rows
 from tests.metrics import metrics_by_hand
 from tipmeter import schemas
-from tipmeter.config import SERVICES
+from tipmeter.config import SERVICES, YELLOW
+from tipmeter.errors import InputError
 from tipmeter.models.scoring import score_by_service, score_requests
 from tipmeter.operators.holdout import temporal_holdout
 from tipmeter.operators.summaries import zone_summary
@@ -20,7 +23,7 @@ from tipmeter.queries import inputs
 from tipmeter.queries.predictions import request_features
 from tipmeter.sources.trip_data import open_trip_data
 from tipmeter.streaming import requests, trips
-from tipmeter.streaming.sources import read_request_stream, read_trip_streams
+from tipmeter.streaming.sources import pin_months, read_request_stream, read_trip_streams
 
 
 def instalments(rows: list[dict]) -> list[list[dict]]:
@@ -34,6 +37,12 @@ def forget_that_the_first_batch_finished(folder: Path) -> None:
         record.unlink()
 
 
+def state_operators(folder: Path) -> list[str]:
+    described = (folder / "progress" / "state").glob("*/_metadata/metadata")
+    records = (json.loads(file.read_text().splitlines()[-1]) for file in described)
+    return sorted(record["operatorInfo"]["operatorName"] for record in records)
+
+
 @pytest.fixture
 def stream_trips(spark, awkward_dir, tmp_path):
     def run(job):
@@ -100,10 +109,13 @@ def test_the_monitor_adds_up_to_the_test_metrics(stream_trips, awkward_table, mo
     assert days.rmse_log_tip.isna().equals(days.tipped_trips == 0)
 
 
-def test_each_request_gets_the_batch_answer_once(spark, stream_requests, awkward_dir, models):
+def test_each_request_gets_the_batch_answer_once(
+    spark, stream_requests, awkward_dir, models, tmp_path
+):
     stored = stream_requests(partial(requests.live_answers, models=models)).drop("requested_at")
     in_batch = score_requests(request_features(spark, awkward_dir), models).together()
     assert_same_rows(stored, in_batch.select(*stored.columns))
+    assert state_operators(tmp_path / "out") == ["dedupe"]
 
 
 def test_demand_tells_requests_from_retries(spark, stream_requests, awkward_dir, tmp_path):
@@ -119,5 +131,68 @@ def test_demand_tells_requests_from_retries(spark, stream_requests, awkward_dir,
     distinct = Counter(map(group, {request["request_id"]: request for request in sent}.values()))
     stored = stream_requests(requests.live_demand).collect()
     assert sorted(map(tuple, stored)) == sorted((*g, n, rows[g] - n) for g, n in distinct.items())
+    assert state_operators(tmp_path / "out") == ["dedupe", "stateStoreSave"]
     assert "RocksDB" in (tmp_path / "out/progress/offsets/0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+@pytest.fixture
+def catch_up(spark, awkward_dir, tmp_path):
+    """Lands a yellow file, runs the stream with the first months listed, and gives those stored."""
+    data = open_trip_data(spark, awkward_dir)
+    for service in SERVICES:
+        (tmp_path / "in" / service.name).mkdir(parents=True)
+
+    def run(landed, listed_months: int, **options) -> list[int]:
+        pq.write_table(landed, tmp_path / "in/yellow/landed.parquet")
+        files = data.files.where(f"pickup_month <= {listed_months}")
+        stream = read_trip_streams(spark, str(tmp_path / "in"), files, **options)
+        stored = trips.live_model_table(stream, data.lookup, str(tmp_path / "out")).catch_up()
+        return sorted(row.pickup_month for row in stored.collect())
+
+    return run
+
+
+def two_months():
+    rows = [builders.trip(month=1), builders.trip(month=2), builders.trip(source_file="stray")]
+    return builders.as_delivered(builders.numbered(rows, "trip_id"), YELLOW)
+
+
+@pytest.mark.parametrize("column", ["payment_type", "source_file"])
+def test_a_file_without_a_column_is_refused_until_it_is_mended(catch_up, column):
+    with pytest.raises(StreamingQueryException, match=f"landed.parquet lacks the column {column}"):
+        catch_up(two_months().drop_columns(column), 2)
+    assert catch_up(two_months(), 2) == [1, 2]
+
+
+def test_a_month_that_is_listed_late_is_stored_once(catch_up):
+    with pytest.raises(StreamingQueryException, match="2025-02.parquet has trips but is not"):
+        catch_up(two_months(), 1)
+    assert catch_up(two_months(), 2) == [1, 2]
+
+
+def test_a_final_listing_makes_unlisted_months_strays(catch_up):
+    assert catch_up(two_months(), 1, listing_is_final=True) == [1]
+
+
+def test_a_live_table_takes_new_months_but_no_shifted_ones(spark, awkward_dir, tmp_path):
+    files = open_trip_data(spark, awkward_dir).files
+    pin_months(files.where("pickup_month < 3"), str(tmp_path))
+    assert pin_months(files, str(tmp_path)).count() == 26
+    with pytest.raises(InputError, match="shifted the months"):
+        pin_months(files.withColumn("pickup_month", files.pickup_month + 1), str(tmp_path))
+
+
+def test_a_batch_rewrites_only_the_months_of_its_trips(spark, awkward_dir, tmp_path):
+    data = open_trip_data(spark, awkward_dir)
+    for service in SERVICES:
+        (tmp_path / service.name).mkdir()
+    for month in range(2):
+        pq.write_table(two_months().slice(month, 1), tmp_path / f"yellow/{month}.parquet")
+        stream = read_trip_streams(spark, str(tmp_path), data.files)
+        stored = trips.live_hourly_windows(stream, data.lookup, str(tmp_path)).catch_up()
+    assert sorted(row.window_start.month for row in stored.collect()) == [1, 2]
+    assert sorted(version.parent.name for version in tmp_path.glob("table/*/*")) == [
+        "2025-1",
+        "2025-2",
+    ]

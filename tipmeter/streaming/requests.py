@@ -3,8 +3,10 @@
 A retry may come any time after its request, so every request id stays in the state store.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,16 @@ def first_arrivals(requests: DataFrame) -> DataFrame:
     """Let each request id through once.
 
     Streaming deduplication shuffles every row before it drops any, so a client stuck in a retry
-    loop would flood one task. A first step therefore drops the copies within each input split.
+    loop would flood one task. A first step, which keeps no state, therefore drops the copies
+    within each batch of rows where it is read.
     """
-    return (
-        requests.withColumn("_split", F.spark_partition_id())
-        .dropDuplicates(["request_id", "_split"])
-        .drop("_split")
-        .dropDuplicates(["request_id"])
-    )
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["request_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return requests.mapInArrow(without_copies, requests.schema).dropDuplicates(["request_id"])
 
 
 def live_answers(

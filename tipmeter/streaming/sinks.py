@@ -4,8 +4,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tipmeter.operators.reshape import union_all
+from tipmeter.runtime import filesystem
+from tipmeter.runtime.concurrency import concurrently
+from tipmeter.runtime.scratch import constant_table, store, work_folder
 from tipmeter.runtime.session import STATE_IN_ROCKSDB, preferring
 from tipmeter.sources.snapshots import Snapshots, upsert
 
@@ -87,3 +92,32 @@ class UpsertedTable(LiveTable):
 
     def _upsert(self, changed: DataFrame, _batch_id: int) -> None:
         self._snapshots.commit(rows=upsert(self.read(), changed, self._key))
+
+
+class DatedTable(UpsertedTable):
+    """An upserted table that grows with time, of which a batch rewrites only the months it touches.
+
+    The last column of the key is the date or the wall-clock time. Each month is committed on its
+    own; a batch that stops between two is repeated.
+    """
+
+    def read(self) -> DataFrame:
+        months = filesystem.list_folder(self._spark, self._table)
+        nothing = constant_table(self._spark, [], self._rows.schema)
+        return union_all([nothing, *(self._month(month.name).read("rows") for month in months)])
+
+    def _upsert(self, changed: DataFrame, _batch_id: int) -> None:
+        month = F.concat_ws("-", F.year(self._key[-1]), F.month(self._key[-1]))
+        with work_folder(self._spark, "changes") as folder:
+            changed = store(changed, f"{folder}/rows")
+
+            def rewrite(name: str) -> None:
+                stored = self._month(name)
+                rows = upsert(stored.read("rows"), changed.where(month == name), self._key)
+                stored.commit(rows=rows)
+
+            touched = [row[0] for row in changed.select(month).distinct().collect()]
+            concurrently(self._spark, rewrite, touched)
+
+    def _month(self, name: str) -> Snapshots:
+        return Snapshots(self._spark, f"{self._table}/{name}", rows=self._rows.schema)

@@ -1,37 +1,51 @@
-"""Landing folders of Parquet files, read as streams."""
+"""Landing folders of Parquet files, read as streams.
 
-from pyspark.sql import DataFrame, SparkSession
+A batch with rows that cannot be placed fails before it commits. Nothing is lost: once the file or
+the listing is mended, a restart repeats that batch.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipmeter import schemas
-from tipmeter.config import SERVICES
+from tipmeter.config import SERVICES, YEAR
+from tipmeter.operators.joins import join_lookup
 from tipmeter.operators.reshape import union_all
 from tipmeter.sources.conform import require_input
-from tipmeter.sources.trips import harmonize, with_file_month
-
-
-def _read_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None
-) -> DataFrame:
-    require_input(spark, folder)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+from tipmeter.sources.parts import is_absent, marking_absent
+from tipmeter.sources.snapshots import Snapshots
+from tipmeter.sources.trips import OPTIONAL_COLUMNS, harmonize, require_unshifted, service_of_file
 
 
 def read_trip_streams(
-    spark: SparkSession, landing: str, files: DataFrame, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    files: DataFrame,
+    files_per_batch: int | None = None,
+    year: int = YEAR,
+    listing_is_final: bool = False,
 ) -> DataFrame:
     """The raw trips that arrive in `<landing>/<service>`, each with its `pickup_month`.
 
-    Months come from the static table of monthly `files`, never from the order of arrival.
+    Months come from the table of monthly `files`, never from the order of arrival. Rows of stray
+    files are skipped. Rows of a monthly file that is not listed yet hold the stream up until it
+    is, unless `listing_is_final` makes them strays too.
     """
     streams = []
     for service in SERVICES:
         folder, schema = f"{landing}/{service.name}", schemas.service_trips(service)
-        streams.append(harmonize(_read_stream(spark, folder, schema, files_per_batch), service))
-    return with_file_month(union_all(streams), files)
+        rows = _read_stream(spark, folder, schema, files_per_batch, OPTIONAL_COLUMNS)
+        streams.append(harmonize(rows, service))
+    months = files.select(*schemas.MONTHLY_FILES.names)
+    trips = join_lookup(union_all(streams), months, ["taxi_type", "source_file"])
+    if not listing_is_final:
+        unlisted = F.raise_error(F.concat("source_file", F.lit(" has trips but is not listed yet")))
+        awaited = F.when(service_of_file(year) == F.col("taxi_type"), unlisted)
+        trips = trips.withColumn("pickup_month", F.coalesce("pickup_month", awaited))
+    return trips.where(F.col("pickup_month").isNotNull())
 
 
 def read_request_stream(
@@ -39,3 +53,34 @@ def read_request_stream(
 ) -> DataFrame:
     """The prediction requests that arrive in a folder, retries included."""
     return _read_stream(spark, landing, schemas.REQUESTS, files_per_batch)
+
+
+def pin_months(files: DataFrame, folder: str) -> DataFrame:
+    """Record the monthly files of a live table's run, and fail if earlier runs' have shifted."""
+    record = Snapshots(files.sparkSession, f"{folder}/months", files=schemas.MONTHLY_FILES)
+    require_unshifted(record.read("files"), files)
+    record.commit(files=files)
+    return record.read("files")
+
+
+def _read_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    files_per_batch: int | None,
+    optional: Collection[str] = (),
+) -> DataFrame:
+    require_input(spark, folder)
+    needed = [name for name in schema.names if name not in optional]
+    reader = spark.readStream.schema(marking_absent(schema, needed))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    rows = reader.parquet(folder).where(_is_complete(schema, needed))
+    return rows.select(*(F.col(name).alias(name, metadata={}) for name in schema.names))
+
+
+def _is_complete(schema: T.StructType, needed: Collection[str]) -> Column:
+    """True or an error. Naming the file also keeps later filters from moving ahead of the check."""
+    lacking = F.coalesce(*(F.when(is_absent(schema[name]), name) for name in needed))
+    message = F.concat(F.input_file_name(), F.lit(" lacks the column "), lacking)
+    return F.assert_true(lacking.isNull(), message).isNull()

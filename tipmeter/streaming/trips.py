@@ -16,7 +16,7 @@ from tipmeter.functions.scores import log_tip_error, predicts_tip, root_mean_squ
 from tipmeter.models.hurdle import HurdleModel
 from tipmeter.models.scoring import score_by_service
 from tipmeter.operators.model_table import clean_trips, model_table, with_zone_names
-from tipmeter.streaming.sinks import AppendedTable, LiveTable, UpsertedTable
+from tipmeter.streaming.sinks import AppendedTable, DatedTable, LiveTable, UpsertedTable
 
 
 def live_model_table(raw_trips: DataFrame, lookup: DataFrame, folder: str) -> LiveTable:
@@ -41,7 +41,7 @@ def live_hourly_windows(raw_trips: DataFrame, lookup: DataFrame, folder: str) ->
         .groupBy(*key)
         .agg(*tip_measures())
     )
-    return UpsertedTable(hours, folder, key)
+    return DatedTable(hours, folder, key)
 
 
 def live_model_monitor(
@@ -64,4 +64,4 @@ def live_model_monitor(
             root_mean_square(log_tip_error()).alias("rmse_log_tip"),
         )
     )
-    return UpsertedTable(days, folder, key)
+    return DatedTable(days, folder, key)
