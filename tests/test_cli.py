@@ -37,6 +37,19 @@ def test_map_stores_markers(run, artifacts, learnable_dir, tmp_path):
     assert len(pd.read_parquet(tmp_path / "map_markers")) == 2 * 2 * 3
 
 
+def test_one_service_can_be_chosen(run, artifacts, learnable_dir, tmp_path):
+    explored = run("explore", artifacts.path, "--service", "green")
+    assert "green" in explored and "yellow" not in explored
+    shapes = f"{learnable_dir}/zone_shapes.parquet"
+    run("map", Path(artifacts.path).parent, shapes, tmp_path, "--service", "yellow")
+    assert set(pd.read_parquet(tmp_path / "map_markers").taxi_type) == {"yellow"}
+
+
+def test_an_unknown_borough_ends_with_the_known_ones(artifacts, tmp_path, capsys):
+    assert main(["map", artifacts.path, "shapes.parquet", str(tmp_path), "--borough", "Isle"]) == 1
+    assert "No trips start in Isle; choose from ['Corvane', 'Halverne']" in capsys.readouterr().err
+
+
 def test_reissues_apply_to_a_prepared_table(run, awkward_dir, tmp_path):
     run("prepare", awkward_dir, tmp_path)
     reissues = f"{awkward_dir}/green_reissues.parquet"

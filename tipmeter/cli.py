@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipmeter.config import CENTRAL_BOROUGH, SAMPLE_CAPS, SEED, SERVICE_NAMES, SERVICES, YEAR
+from tipmeter.config import SAMPLE_CAPS, SEED, SERVICE_NAMES, SERVICES, YEAR
 from tipmeter.errors import InputError, TipmeterError
 from tipmeter.models.bundles import load_bundles
 from tipmeter.operators import summaries
@@ -14,14 +14,16 @@ from tipmeter.operators.reports import overview_text
 from tipmeter.operators.requests import FORM_DEFAULTS
 from tipmeter.plans import build, incremental, ingest, serve
 from tipmeter.queries.catalog import REPORTS
+from tipmeter.runtime.scratch import scratch_scope
 from tipmeter.runtime.session import get_session
-from tipmeter.sources.artifacts import ArtifactFolder
+from tipmeter.sources.artifacts import open_artifacts
+from tipmeter.sources.geojson import read_geojson
 from tipmeter.sources.trip_data import TripData, open_trip_data
 from tipmeter.sources.trips import read_reissues
-from tipmeter.sources.zones import read_geojson, read_shape_table
+from tipmeter.sources.zones import read_shape_table
 from tipmeter.streaming import requests as request_streams
 from tipmeter.streaming import trips as trip_streams
-from tipmeter.streaming.sources import read_request_stream, read_trip_streams
+from tipmeter.streaming.sources import pin_months, read_request_stream, read_trip_streams
 
 _SHOWN_ROWS = 200
 
@@ -40,6 +42,10 @@ def _data(spark: SparkSession, args: Namespace) -> TripData:
     return open_trip_data(spark, args.data, args.year)
 
 
+def _chosen_service(rows: DataFrame, args: Namespace) -> DataFrame:
+    return rows.where(rows.taxi_type == args.service) if args.service else rows
+
+
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build models, metrics, summaries and notes from raw trips."""
     caps = None if args.caps is None else {**SAMPLE_CAPS, **dict(args.caps)}
@@ -76,12 +82,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Load every artifact of a build and count its records."""
-    _show(build.artifact_inventory(ArtifactFolder(spark, args.artifacts)))
+    _show(build.artifact_inventory(open_artifacts(spark, args.artifacts)))
 
 
 def _overview(spark: SparkSession, args: Namespace) -> None:
     """Print a build's headline metrics, dataset notes and preview rows."""
-    artifacts = ArtifactFolder(spark, args.artifacts)
+    artifacts = open_artifacts(spark, args.artifacts)
     print(overview_text(artifacts.read_metrics()))
     print(artifacts.read_notes())
     _show(artifacts.read_table("sample_rows").where("in_preview").orderBy("sample_no"))
@@ -89,20 +95,22 @@ def _overview(spark: SparkSession, args: Namespace) -> None:
 
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Print a build's trends and top zones."""
-    artifacts = ArtifactFolder(spark, args.artifacts)
-    monthly, hourly = artifacts.read_tables(["monthly_summary", "hourly_summary"]).values()
+    artifacts = open_artifacts(spark, args.artifacts)
+    tables = artifacts.read_tables(["monthly_summary", "hourly_summary", "zone_summary"])
+    monthly, hourly, zones = (_chosen_service(table, args) for table in tables.values())
     _show(summaries.trend_series(monthly, hourly).orderBy("taxi_type", "chart", "point_no"))
-    zones = artifacts.read_table("zone_summary")
     _show(summaries.top_zones(zones).orderBy("taxi_type", "zone_rank"))
 
 
 def _map(spark: SparkSession, args: Namespace) -> None:
     """Print a borough's leaderboard and store its map markers."""
-    zones = ArtifactFolder(spark, args.artifacts).read_table("zone_summary")
-    leaderboard = summaries.borough_leaderboard(zones, args.borough)
+    zones = open_artifacts(spark, args.artifacts).read_table("zone_summary")
+    zones = _chosen_service(zones, args)
+    borough = summaries.choose_borough(zones, args.borough)
+    leaderboard = summaries.borough_leaderboard(zones, borough)
     _show(leaderboard.where(leaderboard.metric == args.metric).orderBy("taxi_type", "list_no"))
     read_shapes = read_shape_table if args.shapes.endswith(".parquet") else read_geojson
-    serve.publish_map(zones, read_shapes(spark, args.shapes), args.output, args.borough)
+    serve.publish_map(zones, read_shapes(spark, args.shapes), args.output, borough)
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +127,10 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 def _stream_trips(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the trip files that arrive in <landing>/<service>."""
     data = _data(spark, args)
-    trips = read_trip_streams(spark, args.landing, data.files)
+    files = pin_months(data.files, args.output)
+    trips = read_trip_streams(
+        spark, args.landing, files, year=args.year, listing_is_final=args.final_listing
+    )
     if args.table in _TRIP_STREAMS:
         table = _TRIP_STREAMS[args.table](trips, data.lookup, args.output)
     elif args.artifacts:
@@ -133,7 +144,7 @@ def _stream_trips(spark: SparkSession, args: Namespace) -> None:
 def _stream_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer or count the requests that arrive in <landing>."""
     requests = read_request_stream(spark, args.landing)
-    options = ArtifactFolder(spark, args.artifacts).read_table("zone_options")
+    options = open_artifacts(spark, args.artifacts).read_table("zone_options")
     if args.table == "demand":
         table = request_streams.live_demand(requests, options, args.output)
     else:
@@ -190,10 +201,12 @@ def _parser() -> ArgumentParser:
 
     command(_check, "artifacts")
     command(_overview, "artifacts")
-    command(_explore, "artifacts")
-    options = command(_map, "artifacts", "shapes", "output")
-    options.add_argument("--borough", default=CENTRAL_BOROUGH)
-    options.add_argument("--metric", choices=summaries.LEADERBOARD_METRICS, default="tip_rate")
+    of_trends = command(_explore, "artifacts")
+    of_map = command(_map, "artifacts", "shapes", "output")
+    of_map.add_argument("--borough", help="by default the one with the most trips")
+    of_map.add_argument("--metric", choices=summaries.LEADERBOARD_METRICS, default="tip_rate")
+    for options in (of_trends, of_map):
+        options.add_argument("--service", choices=SERVICE_NAMES, help="by default all")
 
     options = command(_predict, "artifacts", "pickup_zone", "dropoff_zone")
     for field, default in FORM_DEFAULTS.items():
@@ -203,6 +216,9 @@ def _parser() -> ArgumentParser:
     of_trips = command(_stream_trips, "landing", "data", "output")
     of_trips.add_argument("--table", choices=[*_TRIP_STREAMS, "model-monitor"], required=True)
     of_trips.add_argument("--artifacts", help="the build whose models the monitor watches")
+    of_trips.add_argument(
+        "--final-listing", action="store_true", help="skip unlisted files instead of stopping"
+    )
     of_requests = command(_stream_requests, "landing", "artifacts", "output")
     of_requests.add_argument("--table", choices=["answers", "demand"], required=True)
     for options in (of_trips, of_requests):
@@ -218,7 +234,8 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
-        args.run(get_session(), args)
+        with scratch_scope():
+            args.run(get_session(), args)
     except TipmeterError as error:
         print(f"tipmeter: {error}", file=sys.stderr)
         return 1
