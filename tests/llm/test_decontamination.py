@@ -62,3 +62,12 @@ def test_report_finds_every_verbatim_copy_and_little_else(spark, sample_dir):
     flagged = by_id(queries.benchmark_leaks(spark, sample_dir).where("contaminated"))
     assert verbatim and verbatim <= flagged.keys()
     assert len(flagged) <= 1.3 * len(verbatim)
+
+
+def test_a_template_that_many_items_share_seeds_nothing(spark):
+    rng = random.Random(0)
+    template = prose(rng, 15)
+    items = [(number, f"{template} {prose(rng, 25)}") for number in range(30)]
+    documents = frame(spark, [(0, f"{template} and nothing else"), (1, items[7][1])])
+    found = by_id(find_benchmark_leaks(documents, frame(spark, items, "item_id long, text string")))
+    assert [[leak.item_id for leak in found[doc_id].leaks] for doc_id in (0, 1)] == [[], [7]]

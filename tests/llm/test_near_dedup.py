@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +70,7 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
 
 def test_stars_form_from_a_path_a_hub_and_loops(spark):
     path = random.Random(0).sample(range(100, 112), 12)
-    links = [*zip(path, path[1:], strict=False), *((50, leaf) for leaf in range(20)), (7, 7), (70, 70)]
+    links = [*pairwise(path), *((50, leaf) for leaf in range(20)), (7, 7), (70, 70)]
     with staging(spark, "test") as stage:
         stars = connected_components(frame(spark, links, "node long, parent long"), stage).collect()
     expected = [(node, 0) for node in (*range(1, 20), 50)] + [(n, 100) for n in range(101, 112)]

@@ -21,6 +21,7 @@ from tipmeter.llm.toxicity import fit_toxicity_model, score_toxicity
 
 # The password is made up for the test.
 TEXT = f"{prose(random.Random(1), 30)} all rights reserved password=hunter22"
+SIZE = len(TEXT.encode())
 OTHER = prose(random.Random(2), 30)
 LONG = f"{prose(random.Random(3), 60_000)} {'z' * 70_000}\n{TEXT}"
 ROWS = [
@@ -34,11 +35,12 @@ ROWS = [
     (5, LONG, "a"),
     (None, None, None),
 ]
-CLASHING = ("text_key", "given_0", "label", "host", "words", "spans", "rank", "a.b", "kept", "SCORE")
+CLASHING = "text_key given_0 label host words spans rank a.b kept SCORE".split()
 
 
 def _mix(documents):
-    examples = frame(documents.sparkSession, [(TEXT, "a"), (None, "a")], "text string, domain string")
+    labelled = [(TEXT, "a"), (None, "a")]
+    examples = frame(documents.sparkSession, labelled, "text string, domain string")
     return mix_to_targets(documents, examples, {"a": 1.0, "absent": 1.0})
 
 
@@ -63,7 +65,7 @@ CASES = {
     "licenses": (scan_licenses, "n_base", [1, 1, 1, 0, 1, 0, 0, 1, 0]),
     "secrets": (scan_secrets, "size(secrets)", [1, 1, 1, 0, 1, 0, 0, 1, 0]),
     "sharding": (lambda rows: shuffle_into_shards(rows, 9), "slot", [0] * 9),
-    "suffixes": (remove_repeated_passages, "n_removed", [0, 0, len(TEXT.encode()), 0, 0] * 2),
+    "suffixes": (remove_repeated_passages, "n_removed", [0, 0, SIZE, 0, 0, 0, 0, SIZE, 0]),
     "toxicity": (_score_toxicity, "score BETWEEN 0 AND 1", [1] * 9),
     "quality": (apply_quality_rules, "kept", [1, 1, 1, 1, 1, 0, 0, 1, 0]),
     "near": (find_near_duplicates, "component_id", [1, 1, 1, 1, None, 3, 4, 5, None]),
@@ -82,8 +84,8 @@ def test_odd_rows_get_their_defined_results(odd_rows, name):
     operator, expression, expected = CASES[name]
     result = operator(odd_rows)
     assert max(Counter(map(str.lower, result.columns)).values()) == 1
-    rows = sorted(result.withColumn("checked", F.expr(expression)).collect(), key=lambda r: r.number)
-    assert [row.checked for row in rows] == expected[: len(ROWS)]
+    rows = sorted(result.withColumn("checked", F.expr(expression)).collect())
+    assert [row.checked for row in rows] == expected
     assert [(row.doc_id, row.text, row.source) for row in rows] == ROWS
     assert {row[column] for row in rows for column in CLASHING[:-2]} == {"given"}
 

@@ -24,10 +24,11 @@ def data_dir(spark, tmp_path_factory) -> str:
     texts |= {i: f"{texts[i]}\n{FOOTER}" for i in range(10)} | {None: prose(rng, 3000)}
     rows = [(i, t, "de" if i and i % 2 else "en", "host", None) for i, t in texts.items()]
     rows += [rows[30], (60, prose(rng, 200), None, None, None)]
+    labels = [(i, 1) for i in (*range(20), 60, None)]
     tables = {
         "documents": frame(spark, rows, SCHEMA).withColumns(dict.fromkeys(FURTHER, F.lit("given"))),
         "benchmark": frame(spark, [(1, item)], "item_id long, text string"),
-        "labels": frame(spark, [(i, 1) for i in (*range(20), 60, None)], "doc_id long, quality int"),
+        "labels": frame(spark, labels, "doc_id long, quality int"),
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")

@@ -52,10 +52,10 @@ def test_any_layout_of_buckets_matches_brute_force(spark, layout):
 
 def test_report_matches_brute_force(spark, sample_dir):
     texts = {i: row.text for i, row in by_id(queries.table(spark, sample_dir, "documents")).items()}
-    expected = {
-        (i, size := len(texts[i].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for i, (spans, kept) in brute_force(texts, 50).items()
-    }
+    expected = set()
+    for doc_id, (spans, kept) in brute_force(texts, 50).items():
+        size = len(texts[doc_id].encode())
+        expected.add((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert set(map(tuple, queries.repeated_passages(spark, sample_dir).collect())) == expected
 
 

@@ -23,9 +23,12 @@ def edited(rng: random.Random, text: str, changes: int) -> str:
     return " ".join(words)
 
 
-def frame(spark: SparkSession, rows: Iterable[tuple], schema="doc_id long, text string") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string"
+) -> DataFrame:
     struct = StructType.fromDDL(schema)
-    return constant_table(spark, [dict(zip(struct.names, row, strict=True)) for row in rows], struct)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return constant_table(spark, named, struct)
 
 
 def by_id(result: DataFrame) -> dict[int, Row]:

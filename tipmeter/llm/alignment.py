@@ -6,27 +6,20 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from tipmeter.llm.batches import HashIndex, Words, counting_up, ngram_hashes
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_UNSPACED_SCRIPTS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
-_NOT_IN_WORDS = r"[^\pL\pM\pN\x00-\x7F]"
-_BLANK_PUNCTUATION = np.array(
-    [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
-)
-
 
 @dataclass(frozen=True)
 class AlignmentSettings:
     """What counts as a seed, and as a copy of a test item.
 
     A seed is an n-gram of `seed_words` that the corpus's word frequencies would produce by chance
-    with a probability below `max_seed_chance`. Its own count plays no part, so an item that has
-    leaked a million times is still found. An item of common words uses its `min_seeds` rarest.
+    with a probability below `max_seed_chance`, and that the items hold at most `max_seed_repeats`
+    times, unlike the words of a shared template. Its count in the corpus plays no part, so an item
+    that has leaked a million times is still found. Every item uses its `min_seeds` rarest n-grams.
 
     A passage is a copy if its alignment is worth `min_share` of the item's words, or
     `enough_words` of a long item. It must be worth `min_words`, or all of a shorter item.
@@ -34,23 +27,13 @@ class AlignmentSettings:
 
     seed_words: int = 3
     max_seed_chance: float = 1e-7
+    max_seed_repeats: int = 20
     min_seeds: int = 4
     min_share: float = 0.5
     enough_words: int = 13
     min_words: int = 6
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """Words of letters and digits in lower case. In scripts without spaces, each sign is one."""
-    texts = pc.utf8_lower(texts.cast(pa.large_string()))
-    texts = pc.replace_substring_regex(texts, f"{_UNSPACED_SCRIPTS}|{_NOT_IN_WORDS}", r" \1 ")
-    _, offsets, content = texts.buffers()
-    blanked = _BLANK_PUNCTUATION.take(np.frombuffer(content or b"", np.uint8))
-    return Words.of(
-        pa.Array.from_buffers(pa.large_binary(), len(texts), [None, offsets, pa.py_buffer(blanked)])
-    )
-
-
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best local alignment's score, and its start and exclusive end in the passage.
 
@@ -77,17 +60,21 @@ class SeedIndex:
 
     def __init__(self, items: Words, surprisals: np.ndarray, settings: AlignmentSettings):
         """`surprisals` holds minus the log of each item word's share of the corpus."""
-        self._items, self._settings = items, settings
+        self._words, self._item_bounds, self._settings = items.hashes, items.bounds, settings
         size, places = settings.seed_words, [np.empty(0, np.int64)]
+        ngrams = ngram_hashes(items.hashes, size)
+        _, numbered, repeats = np.unique(ngrams, return_inverse=True, return_counts=True)
         so_far = np.append(0.0, np.cumsum(surprisals))
+        rarities = so_far[size:] - so_far[: len(ngrams)]
+        rarities[repeats[numbered] > settings.max_seed_repeats] -= rarities.max(initial=0)
         for start, end in pairwise(items.bounds.tolist()):
             if end - start >= size:
-                rarity = so_far[start + size : end + 1] - so_far[start : end + 1 - size]
+                rarity = rarities[start : end + 1 - size]
                 rarest = np.sort(rarity)[-settings.min_seeds :]
                 limit = min(rarest[0], -math.log(settings.max_seed_chance))
                 places.append(start + np.flatnonzero(rarity >= limit))
         seeds = np.concatenate(places)
-        hashes = ngram_hashes(items.hashes, size)[seeds]
+        hashes = ngrams[seeds]
         order = np.argsort(hashes)
         self._index, self._seed_items = HashIndex(hashes), items.owners()[seeds[order]]
         self._bounds = np.append(np.searchsorted(hashes[order], self._index.hashes), len(seeds))
@@ -96,7 +83,7 @@ class SeedIndex:
         """The text, item, score from 0 to 1, and range of words of every copy."""
         settings = self._settings
         for text, item, first, last in self._seeded_passages(texts):
-            words = self._items.hashes[self._items.bounds[item] : self._items.bounds[item + 1]]
+            words = self._words[self._item_bounds[item] : self._item_bounds[item + 1]]
             reach = 2 * len(words)
             start = max(texts.bounds[text], first - reach)
             passage = texts.hashes[start : min(texts.bounds[text + 1], last + reach)]
@@ -116,7 +103,7 @@ class SeedIndex:
         order = np.argsort(items, kind="stable")
         places, owners = (each.repeat(counts)[order] for each in (places, owners))
         items = items[order]
-        reach = 2 * (self._items.bounds[items + 1] - self._items.bounds[items])
+        reach = 2 * (self._item_bounds[items + 1] - self._item_bounds[items])
         breaks = (np.diff(items) != 0) | (np.diff(owners) != 0) | (np.diff(places) > reach[1:])
         firsts = np.flatnonzero(np.append(True, breaks)[: len(items)]).tolist()
         for first, end in pairwise([*firsts, len(items)]):

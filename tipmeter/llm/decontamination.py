@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tipmeter.llm.alignment import AlignmentSettings, SeedIndex, plain_words
-from tipmeter.llm.batches import HashIndex, Words, small_batches
+from tipmeter.llm.alignment import AlignmentSettings, SeedIndex
+from tipmeter.llm.batches import HashIndex, Words, plain_words, small_batches
 from tipmeter.llm.corpus import ROW_KEY, Aside, Corpus
 from tipmeter.llm.shared import Shared
 from tipmeter.llm.staging import Stage, lasting, staging
 
-BLOCK_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 8 * 1024 * 1024
 
 _COPIES = pa.schema(
     {

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tipmeter.llm.corpus import ROW_KEY, Corpus
 
+# One task merges the winners of all others, so their number must not grow with the input.
+_MAX_DRAWING_TASKS = 1024
+
 
 def labelled_examples(
     documents: DataFrame, labels: DataFrame, max_examples: int, seed: int = 42
@@ -21,6 +24,7 @@ def labelled_examples(
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
+        .coalesce(_MAX_DRAWING_TASKS)
         .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
         .limit(max_examples)
     )

@@ -122,14 +122,17 @@ def _canopies(originals: DataFrame, settings: MinHashSettings, stage: Stage) ->
     )
     sizes = stage(
         members.groupBy("leader").agg(
-            _blocks(_weight(), settings).alias("blocks"), F.min("n_shingles").alias("smallest_set")
+            _blocks(_weight(settings), settings).alias("blocks"),
+            F.min("n_shingles").alias("smallest_set"),
         )
     )
     return stage(members.join(sizes, "leader"))
 
 
-def _weight() -> Column:
-    return F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT)))
+def _weight(settings: MinHashSettings) -> Column:
+    """The members' load on a task. No text is split, so none counts for more than a block."""
+    load = F.greatest("n_shingles", F.lit(_MIN_WEIGHT))
+    return F.sum(F.least(load, F.lit(settings.block_shingles)))
 
 
 def _blocks(weight: Column, settings: MinHashSettings) -> Column:
@@ -164,7 +167,7 @@ def _remaining_tiles(
     members = stage(_labelled(_linkable(members, settings), stars))
     layout = stage(
         members.groupBy("leader", "label")
-        .agg(_weight().alias("weight"))
+        .agg(_weight(settings).alias("weight"))
         .groupBy("leader")
         .agg(
             F.max_by("label", F.struct("weight", "label")).alias("largest"),

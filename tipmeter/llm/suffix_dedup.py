@@ -7,7 +7,7 @@ undecided at the two ends of each bucket is then compared across the boundaries.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -56,6 +56,8 @@ class SuffixSettings:
     def __post_init__(self):
         if not ANCHOR_BYTES <= self.window <= MAX_WINDOW_BYTES:
             raise ValueError(f"The window must have {ANCHOR_BYTES} to {MAX_WINDOW_BYTES} bytes")
+        if self.passes < 1 or self.fan_out < 2:
+            raise ValueError("There must be at least one pass, and a fan-out of at least two")
 
 
 def remove_repeated_passages(
@@ -135,7 +137,7 @@ def _sorted_buckets(
     cut = partial(_cut_texts, window=settings.window)
     parcels = texts.mapInArrow(partial(deal, cut, width), _PARCEL)
     while width > 1:
-        spread = F.col("bucket") + F.pmod(F.hash("fields"), F.lit(width))
+        spread = F.col("bucket") + F.pmod(F.spark_partition_id(), F.lit(width))
         width //= settings.fan_out
         parcels = parcels.repartitionById(len(buckets), spread).mapInArrow(
             partial(deal, _unpacked, width), _PARCEL
@@ -175,7 +177,12 @@ def _gathered(parts: Iterable[Stretches], size: int) -> Iterator[Stretches]:
 
 
 def _deal(
-    read, width: int, batches, splitters: Broadcast, buckets: range, settings: SuffixSettings
+    read: Callable[[Iterable[pa.RecordBatch]], Iterator[Stretches]],
+    width: int,
+    batches: Iterable[pa.RecordBatch],
+    splitters: Broadcast,
+    buckets: range,
+    settings: SuffixSettings,
 ) -> Iterator[pa.RecordBatch]:
     """Pack stretches into one parcel per range of `width` buckets, named after its first."""
     for stretches in _gathered(read(batches), settings.bucket_suffixes):

@@ -14,17 +14,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipmeter.llm.alignment import plain_words
-from tipmeter.llm.batches import LOW_BYTES, HashIndex, mix, run_starts, slice_bounds, small_batches
+from tipmeter.llm.batches import (
+    LOW_BYTES,
+    HashIndex,
+    Words,
+    mix,
+    plain_words,
+    run_starts,
+    slice_bounds,
+    small_batches,
+)
 from tipmeter.llm.corpus import Corpus
 from tipmeter.llm.deobfuscation import NGRAMS, Decoder, character_costs, ngram_codes
 from tipmeter.llm.examples import labelled_examples
 from tipmeter.llm.shared import Shared
 from tipmeter.llm.staging import staging
 
+# A word's stems are its first bytes, which lets rare inflections share their evidence.
 _STEM_BYTES = (4, 5, 6, 7)
-_STRONGEST = 3
+
+# A term's toxic share is taken this many standard errors below what the examples show.
 _CONFIDENCE = 3.0
+
+# How many of a text's words enter the regression one by one.
+_STRONGEST = 3
+
+# Term counts are combined over this much text before they are shuffled.
+_COUNTED_BYTES = 4 * 1024 * 1024
+
 _RIDGE = 0.05
 _NEWTON_STEPS = 50
 
@@ -167,7 +184,7 @@ def _restored_examples(
         yield pa.record_batch({"text": decoder.restore(batch["text"]), "label": batch["label"]})
 
 
-def _terms(words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The whole words and then their stems of each length, with the words that have them."""
     yield np.arange(len(words.hashes)), words.hashes
     for size in _STEM_BYTES:
@@ -182,29 +199,34 @@ def _least_toxic_share(toxic, clean):
     return (toxic + _CONFIDENCE**2 / 2 - spread) / (holders + _CONFIDENCE**2)
 
 
-def _strongest_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4 << 20):
-            held = [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)]]
-            for part in small_batches([batch]):
-                words, labels = plain_words(part["text"]), part["label"].to_pylist()
-                by_text = [
-                    np.split(terms, np.searchsorted(holders, words.bounds[1:-1]))
-                    for holders, terms in _terms(words)
-                ]
-                for label, *its_terms in zip(labels, *by_text, strict=True):
-                    terms = np.sort(np.concatenate(its_terms))
-                    held[label].append(terms[run_starts(terms)])
-            for label, parts in enumerate(held):
-                terms, counts = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.record_batch(
-                    [terms.view(np.int64), counts * label, counts * (1 - label)],
-                    ["term", "toxic", "clean"],
-                )
+def _distinct_terms(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The terms that each text holds."""
+    for rows in slice_bounds(texts):
+        words = plain_words(texts[rows])
+        by_kind = [
+            np.split(terms, np.searchsorted(holders, words.bounds[1:-1]))
+            for holders, terms in _terms(words)
+        ]
+        for kinds in zip(*by_kind, strict=True):
+            terms = np.sort(np.concatenate(kinds))
+            yield terms[run_starts(terms)]
+
+
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, _COUNTED_BYTES):
+        labels = batch["label"].to_numpy()
+        for label in set(labels.tolist()):
+            held = np.concatenate(list(_distinct_terms(batch["text"].filter(labels == label))))
+            terms, counts = np.unique(held.view(np.int64), return_counts=True)
+            yield pa.record_batch(
+                {"term": terms, "toxic": counts * label, "clean": counts * (1 - label)}
+            )
 
+
+def _strongest_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
     share = _least_toxic_share(F.col("toxic"), F.col("clean"))
     return (
-        examples.mapInArrow(counted, "term long, toxic long, clean long")
+        examples.mapInArrow(_term_counts, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(share > toxic_share)
