@@ -17,8 +17,6 @@ from tipmeter.sources.trips import OPTIONAL_COLUMNS, harmonize
 # A trip id packs the file's month, the part's place in the file and the row's place in the part.
 _MONTH_BITS, _PART_BITS, _ROW_BITS = 10, 20, 33
 
-_PARTS = schemas.struct(part=schemas.STRING, source_file=schemas.STRING, first_trip_id=schemas.LONG)
-
 
 def read_monthly_files(
     spark: SparkSession, folder: str, months: Mapping[str, int], service: Service
