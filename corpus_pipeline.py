@@ -5,7 +5,8 @@ they were given; the last adds `shard` and `slot`. An empty table passes through
 further columns are carried along whatever their names, apart from those two.
 """
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from tipmeter.llm.mixing import draw_mixture
 from tipmeter.llm.near_dedup import find_near_duplicates, one_per_group
 from tipmeter.llm.quality import apply_quality_rules
 from tipmeter.llm.queries import SHARDS, mix_domains, table
-from tipmeter.llm.sharding import shuffle_into_shards
+from tipmeter.llm.sharding import shuffle_into_shards, write_shards
 from tipmeter.llm.staging import lasting, staging
+from tipmeter.runtime.session import get_session
 
 _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -88,3 +90,15 @@ def _in_own_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) ->
         for position, name in enumerate(docs.columns)
     ]
     return work(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("shards", help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(get_session("tipmeter-corpus"), args.data), args.shards)
+
+
+if __name__ == "__main__":
+    main()
