@@ -5,7 +5,6 @@ Here the executors look at every part, so that a drifted type is converted and a
 stops the job.
 """
 
-import sys
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from functools import reduce
@@ -21,15 +20,16 @@ from pyspark.sql import types as T
 from tipmeter.operators.reshape import union_all
 from tipmeter.sources.conform import conform, require_columns, require_input
 
-# The value that a column of each type takes in a part that lacks it, as SQL.
+# What a column of each type reads as in a part that lacks it, as SQL. The values lie outside any
+# real range, but not at a type's limit, which writers use as a placeholder themselves.
 _ABSENT = {
-    T.IntegerType(): str(-(2**31)),
-    T.LongType(): f"{-(2**63)}L",
-    T.FloatType(): "-3.4e38F",
-    T.DoubleType(): f"{-sys.float_info.max}D",
+    T.IntegerType(): "-2147480137",
+    T.LongType(): "-9223372036854770137L",
+    T.FloatType(): "-3.40137e38F",
+    T.DoubleType(): "-1.790137e308D",
     T.StringType(): "'\\u0001absent'",
-    T.TimestampType(): "TIMESTAMP '9999-12-30 00:00:00Z'",
-    T.TimestampNTZType(): "TIMESTAMP_NTZ '9999-12-30 00:00:00'",
+    T.TimestampType(): "TIMESTAMP '9999-12-30 00:01:37Z'",
+    T.TimestampNTZType(): "TIMESTAMP_NTZ '9999-12-30 00:01:37'",
 }
 
 
