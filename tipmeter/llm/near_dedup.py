@@ -50,7 +50,7 @@ def find_near_duplicates(
         canopies = _canopies(originals, settings, stage)
         texts = stage(
             corpus.rows.select(*ROW_KEY, "text")
-            .join(canopies, list(ROW_KEY), "left_semi")
+            .join(canopies.hint("shuffle_hash"), list(ROW_KEY), "left_semi")
             .distinct()
         )
         members = canopies.join(texts, list(ROW_KEY))
