@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tipmeter.llm.staging import Stage
 
+_EDGES_PER_TASK = 20_000
+
 
 def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     """From links between `node` and `parent`, in any direction, the same columns as stars.
@@ -17,8 +19,14 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     its parent. Repeated links, loops and links with a null end change nothing.
     """
     edges = stage(_downward(links).distinct())
+    # Steps never add edges, and there are usually far fewer of them than the session is sized for.
+    tasks = 1 + edges.count() // _EDGES_PER_TASK
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return stage(rows.coalesce(tasks))
+
     while not _only_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges, stage)), stage))
+        edges = sized(_small_star(sized(_large_star(edges, sized)), sized))
     return edges
 
 
