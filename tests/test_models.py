@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.metrics import metrics_by_hand
 from tipmeter import schemas
-from tipmeter.config import CLASSIFIER, FEATURES, NUMERIC_FEATURES, REGRESSOR
+from tipmeter.config import CATEGORICAL_FEATURES, CLASSIFIER, FEATURES, NUMERIC_FEATURES, REGRESSOR
 from tipmeter.errors import InputError
 from tipmeter.models import diagnostics, experiments
-from tipmeter.models.boosting import DEFAULT_SETTINGS, is_held_back, rounds_to_keep
+from tipmeter.models.boosting import DEFAULT_SETTINGS, first_stalled_round, is_held_back
 from tipmeter.models.encoder import VECTOR, learn_encoders
 from tipmeter.models.hurdle import fit_services, fit_single_stage, of_service
 from tipmeter.models.ranges import tip_ranges
@@ -43,21 +43,37 @@ def test_default_models_beat_constants_on_the_test_months(full_fit):
         assert trips.tip_probability.mean() == pytest.approx(trips.tip_given.mean(), abs=0.03)
 
 
-def test_default_models_stop_early_at_their_best_held_back_loss(full_fit):
+def test_default_models_stop_at_their_first_stalled_round(full_fit):
     table, models = full_fit
     held_back = temporal_holdout(table).fit.where(is_held_back(DEFAULT_SETTINGS))
     for name, model in models.items():
         for stage in model.stages:
             losses = stage.loss_by_round(of_service(held_back, name))
-            assert 1 < len(losses) < DEFAULT_SETTINGS.max_rounds
-            assert losses[-1] == pytest.approx(min(losses), abs=DEFAULT_SETTINGS.tolerance)
+            gains = [losses[at] - min(losses[at + 1 : at + 11]) for at in range(len(losses) - 10)]
+            assert 11 < len(losses) < DEFAULT_SETTINGS.max_rounds
+            assert gains[-1] <= 1e-7 < min(gains[:-1])
+            assert stage.record.held_back_loss == pytest.approx(losses)
+            assert stage.record.stop_reason == "no_gain"
+            assert 0.08 < stage.record.held_back_trips / stage.record.fit_trips < 0.12
 
 
 def test_patience_outlasts_flat_rounds_but_not_too_many():
     settings = replace(DEFAULT_SETTINGS, patience=3, tolerance=0.01)
-    assert rounds_to_keep([5, 4, 4, 4.1, 3, 3, 3, 3, 1], settings) == 5
-    assert rounds_to_keep([5, 4.995, 5, 5, 1], settings) == 1
-    assert rounds_to_keep([5, 4, 3], settings) == 3
+    assert first_stalled_round([5, 4, 4, 4.1, 3, 3, 3, 3, 1], settings) == 8
+    assert first_stalled_round([5, 4.995, 5, 5, 1], settings) == 4
+    assert first_stalled_round([5, 5, 5, 4, 3], settings) is None
+    assert first_stalled_round([], settings) is None
+
+
+def test_saved_bundles_tell_why_they_stopped(spark, learnable_table, models, small_trees):
+    fit = temporal_holdout(learnable_table).fit.withColumn("held", is_held_back(small_trees))
+    fit, report = fit.toPandas(), diagnostics.stopping_report(spark, models).collect()
+    assert len(report) == 4
+    for row in report:
+        own = fit[(fit.taxi_type == row.taxi_type) & (fit.tip_given >= (row.stage == REGRESSOR))]
+        assert (row.fit_trips, row.held_back_trips) == (len(own), own.held.sum())
+        assert row.level_count == own[list(CATEGORICAL_FEATURES)].nunique().sum()
+        assert (row.rounds, len(row.held_back_loss), row.stop_reason) == (3, 3, "round_limit")
 
 
 def test_a_rare_zone_that_never_tips_is_learned(spark):
@@ -171,6 +187,7 @@ def test_two_trips_are_enough_to_fit(spark, learnable_table, small_trees, stage)
     expected = 0.5 if stage == CLASSIFIER else two[1]["log_tip_amount"]
     assert [row[-1] for row in model.predict(trips).collect()] == pytest.approx([expected] * 2)
     assert sum(model.importances().values()) == 0
+    assert (model.record.held_back_trips, model.record.held_back_loss) == (0, [])
 
 
 def test_importance_finds_the_features_that_decide(learnable_table, models):

@@ -6,21 +6,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipmeter.config import SAMPLE_CAPS, SEED, SERVICE_NAMES, SERVICES, YEAR
+from tipmeter.config import SAMPLE_CAPS, SEED, SERVICE_NAMES, SERVICES, VALID_MONTH, YEAR, Service
 from tipmeter.errors import InputError, TipmeterError
 from tipmeter.models.bundles import load_bundles
-from tipmeter.operators import summaries
+from tipmeter.operators import maps, summaries
 from tipmeter.operators.reports import overview_text
 from tipmeter.operators.requests import FORM_DEFAULTS
-from tipmeter.plans import build, incremental, ingest, serve
+from tipmeter.plans import build, explore, incremental, ingest, serve
+from tipmeter.plans.backfill import BackfilledTable
+from tipmeter.plans.mixed_parts import load_mixed_parts
+from tipmeter.plans.promotion import ModelRegistry
 from tipmeter.queries.catalog import REPORTS
 from tipmeter.runtime.scratch import scratch_scope
 from tipmeter.runtime.session import get_session
 from tipmeter.sources.artifacts import open_artifacts
-from tipmeter.sources.geojson import read_geojson
+from tipmeter.sources.conform import require_input
 from tipmeter.sources.trip_data import TripData, open_trip_data
 from tipmeter.sources.trips import read_reissues
-from tipmeter.sources.zones import read_shape_table
+from tipmeter.sources.zones import read_shapes
 from tipmeter.streaming import requests as request_streams
 from tipmeter.streaming import trips as trip_streams
 from tipmeter.streaming.sources import pin_months, read_request_stream, read_trip_streams
@@ -42,6 +45,16 @@ def _data(spark: SparkSession, args: Namespace) -> TripData:
     return open_trip_data(spark, args.data, args.year)
 
 
+def _service(args: Namespace) -> Service:
+    return SERVICES[SERVICE_NAMES.index(args.service)]
+
+
+def _prepared_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    table = ingest.training_table(spark, args.prepared)
+    require_input(spark, table.path)
+    return table.read()
+
+
 def _chosen_service(rows: DataFrame, args: Namespace) -> DataFrame:
     return rows.where(rows.taxi_type == args.service) if args.service else rows
 
@@ -67,11 +80,35 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     _show(job.report().orderBy("taxi_type", "pickup_month"))
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Keep the training table and its monthly summary current, also when files arrive late."""
+    job = BackfilledTable(spark, args.output)
+    job.update(_data(spark, args))
+    _show(job.report().orderBy("taxi_type", "pickup_month"))
+
+
+def _load_parts(spark: SparkSession, args: Namespace) -> None:
+    """Store a trip table whose parts differ in schema, and quarantine those that lack a column."""
+    _show(load_mixed_parts(spark, args.parts, args.output, _service(args)).orderBy("source_file"))
+
+
+def _spatial(spark: SparkSession, args: Namespace) -> None:
+    """Store a prepared training table again, with the spatial features of its trips."""
+    outlines = maps.feature_outlines(read_shapes(spark, args.shapes))
+    ingest.store_spatial_table(_prepared_table(spark, args), outlines, args.output)
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Fit new versions on a prepared training table, and serve those that are no worse."""
+    registry = ModelRegistry(spark, args.registry)
+    registry.retrain(_prepared_table(spark, args), args.last_fit_month, args.valid_month)
+    _show(registry.versions().orderBy("taxi_type", "version"))
+
+
 def _reissue(spark: SparkSession, args: Namespace) -> None:
     """Replace months of a stored training table by their republished files."""
-    service = SERVICES[SERVICE_NAMES.index(args.service)]
     job = incremental.ReissuableTable(spark, args.output)
-    job.apply(_data(spark, args), read_reissues(spark, args.reissues, service))
+    job.apply(_data(spark, args), read_reissues(spark, args.reissues, _service(args)))
     _show(job.summary().orderBy("taxi_type", "pickup_month"))
 
 
@@ -106,13 +143,19 @@ def _map(spark: SparkSession, args: Namespace) -> None:
     """Print a borough's leaderboard and store its map markers."""
     zones = open_artifacts(spark, args.artifacts).read_table("zone_summary")
     zones = _chosen_service(zones, args)
-    borough = summaries.choose_borough(zones, args.borough)
+    borough = maps.choose_borough(zones, explore.read_centroids(spark, args.shapes), args.borough)
     leaderboard = summaries.borough_leaderboard(zones, borough)
     _show(leaderboard.where(leaderboard.metric == args.metric).orderBy("taxi_type", "list_no"))
-    read_shapes = read_shape_table if args.shapes.endswith(".parquet") else read_geojson
     serve.publish_map(zones, read_shapes(spark, args.shapes), args.output, borough)
 
 
+def _panels(spark: SparkSession, args: Namespace) -> None:
+    """Print one service's charts, top zones and map as a single table."""
+    chosen = (args.service, args.metric, args.borough)
+    panels = explore.service_panels(spark, args.artifacts, args.shapes, *chosen)
+    _show(panels.orderBy("panel", "list_no"))
+
+
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Estimate the tip of one hypothetical trip."""
     trip = {name: getattr(args, name) for name in ("pickup_zone", "dropoff_zone", *FORM_DEFAULTS)}
@@ -121,7 +164,7 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score a Parquet table of requests, storing answers and refusals apart."""
-    serve.answer_requests(spark, args.requests, args.artifacts, args.output)
+    serve.answer_requests(spark, args.requests, args.artifacts, args.output, args.registry)
 
 
 def _stream_trips(spark: SparkSession, args: Namespace) -> None:
@@ -195,23 +238,35 @@ def _parser() -> ArgumentParser:
 
     command(_ingest, "data", "output")
     command(_prepare, "data", "output")
-    options = command(_reissue, "data", "reissues", "output")
-    options.add_argument("--service", choices=SERVICE_NAMES, required=True)
+    command(_backfill, "data", "output")
+    of_reissues = command(_reissue, "data", "reissues", "output")
+    of_parts = command(_load_parts, "parts", "output")
+    for options in (of_reissues, of_parts):
+        options.add_argument("--service", choices=SERVICE_NAMES, required=True)
     command(_merge, "data", "output")
+    command(_spatial, "prepared", "shapes", "output")
+    options = command(_retrain, "prepared", "registry")
+    options.add_argument("--last-fit-month", type=int, default=VALID_MONTH - 1)
+    options.add_argument("--valid-month", type=int, default=VALID_MONTH)
 
     command(_check, "artifacts")
     command(_overview, "artifacts")
     of_trends = command(_explore, "artifacts")
     of_map = command(_map, "artifacts", "shapes", "output")
-    of_map.add_argument("--borough", help="by default the one with the most trips")
     of_map.add_argument("--metric", choices=summaries.LEADERBOARD_METRICS, default="tip_rate")
     for options in (of_trends, of_map):
         options.add_argument("--service", choices=SERVICE_NAMES, help="by default all")
+    of_panels = command(_panels, "artifacts", "shapes")
+    of_panels.add_argument("--service", choices=SERVICE_NAMES, required=True)
+    of_panels.add_argument("--metric", choices=maps.MAP_METRICS, default="tip_rate")
+    for options in (of_map, of_panels):
+        options.add_argument("--borough", help="by default the one with the most trips on the map")
 
     options = command(_predict, "artifacts", "pickup_zone", "dropoff_zone")
     for field, default in FORM_DEFAULTS.items():
         options.add_argument(f"--{field.replace('_', '-')}", type=type(default), default=default)
-    command(_score, "requests", "artifacts", "output")
+    options = command(_score, "requests", "artifacts", "output")
+    options.add_argument("--registry", help="answer with the versions that retrain put in service")
 
     of_trips = command(_stream_trips, "landing", "data", "output")
     of_trips.add_argument("--table", choices=[*_TRIP_STREAMS, "model-monitor"], required=True)

@@ -64,8 +64,8 @@ def log_tip(tip: Column) -> Column:
     return F.when(tip <= 0, 0.0).otherwise(F.log1p(tip))
 
 
-def month_split() -> Column:
-    month = F.col("pickup_month")
+def month_split(column: str = "pickup_month") -> Column:
+    month = F.col(column)
     return (
         F.when(month < VALID_MONTH, "train")
         .when(month == VALID_MONTH, "valid")

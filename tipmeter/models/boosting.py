@@ -37,9 +37,9 @@ _TASKS_OF_A_SMALL_FIT = 8
 class BoostingSettings:
     """How a stage is boosted.
 
-    Boosting stops once `patience` rounds in a row have not lowered the loss on the held-back trips
-    by more than `tolerance`, and the model keeps the rounds up to the last gain. Each fit caches
-    its trips, so at most `concurrent_fits` run at a time.
+    Boosting ends with the first round after which the last `patience` rounds have not lowered the
+    loss on the held-back trips by more than `tolerance`. Each fit caches its trips, so at most
+    `concurrent_fits` run at a time.
     """
 
     max_rounds: int = 150
@@ -57,6 +57,16 @@ class BoostingSettings:
 DEFAULT_SETTINGS = BoostingSettings()
 
 
+@dataclass(frozen=True)
+class FitRecord:
+    """What a stage learned from, and why it stopped: with 'no_gain' or at the 'round_limit'."""
+
+    fit_trips: int
+    held_back_trips: int
+    held_back_loss: list[float]
+    stop_reason: str
+
+
 @dataclass(frozen=True)
 class StageModel:
     """A fitted stage with the category levels that it learned."""
@@ -64,6 +74,7 @@ class StageModel:
     stage: str
     encoder: Encoder
     trees: Trees
+    record: FitRecord
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `tip_probability` (classifier) or `predicted_log_tip` (regressor)."""
@@ -98,15 +109,13 @@ def is_held_back(settings: BoostingSettings) -> Column:
     return F.pmod(lot, F.lit(100)) < settings.held_back_pct
 
 
-def rounds_to_keep(losses: Sequence[float], settings: BoostingSettings) -> int:
-    """The last round that gained before the patience ran out, given the loss after each round."""
-    kept = 1
-    for number, loss in enumerate(losses, start=1):
-        if number - kept > settings.patience:
-            break
-        if loss < losses[kept - 1] - settings.tolerance:
-            kept = number
-    return kept
+def first_stalled_round(losses: Sequence[float], settings: BoostingSettings) -> int | None:
+    """The first round that ends `patience` rounds of which none beat the round before them."""
+    for number in range(settings.patience + 1, len(losses) + 1):
+        before, *since = losses[number - settings.patience - 1 : number]
+        if before - min(since) <= settings.tolerance:
+            return number
+    return None
 
 
 def fit_stage(
@@ -118,8 +127,8 @@ def fit_stage(
     """Fit one stage on a service's trips, which are read several times and so should be stored.
 
     Returns None if there is nothing to learn: the classifier needs tipped and untipped trips,
-    and the regressor needs tipped ones. If the trips are so few that none is held back, or that
-    the rest leave nothing to learn, all of them serve for both purposes.
+    and the regressor needs tipped ones. No trips are held back if the rest would leave nothing to
+    learn, and without held-back trips only the round limit ends the boosting.
     """
     trips = stage_trips(fit_trips, stage).select("trip_id", *FEATURES, *TARGETS.values())
     usable, held_back = _has_finite_target(stage), is_held_back(settings)
@@ -134,12 +143,14 @@ def fit_stage(
         logger.warning("The %s cannot learn from %d infinite tips", stage, infinite.size)
     if not everything.can_teach(stage):
         return None
-    if not (judging.size and learning.can_teach(stage)):
-        learning = judging = everything
+    if not learning.can_teach(stage):
+        learning, judging = everything, _Trips(trips.limit(0), 0, 0)
 
-    learned, judged = (side.encoded(stage, encoder) for side in (learning, judging))
     with _fitting_places(settings.concurrent_fits):
-        return StageModel(stage, encoder, _boost(stage, learned, judged, everything.size, settings))
+        trees, losses = _boost(stage, encoder, learning, judging, settings)
+    reason = "no_gain" if first_stalled_round(losses, settings) else "round_limit"
+    record = FitRecord(everything.size + infinite.size, judging.size, losses, reason)
+    return StageModel(stage, encoder, trees, record)
 
 
 @dataclass(frozen=True)
@@ -195,22 +206,29 @@ def _booster(stage: str, settings: BoostingSettings, rounds: int) -> GBTClassifi
 
 
 def _boost(
-    stage: str, learning: DataFrame, held_back: DataFrame, trips: int, settings: BoostingSettings
-) -> Trees:
-    """Boost beyond the point where the patience runs out, and cut the model back.
+    stage: str, encoder: Encoder, learning: _Trips, judging: _Trips, settings: BoostingSettings
+) -> tuple[Trees, list[float]]:
+    """The trees up to the first stalled round, and the held-back loss after each of them.
 
-    MLlib can neither wait for a gain nor continue a fit. Its first trees do not depend on how
-    many follow, so the number grown affects only the time. Few trips overfit soon, and are first
-    tried with few rounds.
+    MLlib can neither wait for a gain nor continue a fit, so more trees are grown and the model is
+    cut back. The first trees do not depend on how many follow, so the number grown affects only
+    the time. Few trips overfit soon, and are first tried with few rounds.
     """
     # MLlib cuts the lineage of its residuals every few trees, if it has a folder to do so in.
-    checkpoint_root(learning.sparkSession)
-    rounds = settings.patience + math.ceil(math.sqrt(trips) / 2)
+    checkpoint_root(learning.rows.sparkSession)
+    learned = learning.encoded(stage, encoder)
+    if not judging.size:
+        return _booster(stage, settings, settings.max_rounds).fit(learned), []
+
+    judged = judging.encoded(stage, encoder)
+    rounds = settings.patience + math.ceil(math.sqrt(learning.size + judging.size) / 2)
     while True:
-        trees = _booster(stage, settings, min(rounds, settings.max_rounds)).fit(learning)
-        kept = rounds_to_keep(_losses(trees, held_back), settings)
-        if rounds >= min(kept + settings.patience, settings.max_rounds):
-            return _first_trees(trees, kept)
+        trees = _booster(stage, settings, min(rounds, settings.max_rounds)).fit(learned)
+        losses = _losses(trees, judged)
+        if stalled := first_stalled_round(losses, settings):
+            return _first_trees(trees, stalled), losses[:stalled]
+        if rounds >= settings.max_rounds:
+            return trees, losses
         rounds *= 2
 
 

@@ -18,9 +18,16 @@ RANGE_QUANTILES = {"tip_low": 0.1, "tip_mid": 0.5, "tip_high": 0.9}
 
 # Trips are grouped by their predicted log tip, in bands of this width.
 _BAND_WIDTH = 0.1
+BAND_KEY = ["taxi_type", "band"]
 
-# In the blend with a band's own quantiles, those of its service weigh as much as this many trips.
-_PRIOR_TRIPS = 50
+# In the blend with a band's own residuals, those of its service weigh as much as this many trips.
+PRIOR_TRIPS = 50
+
+
+def with_bands(trips: DataFrame, regressors: Mapping[str, StageModel]) -> DataFrame:
+    """Add `predicted_log_tip` and the `band` that it falls into."""
+    band = F.floor(F.col("predicted_log_tip") / _BAND_WIDTH)
+    return score_by_service(trips, regressors).withColumn("band", band)
 
 
 def tip_ranges(holdout: Holdout, regressors: Mapping[str, StageModel]) -> DataFrame:
@@ -31,16 +38,10 @@ def tip_ranges(holdout: Holdout, regressors: Mapping[str, StageModel]) -> DataFr
     lopsided, and wider for some sizes of tip than for others. The fewer such trips there are,
     the more the quantiles of all the service's residuals count.
     """
-    band_key = ["taxi_type", "band"]
-
-    def banded(trips: DataFrame) -> DataFrame:
-        band = F.floor(F.col("predicted_log_tip") / _BAND_WIDTH)
-        return score_by_service(trips, regressors).withColumn("band", band)
-
     spreads = materialize(
-        banded(holdout.tipped_fit)
+        with_bands(holdout.tipped_fit, regressors)
         .withColumn("residual", -log_tip_error())
-        .groupingSets([band_key, ["taxi_type"]], *band_key)
+        .groupingSets([BAND_KEY, ["taxi_type"]], *BAND_KEY)
         .agg(trip_count(), quantiles("residual", list(RANGE_QUANTILES.values())).alias("shifts")),
         "residual-quantiles",
     )
@@ -51,13 +52,13 @@ def tip_ranges(holdout: Holdout, regressors: Mapping[str, StageModel]) -> DataFr
 
     def shift(at: int) -> Column:
         overall = F.col("service_shifts")[at]
-        own_weight = F.col("trips") / (F.col("trips") + _PRIOR_TRIPS)
+        own_weight = F.col("trips") / (F.col("trips") + PRIOR_TRIPS)
         return overall + F.coalesce(own_weight * (F.col("shifts")[at] - overall), F.lit(0.0))
 
     bounds = [
         rounded(to_dollars(F.col("predicted_log_tip") + shift(at)), 2).alias(name)
         for at, name in enumerate(RANGE_QUANTILES)
     ]
-    trips = join_lookup(banded(holdout.tipped_test), by_service, ["taxi_type"])
-    trips = join_lookup(trips, by_band, band_key)
+    trips = join_lookup(with_bands(holdout.tipped_test, regressors), by_service, ["taxi_type"])
+    trips = join_lookup(trips, by_band, BAND_KEY)
     return trips.select("taxi_type", "trip_id", "tip_amount", *bounds)

@@ -1,4 +1,4 @@
-"""Repeated linear updates over a sparse graph of values."""
+"""Iterations over a sparse graph: linear updates of its values, and shortest paths."""
 
 from collections.abc import Iterable
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipmeter.operators.joins import join_lookup
+from tipmeter.operators.reshape import union_all
 from tipmeter.runtime.scratch import materialize
 
 # Longer chains cost more to plan, and to recompute after a failure, than a write does.
@@ -35,3 +36,26 @@ def apply_steps(values: DataFrame, steps: Iterable[DataFrame]) -> DataFrame:
         if number % _STEPS_PER_WRITE == 0:
             values = materialize(values, "iteration")
     return values
+
+
+def shortest_paths(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """The `distance` from each start (`origin`, `node`) to every `node` within reach, however far.
+
+    Links are rows (`node`, `target`, `length`) whose length is not negative. Each pass follows a
+    few links from the nodes that the pass before brought closer, until there are none.
+    """
+    stays = links.select(F.col("target").alias("node"), "target", F.lit(0).alias("length"))
+    links = materialize(links.unionByName(stays).distinct(), "links")
+    known = frontier = materialize(starts.withColumn("distance", F.lit(0)), "starts")
+    while not frontier.isEmpty():
+        for _ in range(_STEPS_PER_WRITE):
+            frontier = (
+                join_lookup(frontier, links, ["node"], "inner")
+                .groupBy("origin", F.col("target").alias("node"))
+                .agg(F.min(F.col("distance") + F.col("length")).alias("distance"))
+            )
+        both = union_all([known.withColumn("before", F.col("distance")), frontier])
+        least = (F.min(name).alias(name) for name in ("distance", "before"))
+        known = materialize(both.groupBy("origin", "node").agg(*least), "paths")
+        frontier = known.where(~F.col("distance").eqNullSafe(F.col("before")))
+    return known.select("origin", "node", "distance")

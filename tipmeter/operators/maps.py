@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipmeter import schemas
-from tipmeter.config import CENTRAL_BOROUGH
+from tipmeter.config import CENTRAL_BOROUGH, UNKNOWN
+from tipmeter.errors import InputError
 from tipmeter.functions import display, geometry
 from tipmeter.functions.measures import sum_if
 from tipmeter.operators.reshape import per_metric
@@ -111,3 +112,23 @@ def map_coverage(zones: DataFrame, centroids: DataFrame) -> DataFrame:
             F.array_sort(F.collect_list(missing_zone)).alias("missing_zones"),
         )
     )
+
+
+def choose_borough(zones: DataFrame, centroids: DataFrame, wanted: str | None = None) -> str:
+    """The wanted borough of a zone summary, or else the one with most trips that a map can show.
+
+    Ties go to the first name, and 'Unknown' is the last resort. A wanted borough must have trips.
+    """
+    borough = F.col("pickup_borough")
+    ranked = (
+        zones.join(_positions(centroids), "pickup_zone", "left")
+        .groupBy(borough)
+        .agg(sum_if(F.col("lat").isNotNull(), F.col("trips")).alias("located_trips"))
+        .orderBy(borough == UNKNOWN, F.desc("located_trips"), borough)
+    )
+    boroughs = [row.pickup_borough for row in ranked.collect()]
+    if wanted is None:
+        return boroughs[0] if boroughs else UNKNOWN
+    if wanted not in boroughs:
+        raise InputError(f"No trips start in {wanted}; choose from {sorted(boroughs)}")
+    return wanted

@@ -17,7 +17,6 @@ from tipmeter.config import (
     MONTH_KEY,
     ZONE_KEY,
 )
-from tipmeter.errors import InputError
 from tipmeter.functions.display import shown_measures
 from tipmeter.functions.measures import average_fare, tip_measures, zone_rank
 from tipmeter.operators.reshape import per_metric
@@ -90,15 +89,6 @@ def top_zones(
     )
 
 
-def choose_borough(zones: DataFrame, wanted: str | None = None) -> str:
-    """The wanted borough of a zone summary, or else its busiest. Fails if it has no trips."""
-    by_trips = zones.groupBy("pickup_borough").agg(F.sum("trips").alias("trips"))
-    boroughs = [row[0] for row in by_trips.orderBy(F.desc("trips"), "pickup_borough").collect()]
-    if not boroughs or wanted not in (None, *boroughs):
-        raise InputError(f"No trips start in {wanted or 'any borough'}; choose from {boroughs}")
-    return wanted or boroughs[0]
-
-
 def borough_zones(zones: DataFrame, borough: str = CENTRAL_BOROUGH) -> DataFrame:
     """The rows of a zone summary that lie in one borough."""
     inside = zones.where(F.col("pickup_borough") == borough)
@@ -121,14 +111,14 @@ def trend_series(monthly: DataFrame, hourly: DataFrame) -> DataFrame:
     """The points of the two trend charts: tip rate by month and average tip by hour."""
 
     def chart(summary: DataFrame, name: str, x: str, y: str) -> DataFrame:
-        points = summary.select("taxi_type", F.lit(name), x, y)
-        return points.toDF("taxi_type", "chart", "x_value", "y_value")
+        points = summary.select("taxi_type", F.lit(name), x, y, "trips")
+        return points.toDF("taxi_type", "chart", "x_value", "y_value", "trips")
 
     point_no = F.row_number().over(Window.partitionBy("taxi_type", "chart").orderBy("x_value"))
     return (
         chart(monthly, "monthly_tip_rate", "pickup_month", "tip_rate")
         .unionByName(chart(hourly, "hourly_avg_tip", "pickup_hour", "avg_tip_amount"))
-        .select("taxi_type", "chart", "x_value", point_no.alias("point_no"), "y_value")
+        .select("taxi_type", "chart", "x_value", point_no.alias("point_no"), "y_value", "trips")
     )
 
 

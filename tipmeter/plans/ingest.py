@@ -13,6 +13,7 @@ from tipmeter.operators.model_table import clean_trips, training_rows
 from tipmeter.operators.quality import rejected_trips
 from tipmeter.operators.reshape import without_nans
 from tipmeter.operators.sampling import cap_per_month
+from tipmeter.operators.spatial import with_spatial_features
 from tipmeter.sources.monthly_table import MonthlyTable
 from tipmeter.sources.trip_data import TripData
 
@@ -42,6 +43,13 @@ def store_training_table(
     return training_table(data.spark, folder).replace(training_rows(trips, data.lookup))
 
 
+def store_spatial_table(table: DataFrame, outlines: DataFrame, folder: str) -> DataFrame:
+    """Store a training table with its spatial features as `<folder>/spatial_table`."""
+    schema = schemas.struct(*schemas.MODEL_TABLE, *schemas.SPATIAL_FEATURES)
+    stored = MonthlyTable(table.sparkSession, f"{folder}/spatial_table", schema)
+    return stored.replace(with_spatial_features(table, outlines))
+
+
 def quarantine_trips(data: TripData, folder: str) -> DataFrame:
     """Store the trips that cleaning drops as `<folder>/rejected_trips`, and return them.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tipmeter import schemas
 from tipmeter.config import CENTRAL_BOROUGH
 from tipmeter.operators import maps, smoothing
+from tipmeter.plans.ingest import store_spatial_table
 from tipmeter.plans.serve import publish_map
 from tipmeter.queries import inputs
 from tipmeter.runtime.scratch import scratch_folder
@@ -39,3 +40,11 @@ def smoothed_zone_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip rates of quiet zones steadied by repeatedly blending each zone with its neighbours."""
     trips, outlines = inputs.pickups(spark, data_dir), inputs.outlines(spark, data_dir)
     return smoothing.smoothed_zone_rates(trips, outlines)
+
+
+def trip_spatial_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training trip's straight-line distance, detour and fewest zone borders to cross."""
+    table, outlines = inputs.table(spark, data_dir), inputs.outlines(spark, data_dir)
+    stored = store_spatial_table(table, outlines, scratch_folder(spark, "spatial"))
+    trip = ("taxi_type", "trip_id", "pickup_zone", "dropoff_zone")
+    return stored.select(*trip, *schemas.SPATIAL_FEATURES.names)

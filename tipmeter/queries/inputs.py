@@ -65,8 +65,12 @@ def options(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(zone_options(pickups(spark, data_dir)), "zone-options")
 
 
+def shapes_path(data_dir: str) -> str:
+    return f"{data_dir}/zone_shapes.parquet"
+
+
 def shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_shape_table(spark, f"{data_dir}/zone_shapes.parquet")
+    return read_shape_table(spark, shapes_path(data_dir))
 
 
 def outlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipmeter import schemas
-from tipmeter.config import CENTRAL_BOROUGH, HOUR_KEY, MONTH_KEY
+from tipmeter.config import CENTRAL_BOROUGH, HOUR_KEY, MONTH_KEY, YELLOW
 from tipmeter.functions.cleaning import is_clean
 from tipmeter.operators import sampling, summaries
 from tipmeter.operators.model_table import clean_trips, with_zone_names
 from tipmeter.operators.reshape import union_all
-from tipmeter.plans import build
+from tipmeter.plans import build, explore
 from tipmeter.queries import inputs
 from tipmeter.sources.trip_data import open_trip_data
 
@@ -65,7 +65,21 @@ def explore_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = {"monthly_summary": monthly, "hourly_summary": hourly}
     artifacts = inputs.new_artifacts(spark)
     artifacts.write_tables(saved)
-    return summaries.trend_series(*artifacts.read_tables(saved).values())
+    return summaries.trend_series(*artifacts.read_tables(saved).values()).drop("trips")
+
+
+def explore_service(
+    spark: SparkSession,
+    data_dir: str,
+    service: str = YELLOW.name,
+    metric: str = "tip_rate",
+    borough: str | None = None,
+) -> DataFrame:
+    """One service's charts, top zones and map, served from the saved summaries."""
+    artifacts = inputs.new_artifacts(spark)
+    artifacts.write_tables(summaries.all_summaries(inputs.pickups(spark, data_dir)))
+    shapes = inputs.shapes_path(data_dir)
+    return explore.service_panels(spark, artifacts.path, shapes, service, metric, borough)
 
 
 def publish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

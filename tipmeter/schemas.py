@@ -87,6 +87,14 @@ MODEL_TABLE = struct(
     log_tip_amount=DOUBLE,
 )
 
+SPATIAL_FEATURES = struct(
+    pickup_neighbours=INT,
+    dropoff_neighbours=INT,
+    straight_miles=DOUBLE,
+    detour_ratio=DOUBLE,
+    border_crossings=INT,
+)
+
 REQUESTS = struct(
     *struct(request_id=LONG, requested_at=WALL_CLOCK, taxi_type=STRING),
     *(field for field in FEATURE_COLUMNS if not field.name.endswith("_borough")),

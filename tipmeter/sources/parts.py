@@ -2,7 +2,7 @@
 
 Spark takes a table's schema from one part, and reads a column that another part lacks as nulls.
 Here the executors look at every part, so that a drifted type is converted and a missing column
-stops the job.
+never passes unnoticed.
 """
 
 from collections import defaultdict
@@ -53,11 +53,35 @@ def checked_scans(
         parts = scan.inputFiles()
         require_columns(layout.names, needed, unquote(min(parts)))
         if len(parts) > 1:
-            _require_in_every_part(spark, its_paths, layout, needed)
+            for part in sorted(_suspects(spark, its_paths, layout, needed)):
+                require_columns(spark.read.parquet(part).columns, needed, part)
         scans.append(scan)
     return scans
 
 
+def exact_layouts(spark: SparkSession, parts: Sequence[str]) -> dict[T.StructType, list[str]]:
+    """Group part files by exactly the columns and types that each one stores.
+
+    The parts that show no sign of lacking a column of their merged layout are settled. The others
+    are merged anew among themselves, so the jobs follow the layouts rather than the parts.
+    """
+    layouts, waiting = defaultdict(list), [parts] if parts else []
+    while waiting:
+        for layout, group in _by_layout(spark, waiting.pop()).items():
+            settled = _complete_parts(spark, group, layout) if len(group) > 1 else group
+            doubtful = sorted(set(group) - set(settled))
+            if settled:
+                layouts[layout] += settled
+            if doubtful:
+                waiting += [doubtful] if settled else _halves(doubtful)
+    return layouts
+
+
+def part_path(uri: str) -> str:
+    """The path of a part that Spark names by its URI, spelled alike by listings and by scans."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def marking_absent(schema: T.StructType, needed: Collection[str]) -> T.StructType:
     """The schema with defaults that `is_absent` recognises, for the `needed` columns."""
 
@@ -89,16 +113,30 @@ def _by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[T.StructType,
                 raise
             if len(group) == 1:
                 group = sorted(map(unquote, spark.read.parquet(*group).inputFiles()))
-            waiting += [group[len(group) // 2 :], group[: len(group) // 2]]
+            waiting += _halves(group)
     return layouts
 
 
-def _require_in_every_part(
-    spark: SparkSession, paths: Sequence[str], layout: T.StructType, needed: Sequence[str]
-) -> None:
-    """Search for the defaults, which the statistics of sound parts rule out without a read."""
+def _halves(parts: list[str]) -> list[list[str]]:
+    return [parts[len(parts) // 2 :], parts[: len(parts) // 2]]
+
+
+def _suspects(
+    spark: SparkSession, paths: Sequence[str], layout: T.StructType, needed: Collection[str]
+) -> set[str]:
+    """The parts that may lack a column. The statistics of sound ones rule that out unread."""
     lacks_one = reduce(or_, (is_absent(field) for field in layout if field.name.lower() in needed))
     scan = spark.read.schema(marking_absent(layout, needed)).parquet(*paths)
-    suspects = scan.where(lacks_one).select("_metadata.file_path").distinct()
-    for part in map(unquote, (row.file_path for row in suspects.toLocalIterator())):
-        require_columns(spark.read.parquet(part).columns, needed, part)
+    return _parts_with_rows(scan.where(lacks_one))
+
+
+def _complete_parts(spark: SparkSession, parts: Sequence[str], layout: T.StructType) -> list[str]:
+    """The parts whose rows prove that they store every column of the layout."""
+    with_rows = _parts_with_rows(spark.read.schema(layout).parquet(*parts))
+    complete = with_rows - _suspects(spark, parts, layout, set(map(str.lower, layout.names)))
+    return [part for part in parts if part in complete]
+
+
+def _parts_with_rows(scan: DataFrame) -> set[str]:
+    names = scan.select("_metadata.file_path").distinct()
+    return {part_path(row.file_path) for row in names.toLocalIterator()}

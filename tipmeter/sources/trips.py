@@ -64,6 +64,12 @@ def service_of_file(year: int = YEAR) -> Column:
     return F.when(name.endswith(FILE_SUFFIX), F.coalesce(*owners))
 
 
+def is_late() -> Column:
+    """Whether one of `monthly_files` arrived after a file that follows it in name order."""
+    from_the_end = Window.partitionBy("taxi_type").orderBy(F.desc("source_file"))
+    return F.min("delivered_at").over(from_the_end) < F.col("delivered_at")
+
+
 def require_unshifted(stored_files: DataFrame, files: DataFrame) -> None:
     """Fail unless each file whose trips are stored still has the month that they are stored in."""
     key = ["taxi_type", "source_file", "pickup_month"]

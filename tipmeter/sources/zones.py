@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tipmeter import schemas
 from tipmeter.sources.conform import conform, require_columns, require_input
 from tipmeter.sources.csv_tables import csv_header, read_csv
+from tipmeter.sources.geojson import read_geojson
 from tipmeter.sources.parts import read_parquet
 
 # What the lookup writes in place of a name.
@@ -40,3 +41,9 @@ def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_shape_table(spark: SparkSession, path: str) -> DataFrame:
     """Read zone features from Parquet, the splittable form for large collections."""
     return read_parquet(spark, path, schemas.ZONE_SHAPES)
+
+
+def read_shapes(spark: SparkSession, path: str) -> DataFrame:
+    """Read zone features from a `.parquet` table, or else from a GeoJSON collection."""
+    is_table = path.rstrip("/").endswith(".parquet")
+    return read_shape_table(spark, path) if is_table else read_geojson(spark, path)
