@@ -57,6 +57,23 @@ def test_reissues_apply_to_a_prepared_table(run, awkward_dir, tmp_path):
     assert len(pd.read_parquet(tmp_path / "model_table/taxi_type=green/pickup_month=4")) == 13
 
 
+def test_panels_show_one_service_with_its_markers(run, artifacts, learnable_dir):
+    shapes = f"{learnable_dir}/zone_shapes.parquet"
+    printed = run("panels", artifacts.path, shapes, "--service", "green")
+    assert "top_zones" in printed and "|map " in printed and "yellow" not in printed
+
+
+def test_parts_are_loaded_with_an_account(run, awkward_dir, tmp_path):
+    parts = f"{awkward_dir}/green_reissues.parquet"
+    assert "converted" in run("load-parts", parts, tmp_path, "--service", "green")
+    assert len(pd.read_parquet(tmp_path / "accepted_trips")) == len(pd.read_parquet(parts))
+
+
+def test_retraining_needs_a_prepared_table(spark, tmp_path, capsys):
+    assert main(["retrain", str(tmp_path), str(tmp_path / "registry")]) == 1
+    assert "model_table does not exist" in capsys.readouterr().err
+
+
 def test_a_report_can_be_saved(run, awkward_dir, tmp_path):
     run("report", "dataset_profile", awkward_dir, "--save", tmp_path / "profile")
     assert sorted(pd.read_parquet(tmp_path / "profile").file_count) == [13, 13]
