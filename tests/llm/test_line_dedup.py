@@ -6,7 +6,14 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.llm.texts import by_id, frame, prose
 from tipmeter.llm import queries, statements
 from tipmeter.llm.corpus import Corpus
-from tipmeter.llm.line_dedup import dedup_lines, suspected_lines, twice_seen_filter
+from tipmeter.llm.line_dedup import (
+    dedup_lines,
+    folded_filter,
+    lines_in_filter,
+    probed_lines,
+    suspected_lines,
+    twice_seen_filter,
+)
 
 
 def test_report_matches_its_sql(spark, sample_dir):
@@ -36,3 +43,20 @@ def test_the_filters_suspect_every_repeat_and_few_other_lines(spark):
     numbers = [row.number for row in suspects.collect()]
     assert numbers.count(2) == 1000
     assert len(numbers) < 1020
+
+
+def test_a_filter_folded_to_an_eighth_still_clears_most_unique_lines(spark):
+    def text(number: int) -> str:
+        own = (f"line {line} of document {number}" for line in range(64))
+        return "\n".join([f"footer number {number % 500}", *own])
+
+    texts, pages = Corpus(frame(spark, [(i, text(i)) for i in range(1000)])).rows, 16
+    whole = twice_seen_filter(texts, pages, 10).cache()
+    travelling = lines_in_filter(probed_lines(texts, pages, 10), folded_filter(whole, 2), 2)
+    numbers = [row.number for row in travelling.collect()]
+    assert numbers.count(0) == 1000
+    assert len(numbers) - 1000 < 0.05 * 64_000
+
+    in_two_steps = suspected_lines(texts, whole, pages, 10, max_broadcast_bytes=3 * 8192)
+    at_once = suspected_lines(texts, whole, pages, 10)
+    assert sorted(in_two_steps.collect()) == sorted(at_once.collect())

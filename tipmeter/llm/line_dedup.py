@@ -4,7 +4,7 @@ A pair of Bloom filters, of the hashes seen once and of those seen twice, clears
 lines where they lie. Only the suspected lines are shuffled, and they are compared as text.
 
 The filters are cut into pages, and all bits of one line fall on one page. No task ever holds more
-than a page, so the filters can be sized to any number of lines.
+than a page while they are built, so the filters can be sized to any number of lines.
 """
 
 import math
@@ -30,6 +30,8 @@ _BITS_PER_LINE = 16
 _PROBES = 4
 _PAGE_BITS = 1 << 16
 
+_FILTER = "page long, bits array<long>"
+
 
 def dedup_lines(
     documents: DataFrame, min_key_chars: int = 10, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
@@ -41,8 +43,8 @@ def dedup_lines(
     and with A-Z in lower case; keys shorter than `min_key_chars` code points always stay, as do
     repeats inside the first document. Rows with a null id neither lose nor claim lines.
 
-    The twice-seen filter is broadcast while it fits `max_broadcast_bytes`. Beyond that the lines
-    go to their filter's page instead, with the same result.
+    At most `max_broadcast_bytes` of the twice-seen filter are broadcast, and at least one page.
+    The limit never changes the result.
     """
     corpus = Corpus(documents)
     texts = corpus.rows.where("doc_id IS NOT NULL").select(*ROW_KEY, "text")
@@ -52,9 +54,9 @@ def dedup_lines(
 
     with staging(documents.sparkSession, "lines") as stage:
         twice_seen = stage(twice_seen_filter(texts, pages, min_key_chars))
-        if pages * _PAGE_BITS // 8 <= max_broadcast_bytes:
-            twice_seen = F.broadcast(twice_seen)
-        suspects = stage(suspected_lines(texts, twice_seen, pages, min_key_chars))
+        suspects = stage(
+            suspected_lines(texts, twice_seen, pages, min_key_chars, max_broadcast_bytes)
+        )
         owners = stage(
             suspects.groupBy("key")
             .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last_holder"))
@@ -83,27 +85,60 @@ def twice_seen_filter(texts: DataFrame, pages: int, min_key_chars: int) -> DataF
             "page long, once binary, twice binary",
         )
         .groupBy("page")
-        .applyInArrow(_merge_page, "page long, bits array<long>")
+        .applyInArrow(_merge_page, _FILTER)
     )
 
 
 def suspected_lines(
-    texts: DataFrame, twice_seen: DataFrame, pages: int, min_key_chars: int
+    texts: DataFrame,
+    twice_seen: DataFrame,
+    pages: int,
+    min_key_chars: int,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """The `number` and `key` of each line that has all its bits in the twice-seen filter."""
+    """The `number` and `key` of each line that has all its bits in the twice-seen filter.
+
+    A filter too large to broadcast is folded to fit. That still clears most unique lines where
+    they lie, and only the others travel to their page of the whole filter.
+    """
+    lines = probed_lines(texts, pages, min_key_chars)
+    fitting = max(1, 8 * max_broadcast_bytes // _PAGE_BITS)
+    if pages <= fitting:
+        lines = lines_in_filter(lines, F.broadcast(twice_seen), pages)
+    else:
+        lines = lines_in_filter(lines, F.broadcast(folded_filter(twice_seen, fitting)), fitting)
+        lines = lines_in_filter(lines, twice_seen.hint("shuffle_hash"), pages)
+    return lines.select(*ROW_KEY, "number", "key")
+
+
+def probed_lines(texts: DataFrame, pages: int, min_key_chars: int) -> DataFrame:
+    """Each line that is long enough, with its `page` and `probes` in a filter of `pages`."""
+    return texts.mapInArrow(
+        partial(_probed_lines, pages=pages, min_key_chars=min_key_chars),
+        "doc_id long, text_key long, number int, key binary, page long, probes long",
+    )
+
+
+def folded_filter(bloom: DataFrame, pages: int) -> DataFrame:
+    """A filter of fewer `pages`, each the union of those with its number as their remainder.
+
+    It holds all that the whole filter does. Few bits are seen twice, so it holds little more.
+    """
+    folded = bloom.withColumn("page", F.col("page") % pages)
+    return folded.groupBy("page").applyInArrow(_overlay_pages, _FILTER)
+
+
+def lines_in_filter(lines: DataFrame, bloom: DataFrame, pages: int) -> DataFrame:
+    """The `probed_lines` that have all their bits in a whole or folded filter of `pages`."""
 
     def is_set(probe: int) -> Column:
         bit = F.shiftrightunsigned("probes", 16 * probe).bitwiseAND(_PAGE_BITS - 1).cast("int")
         return F.getbit(F.col("bits")[F.shiftright(bit, 6)], bit % 64) == 1
 
-    lines = texts.mapInArrow(
-        partial(_probed_lines, pages=pages, min_key_chars=min_key_chars),
-        "doc_id long, text_key long, number int, key binary, page long, probes long",
-    )
     return (
-        lines.join(twice_seen, "page")
+        lines.join(bloom.toDF("filter_page", "bits"), F.col("page") % pages == F.col("filter_page"))
         .where(reduce(and_, map(is_set, range(_PROBES))))
-        .select(*ROW_KEY, "number", "key")
+        .select(*lines.columns)
     )
 
 
@@ -175,3 +210,12 @@ def _merge_page(
         twice[repeated] = True
     bits = np.packbits(twice, bitorder="little").view(np.int64)
     yield pa.record_batch({"page": [key[0].as_py()], "bits": [bits]})
+
+
+def _overlay_pages(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    bits = np.zeros(_PAGE_BITS // 64, np.int64)
+    for batch in batches:
+        bits |= np.bitwise_or.reduce(batch["bits"].flatten().to_numpy().reshape(-1, len(bits)))
+    yield pa.record_batch({"page": [key[0].as_py()], "bits": [bits]})
