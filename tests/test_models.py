@@ -14,7 +14,7 @@ from tipmeter.config import CATEGORICAL_FEATURES, CLASSIFIER, FEATURES, NUMERIC_
 from tipmeter.errors import InputError
 from tipmeter.models import diagnostics, experiments
 from tipmeter.models.boosting import DEFAULT_SETTINGS, first_stalled_round, is_held_back
-from tipmeter.models.encoder import VECTOR, learn_encoders
+from tipmeter.models.encoder import VECTOR, Encoder, learn_encoders
 from tipmeter.models.hurdle import fit_services, fit_single_stage, of_service
 from tipmeter.models.ranges import tip_ranges
 from tipmeter.models.scoring import expected_tip_hotspots, score_by_service
@@ -142,6 +142,16 @@ def test_every_seen_level_sets_a_slot_and_no_other_value_does(spark):
     assert len(vectors[0]) == len(encoder.slot_features) == 6 + 2 + 7
 
 
+def test_fits_store_the_vectors_of_scoring_without_their_zeros(spark):
+    encoder = Encoder({"pickup_zone": [str(number) for number in range(200)]})
+    numbers = dict.fromkeys(NUMERIC_FEATURES, F.col("id") / 2)
+    rows = spark.range(202).withColumns(numbers | {"pickup_zone": F.col("id").cast("string")})
+    dense, sparse = encoder.encode(rows).collect(), encoder.encode_sparsely(rows).collect()
+    for scored, stored in zip(dense, sparse, strict=True):
+        assert np.array_equal(stored[VECTOR].toArray(), scored[VECTOR].toArray())
+        assert len(stored[VECTOR].values) <= len(NUMERIC_FEATURES) + 1
+
+
 @pytest.mark.parametrize("generous", ["0", "3"])
 def test_one_split_sets_either_level_of_a_shared_slot_apart(learnable_table, generous):
     vendor = (F.col("trip_id") % 6).cast("string")

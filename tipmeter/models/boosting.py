@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tipmeter.config import CLASSIFIER, FEATURES, REGRESSOR, SEED
 from tipmeter.functions.features import is_tipped
 from tipmeter.models.encoder import VECTOR, Encoder
-from tipmeter.runtime.scratch import checkpoint_root
+from tipmeter.runtime.scratch import checkpoint_root, store, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -28,10 +28,13 @@ _CLASS_PROBABILITIES = "_probabilities"
 
 # Every tree level is a Spark job, so small fits are fastest in a few tasks. The limits do not
 # depend on the cluster, which keeps the partitioning, and with it the model, reproducible.
-_MIN_TRIPS_PER_TASK = 20_000
+_MIN_TRIPS_PER_TASK = 10_000
 _MAX_TRIPS_PER_TASK = 500_000
 _TASKS_OF_A_SMALL_FIT = 8
 
+# Chance gains on few held-back trips renew the patience several times, however small the fit.
+_PATIENCES_OF_A_FIRST_TRY = 6
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -146,8 +149,13 @@ def fit_stage(
     if not learning.can_teach(stage):
         learning, judging = everything, _Trips(trips.limit(0), 0, 0)
 
-    with _fitting_places(settings.concurrent_fits):
-        trees, losses = _boost(stage, encoder, learning, judging, settings)
+    with (
+        _fitting_places(settings.concurrent_fits),
+        work_folder(trips.sparkSession, "vectors") as folder,
+    ):
+        learned = learning.encoded(stage, encoder, f"{folder}/learning")
+        judged = judging.encoded(stage, encoder, f"{folder}/judging") if judging.size else None
+        trees, losses = _boost(stage, learned, judged, everything.size, settings)
     reason = "no_gain" if first_stalled_round(losses, settings) else "round_limit"
     record = FitRecord(everything.size + infinite.size, judging.size, losses, reason)
     return StageModel(stage, encoder, trees, record)
@@ -164,13 +172,18 @@ class _Trips:
     def can_teach(self, stage: str) -> bool:
         return self.tipped > 0 and (stage == REGRESSOR or self.tipped < self.size)
 
-    def encoded(self, stage: str, encoder: Encoder) -> DataFrame:
+    def encoded(self, stage: str, encoder: Encoder, path: str) -> DataFrame:
+        """Vectors and targets, stored once at `path`.
+
+        MLlib reads its input several times per fit, and sends the input's plan with every task.
+        """
+        vectors = encoder.encode_sparsely(self.rows).select("trip_id", VECTOR, TARGETS[stage])
         # MLlib samples rows by position to choose its thresholds, so trip ids fix the positions.
         return (
-            encoder.number_levels(self.rows)
+            store(vectors, path)
             .repartition(_task_count(self.size), "trip_id")
             .sortWithinPartitions("trip_id")
-            .select(encoder.vector(), TARGETS[stage])
+            .drop("trip_id")
         )
 
 
@@ -206,7 +219,7 @@ def _booster(stage: str, settings: BoostingSettings, rounds: int) -> GBTClassifi
 
 
 def _boost(
-    stage: str, encoder: Encoder, learning: _Trips, judging: _Trips, settings: BoostingSettings
+    stage: str, learned: DataFrame, judged: DataFrame | None, trips: int, settings: BoostingSettings
 ) -> tuple[Trees, list[float]]:
     """The trees up to the first stalled round, and the held-back loss after each of them.
 
@@ -215,13 +228,12 @@ def _boost(
     the time. Few trips overfit soon, and are first tried with few rounds.
     """
     # MLlib cuts the lineage of its residuals every few trees, if it has a folder to do so in.
-    checkpoint_root(learning.rows.sparkSession)
-    learned = learning.encoded(stage, encoder)
-    if not judging.size:
+    checkpoint_root(learned.sparkSession)
+    if judged is None:
         return _booster(stage, settings, settings.max_rounds).fit(learned), []
 
-    judged = judging.encoded(stage, encoder)
-    rounds = settings.patience + math.ceil(math.sqrt(learning.size + judging.size) / 2)
+    likely = settings.patience + math.ceil(math.sqrt(trips) / 2)
+    rounds = max(likely, _PATIENCES_OF_A_FIRST_TRY * settings.patience)
     while True:
         trees = _booster(stage, settings, min(rounds, settings.max_rounds)).fit(learned)
         losses = _losses(trees, judged)
@@ -229,6 +241,7 @@ def _boost(
             return _first_trees(trees, stalled), losses[:stalled]
         if rounds >= settings.max_rounds:
             return trees, losses
+        logger.info("The %s of %d trips still gains after %d rounds", stage, trips, rounds)
         rounds *= 2
 
 

@@ -9,7 +9,7 @@ import math
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,18 +44,25 @@ class Encoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector to batch or streaming rows whose numeric features are not missing."""
-        return self.number_levels(rows).select(*rows.columns, self.vector())
+        return self._number_levels(rows).select(*rows.columns, self._vector())
 
-    def number_levels(self, rows: DataFrame) -> DataFrame:
-        """Add each level's number from 0, the compact form to shuffle. Other values come last."""
+    def encode_sparsely(self, rows: DataFrame) -> DataFrame:
+        """Add the same vector without its zeros: slower to build, but small to store and check."""
+        size = {"ml_attr": {"num_attrs": len(self.slot_features)}}
+        dense = self.encode(rows).withMetadata(VECTOR, size)
+        sparse = VectorAssembler(inputCols=[VECTOR], outputCol="_sparse").transform(dense)
+        return sparse.select(*rows.columns, F.col("_sparse").alias(VECTOR, metadata=size))
+
+    def _number_levels(self, rows: DataFrame) -> DataFrame:
+        """Add each level's number from 0. Other values come last."""
         features = list(self.levels)
         indexer = StringIndexerModel.from_arrays_of_labels(
             list(self.levels.values()), features, [f"_{name}" for name in features], "keep"
         )
         return indexer.transform(rows)
 
-    def vector(self) -> Column:
-        """The vector of a row that has been through `number_levels`."""
+    def _vector(self) -> Column:
+        """The vector of a row that has been through `_number_levels`."""
         # `transform` also keeps this projection out of whole-stage code generation, which would
         # fuse it into one method too large for the JVM to compile and run several times slower.
         numbers = F.transform(F.array(*NUMERIC_FEATURES), _finite)
