@@ -5,12 +5,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.texts import by_id, frame, prose
+from tests.llm.texts import by_id, edited, frame, prose
 from tipmeter.llm import queries
 from tipmeter.llm.alignment import GAP, MATCH, MISMATCH, smith_waterman
 from tipmeter.llm.decontamination import find_benchmark_leaks
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
+# Makes all other words of a small corpus rare.
+FILLER = "filler " * 20_000
 
 
 def textbook_score(item: list[int], passage: list[int]) -> int:
@@ -71,3 +73,32 @@ def test_a_template_that_many_items_share_seeds_nothing(spark):
     documents = frame(spark, [(0, f"{template} and nothing else"), (1, items[7][1])])
     found = by_id(find_benchmark_leaks(documents, frame(spark, items, "item_id long, text string")))
     assert [[leak.item_id for leak in found[doc_id].leaks] for doc_id in (0, 1)] == [[], [7]]
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 10_000])
+def test_shared_passages_are_found_and_templates_are_not_in_any_blocks(spark, block_bytes):
+    # The items and their edited copies are made up for the test.
+    rng = random.Random(0)
+    passage, template = prose(rng, 95), prose(rng, 15)
+    items = [(i, f"{passage} q{i} {prose(rng, 4)}") for i in range(30)]
+    items += [(i, f"{template} q{i} {prose(rng, 24)}") for i in range(30, 60)]
+    own = items[30][1].split()[15:]
+    seedless = " ".join(word if place % 3 else "other" for place, word in enumerate(own))
+    texts = [f"see {passage} now", edited(rng, passage, 10), template, f"{template} {seedless}"]
+    documents = frame(spark, enumerate([*texts, FILLER]))
+    benchmark = frame(spark, items, "item_id long, text string")
+    found = by_id(find_benchmark_leaks(documents, benchmark, block_bytes=block_bytes))
+    assert list(map(tuple, found[0].leaks)) == [(i, 0.95, 1, 96) for i in range(30)]
+    assert [leak.item_id for leak in found[1].leaks] == list(range(30))
+    assert not found[2].contaminated
+    assert [leak.item_id for leak in found[3].leaks] == [30]
+
+
+def test_an_item_under_many_ids_is_found_from_any_part(spark):
+    words = prose(random.Random(0), 60).split()
+    items = [(i, " ".join(words) + "!" * max(0, i - 25)) for i in range(50)]
+    texts = [" ".join(words[start : start + 15]) for start in range(0, 60, 15)]
+    documents = frame(spark, enumerate([*texts, FILLER]))
+    found = by_id(find_benchmark_leaks(documents, frame(spark, items, "item_id long, text string")))
+    for doc_id in range(len(texts)):
+        assert [leak.item_id for leak in found[doc_id].leaks] == list(range(50))

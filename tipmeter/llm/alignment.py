@@ -17,17 +17,20 @@ class AlignmentSettings:
     """What counts as a seed, and as a copy of a test item.
 
     A seed is an n-gram of `seed_words` that the corpus's word frequencies would produce by chance
-    with a probability below `max_seed_chance`, and that the items hold at most `max_seed_repeats`
-    times, unlike the words of a shared template. Its count in the corpus plays no part, so an item
-    that has leaked a million times is still found. Every item uses its `min_seeds` rarest n-grams.
+    with a probability below `max_seed_chance`. Its count in the corpus or among the items plays no
+    part, so an item that has leaked a million times is still found, and so is a passage that many
+    items share. Every item uses its `min_seeds` rarest n-grams, and as many of its own text.
 
     A passage is a copy if its alignment is worth `min_share` of the item's words, or
     `enough_words` of a long item. It must be worth `min_words`, or all of a shorter item.
+
+    An n-gram is shared if more than `shared_above_items` differently worded items hold it. A match
+    on shared seeds alone may be a mere template, so `enough_words` does not apply to it.
     """
 
     seed_words: int = 3
     max_seed_chance: float = 1e-7
-    max_seed_repeats: int = 20
+    shared_above_items: int = 20
     min_seeds: int = 4
     min_share: float = 0.5
     enough_words: int = 13
@@ -58,53 +61,98 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 class SeedIndex:
     """The seeds of a bounded block of test items."""
 
-    def __init__(self, items: Words, surprisals: np.ndarray, settings: AlignmentSettings):
-        """`surprisals` holds minus the log of each item word's share of the corpus."""
+    def __init__(
+        self, items: Words, surprisals: np.ndarray, shared: np.ndarray, settings: AlignmentSettings
+    ):
+        """`surprisals` holds minus the log of each item word's share of the corpus, and `shared`
+        the hashes of the block's n-grams that are shared in the whole benchmark.
+        """
         self._words, self._item_bounds, self._settings = items.hashes, items.bounds, settings
+        self._lengths = np.diff(items.bounds)
         size, places = settings.seed_words, [np.empty(0, np.int64)]
         ngrams = ngram_hashes(items.hashes, size)
-        _, numbered, repeats = np.unique(ngrams, return_inverse=True, return_counts=True)
-        so_far = np.append(0.0, np.cumsum(surprisals))
-        rarities = so_far[size:] - so_far[: len(ngrams)]
-        rarities[repeats[numbered] > settings.max_seed_repeats] -= rarities.max(initial=0)
+        own = ~np.isin(ngrams, shared)
+        rarities = sum(surprisals[offset : offset + len(ngrams)] for offset in range(size))
         for start, end in pairwise(items.bounds.tolist()):
-            if end - start >= size:
-                rarity = rarities[start : end + 1 - size]
-                rarest = np.sort(rarity)[-settings.min_seeds :]
-                limit = min(rarest[0], -math.log(settings.max_seed_chance))
-                places.append(start + np.flatnonzero(rarity >= limit))
-        seeds = np.concatenate(places)
+            whole = np.arange(start, end + 1 - size)
+            for part in (whole, whole[own[whole]]):
+                rarest = np.sort(rarities[part])[-settings.min_seeds :]
+                limit = rarest.min(initial=-math.log(settings.max_seed_chance))
+                places.append(part[rarities[part] >= limit])
+        seeds = np.unique(np.concatenate(places))
         hashes = ngrams[seeds]
         order = np.argsort(hashes)
         self._index, self._seed_items = HashIndex(hashes), items.owners()[seeds[order]]
         self._bounds = np.append(np.searchsorted(hashes[order], self._index.hashes), len(seeds))
+        self._shared = np.isin(self._index.hashes, shared)
+        self._seed_at = np.full(len(items.hashes), -1, np.int32)
+        self._seed_at[seeds] = np.searchsorted(self._index.hashes, hashes)
 
     def copies(self, texts: Words) -> Iterator[tuple[int, int, float, int, int]]:
         """The text, item, score from 0 to 1, and range of words of every copy."""
-        settings = self._settings
-        for text, item, first, last in self._seeded_passages(texts):
-            words = self._words[self._item_bounds[item] : self._item_bounds[item + 1]]
-            reach = 2 * len(words)
-            start = max(texts.bounds[text], first - reach)
-            passage = texts.hashes[start : min(texts.bounds[text + 1], last + reach)]
-            score, begin, end = smith_waterman(words, passage)
-            worth = min(settings.min_share * len(words), settings.enough_words)
-            if score >= MATCH * min(len(words), max(worth, settings.min_words)):
-                offset = int(start - texts.bounds[text])
-                yield text, item, score / (MATCH * len(words)), offset + begin, offset + end
-
-    def _seeded_passages(self, texts: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Join the texts' n-grams to the seeds, and chain an item's hits that lie close."""
+        for text, places, seeds in self._seeded_stretches(texts):
+            words = texts.hashes[texts.bounds[text] : texts.bounds[text + 1]]
+            for item in self._candidates(words, places, seeds).tolist():
+                for copy in self._aligned(item, words, places, seeds):
+                    yield text, item, *copy
+
+    def _seeded_stretches(self, texts: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Join the texts' n-grams to the seeds, and cut the hits where no item spans the gap."""
         size = self._settings.seed_words
         places, seeds = self._index.find(ngram_hashes(texts.hashes, size))
         owners = np.searchsorted(texts.bounds, places, side="right") - 1
-        counts = np.diff(self._bounds)[seeds] * (places + size <= texts.bounds[owners + 1])
-        items = self._seed_items[np.repeat(self._bounds[seeds], counts) + counting_up(counts)]
-        order = np.argsort(items, kind="stable")
-        places, owners = (each.repeat(counts)[order] for each in (places, owners))
-        items = items[order]
-        reach = 2 * (self._item_bounds[items + 1] - self._item_bounds[items])
-        breaks = (np.diff(items) != 0) | (np.diff(owners) != 0) | (np.diff(places) > reach[1:])
-        firsts = np.flatnonzero(np.append(True, breaks)[: len(items)]).tolist()
-        for first, end in pairwise([*firsts, len(items)]):
-            yield int(owners[first]), int(items[first]), places[first], places[end - 1]
+        inside = places + size <= texts.bounds[owners + 1]
+        places, seeds, owners = places[inside], seeds[inside], owners[inside]
+        breaks = (np.diff(owners) != 0) | (np.diff(places) > 2 * self._lengths.max(initial=0))
+        firsts = np.flatnonzero(np.append(True, breaks)[: len(places)]).tolist()
+        for first, end in pairwise([*firsts, len(places)]):
+            text = int(owners[first])
+            yield text, places[first:end] - texts.bounds[text], seeds[first:end]
+
+    def _candidates(self, text: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """The items that hold one of the seeds, less those that cannot score enough."""
+        items = self._holders(seeds)
+        shared_alone = ~np.isin(items, self._holders(seeds[~self._shared[seeds]]))
+        reach = 2 * self._lengths[items].max()
+        passage = text[max(0, places[0] - reach) : places[-1] + reach]
+        return items[self._ceilings(items, passage) >= self._needed(items, shared_alone)]
+
+    def _holders(self, seeds: np.ndarray) -> np.ndarray:
+        seeds = np.unique(seeds)
+        starts, counts = self._bounds[seeds], self._bounds[seeds + 1] - self._bounds[seeds]
+        return np.unique(self._seed_items[starts.repeat(counts) + counting_up(counts)])
+
+    def _ceilings(self, items: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """Each item's best score if all its words that occur anywhere in the passage matched."""
+        lengths = self._lengths[items]
+        words = self._words[self._item_bounds[items].repeat(lengths) + counting_up(lengths)]
+        gains = np.full(len(words), max(MISMATCH, GAP))
+        gains[HashIndex(passage).find(words)[0]] = MATCH
+        # A loss before each item keeps a run from carrying over from the one before.
+        firsts = np.cumsum(lengths) - lengths
+        so_far = np.cumsum(np.insert(gains, firsts, -MATCH * lengths.max()))
+        runs = so_far - np.minimum.accumulate(so_far)
+        return np.maximum.reduceat(runs, firsts + np.arange(len(items)))
+
+    def _needed(self, items: np.ndarray | int, shared_alone: np.ndarray) -> np.ndarray:
+        """The least score of a copy of each item."""
+        settings, lengths = self._settings, self._lengths[items]
+        enough = np.where(shared_alone, lengths, settings.enough_words)
+        worth = np.minimum(settings.min_share * lengths, enough)
+        return MATCH * np.minimum(lengths, np.maximum(worth, settings.min_words))
+
+    def _aligned(
+        self, item: int, text: np.ndarray, places: np.ndarray, seeds: np.ndarray
+    ) -> Iterator[tuple[float, int, int]]:
+        """Chain an item's hits that lie close, and align it with the text around each chain."""
+        span = slice(*self._item_bounds[item : item + 2])
+        words, hit = self._words[span], np.isin(seeds, self._seed_at[span])
+        places, shared, reach = places[hit], self._shared[seeds[hit]], 2 * len(words)
+        cuts = np.flatnonzero(np.diff(places) > reach) + 1
+        for chain, is_shared in zip(np.split(places, cuts), np.split(shared, cuts), strict=True):
+            start = max(0, int(chain[0]) - reach)
+            score, begin, end = smith_waterman(words, text[start : chain[-1] + reach])
+            matched = (chain >= start + begin) & (chain + self._settings.seed_words <= start + end)
+            shared_alone = (is_shared[matched] if matched.any() else is_shared).all()
+            if score >= self._needed(item, shared_alone):
+                yield score / (MATCH * len(words)), start + begin, start + end

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tipmeter.llm.alignment import AlignmentSettings, SeedIndex
-from tipmeter.llm.batches import HashIndex, Words, plain_words, small_batches
+from tipmeter.llm.batches import (
+    HashIndex,
+    Words,
+    counting_up,
+    mix,
+    ngram_hashes,
+    plain_words,
+    small_batches,
+)
 from tipmeter.llm.corpus import ROW_KEY, Aside, Corpus
 from tipmeter.llm.shared import Shared
 from tipmeter.llm.staging import Stage, lasting, staging
@@ -26,7 +34,7 @@ _COPIES = pa.schema(
     {
         "doc_id": pa.int64(),
         "text_key": pa.int64(),
-        "item_id": pa.int64(),
+        "item_ids": pa.list_(pa.int64()),
         "score": pa.float64(),
         "start_word": pa.int64(),
         "end_word": pa.int64(),
@@ -49,23 +57,27 @@ def find_benchmark_leaks(
     are treated like any other.
 
     Each block of about `block_bytes` of items reads the documents twice: to count words, and to
-    search.
+    search. The result does not depend on the blocks, and equal texts are aligned once.
     """
     corpus, given = Corpus(documents), Aside(benchmark)
     texts = corpus.rows.select(*ROW_KEY, "text")
     with staging(documents.sparkSession, "decontamination") as stage:
         item_id, text = given.given("item_id").cast("long"), given.given("text").cast("string")
         items = given.rows.select(item_id.alias("item_id"), text.alias("text"))
-        items = stage(items.where("text IS NOT NULL").distinct())
-        blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+        item_ids = F.collect_set(F.struct("item_id"))["item_id"].alias("item_ids")
+        items = stage(items.where("text IS NOT NULL").groupBy("text").agg(item_ids))
+        size = F.sum(F.octet_length("text") + 8 * F.size("item_ids"))
+        blocks = math.ceil((items.agg(size).first()[0] or 1) / block_bytes)
+        items = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)))
+        ngrams = stage(_shared_ngrams(items, settings))
         copies = [
-            _search(texts, items.where(block == number).toArrow(), settings, stage)
-            for number in range(blocks)
+            _search(texts, items.where(block), ngrams.where(block), settings, stage)
+            for block in (F.col("block") == number for number in range(blocks))
         ]
         leak = F.struct("item_id", "score", "start_word", "end_word")
         leaks = lasting(
             reduce(DataFrame.union, copies)
+            .withColumn("item_id", F.explode("item_ids"))
             .groupBy(*ROW_KEY)
             .agg(F.sort_array(F.collect_set(leak)).alias("leaks")),
             "benchmark-leaks",
@@ -78,12 +90,43 @@ def find_benchmark_leaks(
     )
 
 
+def _shared_ngrams(items: DataFrame, settings: AlignmentSettings) -> DataFrame:
+    """Every `ngram` that is shared among all the items, once for each `block` that holds it."""
+    ngrams = partial(_item_ngrams, settings.seed_words)
+    return (
+        items.select("text", "block")
+        .mapInArrow(ngrams, "ngram long, wording long, block long")
+        .groupBy("ngram")
+        .agg(F.count_distinct("wording").alias("items"), F.collect_set("block").alias("blocks"))
+        .where(F.col("items") > settings.shared_above_items)
+        .select("ngram", F.explode("blocks").alias("block"))
+    )
+
+
+def _item_ngrams(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items' n-grams. Items that differ only in case and punctuation have one `wording`."""
+    for batch in small_batches(batches):
+        words = plain_words(batch["text"])
+        owners, positions = words.owners(), counting_up(np.diff(words.bounds))
+        wordings = np.zeros(len(batch), np.uint64)
+        np.add.at(wordings, owners, mix(words.hashes + positions.astype(np.uint64)))
+        starts = np.flatnonzero(positions >= size - 1) - (size - 1)
+        yield pa.record_batch(
+            {
+                "ngram": ngram_hashes(words.hashes, size)[starts].view(np.int64),
+                "wording": wordings[owners[starts]].view(np.int64),
+                "block": batch["block"].take(owners[starts]),
+            }
+        )
+
+
 def _search(
-    texts: DataFrame, items: pa.Table, settings: AlignmentSettings, stage: Stage
+    texts: DataFrame, block: DataFrame, ngrams: DataFrame, settings: AlignmentSettings, stage: Stage
 ) -> DataFrame:
+    items, shared_ngrams = block.toArrow(), ngrams.toArrow()["ngram"].to_numpy().view(np.uint64)
     words = plain_words(items["text"].combine_chunks())
-    index = SeedIndex(words, _surprisals(texts, words), settings)
-    shared = Shared(texts.sparkSession, (index, items["item_id"].to_pylist()))
+    index = SeedIndex(words, _surprisals(texts, words), shared_ngrams, settings)
+    shared = Shared(texts.sparkSession, (index, items["item_ids"].to_pylist()))
     copies = stage(texts.mapInArrow(partial(_copies, shared), from_arrow_schema(_COPIES)))
     shared.destroy()
     return copies
@@ -103,7 +146,8 @@ def _surprisals(texts: DataFrame, items: Words) -> np.ndarray:
     shared.destroy()
     counts = np.ones(len(vocabulary.hashes) + 1)
     counts[counted["place"].to_numpy()] += counted["count"].to_numpy()
-    return -np.log(counts / counts.sum())[vocabulary.find(items.hashes)[1]]
+    all_words = counted["count"].to_numpy().sum() + 1
+    return -np.log(counts / all_words)[vocabulary.find(items.hashes)[1]]
 
 
 def _count_words(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
