@@ -20,9 +20,13 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line is boilerplate on a host if more than `max_line_documents` of the host's documents hold
-    it and they are more than `max_line_share` of them. The share keeps the rule alike for hosts
-    of any size. A document is depleted if losing its boilerplate leaves fewer than `min_words`
-    words, or less than `min_remaining_share` of them.
+    it and they are more than `max_line_share` of them. However small their share, a line of at
+    least `min_template_words` words is boilerplate once more than `max_template_documents` hold
+    it. Such a line may also be the content of a group of near copies, so its first holder keeps
+    it. Shorter lines recur by chance on a large host, and go by their share alone.
+
+    A document is depleted if losing its boilerplate leaves fewer than `min_words` words, or less
+    than `min_remaining_share` of them.
     """
 
     min_words: int = 10
@@ -30,6 +34,8 @@ class QualityLimits:
     max_line_documents: int = 4
     max_line_share: float = 0.01
     min_remaining_share: float = 0.25
+    max_template_documents: int = 8
+    min_template_words: int = 3
 
 
 def apply_quality_rules(
@@ -42,8 +48,9 @@ def apply_quality_rules(
 
     Lines are compared in lower case, with white space collapsed and all numbers alike. Documents
     are distinct by their text, so copies and repeated rows do not turn their own lines into
-    boilerplate, and ids, null or not, play no part. Rows with a null host form one host. Lines
-    without a word always stay. A null or empty text has no words and fails.
+    boilerplate, and fare alike. Ids only decide a line's first holder: the text with the smallest,
+    nulls last. Rows with a null host form one host. Lines without a word always stay. A null or
+    empty text has no words and fails.
     """
     corpus = Corpus(documents, host=host)
     rows = corpus.rows.withColumn("host", F.xxhash64("host")).withColumn(
@@ -84,23 +91,37 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
 
 
 def _boilerplate(lines: DataFrame, limits: QualityLimits, stage: Stage) -> DataFrame:
-    """The (`host`, `line`) pairs above both limits. Counts are combined before each shuffle."""
-    documents = F.count_distinct("text_key")
-    hosts = stage(lines.groupBy("host").agg(documents.alias("host_documents")))
+    """The (`host`, `line`) pairs that go, and the key of the text that is `spared`, if any.
+
+    Counts are combined before each shuffle.
+    """
+    hosts = stage(lines.groupBy("host").agg(F.count_distinct("text_key").alias("host_documents")))
+    documents = F.col("documents")
+    repeated = documents > limits.max_line_documents
+    widespread = repeated & (documents > limits.max_line_share * F.col("host_documents"))
+    template = (documents > limits.max_template_documents) & (
+        F.col("n_words") >= limits.min_template_words
+    )
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"]
+    frequent = stage(
+        lines.groupBy("host", "line", "n_words", "text_key")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("host", "line", "n_words")
+        .agg(F.count("*").alias("documents"), first.alias("first"))
+        .where(repeated | template)
+    )
     return stage(
-        lines.groupBy("host", "line")
-        .agg(documents.alias("documents"))
-        .where(F.col("documents") > limits.max_line_documents)
-        .join(hosts, "host")
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
-        .select("host", "line")
+        frequent.join(hosts, "host")
+        .where(widespread | template)
+        .select("host", "line", F.when(~widespread, F.col("first")).alias("spared"))
     )
 
 
 def _removals(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
     removed = F.collect_set(F.struct("number", "n_words")).alias("removed")
     return (
-        lines.join(boilerplate, ["host", "line"], "left_semi")
+        lines.join(boilerplate, ["host", "line"])
+        .where(~F.col("text_key").eqNullSafe(F.col("spared")))
         .groupBy("doc_id", "text_key")
         .agg(removed)
         .select(
