@@ -61,3 +61,16 @@ def test_the_manifest_survives_a_round_trip_through_files(spark, sample_dir, tmp
     for doc_id, row in stored.items():
         content = texts[doc_id].text.encode()
         assert (row["size"], row.text_crc32) == (len(content) + 8, zlib.crc32(content))
+
+
+def test_the_manifest_describes_the_texts_as_they_leave_the_shuffle(spark, tmp_path, monkeypatch):
+    def damaging(documents, shards):
+        # The damage to the texts is made up for the test.
+        return shuffle_into_shards(documents, shards).withColumn("text", F.repeat("text", 2))
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", damaging)
+    frame(spark, [(0, "ab"), (1, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    manifest = queries.shard_manifest(spark, str(tmp_path))
+    assert manifest.columns == "doc_id size text_crc32 law shard slot grown_shard".split()
+    entries = sorted(row[:3] for row in manifest.collect())
+    assert entries == [(0, 12, zlib.crc32(b"abab")), (1, 8, 0)]

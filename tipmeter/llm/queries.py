@@ -110,13 +110,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size and checksum, and its place in shards of equal row counts."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    entries = table(spark, data_dir, "documents").select(
+    return shuffle_into_shards(table(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
         (F.length(content).cast("long") + 8).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(entries, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
