@@ -87,3 +87,21 @@ def test_false_discoveries_are_controlled_per_length(spark):
 def test_normal_tail(spark):
     for z, tail in spark.range(-5, 6).select("id", normal_tail(F.col("id") * 1.0)).collect():
         assert tail == pytest.approx(math.erfc(z / math.sqrt(2)) / 2, abs=1e-7)
+
+
+def test_keys_are_found_inside_runs_that_fit_no_encoding(spark):
+    # The keys and addresses are made up for the test.
+    rng = random.Random(0)
+    key, other = ("".join(rng.choices(ALPHABETS["base62"], k=40)) for _ in range(2))
+    signed, padding = f"{key[:15]}+{key[15:30]}+{key[30:]}", "z" * 30
+    cases = {
+        f"é example.com/my-app/{key} now": [f"app/{key}"],
+        f"sk_{signed}": [signed],
+        f"{padding}_{padding}/{key}_{padding}": [key],
+        f"{key}/-{other} and {key}": [f"{key}/", f"-{other}", key],
+        "example.com/a_long_name_of_some_setting/and-the-name-of-another-one": [],
+    }
+    rows = list(enumerate(cases))
+    found = by_id(scan_secrets(frame(spark, rows + rows)))
+    for doc_id, text in rows:
+        assert [text[span.start : span.end] for span in found[doc_id].secrets] == cases[text]

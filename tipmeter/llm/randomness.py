@@ -33,6 +33,16 @@ _SMALLEST_P = 1e-30
 _GRID_STEPS = 16
 
 
+def encoding_of(token: str) -> Column:
+    """The narrowest encoding that has all the characters in this column, or null."""
+    return F.coalesce(
+        *(
+            F.when(F.col(token).rlike(f"^[\\Q{alphabet}\\E]+\\z"), name)
+            for name, alphabet in ALPHABETS.items()
+        )
+    )
+
+
 def with_randomness(tokens: DataFrame) -> DataFrame:
     """To rows with a `token`, add its `encoding`, its capacity in `bits`, and a `p_value`.
 
@@ -41,14 +51,8 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     against the rest, runs above and below the alphabet's middle, and serial correlation. Tokens
     that fit no encoding are left out.
     """
-    encoding = F.coalesce(
-        *(
-            F.when(F.col("token").rlike(f"^[\\Q{alphabet}\\E]+\\z"), name)
-            for name, alphabet in ALPHABETS.items()
-        )
-    )
     alphabets = F.create_map(*(F.lit(part) for entry in ALPHABETS.items() for part in entry))
-    encoded = with_computed(tokens, encoding=encoding).where("encoding IS NOT NULL")
+    encoded = with_computed(tokens, encoding=encoding_of("token")).where("encoding IS NOT NULL")
     encoded = with_computed(encoded, alphabet=alphabets[F.col("encoding")])
     token, alphabet, values = F.col("token"), F.col("alphabet"), F.col("values")
     size = F.length(alphabet)

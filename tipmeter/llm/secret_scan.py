@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tipmeter.llm.corpus import ROW_KEY, Corpus
 from tipmeter.llm.expressions import let
-from tipmeter.llm.randomness import with_patterned, with_randomness
+from tipmeter.llm.randomness import ALPHABETS, encoding_of, with_patterned, with_randomness
 from tipmeter.llm.staging import lasting, staging
 
 _ASSIGNMENT = (
@@ -24,6 +24,8 @@ PATTERNS = {
 }
 KNOWN_KINDS = ("assign", "access", "hex")
 
+_PIECES = {name: f"[\\Q{alphabet}\\E]{{20,}}" for name, alphabet in ALPHABETS.items()}
+
 _SPANS = "array<struct<start:long,end:long,kind:string,p_value:double>>"
 
 
@@ -43,27 +45,32 @@ def scan_secrets(documents: DataFrame, settings: SecretSettings = SecretSettings
     A `random` span is a token that the test battery cannot tell from a generated key, with its
     `p_value`; it is left out where a span of a known kind covers it. A null or empty text has no
     spans, and null ids are treated like any other. Repeated rows count once among the tests.
+
+    A token that fits no encoding, such as a path with a key in it, is tested in its maximal pieces
+    of each alphabet. Random pieces that overlap form one span, with the largest of their p-values.
     """
     corpus = Corpus(documents)
     with staging(documents.sparkSession, "secrets") as stage:
         matches = stage(_matches(corpus.rows))
-        tested = stage(with_randomness(matches.where("kind = 'random'")).drop("token"))
+        tokens = matches.where("kind = 'random'")
+        tested = stage(with_randomness(tokens.unionByName(_pieces(tokens))).drop("token"))
         random = with_patterned(
             tested.where(F.col("bits") >= settings.min_bits), settings.false_discovery_rate
         ).where("NOT patterned")
-        spans = matches.where("kind != 'random'").unionByName(random, allowMissingColumns=True)
+        known = matches.where("kind != 'random'")
+        spans = known.unionByName(_merged(random), allowMissingColumns=True)
         findings = lasting(_listed(spans), "secret-spans")
     return corpus.result(
         corpus.beside(findings), secrets=F.coalesce("spans", F.array().cast(_SPANS))
     )
 
 
-def _matches(rows: DataFrame) -> DataFrame:
-    """Every match as a row. It ends where the gaps and matches up to it add up to."""
+def _found(text: str, patterns: dict[str, str]) -> Column:
+    """A row for each match in this column, with its `advance` from the last one of its kind."""
 
     def found(kind: str) -> Column:
         def with_gaps(tokens: Column) -> Column:
-            gaps = F.when(F.size(tokens) > 0, F.split("text", PATTERNS[kind]))
+            gaps = F.when(F.size(tokens) > 0, F.split(text, patterns[kind]))
             return let(gaps, lambda bound: F.transform(tokens, lambda t, i: match(bound, t, i)))
 
         def match(gaps: Column, token: Column, number: Column) -> Column:
@@ -72,12 +79,17 @@ def _matches(rows: DataFrame) -> DataFrame:
                 F.lit(kind).alias("kind"), number.alias("number"), advance, token.alias("token")
             )
 
-        return let(F.regexp_extract_all("text", F.lit(PATTERNS[kind]), 0), with_gaps)
+        return let(F.regexp_extract_all(text, F.lit(patterns[kind]), 0), with_gaps)
+
+    return F.inline(F.concat(*map(found, patterns)))
 
+
+def _matches(rows: DataFrame) -> DataFrame:
+    """Every match as a row. It ends where the gaps and matches up to it add up to."""
     so_far = Window.partitionBy(*ROW_KEY, "kind").orderBy("number")
     assigned = F.regexp_extract("token", _ASSIGNMENT, 2)
     return (
-        rows.select(*ROW_KEY, F.inline(F.concat(*map(found, PATTERNS))))
+        rows.select(*ROW_KEY, _found("text", PATTERNS))
         .distinct()
         .withColumn("end", F.sum("advance").over(so_far))
         .where((F.col("kind") != "assign") | (F.length(assigned) >= _MIN_ASSIGNED_CHARS))
@@ -85,6 +97,36 @@ def _matches(rows: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(tokens: DataFrame) -> DataFrame:
+    """The distinct maximal pieces of each alphabet in the tokens that fit no encoding."""
+    so_far = Window.partitionBy(*ROW_KEY, "start", "kind").orderBy("number")
+    start = (F.col("end") - F.length("token")).alias("start")
+    return (
+        tokens.where(encoding_of("token").isNull())
+        .select(*ROW_KEY, "start", _found("token", _PIECES))
+        .withColumn("end", F.col("start") + F.sum("advance").over(so_far))
+        .select(*ROW_KEY, F.lit("random").alias("kind"), start, "end", "token")
+        .distinct()
+    )
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """One span for each group of spans that overlap."""
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("apart", F.col("start") >= reached)
+        .withColumn("group", F.count_if("apart").over(in_order))
+        .groupBy(*ROW_KEY, "kind", "group")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.max("p_value").alias("p_value"),
+        )
+        .drop("group")
+    )
+
+
 def _listed(spans: DataFrame) -> DataFrame:
     """Each row's spans in order, less the random ones inside a span of a known kind."""
     place = F.array_position(F.lit(list(PATTERNS)), F.col("kind"))
