@@ -46,6 +46,20 @@ def small_batches(
             yield batch[rows]
 
 
+def large_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, gathered across batches until they have about `size` bytes of `text`."""
+    waiting, held = [], 0
+    for batch in small_batches(batches, min(size, SLICE_BYTES)):
+        waiting.append(batch)
+        held += batch["text"].nbytes
+        if held >= size:
+            gathered, waiting, held = pa.concat_batches(waiting), [], 0
+            yield gathered
+    if waiting:
+        gathered, waiting = pa.concat_batches(waiting), []
+        yield gathered
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal neighbours begins."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])

@@ -1,4 +1,8 @@
-"""Each operator applied to the whole `documents` table of a data folder, as a compact report."""
+"""Each operator applied to the whole tables of a data folder, as a compact report."""
+
+import hashlib
+import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,18 +10,25 @@ from pyspark.sql import functions as F
 from tipmeter.llm.corpus import Aside
 from tipmeter.llm.decontamination import find_benchmark_leaks
 from tipmeter.llm.examples import labelled_examples
+from tipmeter.llm.lexical_search import search
 from tipmeter.llm.license_scan import scan_licenses
 from tipmeter.llm.line_dedup import dedup_lines
 from tipmeter.llm.minhash import MinHashSettings
 from tipmeter.llm.mixing import mix_to_targets
 from tipmeter.llm.near_dedup import find_near_duplicates
+from tipmeter.llm.packing import ID_TYPE, pack_sequences
+from tipmeter.llm.postings import build_index
 from tipmeter.llm.quality import MEASURES, apply_quality_rules
 from tipmeter.llm.secret_scan import KNOWN_KINDS, scan_secrets
 from tipmeter.llm.sharding import shuffle_into_shards
+from tipmeter.llm.staging import lasting
 from tipmeter.llm.suffix_dedup import remove_repeated_passages
 from tipmeter.llm.toxicity import fit_toxicity_model, score_toxicity
+from tipmeter.llm.vector_codes import compress_vectors
+from tipmeter.operators.joins import join_lookup
 
 SHARDS = 24
+TOKENIZER = "byte_bpe_50k.json"
 TOXIC_SCORE = 0.7
 MAX_DOMAIN_EXAMPLES = 20_000
 
@@ -156,3 +167,50 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         table(spark, data_dir, "documents"), MinHashSettings(shingle_words=4)
     )
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's code and error, the error of its label, and a codebook digest."""
+    compressed = compress_vectors(table(spark, data_dir, "embeddings"))
+    # As a struct, a null label equals the other null labels.
+    coded = compressed.rows.where("code IS NOT NULL").select(
+        "vec_id", "code", "error", F.struct("label").alias("group")
+    )
+    coded = lasting(coded, "coded-vectors")
+    totals = coded.groupBy("group").agg(F.sum("error").alias("label_error"))
+    components = ",".join(map(str, compressed.codebooks.ravel().tolist()))
+    return join_lookup(coded, lasting(totals, "label-errors"), ["group"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each test item best."""
+    index = build_index(table(spark, data_dir, "documents"))
+    return search(index, table(spark, data_dir, "benchmark"))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in the packed sequences, and a checksum of its ids there.
+
+    The tokenizer's folder is a local one, by default that of the variable `TOKENIZER_DIR`.
+    """
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER).absolute()
+    sequences = pack_sequences(table(spark, data_dir, "documents"), f"file:{tokenizer}")
+    width = ID_TYPE.itemsize
+    ids = F.substring("ids", F.col("offset") * width + 1, F.col("length") * width)
+    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(ids).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )

@@ -1,4 +1,4 @@
-"""What the exact reports of `queries` compute, stated as DuckDB SQL over `documents`."""
+"""What the exact reports of `queries` compute, stated as DuckDB SQL over the same tables."""
 
 DEDUPLICATED_LINES = r"""
 WITH split AS (
@@ -50,3 +50,32 @@ SELECT doc_id, len(shingles) AS n_shingles, min(reached) AS component_id,
     doc_id = min(reached) AS kept
 FROM sets JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+BENCHMARK_SEARCH = r"""
+WITH texts AS (
+    SELECT false AS asked, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT true, item_id, text FROM benchmark
+), occurrences AS (
+    SELECT asked, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS length,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM occurrences WHERE NOT asked GROUP BY id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * length * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM occurrences JOIN postings USING (term), totals WHERE asked GROUP BY id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
