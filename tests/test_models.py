@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from tests.builders import frame
@@ -13,7 +14,13 @@ from tipmeter import schemas
 from tipmeter.config import CATEGORICAL_FEATURES, CLASSIFIER, FEATURES, NUMERIC_FEATURES, REGRESSOR
 from tipmeter.errors import InputError
 from tipmeter.models import diagnostics, experiments
-from tipmeter.models.boosting import DEFAULT_SETTINGS, first_stalled_round, is_held_back
+from tipmeter.models.boosting import (
+    DEFAULT_SETTINGS,
+    first_stalled_round,
+    is_held_back,
+    stage_trips,
+    task_count,
+)
 from tipmeter.models.encoder import VECTOR, Encoder, learn_encoders
 from tipmeter.models.hurdle import fit_services, fit_single_stage, of_service
 from tipmeter.models.ranges import tip_ranges
@@ -142,14 +149,41 @@ def test_every_seen_level_sets_a_slot_and_no_other_value_does(spark):
     assert len(vectors[0]) == len(encoder.slot_features) == 6 + 2 + 7
 
 
-def test_fits_store_the_vectors_of_scoring_without_their_zeros(spark):
-    encoder = Encoder({"pickup_zone": [str(number) for number in range(200)]})
+def test_vectors_are_built_without_their_zeros(spark):
+    encoder = Encoder({"pickup_zone": [str(number) for number in range(2000)]})
     numbers = dict.fromkeys(NUMERIC_FEATURES, F.col("id") / 2)
-    rows = spark.range(202).withColumns(numbers | {"pickup_zone": F.col("id").cast("string")})
-    dense, sparse = encoder.encode(rows).collect(), encoder.encode_sparsely(rows).collect()
-    for scored, stored in zip(dense, sparse, strict=True):
-        assert np.array_equal(stored[VECTOR].toArray(), scored[VECTOR].toArray())
-        assert len(stored[VECTOR].values) <= len(NUMERIC_FEATURES) + 1
+    rows = spark.range(2002).withColumns(numbers | {"pickup_zone": F.col("id").cast("string")})
+    one_hot = np.vstack([np.eye(1000), -np.eye(1000), np.zeros((2, 1000))])
+    for row in encoder.encode(rows).collect():
+        assert np.array_equal(row[VECTOR].toArray(), [*[row.id / 2] * 6, *one_hot[row.id]])
+        assert len(row[VECTOR].values) <= len(NUMERIC_FEATURES) + 1
+
+
+@pytest.mark.parametrize("stage", [CLASSIFIER, REGRESSOR])
+def test_a_freshly_stopped_model_was_fitted_once_and_gives_its_losses(
+    learnable_table, monkeypatch, stage
+):
+    fits, fit = [], Estimator.fit
+    monkeypatch.setattr(Estimator, "fit", lambda *its: fits.append(its) or fit(*its))
+    holdout = temporal_holdout(of_service(learnable_table, "yellow"))
+    hasty = replace(DEFAULT_SETTINGS, max_rounds=8, learning_rate=0.5, patience=2)
+    (model,) = fit_single_stage(holdout.fit, stage, hasty).values()
+    losses = model.loss_by_round(holdout.test)
+    assert (len(fits), model.record.stop_reason) == (1, "no_gain")
+    assert len(losses) == model.trees.getNumTrees < hasty.max_rounds
+
+    test = model.predict(stage_trips(holdout.test, stage)).toPandas()
+    if stage == REGRESSOR:
+        loss = (test.predicted_log_tip - test.log_tip_amount) ** 2
+    else:
+        loss = -np.log(np.where(test.tip_given, test.tip_probability, 1 - test.tip_probability))
+    assert losses[-1] == pytest.approx(loss.mean())
+
+
+def test_tasks_hold_a_bounded_number_of_bytes_however_wide_the_vector():
+    assert task_count(1000, 284) == 1
+    for slots in (20, 284, 50_000):
+        assert 32 * 2**20 < 10**9 * 4 * slots / task_count(10**9, slots) <= 128 * 2**20
 
 
 @pytest.mark.parametrize("generous", ["0", "3"])

@@ -26,14 +26,14 @@ TARGETS = {CLASSIFIER: "tip_given", REGRESSOR: "log_tip_amount"}
 
 _CLASS_PROBABILITIES = "_probabilities"
 
+# MLlib caches a trip as one integer per slot, and a few objects for its label and its loss.
+_SLOT_BYTES, _TRIP_BYTES = 4, 112
+
 # Every tree level is a Spark job, so small fits are fastest in a few tasks. The limits do not
 # depend on the cluster, which keeps the partitioning, and with it the model, reproducible.
-_MIN_TRIPS_PER_TASK = 10_000
-_MAX_TRIPS_PER_TASK = 500_000
-_TASKS_OF_A_SMALL_FIT = 8
-
-# Chance gains on few held-back trips renew the patience several times, however small the fit.
-_PATIENCES_OF_A_FIRST_TRY = 6
+_MIN_TASK_BYTES = 16 * 1024 * 1024
+_MAX_TASK_BYTES = 128 * 1024 * 1024
+_TASKS_OF_A_SMALL_FIT = 5
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,7 @@ def fit_stage(
     ):
         learned = learning.encoded(stage, encoder, f"{folder}/learning")
         judged = judging.encoded(stage, encoder, f"{folder}/judging") if judging.size else None
-        trees, losses = _boost(stage, learned, judged, everything.size, settings)
+        trees, losses = _boost(stage, learned, judged, settings)
     reason = "no_gain" if first_stalled_round(losses, settings) else "round_limit"
     record = FitRecord(everything.size + infinite.size, judging.size, losses, reason)
     return StageModel(stage, encoder, trees, record)
@@ -177,11 +177,11 @@ class _Trips:
 
         MLlib reads its input several times per fit, and sends the input's plan with every task.
         """
-        vectors = encoder.encode_sparsely(self.rows).select("trip_id", VECTOR, TARGETS[stage])
+        vectors = encoder.encode(self.rows).select("trip_id", VECTOR, TARGETS[stage])
         # MLlib samples rows by position to choose its thresholds, so trip ids fix the positions.
         return (
             store(vectors, path)
-            .repartition(_task_count(self.size), "trip_id")
+            .repartition(task_count(self.size, len(encoder.slot_features)), "trip_id")
             .sortWithinPartitions("trip_id")
             .drop("trip_id")
         )
@@ -196,16 +196,18 @@ def _fitting_places(count: int) -> Semaphore:
     return Semaphore(count)
 
 
-def _task_count(trips: int) -> int:
-    few = min(math.ceil(trips / _MIN_TRIPS_PER_TASK), _TASKS_OF_A_SMALL_FIT)
-    return max(few, math.ceil(trips / _MAX_TRIPS_PER_TASK))
+def task_count(trips: int, slots: int) -> int:
+    """How many tasks share a fit's trips, by the bytes that MLlib caches for them."""
+    size = trips * (_TRIP_BYTES + slots * _SLOT_BYTES)
+    few = min(math.ceil(size / _MIN_TASK_BYTES), _TASKS_OF_A_SMALL_FIT)
+    return max(few, math.ceil(size / _MAX_TASK_BYTES))
 
 
-def _booster(stage: str, settings: BoostingSettings, rounds: int) -> GBTClassifier | GBTRegressor:
+def _booster(stage: str, settings: BoostingSettings) -> GBTClassifier | GBTRegressor:
     shared = {
         "featuresCol": VECTOR,
         "labelCol": TARGETS[stage],
-        "maxIter": rounds,
+        "maxIter": settings.max_rounds,
         "stepSize": settings.learning_rate,
         "maxDepth": settings.max_depth,
         "maxBins": settings.max_bins,
@@ -219,30 +221,20 @@ def _booster(stage: str, settings: BoostingSettings, rounds: int) -> GBTClassifi
 
 
 def _boost(
-    stage: str, learned: DataFrame, judged: DataFrame | None, trips: int, settings: BoostingSettings
+    stage: str, learned: DataFrame, judged: DataFrame | None, settings: BoostingSettings
 ) -> tuple[Trees, list[float]]:
     """The trees up to the first stalled round, and the held-back loss after each of them.
 
-    MLlib can neither wait for a gain nor continue a fit, so more trees are grown and the model is
-    cut back. The first trees do not depend on how many follow, so the number grown affects only
-    the time. Few trips overfit soon, and are first tried with few rounds.
+    MLlib can neither wait for a gain nor continue a fit, so one fit grows all rounds and the model
+    is cut back. The first trees do not depend on how many follow.
     """
     # MLlib cuts the lineage of its residuals every few trees, if it has a folder to do so in.
     checkpoint_root(learned.sparkSession)
-    if judged is None:
-        return _booster(stage, settings, settings.max_rounds).fit(learned), []
-
-    likely = settings.patience + math.ceil(math.sqrt(trips) / 2)
-    rounds = max(likely, _PATIENCES_OF_A_FIRST_TRY * settings.patience)
-    while True:
-        trees = _booster(stage, settings, min(rounds, settings.max_rounds)).fit(learned)
-        losses = _losses(trees, judged)
-        if stalled := first_stalled_round(losses, settings):
-            return _first_trees(trees, stalled), losses[:stalled]
-        if rounds >= settings.max_rounds:
-            return trees, losses
-        logger.info("The %s of %d trips still gains after %d rounds", stage, trips, rounds)
-        rounds *= 2
+    trees = _booster(stage, settings).fit(learned)
+    losses = [] if judged is None else _losses(trees, judged)
+    if stalled := first_stalled_round(losses, settings):
+        return _first_trees(trees, stalled), losses[:stalled]
+    return trees, losses
 
 
 def _losses(trees: Trees, encoded: DataFrame) -> list[float]:
@@ -258,4 +250,7 @@ def _first_trees(trees: Trees, count: int) -> Trees:
     first = [jvm.scala.Array.copyOf(each, count) for each in (model.trees(), model.treeWeights())]
     classes = [trees.numClasses] if isinstance(trees, GBTClassificationModel) else []
     build = getattr(jvm, model.getClass().getName())
-    return trees._copyValues(type(trees)(build(trees.uid, *first, trees.numFeatures, *classes)))
+    shorter = trees._copyValues(type(trees)(build(trees.uid, *first, trees.numFeatures, *classes)))
+    # Only scoring and saving hand the parameters over by themselves; reading losses does not.
+    shorter._transfer_params_to_java()
+    return shorter

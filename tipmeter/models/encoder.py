@@ -9,8 +9,7 @@ import math
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Interaction, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,19 +38,32 @@ class Encoder:
     @property
     def slot_features(self) -> list[str]:
         """The feature that each slot of the vector belongs to."""
-        one_hot = (name for name, width in self._widths().items() for _ in range(width))
+        one_hot = (name for name, levels in self.levels.items() for _ in range(_width(levels)))
         return [*NUMERIC_FEATURES, *one_hot]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector to batch or streaming rows whose numeric features are not missing."""
-        return self._number_levels(rows).select(*rows.columns, self._vector())
-
-    def encode_sparsely(self, rows: DataFrame) -> DataFrame:
-        """Add the same vector without its zeros: slower to build, but small to store and check."""
+        """Add the vector to batch or streaming rows whose numeric features are not missing.
+
+        It is put together from each feature's slot number and value, so a row costs the same
+        however many levels there are.
+        """
+        columns = {f"_{name}": _finite(name) for name in NUMERIC_FEATURES}
+        parts, products = list(columns), []
+        for name, levels in self.levels.items():
+            slot, sign, product = (f"_{name}_{part}" for part in ("slot", "sign", "slots"))
+            number, columns[sign] = _slot_and_sign(f"_{name}", levels)
+            columns[slot] = number.alias(slot, metadata=_nominal(_width(levels)))
+            # MLlib takes a single slot for a number, which is the sign itself.
+            if _width(levels) > 1:
+                products.append(Interaction(inputCols=[slot, sign], outputCol=product))
+            parts.append(product if _width(levels) > 1 else sign)
+
+        encoded = self._number_levels(rows).withColumns(columns)
+        for step in (*products, VectorAssembler(inputCols=parts, outputCol=VECTOR)):
+            encoded = step.transform(encoded)
+        # The assembler names every slot, and those names would travel with each task.
         size = {"ml_attr": {"num_attrs": len(self.slot_features)}}
-        dense = self.encode(rows).withMetadata(VECTOR, size)
-        sparse = VectorAssembler(inputCols=[VECTOR], outputCol="_sparse").transform(dense)
-        return sparse.select(*rows.columns, F.col("_sparse").alias(VECTOR, metadata=size))
+        return encoded.select(*rows.columns, F.col(VECTOR).alias(VECTOR, metadata=size))
 
     def _number_levels(self, rows: DataFrame) -> DataFrame:
         """Add each level's number from 0. Other values come last."""
@@ -61,19 +73,6 @@ class Encoder:
         )
         return indexer.transform(rows)
 
-    def _vector(self) -> Column:
-        """The vector of a row that has been through `_number_levels`."""
-        # `transform` also keeps this projection out of whole-stage code generation, which would
-        # fuse it into one method too large for the JVM to compile and run several times slower.
-        numbers = F.transform(F.array(*NUMERIC_FEATURES), _finite)
-        categories = (
-            F.expr(_slots(f"int(_{name})", len(levels))) for name, levels in self.levels.items()
-        )
-        return array_to_vector(F.concat(numbers, *categories)).alias(VECTOR)
-
-    def _widths(self) -> dict[str, int]:
-        return {name: math.ceil(len(levels) / 2) for name, levels in self.levels.items()}
-
 
 def learn_encoders(fit_trips: DataFrame) -> dict[tuple[str, str], Encoder]:
     """The encoder of each service and stage that has trips, from one `feature_vocabulary`."""
@@ -86,13 +85,20 @@ def learn_encoders(fit_trips: DataFrame) -> dict[tuple[str, str], Encoder]:
     return {fit: Encoder(its_levels) for fit, its_levels in levels.items()}
 
 
-def _finite(number: Column) -> Column:
-    return F.least(F.greatest(number, F.lit(-_LARGEST_NUMBER)), F.lit(_LARGEST_NUMBER))
+def _finite(number: str) -> Column:
+    return F.expr(f"least(greatest({number}, {-_LARGEST_NUMBER}D), {_LARGEST_NUMBER}D)")
+
+
+def _width(levels: list[str]) -> int:
+    return math.ceil(len(levels) / 2)
+
+
+def _slot_and_sign(number: str, levels: list[str]) -> tuple[Column, Column]:
+    """The first half of the levels set their slots to +1, the rest to -1, and other values to 0."""
+    count, width = len(levels), _width(levels)
+    sign = f"CASE WHEN {number} < {width} THEN 1D WHEN {number} < {count} THEN -1D ELSE 0D END"
+    return F.expr(f"{number} % {width}"), F.expr(sign)
 
 
-def _slots(level: str, count: int) -> str:
-    """SQL for the slots of `count` levels. The first half set theirs to +1, the rest to -1."""
-    width = math.ceil(count / 2)
-    slot = f"({level} % {width})"
-    value = f"CASE WHEN {level} < {width} THEN 1D WHEN {level} < {count} THEN -1D ELSE 0D END"
-    return f"array_repeat(0D, {slot}) || array({value}) || array_repeat(0D, {width - 1} - {slot})"
+def _nominal(values: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
