@@ -1,8 +1,5 @@
 """Loading a trip table whose parts differ in schema, without stopping for the unusable ones."""
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,19 +7,20 @@ from pyspark.sql import types as T
 from tipmeter import schemas
 from tipmeter.config import Service
 from tipmeter.errors import ReconciliationError
+from tipmeter.operators.joins import join_lookup
 from tipmeter.operators.reshape import union_all, without_nans
 from tipmeter.runtime.concurrency import side_by_side
 from tipmeter.runtime.scratch import constant_table, materialize, store
-from tipmeter.schemas import INT, LONG, STRING
+from tipmeter.schemas import INT, STRING
 from tipmeter.sources.conform import conform, require_input
-from tipmeter.sources.parts import exact_layouts, part_path
+from tipmeter.sources.parts import Parts, open_parts
 
 # What tells one delivery from another. A part need not have `origin` and `edition`.
 DELIVERY = ("origin", "source_file", "edition")
 
 _NAMES = T.ArrayType(STRING)
 _FINDINGS = ("missing_columns", "drifted_columns")
-_QUARANTINE = schemas.struct(part=STRING, missing_columns=_NAMES, raw_rows=LONG)
+_REFUSED_LAYOUTS = schemas.struct(layout=STRING, missing_columns=_NAMES)
 
 
 def load_mixed_parts(
@@ -36,22 +34,24 @@ def load_mixed_parts(
     """
     require_input(spark, parts_folder)
     standard = schemas.service_trips(service)
-    everything = spark.read.schema(standard).parquet(parts_folder, recursiveFileLookup=True)
-    layouts = exact_layouts(spark, list(map(part_path, everything.inputFiles()))) or {standard: []}
-    rows = union_all(_judged_rows(spark, parts, its, standard) for its, parts in layouts.items())
+    with open_parts(spark, [parts_folder], nested=True) as parts:
+        store(_refusals(parts, standard), f"{output_folder}/quarantined_parts")
+        delivered = parts.footers.agg(F.sum("row_count")).first()[0] or 0
+    scans = [layout.scan for layout in parts.layouts.values()]
+    nothing = constant_table(spark, [], standard)
+    rows = union_all(_judged_rows(scan, standard) for scan in scans or [nothing])
 
     # The findings are constants of each scan, so this filter keeps refused parts from being read.
-    accepted = rows.where(F.size("missing_columns") == 0).drop("part", *_FINDINGS)
-    counts = rows.groupBy("part", *DELIVERY, *_FINDINGS).agg(F.count("*").alias("raw_rows"))
-    stored, inventory, delivered = side_by_side(
+    is_complete = F.size("missing_columns") == 0
+    accepted = rows.where(is_complete).drop(*_FINDINGS)
+    counts = rows.groupBy(*DELIVERY, *_FINDINGS).agg(F.count("*").alias("raw_rows"))
+    stored, inventory = side_by_side(
         spark,
         lambda: store(without_nans(accepted), f"{output_folder}/accepted_trips"),
-        lambda: materialize(counts, "part-counts"),
-        everything.count,
+        lambda: materialize(counts, "delivery-counts"),
     )
-    refusals = _refusals(inventory, layouts, standard)
-    quarantine = store(refusals, f"{output_folder}/quarantined_parts")
-    kept, refused = stored.count(), quarantine.agg(F.sum("raw_rows")).first()[0] or 0
+    kept = stored.count()
+    refused = inventory.where(~is_complete).agg(F.sum("raw_rows")).first()[0] or 0
     if kept + refused != delivered:
         raise ReconciliationError(f"{kept} stored and {refused} refused of {delivered} rows")
     return _account(inventory, stored)
@@ -66,30 +66,26 @@ def _findings(layout: T.StructType, standard: T.StructType) -> dict[str, list[st
     }
 
 
-def _judged_rows(
-    spark: SparkSession, parts: Sequence[str], layout: T.StructType, standard: T.StructType
-) -> DataFrame:
-    """The rows of one layout in the standard types, each with its `part` and the findings."""
-    schema = schemas.struct(*standard, origin=STRING, edition=INT, part=STRING)
-    scan = spark.read.schema(layout).parquet(*parts)
-    rows = conform(scan.withColumn("part", F.col("_metadata.file_path")), schema, "", schema.names)
-    findings = _findings(layout, standard).items()
+def _judged_rows(scan: DataFrame, standard: T.StructType) -> DataFrame:
+    """The rows of one layout in the standard types, each with the findings."""
+    schema = schemas.struct(*standard, origin=STRING, edition=INT)
+    findings = _findings(scan.schema, standard).items()
+    rows = conform(scan, schema, "", schema.names)
     return rows.withColumns({name: F.lit(columns).cast(_NAMES) for name, columns in findings})
 
 
-def _refusals(
-    inventory: DataFrame, layouts: Mapping[T.StructType, Sequence[str]], standard: T.StructType
-) -> DataFrame:
-    """One row per refused part. They come from the listing, as an empty part is in no scan."""
-    refused = inventory.where(F.size("missing_columns") > 0).groupBy("part").sum("raw_rows")
-    sizes = Counter({part_path(uri): size for uri, size in refused.toLocalIterator()})
-    rows = [
-        {"part": part, "missing_columns": missing, "raw_rows": sizes[part]}
-        for layout, parts in layouts.items()
-        if (missing := _findings(layout, standard)["missing_columns"])
-        for part in parts
+def _refusals(parts: Parts, standard: T.StructType) -> DataFrame:
+    """One row per refused part. They come from the footers, as an empty part is in no scan."""
+    layouts = [
+        {"layout": name, "missing_columns": missing}
+        for name, layout in parts.layouts.items()
+        if (missing := _findings(layout.scan.schema, standard)["missing_columns"])
     ]
-    return constant_table(inventory.sparkSession, rows, _QUARANTINE)
+    refused = constant_table(parts.footers.sparkSession, layouts, _REFUSED_LAYOUTS)
+    path = F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B")))
+    return join_lookup(parts.footers, refused, ["layout"], "inner").select(
+        path.alias("part"), "missing_columns", F.col("row_count").alias("raw_rows")
+    )
 
 
 def _account(inventory: DataFrame, stored: DataFrame) -> DataFrame:

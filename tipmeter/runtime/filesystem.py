@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).isFile()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     """The direct children of a folder; none if it does not exist."""
     filesystem, location = _locate(spark, path)
@@ -62,12 +67,18 @@ class NewFolder:
     """A folder created by this run. It is the only kind of path that the library deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self._spark, self.path = spark, path
         self._filesystem, self._location = _locate(spark, path)
         if self._filesystem.exists(self._location):
             raise FileExistsError(path)
         self._filesystem.mkdirs(self._location)
 
+    def publish_as(self, path: str) -> None:
+        """Give the finished folder a name that is not taken yet, on the same file system."""
+        _, target = _locate(self._spark, path)
+        if self._filesystem.exists(target) or not self._filesystem.rename(self._location, target):
+            raise OSError(f"{self.path} cannot become {path}")
+
     def remove(self) -> None:
         self._filesystem.delete(self._location, True)
 

@@ -1,36 +1,44 @@
 """Parquet tables whose parts may disagree about their columns.
 
 Spark takes a table's schema from one part, and reads a column that another part lacks as nulls.
-Here the executors look at every part, so that a drifted type is converted and a missing column
-never passes unnoticed.
+Here the executors read every part's footer, and the parts of each layout get a scan of their own.
+A drifted type is thus converted, and a missing column never passes unnoticed.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import or_
+import re
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tipmeter.errors import InputError
 from tipmeter.operators.reshape import union_all
+from tipmeter.runtime import filesystem
+from tipmeter.runtime.concurrency import concurrently
+from tipmeter.runtime.scratch import work_folder
 from tipmeter.sources.conform import conform, require_columns, require_input
+from tipmeter.sources.footers import read_footers
 
-# What a column of each type reads as in a part that lacks it, as SQL. The values lie outside any
-# real range, but not at a type's limit, which writers use as a placeholder themselves.
-_ABSENT = {
-    T.IntegerType(): "-2147480137",
-    T.LongType(): "-9223372036854770137L",
-    T.FloatType(): "-3.40137e38F",
-    T.DoubleType(): "-1.790137e308D",
-    T.StringType(): "'\\u0001absent'",
-    T.TimestampType(): "TIMESTAMP '9999-12-30 00:01:37Z'",
-    T.TimestampNTZType(): "TIMESTAMP_NTZ '9999-12-30 00:01:37'",
-}
+# Each layout is a branch of the plan. A table with more is refused.
+MAX_LAYOUTS = 1000
+
+
+class Layout(NamedTuple):
+    """The parts that store the same columns in the same types: the first one, and their rows."""
+
+    example: str
+    scan: DataFrame
+
+
+class Parts(NamedTuple):
+    """The table of `read_footers`, and each `layout` that occurs in it."""
+
+    footers: DataFrame
+    layouts: dict[str, Layout]
 
 
 def read_parquet(
@@ -38,105 +46,85 @@ def read_parquet(
 ) -> DataFrame:
     """Read a delivered Parquet table as its declared schema, converting drifted types."""
     require_input(spark, path)
-    needed = [name for name in schema.names if name not in optional]
-    scans = checked_scans(spark, [path], needed)
-    return union_all(conform(scan, schema, path, optional) for scan in scans)
+    return read_parts(spark, [path], schema, optional)
+
+
+def read_parts(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType, optional: Collection[str] = ()
+) -> DataFrame:
+    """Read at least one file or folder as one table of the declared schema."""
+    scans = checked_scans(spark, paths, [name for name in schema.names if name not in optional])
+    return union_all(conform(scan, schema, paths[0], optional) for scan in scans)
 
 
 def checked_scans(
     spark: SparkSession, paths: Sequence[str], needed: Sequence[str]
 ) -> list[DataFrame]:
-    """One scan for each set of parts with the same types. Fails if a part lacks a needed column."""
-    scans = []
-    for layout, its_paths in _by_layout(spark, paths).items():
-        scan = spark.read.schema(layout).parquet(*its_paths)
-        parts = scan.inputFiles()
-        require_columns(layout.names, needed, unquote(min(parts)))
-        if len(parts) > 1:
-            for part in sorted(_suspects(spark, its_paths, layout, needed)):
-                require_columns(spark.read.parquet(part).columns, needed, part)
-        scans.append(scan)
-    return scans
-
-
-def exact_layouts(spark: SparkSession, parts: Sequence[str]) -> dict[T.StructType, list[str]]:
-    """Group part files by exactly the columns and types that each one stores.
-
-    The parts that show no sign of lacking a column of their merged layout are settled. The others
-    are merged anew among themselves, so the jobs follow the layouts rather than the parts.
+    """One scan for each layout. Fails, without reading a row, if a part lacks a needed column."""
+    if len(paths) == 1 and filesystem.is_file(spark, paths[0]):
+        layouts = [Layout(paths[0], spark.read.parquet(_literally(paths[0])))]
+    else:
+        with open_parts(spark, paths) as parts:
+            layouts = list(parts.layouts.values())
+    if not layouts:
+        raise InputError(f"Input {paths[0]} has no Parquet parts")
+    for example, scan in layouts:
+        require_columns(scan.columns, needed, example)
+    return [layout.scan for layout in layouts]
+
+
+@contextmanager
+def open_parts(spark: SparkSession, paths: Sequence[str], nested: bool = False) -> Iterator[Parts]:
+    """Group the parts of files and folders by layout, in jobs whose number the parts do not affect.
+
+    With `nested`, subfolders are searched instead of being taken for partitions. The footers last
+    until the end of the block, and the scans beyond it.
+
+    The commonest layout is scanned through the given paths, so only parts that deviate from it are
+    ever listed by name.
     """
-    layouts, waiting = defaultdict(list), [parts] if parts else []
-    while waiting:
-        for layout, group in _by_layout(spark, waiting.pop()).items():
-            settled = _complete_parts(spark, group, layout) if len(group) > 1 else group
-            doubtful = sorted(set(group) - set(settled))
-            if settled:
-                layouts[layout] += settled
-            if doubtful:
-                waiting += [doubtful] if settled else _halves(doubtful)
-    return layouts
-
-
-def part_path(uri: str) -> str:
-    """The path of a part that Spark names by its URI, spelled alike by listings and by scans."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
-def marking_absent(schema: T.StructType, needed: Collection[str]) -> T.StructType:
-    """The schema with defaults that `is_absent` recognises, for the `needed` columns."""
-
-    def marked(field: T.StructField) -> T.StructField:
-        if field.name.lower() not in needed or field.dataType not in _ABSENT:
-            return field
-        default = dict.fromkeys(("EXISTS_DEFAULT", "CURRENT_DEFAULT"), _ABSENT[field.dataType])
-        return T.StructField(field.name, field.dataType, metadata=default)
-
-    return T.StructType(list(map(marked, schema)))
-
-
-def is_absent(field: T.StructField) -> Column:
-    """True for the rows of a part without this column, if read with `marking_absent`."""
-    if field.dataType in _ABSENT:
-        return F.col(field.name) == F.expr(_ABSENT[field.dataType])
-    return F.col(field.name).isNull()
-
-
-def _by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[T.StructType, list[str]]:
-    """Merge all footers on the executors, and halve the list of parts while their types clash."""
-    layouts, waiting = defaultdict(list), [sorted(paths)]
-    while waiting:
-        group = waiting.pop()
-        try:
-            layouts[spark.read.parquet(*group, mergeSchema=True).schema] += group
-        except (PySparkException, Py4JJavaError) as error:
-            if "CANNOT_MERGE" not in str(error):
-                raise
-            if len(group) == 1:
-                group = sorted(map(unquote, spark.read.parquet(*group).inputFiles()))
-            waiting += _halves(group)
-    return layouts
-
-
-def _halves(parts: list[str]) -> list[list[str]]:
-    return [parts[len(parts) // 2 :], parts[: len(parts) // 2]]
-
-
-def _suspects(
-    spark: SparkSession, paths: Sequence[str], layout: T.StructType, needed: Collection[str]
-) -> set[str]:
-    """The parts that may lack a column. The statistics of sound ones rule that out unread."""
-    lacks_one = reduce(or_, (is_absent(field) for field in layout if field.name.lower() in needed))
-    scan = spark.read.schema(marking_absent(layout, needed)).parquet(*paths)
-    return _parts_with_rows(scan.where(lacks_one))
-
-
-def _complete_parts(spark: SparkSession, parts: Sequence[str], layout: T.StructType) -> list[str]:
-    """The parts whose rows prove that they store every column of the layout."""
-    with_rows = _parts_with_rows(spark.read.schema(layout).parquet(*parts))
-    complete = with_rows - _suspects(spark, parts, layout, set(map(str.lower, layout.names)))
-    return [part for part in parts if part in complete]
-
-
-def _parts_with_rows(scan: DataFrame) -> set[str]:
-    names = scan.select("_metadata.file_path").distinct()
-    return {part_path(row.file_path) for row in names.toLocalIterator()}
+    roots, options = list(map(_literally, paths)), {"recursiveFileLookup": nested}
+    if len(paths) == 1 and not nested and not filesystem.is_file(spark, paths[0]):
+        options["basePath"] = paths[0]
+    with work_folder(spark, "footers") as folder:
+        footers = read_footers(spark.read.load(roots, "binaryFile", **options), folder)
+        examples = _examples(footers)
+        deviating = _parts_by_layout(footers, list(examples)[1:])
+
+        def opened(name: str) -> Layout:
+            stored = spark.read.parquet(_literally(examples[name])).schema
+            reader = spark.read.schema(stored).options(**options)
+            if name in deviating:
+                scan = reader.parquet(*(_literally(unquote(part)) for part in deviating[name]))
+            elif others := [part for parts in deviating.values() for part in parts]:
+                scan = reader.parquet(*roots).where(~F.col("_metadata.file_path").isin(others))
+            else:
+                scan = reader.parquet(*roots)
+            return Layout(examples[name], scan)
+
+        yield Parts(footers, concurrently(spark, opened, examples))
+
+
+def _examples(footers: DataFrame) -> dict[str, str]:
+    """The path of the first part of each layout, starting with the commonest layout."""
+    layouts = (
+        footers.groupBy("layout")
+        .agg(F.count("*").alias("parts"), F.min("part").alias("example"))
+        .orderBy(F.desc("parts"), "example")
+        .take(MAX_LAYOUTS + 1)
+    )
+    if len(layouts) > MAX_LAYOUTS:
+        raise InputError(f"The parts beside {layouts[0].example} have over {MAX_LAYOUTS} layouts")
+    return {row.layout: unquote(row.example) for row in layouts}
+
+
+def _parts_by_layout(footers: DataFrame, layouts: list[str]) -> dict[str, list[str]]:
+    if not layouts:
+        return {}
+    chosen = footers.where(F.col("layout").isin(layouts))
+    return dict(chosen.groupBy("layout").agg(F.sort_array(F.collect_list("part"))).collect())
+
+
+def _literally(path: str) -> str:
+    """Spark's readers take paths for patterns."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

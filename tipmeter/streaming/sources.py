@@ -15,9 +15,9 @@ from tipmeter.config import SERVICES, YEAR
 from tipmeter.operators.joins import join_lookup
 from tipmeter.operators.reshape import union_all
 from tipmeter.sources.conform import require_input
-from tipmeter.sources.parts import is_absent, marking_absent
 from tipmeter.sources.snapshots import Snapshots
 from tipmeter.sources.trips import OPTIONAL_COLUMNS, harmonize, require_unshifted, service_of_file
+from tipmeter.streaming.absent_columns import is_absent, marking_absent
 
 
 def read_trip_streams(
@@ -30,17 +30,28 @@ def read_trip_streams(
 ) -> DataFrame:
     """The raw trips that arrive in `<landing>/<service>`, each with its `pickup_month`.
 
-    Months come from the table of monthly `files`, never from the order of arrival. Rows of stray
-    files are skipped. Rows of a monthly file that is not listed yet hold the stream up until it
-    is, unless `listing_is_final` makes them strays too.
+    Rows are placed by `in_listed_months`. Files must have the standard column types; put a
+    `ConvertedLanding` in front of a folder whose types drift.
     """
     streams = []
     for service in SERVICES:
         folder, schema = f"{landing}/{service.name}", schemas.service_trips(service)
         rows = _read_stream(spark, folder, schema, files_per_batch, OPTIONAL_COLUMNS)
         streams.append(harmonize(rows, service))
+    return in_listed_months(union_all(streams), files, year, listing_is_final)
+
+
+def in_listed_months(
+    rows: DataFrame, files: DataFrame, year: int = YEAR, listing_is_final: bool = False
+) -> DataFrame:
+    """Give arriving trips their `pickup_month`.
+
+    Months come from the table of monthly `files`, never from the order of arrival. Rows of stray
+    files are skipped. Rows of a monthly file that is not listed yet hold the stream up until it
+    is, unless `listing_is_final` makes them strays too.
+    """
     months = files.select(*schemas.MONTHLY_FILES.names)
-    trips = join_lookup(union_all(streams), months, ["taxi_type", "source_file"])
+    trips = join_lookup(rows, months, ["taxi_type", "source_file"])
     if not listing_is_final:
         unlisted = F.raise_error(F.concat("source_file", F.lit(" has trips but is not listed yet")))
         awaited = F.when(service_of_file(year) == F.col("taxi_type"), unlisted)
@@ -75,7 +86,7 @@ def _read_stream(
     reader = spark.readStream.schema(marking_absent(schema, needed))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(folder).where(_is_complete(schema, needed))
+    rows = reader.parquet(folder, recursiveFileLookup=True).where(_is_complete(schema, needed))
     return rows.select(*(F.col(name).alias(name, metadata={}) for name in schema.names))
 
 
