@@ -1,12 +1,14 @@
-"""GeoJSON feature collections, read in splits wherever each feature has a line of its own."""
+"""GeoJSON feature collections, read in splits wherever the features start on lines of their own."""
 
 import json
+import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tipmeter import schemas
-from tipmeter.operators.joins import join_lookup
+from tipmeter.errors import InputError
+from tipmeter.operators.running_totals import with_running_totals
 from tipmeter.runtime.scratch import materialize
 from tipmeter.sources.conform import require_input
 
@@ -14,7 +16,9 @@ from tipmeter.sources.conform import require_input
 _MAX_FRAME_LINES = 100
 _MAX_FRAME_LINE_CHARS = 10_000
 
-_SPLIT = ["file_path", "file_block_start"]
+_OPENING = re.compile(r'"features"\s*:\s*\[\s*\Z')
+_SEPARATORS = ", \t\n"
+_PLACE = ["file_path", "file_block_start", "order"]
 
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
@@ -23,50 +27,115 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     `feature_pos` is the feature's own member of that name if it has one, and otherwise its place
     in the collection, from 0. A malformed feature spoils only its own row.
 
-    A file with one feature per line, as GDAL writes it, is read by many tasks. Any other layout
-    cannot be split, so one task cuts its features out before the cluster parses them.
+    In a file with one feature per line, as GDAL writes it, or an indented one, the features are
+    found by their lines and not by their brackets. Many tasks share such a file, and a feature that
+    is cut off or garbled gives a row of nulls while the others load. If a broken line held several
+    features, they give one such row.
+
+    A collection on a single line cannot be split. One task cuts its features out before the cluster
+    parses them, and it fails unless it is valid JSON. So does any file that lacks its end.
     """
     require_input(spark, path)
-    lines = _lines(spark, path)
-    features = _numbered(lines) if _is_one_per_line(lines) else _cut_from_whole(spark, path)
+    body = _body(_lines(spark, path))
+    entries = None if body is None else _entries(body)
+    features = None
+    if entries is None or _may_be_miscut(entries):
+        features = _cut_from_whole(spark, path)
+    if features is None and entries is None:
+        raise InputError(f"{path} is not a GeoJSON feature collection")
+    if features is None:
+        features = _numbered(entries)
     parsed = features.select("place", F.from_json("text", schemas.ZONE_SHAPES).alias("feature"))
     position = F.coalesce("feature.feature_pos", "place").alias("feature_pos")
     return parsed.select(position, "feature.properties", "feature.geometry")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its split and order: the `text` of a feature, or else part of the `frame`."""
-    text = F.btrim("value", F.lit(", \t"))
-    is_feature = F.get_json_object(text, "$.type").eqNullSafe("Feature")
+    """The `text` of each line that holds more than separators, with its place in the file."""
     lines = spark.read.text(path).select(
-        *(F.col("_metadata")[name].alias(name) for name in _SPLIT),
+        *(F.col("_metadata")[name].alias(name) for name in _PLACE[:-1]),
         F.monotonically_increasing_id().alias("order"),
-        F.when(is_feature, text).alias("text"),
-        F.when(~is_feature, F.left("value", F.lit(_MAX_FRAME_LINE_CHARS))).alias("frame"),
+        F.col("value").alias("text"),
     )
-    return materialize(lines, "geojson-lines")
+    return materialize(lines.where(F.btrim("text", F.lit(_SEPARATORS)) != ""), "geojson-lines")
+
 
+def _body(lines: DataFrame) -> DataFrame | None:
+    """The lines inside the list of features, if its brackets are on other lines.
 
-def _is_one_per_line(lines: DataFrame) -> bool:
-    """Whether no line has two features, and the other lines make a collection without any."""
-    features = F.json_array_length(F.concat(F.lit("["), "text", F.lit("]")))
-    others = lines.where(~features.eqNullSafe(1)).orderBy(*_SPLIT, "order").select("frame")
-    frame = [row.frame for row in others.take(_MAX_FRAME_LINES)]
+    A line `starts` a feature if it is indented no deeper than the first, and closes nothing.
+    """
+    short = lines.withColumn("text", F.left("text", F.lit(_MAX_FRAME_LINE_CHARS)))
+    head = short.orderBy(*_PLACE).take(_MAX_FRAME_LINES)
+    tail = short.orderBy(*_PLACE, ascending=False).take(_MAX_FRAME_LINES)[::-1]
+    opened = next((n for n in range(1, len(head)) if _OPENING.search(_joined(head[:n]))), None)
+    if opened is None or head[0].file_path != tail[-1].file_path:
+        return None
+    opening, first = head[:opened], head[opened]
+    closing = next((line for n, line in enumerate(tail) if _is_frame(opening + tail[n:])), None)
+    if closing is None:
+        return None
+    indent = len(first.text) - len(first.text.lstrip())
+    starts = F.col("text").rlike(rf"^\s{{0,{indent}}}[^\s}}\]]").cast("int")
+    inside = (F.struct(*_PLACE) >= _place_of(first)) & (F.struct(*_PLACE) < _place_of(closing))
+    return lines.where(inside).withColumn("starts", starts)
+
+
+def _joined(lines: list[Row]) -> str:
+    return "\n".join(line.text for line in lines)
+
+
+def _is_frame(lines: list[Row]) -> bool:
+    """Whether the lines make a collection without features."""
     try:
-        collection = None if None in frame else json.loads("\n".join(frame))
+        collection = json.loads(_joined(lines))
     except ValueError:
         return False
     return isinstance(collection, dict) and collection.get("features") == []
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    features = lines.where(F.col("text").isNotNull())
-    before = F.sum("count").over(Window.orderBy(*_SPLIT)) - F.col("count")
-    splits = features.groupBy(*_SPLIT).count().select(*_SPLIT, before.alias("before"))
-    in_split = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("order")) - 1
-    return join_lookup(features, splits, _SPLIT).withColumn("place", F.col("before") + in_split)
+def _place_of(line: Row) -> Column:
+    numbers = (F.lit(line[name]).cast("long").alias(name) for name in _PLACE[1:])
+    return F.struct(F.lit(line.file_path).alias("file_path"), *numbers)
+
+
+def _entries(body: DataFrame) -> DataFrame:
+    """The `features` from each starting line up to the next, or null and their `broken` text."""
+    lines = F.sort_array(F.collect_list(F.struct(*_PLACE[1:], "text")))["text"]
+    text = F.btrim(F.array_join(lines, "\n"), F.lit(_SEPARATORS))
+    listed = F.concat(F.lit("["), "text", F.lit("]"))
+    entries = (
+        with_running_totals(body, _PLACE[:1], _PLACE[1:], ["starts"])
+        .groupBy("file_path", F.col("starts_so_far").alias("entry"))
+        .agg(text.alias("text"))
+        .withColumn("features", F.from_json(listed, "array<string>"))
+        .withColumn("broken", F.when(F.isnull("features"), F.col("text")))
+        .drop("text")
+    )
+    return materialize(entries, "geojson-entries")
+
+
+def _may_be_miscut(entries: DataFrame) -> bool:
+    """Whether an entry closes more than it opens, as the rest of an unindented feature would."""
+    opened, closed = (F.regexp_count("broken", F.lit(f"[{brace}]")) for brace in "{}")
+    return not entries.where(closed > opened).isEmpty()
+
+
+def _numbered(entries: DataFrame) -> DataFrame:
+    features = F.coalesce("features", F.array(F.lit(None).cast("string")))
+    sized = entries.select("file_path", "entry", features.alias("features"))
+    sized = sized.withColumn("size", F.size("features"))
+    return (
+        with_running_totals(sized, ["file_path"], ["entry"], ["size"])
+        .select("size_so_far", "size", F.posexplode("features").alias("within", "text"))
+        .withColumn("place", F.col("size_so_far") - F.col("size") + F.col("within"))
+    )
 
 
-def _cut_from_whole(spark: SparkSession, path: str) -> DataFrame:
-    collection = spark.read.json(path, "features array<string>", multiLine=True, mode="FAILFAST")
-    return collection.select(F.posexplode("features").alias("place", "text")).repartition("place")
+def _cut_from_whole(spark: SparkSession, path: str) -> DataFrame | None:
+    """The features of a file that is valid JSON as a whole."""
+    collections = spark.read.json(path, "features array<string>", multiLine=True)
+    collections = materialize(collections, "geojson-collections")
+    if collections.isEmpty() or not collections.where(F.isnull("features")).isEmpty():
+        return None
+    return collections.select(F.posexplode("features").alias("place", "text")).repartition("place")
