@@ -3,12 +3,13 @@
 import json
 import math
 import shutil
+from contextlib import suppress
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
-from tests.builders import awkward_requests, learnable_trips, write_tables
+from tests.builders import awkward_requests, learnable_trips, trip, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tipmeter import schemas
 from tipmeter.config import NUMERIC_FEATURES
@@ -20,6 +21,7 @@ from tipmeter.plans import build, serve
 from tipmeter.queries.predictions import request_features
 from tipmeter.queries.sql import statement
 from tipmeter.sources.artifacts import ArtifactFolder, open_artifacts
+from tipmeter.sources.versions import Versions
 
 
 def copy_of(artifacts: ArtifactFolder, folder: Path, *left_out: str) -> ArtifactFolder:
@@ -182,3 +184,30 @@ def test_the_scored_history_is_stored_by_service_and_month(awkward_table, artifa
     assert scored[schemas.SCORES.names].notna().all(axis=None)
     assert scored.residual.equals(scored.tip_amount - scored.expected_tip)
     assert (tmp_path / "scored_trips" / "taxi_type=green" / "pickup_month=13").is_dir()
+
+
+def test_only_the_last_builds_are_kept(spark, artifacts, tmp_path):
+    output = tmp_path / "builds"
+    copy_of(artifacts, output / "000001")
+    for count in (2, 3):
+        data_dir = write_tables(tmp_path / f"data{count}", [trip()] * count)
+        built = build.build_artifacts(spark, data_dir, str(output), keep_builds=2)
+    assert sorted(path.name for path in output.iterdir()) == ["000001", "000002"]
+    assert open_artifacts(spark, str(output)) == built
+    assert load_bundles(spark, str(output)) == {}
+    earlier = ArtifactFolder(spark, str(output / "000002"))
+    assert [its.read_table("monthly_summary").first().trips for its in (earlier, built)] == [2, 3]
+
+
+def test_a_stopped_version_is_the_first_to_be_replaced(spark, tmp_path):
+    versions, written = Versions(spark, str(tmp_path), slots=3), []
+    for stops in (False, False, False, True, True, False, False):
+        serving = versions.current()
+        with suppress(RuntimeError), versions.writing() as path:
+            written.append(int(Path(path).name))
+            if stops:
+                raise RuntimeError
+        assert path != serving and versions.current() == (serving if stops else path)
+    assert written == [1, 2, 3, 1, 1, 1, 2]
+    with pytest.raises(InputError, match="At least two"):
+        Versions(spark, str(tmp_path), slots=1)

@@ -34,6 +34,7 @@ def build_artifacts(
     caps: Mapping[str, int] | None = None,
     year: int = YEAR,
     settings: BoostingSettings = DEFAULT_SETTINGS,
+    keep_builds: int | None = None,
 ) -> ArtifactFolder:
     """Write models, metrics, summaries and notes, replacing those of an earlier build.
 
@@ -42,10 +43,12 @@ def build_artifacts(
     that all later steps share.
 
     Each build gets a numbered subfolder and takes over only when it is complete, so a stopped
-    one leaves the earlier build in service. `open_artifacts` finds the current one.
+    one leaves the earlier build in service. `open_artifacts` finds the current one. With
+    `keep_builds`, the folder stops growing at that many: a build then replaces the oldest.
     """
     data = open_trip_data(spark, input_folder, year)
-    with Versions(spark, output_folder).writing() as path, work_folder(spark, "training") as folder:
+    builds = Versions(spark, output_folder, keep_builds)
+    with builds.writing() as path, work_folder(spark, "training") as folder:
         artifacts = ArtifactFolder(spark, path)
         table = store_training_table(data, folder, caps, seed)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tipmeter.errors import InputError
 from tipmeter.runtime import filesystem
 
 _COMMIT_MARKER = "_COMMITTED"
@@ -17,34 +18,47 @@ class Versions:
 
     A version counts once its marker file holds its number. A writer that stops earlier therefore
     leaves the previous version in force, also on stores that cannot rename atomically. There must
-    be one writer at a time. With `slots`, that many subfolders are written over in turn; without,
-    every version gets a new one.
+    be one writer at a time. With `slots`, a version is written over the oldest one once there are
+    that many subfolders, an unfinished one first. Without, every version gets a new subfolder.
     """
 
     spark: SparkSession
     folder: str
     slots: int | None = None
 
+    def __post_init__(self):
+        if self.slots is not None and self.slots < 2:
+            raise InputError("At least two versions must be kept: one in force and one to write")
+
     def current(self) -> str | None:
         """The path of the current version, or None before the first commit."""
-        number = self._last_committed()
-        return self._path(number) if number else None
+        numbers = self._numbers()
+        return self._path(max(numbers, key=numbers.get)) if any(numbers.values()) else None
 
     @contextmanager
     def writing(self) -> Iterator[str]:
         """The path of the next version, which is committed if the block ends without an error."""
-        number = 1 + (self._last_committed() if self.slots else max([0, *self._subfolders()]))
-        yield self._path(number)
-        filesystem.write_text(self.spark, f"{self._path(number)}/{_COMMIT_MARKER}", str(number))
+        numbers = self._numbers()
+        subfolder = number = 1 + max([0, *numbers, *numbers.values()])
+        if self.slots and len(numbers) >= self.slots:
+            subfolder = min(numbers, key=numbers.get)
+            filesystem.write_text(self.spark, self._marker(subfolder), "")
+        yield self._path(subfolder)
+        filesystem.write_text(self.spark, self._marker(subfolder), str(number))
 
-    def _last_committed(self) -> int:
-        markers = (f"{self._path(number)}/{_COMMIT_MARKER}" for number in self._subfolders())
-        written = (marker for marker in markers if filesystem.exists(self.spark, marker))
-        return max([0, *(int(filesystem.read_text(self.spark, marker) or 0) for marker in written)])
+    def _numbers(self) -> dict[int, int]:
+        """The number of the version in each subfolder, and 0 for an unfinished one."""
 
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/{number % self.slots if self.slots else number:06d}"
+        def number(marker: str) -> int:
+            written = filesystem.exists(self.spark, marker)
+            return int(filesystem.read_text(self.spark, marker) or 0) if written else 0
 
-    def _subfolders(self) -> list[int]:
         entries = filesystem.list_folder(self.spark, self.folder)
-        return [int(entry.name) for entry in entries if entry.name.isdecimal()]
+        subfolders = sorted(int(entry.name) for entry in entries if entry.name.isdecimal())
+        return {subfolder: number(self._marker(subfolder)) for subfolder in subfolders}
+
+    def _path(self, subfolder: int) -> str:
+        return f"{self.folder}/{subfolder:06d}"
+
+    def _marker(self, subfolder: int) -> str:
+        return f"{self._path(subfolder)}/{_COMMIT_MARKER}"
