@@ -13,9 +13,12 @@ from tipmeter.operators import maps, summaries
 from tipmeter.operators.reports import overview_text
 from tipmeter.operators.requests import FORM_DEFAULTS
 from tipmeter.plans import build, explore, incremental, ingest, serve
+from tipmeter.plans.atlas import Atlas
 from tipmeter.plans.backfill import BackfilledTable
+from tipmeter.plans.change_log import log_changes
 from tipmeter.plans.mixed_parts import load_mixed_parts
 from tipmeter.plans.promotion import ModelRegistry
+from tipmeter.plans.settlement import settle_trips
 from tipmeter.queries.catalog import REPORTS
 from tipmeter.runtime.scratch import scratch_scope
 from tipmeter.runtime.session import get_session
@@ -26,6 +29,7 @@ from tipmeter.sources.trips import read_reissues
 from tipmeter.sources.zones import read_shapes
 from tipmeter.streaming import requests as request_streams
 from tipmeter.streaming import trips as trip_streams
+from tipmeter.streaming.deliveries import ConvertedLanding, DeliveredTable
 from tipmeter.streaming.sources import pin_months, read_request_stream, read_trip_streams
 
 _SHOWN_ROWS = 200
@@ -62,7 +66,9 @@ def _chosen_service(rows: DataFrame, args: Namespace) -> DataFrame:
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build models, metrics, summaries and notes from raw trips."""
     caps = None if args.caps is None else {**SAMPLE_CAPS, **dict(args.caps)}
-    artifacts = build.build_artifacts(spark, args.data, args.artifacts, args.seed, caps, args.year)
+    artifacts = build.build_artifacts(
+        spark, args.data, args.artifacts, args.seed, caps, args.year, keep_builds=args.keep
+    )
     _show(build.build_report(artifacts))
 
 
@@ -112,6 +118,21 @@ def _reissue(spark: SparkSession, args: Namespace) -> None:
     _show(job.summary().orderBy("taxi_type", "pickup_month"))
 
 
+def _settle(spark: SparkSession, args: Namespace) -> None:
+    """Store the raw trips without refunds and the trips that those cancel."""
+    refunds = settle_trips(_data(spark, args).trips, args.output)
+    paired = refunds.cancelled_trip_id.isNotNull().alias("paired")
+    _show(refunds.groupBy("taxi_type", paired).count().orderBy("taxi_type", "paired"))
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Log the trips that each republished file adds, drops and corrects."""
+    first = _data(spark, args).service_rows(_service(args))
+    log = log_changes(first, read_reissues(spark, args.reissues, _service(args)), args.output)
+    key = ("source_file", "edition", "change")
+    _show(log.groupBy(*key).count().orderBy(*key))
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Add newly delivered files to a stored zone summary."""
     incremental.MergedZoneSummary(spark, args.output).merge(_data(spark, args))
@@ -149,6 +170,11 @@ def _map(spark: SparkSession, args: Namespace) -> None:
     serve.publish_map(zones, read_shapes(spark, args.shapes), args.output, borough)
 
 
+def _atlas(spark: SparkSession, args: Namespace) -> None:
+    """Store the maps of all boroughs, and print their catalogue."""
+    _show(Atlas(spark, args.output).publish(args.artifacts, args.shapes).orderBy(*maps.MAP_KEY))
+
+
 def _panels(spark: SparkSession, args: Namespace) -> None:
     """Print one service's charts, top zones and map as a single table."""
     chosen = (args.service, args.metric, args.borough)
@@ -167,6 +193,24 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     serve.answer_requests(spark, args.requests, args.artifacts, args.output, args.registry)
 
 
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Store what each feature contributes to the scores of a Parquet table of requests."""
+    serve.explain_requests(spark, args.requests, args.artifacts, args.output, args.registry)
+
+
+def _stream_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Keep a service's training table current from files that drift and are republished."""
+    data, service = _data(spark, args), _service(args)
+    table = DeliveredTable(args.landing, args.output, service, data, args.final_listing)
+    table.start(args.every).awaitTermination()
+
+
+def _convert(spark: SparkSession, args: Namespace) -> None:
+    """Relay a service's arriving files in the standard types, as a landing for stream-trips."""
+    landing = ConvertedLanding(spark, args.landing, args.output, _service(args))
+    landing.start(args.every).awaitTermination()
+
+
 def _stream_trips(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the trip files that arrive in <landing>/<service>."""
     data = _data(spark, args)
@@ -228,6 +272,7 @@ def _parser() -> ArgumentParser:
 
     options = command(_build, "data", "artifacts")
     options.add_argument("--seed", type=int, default=SEED)
+    options.add_argument("--keep", type=int, metavar="BUILDS", help="by default all builds stay")
     options.add_argument(
         "--caps",
         nargs="*",
@@ -241,8 +286,10 @@ def _parser() -> ArgumentParser:
     command(_backfill, "data", "output")
     of_reissues = command(_reissue, "data", "reissues", "output")
     of_parts = command(_load_parts, "parts", "output")
-    for options in (of_reissues, of_parts):
+    of_changes = command(_changes, "data", "reissues", "output")
+    for options in (of_reissues, of_parts, of_changes):
         options.add_argument("--service", choices=SERVICE_NAMES, required=True)
+    command(_settle, "data", "output")
     command(_merge, "data", "output")
     command(_spatial, "prepared", "shapes", "output")
     options = command(_retrain, "prepared", "registry")
@@ -256,6 +303,7 @@ def _parser() -> ArgumentParser:
     of_map.add_argument("--metric", choices=summaries.LEADERBOARD_METRICS, default="tip_rate")
     for options in (of_trends, of_map):
         options.add_argument("--service", choices=SERVICE_NAMES, help="by default all")
+    command(_atlas, "artifacts", "shapes", "output")
     of_panels = command(_panels, "artifacts", "shapes")
     of_panels.add_argument("--service", choices=SERVICE_NAMES, required=True)
     of_panels.add_argument("--metric", choices=maps.MAP_METRICS, default="tip_rate")
@@ -265,18 +313,24 @@ def _parser() -> ArgumentParser:
     options = command(_predict, "artifacts", "pickup_zone", "dropoff_zone")
     for field, default in FORM_DEFAULTS.items():
         options.add_argument(f"--{field.replace('_', '-')}", type=type(default), default=default)
-    options = command(_score, "requests", "artifacts", "output")
-    options.add_argument("--registry", help="answer with the versions that retrain put in service")
+    for run in (_score, _explain):
+        options = command(run, "requests", "artifacts", "output")
+        options.add_argument("--registry", help="use the versions that retrain put in service")
 
     of_trips = command(_stream_trips, "landing", "data", "output")
     of_trips.add_argument("--table", choices=[*_TRIP_STREAMS, "model-monitor"], required=True)
     of_trips.add_argument("--artifacts", help="the build whose models the monitor watches")
-    of_trips.add_argument(
-        "--final-listing", action="store_true", help="skip unlisted files instead of stopping"
-    )
+    of_deliveries = command(_stream_deliveries, "landing", "data", "output")
+    of_conversion = command(_convert, "landing", "output")
+    for options in (of_deliveries, of_conversion):
+        options.add_argument("--service", choices=SERVICE_NAMES, required=True)
+    for options in (of_trips, of_deliveries):
+        options.add_argument(
+            "--final-listing", action="store_true", help="skip unlisted files instead of stopping"
+        )
     of_requests = command(_stream_requests, "landing", "artifacts", "output")
     of_requests.add_argument("--table", choices=["answers", "demand"], required=True)
-    for options in (of_trips, of_requests):
+    for options in (of_trips, of_deliveries, of_conversion, of_requests):
         options.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
 
     options = command(_report)

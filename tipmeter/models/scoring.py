@@ -47,6 +47,11 @@ def score_requests(features: DataFrame, models: Mapping[str, HurdleModel]) -> An
     )
 
 
+def scorable(features: DataFrame, models: Mapping[str, HurdleModel]) -> DataFrame:
+    """The requests that `score_requests` does not refuse."""
+    return features.where(_status(models) == SCORED)
+
+
 def _status(models: Mapping[str, HurdleModel]) -> Column:
     service = F.col("taxi_type")
     return (

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipmeter import schemas
-from tipmeter.config import CENTRAL_BOROUGH, UNKNOWN
+from tipmeter.config import UNKNOWN
 from tipmeter.errors import InputError
 from tipmeter.functions import display, geometry
 from tipmeter.functions.measures import sum_if
 from tipmeter.operators.reshape import per_metric
-from tipmeter.operators.summaries import borough_zones
 
 MAP_METRICS = ("tip_rate", "avg_tip_amount")
+MAP_KEY = ("taxi_type", "pickup_borough", "metric")
 MARKER_KEY = ("taxi_type", "metric", "pickup_zone")
 
 # The marker texts, filled with the zone's name and its formatted measures.
@@ -65,16 +65,21 @@ def _positions(centroids: DataFrame) -> DataFrame:
     return centroids.select(F.col("zone").alias("pickup_zone"), "lat", "lon")
 
 
-def map_markers(
-    zones: DataFrame, centroids: DataFrame, borough: str = CENTRAL_BOROUGH
-) -> DataFrame:
-    """One placed, styled and labelled marker per service, metric and located zone of a borough.
+def map_markers(zones: DataFrame, centroids: DataFrame, borough: str) -> DataFrame:
+    """The `city_markers` of one borough."""
+    inside = zones.where(F.col("pickup_borough") == borough)
+    return city_markers(inside, centroids).drop("pickup_borough")
 
-    `intensity` scales a metric from 0 to 1 over the zones that are on the map.
+
+def city_markers(zones: DataFrame, centroids: DataFrame) -> DataFrame:
+    """One placed, styled and labelled marker per located zone of a summary and metric.
+
+    There is a map per service, borough and metric. `intensity` scales the metric from 0 to 1 over
+    the zones that are on that map.
     """
-    located = borough_zones(zones, borough).join(_positions(centroids), "pickup_zone")
+    located = zones.join(_positions(centroids), "pickup_zone")
     value = F.col("metric_value")
-    one_map = Window.partitionBy("taxi_type", "metric")
+    one_map = Window.partitionBy(*MAP_KEY)
     lowest, highest = F.min(value).over(one_map), F.max(value).over(one_map)
     intensity = (value - lowest) / F.greatest(highest - lowest, F.lit(_SMALLEST_SPREAD))
 
@@ -84,7 +89,7 @@ def map_markers(
     return (
         per_metric(located, MAP_METRICS)
         .where(value.isNotNull())
-        .select(*MARKER_KEY, *schemas.TIP_MEASURES.names, value, "lat", "lon")
+        .select(*MARKER_KEY, *schemas.TIP_MEASURES.names, value, "lat", "lon", "pickup_borough")
         .withColumn("intensity", intensity)
         .withColumns(
             {
@@ -97,6 +102,30 @@ def map_markers(
     )
 
 
+def map_catalog(markers: DataFrame) -> DataFrame:
+    """One row per map of `city_markers`, with its size, the ends of its legend and its centre.
+
+    Each service and metric opens on the map with most trips. Ties go to the first borough, and
+    'Unknown' is the last resort.
+    """
+    borough = F.col("pickup_borough")
+    preference = Window.partitionBy("taxi_type", "metric").orderBy(
+        borough == UNKNOWN, F.desc("trips"), borough
+    )
+    return (
+        markers.groupBy(*MAP_KEY)
+        .agg(
+            F.count("*").alias("markers"),
+            F.sum("trips").alias("trips"),
+            F.min("metric_value").alias("low_value"),
+            F.max("metric_value").alias("high_value"),
+            F.avg("lat").alias("centre_lat"),
+            F.avg("lon").alias("centre_lon"),
+        )
+        .withColumn("is_default", F.row_number().over(preference) == 1)
+    )
+
+
 def map_coverage(zones: DataFrame, centroids: DataFrame) -> DataFrame:
     """Per service and borough, the zones and trips that have a position, and the zones without."""
     located = F.col("lat").isNotNull()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tipmeter import schemas
 from tipmeter.config import CENTRAL_BOROUGH
 from tipmeter.operators import maps, smoothing
+from tipmeter.plans.atlas import Atlas
 from tipmeter.plans.ingest import store_spatial_table
 from tipmeter.plans.serve import publish_map
 from tipmeter.queries import inputs
@@ -24,6 +25,14 @@ def zone_map_layer(spark: SparkSession, data_dir: str, borough: str = CENTRAL_BO
     return markers.select(*maps.MARKER_KEY, "trips", "metric_value", "lat", "lon", *style)
 
 
+def publish_map_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue of the whole city's tip maps, published from the saved zone summary."""
+    artifacts = inputs.new_artifacts(spark)
+    artifacts.write_tables({"zone_summary": inputs.zones(spark, data_dir)})
+    atlas = Atlas(spark, scratch_folder(spark, "atlas"))
+    return atlas.publish(artifacts.path, inputs.shapes_path(data_dir))
+
+
 def marker_labels(spark: SparkSession, data_dir: str, borough: str = CENTRAL_BOROUGH) -> DataFrame:
     """Tooltip and popup text for every marker of a borough's map."""
     zones, centroids = inputs.zones(spark, data_dir), zone_centroids(spark, data_dir)

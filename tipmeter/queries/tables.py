@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tipmeter.config import GREEN, SAMPLE_CAPS
 from tipmeter.operators.reshape import without_nans
 from tipmeter.plans import ingest
+from tipmeter.plans.change_log import log_changes
 from tipmeter.plans.incremental import ReissuableTable
+from tipmeter.plans.settlement import settle_trips
 from tipmeter.queries import inputs
 from tipmeter.runtime.scratch import scratch_folder
 from tipmeter.sources.trip_data import open_trip_data
@@ -48,5 +50,20 @@ def replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.summary()
 
 
+def settle_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the trip that it cancels, after storing the trips that stand."""
+    return settle_trips(open_trip_data(spark, data_dir).trips, scratch_folder(spark, "settlement"))
+
+
+def reissue_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that each republished green file adds, drops and corrects, from the stored log."""
+    first = open_trip_data(spark, data_dir).service_rows(GREEN)
+    log = log_changes(first, _green_reissues(spark, data_dir), scratch_folder(spark, "changes"))
+    tips = (F.col(side)["tip_amount"].alias(f"{side}_tip_amount") for side in ("old", "new"))
+    return log.select(
+        "source_file", "edition", "change", "trip_id", "old_trip_id", *tips, "changed_columns"
+    )
+
+
 def _green_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reissues(spark, f"{data_dir}/green_reissues.parquet", GREEN)
