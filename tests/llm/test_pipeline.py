@@ -15,7 +15,7 @@ FOOTER = "read more on our other pages"
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory) -> str:
-    """Ids 0-59 are good, 100-103 fail quality, 110-111 are copies and 120 holds a test item."""
+    """Ids to 62 are good, 100-103 are poor, 110, 111 and 122 are copies, and 120-121 leak."""
     rng, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
     item = prose(rng, 30)
     texts = {i: prose(rng, 200, GERMAN) if i % 2 else prose(rng, 200) for i in range(60)}
@@ -24,9 +24,13 @@ def data_dir(spark, tmp_path_factory) -> str:
     texts |= {i: f"{texts[i]}\n{FOOTER}" for i in range(10)} | {None: prose(rng, 3000)}
     rows = [(i, t, "de" if i and i % 2 else "en", "host", None) for i, t in texts.items()]
     rows += [rows[30], (60, prose(rng, 200), None, None, None)]
+    long = "\n".join(prose(rng, 500) for _ in range(120))
+    rows += [(121, f"{long} {item}", "en", "host", None), (122, long, "en", "host", None)]
+    rows += [(62, " ".join(f"{prose(rng, 3)} {'z' * 5000}" for _ in range(50)), "en", None, None)]
     labels = [(i, 1) for i in (*range(20), 60, None)]
+    given = dict.fromkeys([*FURTHER, "slot", "Shard"], F.lit("given"))
     tables = {
-        "documents": frame(spark, rows, SCHEMA).withColumns(dict.fromkeys(FURTHER, F.lit("given"))),
+        "documents": frame(spark, rows, SCHEMA).withColumns(given),
         "benchmark": frame(spark, [(1, item)], "item_id long, text string"),
         "labels": frame(spark, labels, "doc_id long, quality int"),
     }
@@ -46,8 +50,8 @@ def test_each_stage_takes_effect(spark, data_dir, tmp_path):
 
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}
     assert ids["input"] - ids["quality_rules"] == Counter([100, 101, 102, 103])
-    assert ids["quality_rules"] - ids["near_dedup"] == Counter([30, 110, 111])
-    assert ids["near_dedup"] - ids["decontamination"] == Counter([120])
+    assert ids["quality_rules"] - ids["near_dedup"] == Counter([30, 110, 111, 122])
+    assert ids["near_dedup"] - ids["decontamination"] == Counter([120, 121])
     assert ids["mixing"] == ids["sharding"]
     final = after["sharding"]
     german = sum(len(row.text.split()) for row in final if row.lang == "de")

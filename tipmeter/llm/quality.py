@@ -1,29 +1,28 @@
 """Quality rules: measures of each text, and removal of the lines that a host keeps repeating."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipmeter.llm.corpus import Corpus
-from tipmeter.llm.expressions import SPACE, indexes, let, total, with_computed, without_lines, words
+from tipmeter.llm.corpus import ROW_KEY, Corpus
+from tipmeter.llm.expressions import let, total, with_computed, without_lines, words
 from tipmeter.llm.staging import Stage, lasting, staging
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
+_LINE = ["host", "line"]
 
 
 @dataclass(frozen=True)
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line is boilerplate on a host if more than `max_line_documents` of the host's documents hold
-    it and they are more than `max_line_share` of them. However small their share, a line of at
-    least `min_template_words` words is boilerplate once more than `max_template_documents` hold
-    it. Such a line may also be the content of a group of near copies, so its first holder keeps
-    it. Shorter lines recur by chance on a large host, and go by their share alone.
+    A line is boilerplate on a host of any size if more than `max_line_documents` of its documents
+    hold it. Lines of up to `short_line_words` words recur by chance, and have a higher limit.
 
     A document is depleted if losing its boilerplate leaves fewer than `min_words` words, or less
     than `min_remaining_share` of them.
@@ -32,10 +31,14 @@ class QualityLimits:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_documents: int = 4
-    max_line_share: float = 0.01
+    short_line_words: int = 2
+    max_short_line_documents: int = 50
     min_remaining_share: float = 0.25
-    max_template_documents: int = 8
-    min_template_words: int = 3
+
+    def depletes(self, removed_words: Column) -> Column:
+        n_words = F.col("n_words")
+        needed = F.greatest(F.lit(self.min_words), self.min_remaining_share * n_words)
+        return n_words - removed_words < needed
 
 
 def apply_quality_rules(
@@ -46,124 +49,155 @@ def apply_quality_rules(
     Adds `MEASURES`, `base_failed` (too short or too repetitive as it came), `kept` (neither that
     nor depleted), `n_removed_lines`, `n_removed_words` and `clean_text`.
 
+    Near copies of an article make its own lines frequent, so one of them is spared. A line most of
+    whose holders would be depleted stays in the first of those. A document that would still be
+    depleted also keeps the lines that it is the very first to hold.
+
     Lines are compared in lower case, with white space collapsed and all numbers alike. Documents
     are distinct by their text, so copies and repeated rows do not turn their own lines into
-    boilerplate, and fare alike. Ids only decide a line's first holder: the text with the smallest,
-    nulls last. Rows with a null host form one host. Lines without a word always stay. A null or
-    empty text has no words and fails.
+    boilerplate, and fare alike. Ids only decide which text is first: that with the smallest, nulls
+    last, among those that pass the base rules. Rows with a null host form one host. Lines without
+    a word always stay. A null or empty text has no words and fails.
     """
     corpus = Corpus(documents, host=host)
     rows = corpus.rows.withColumn("host", F.xxhash64("host")).withColumn(
         "text_key", F.xxhash64("text_key", "host")
     )
     with staging(documents.sparkSession, "quality") as stage:
-        lines = stage(_hashed_lines(rows))
-        removals = lasting(_removals(lines, _boilerplate(lines, limits, stage)), "boilerplate")
+        measured = stage(_measured(rows, limits))
+        removals = _removals(stage(_boilerplate(measured, limits, stage)), limits, stage)
+        findings = lasting(
+            measured.drop("host", "lines")
+            .unionByName(removals, allowMissingColumns=True)
+            .groupBy(*ROW_KEY)
+            .agg(*(F.max(name).alias(name) for name in (*MEASURES, "base_failed", "removed"))),
+            "quality",
+        )
 
-    n_words, removed = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
-    base_failed = (n_words < limits.min_words) | (
-        100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    )
-    needed = F.greatest(F.lit(limits.min_words), limits.min_remaining_share * n_words)
+    removed_words = F.coalesce(total(F.col("removed.line_words")), F.lit(0))
     return corpus.result(
-        corpus.beside(removals, _measured(rows)),
+        corpus.beside(findings, rows),
         *MEASURES,
-        base_failed=base_failed,
-        kept=~base_failed & (n_words - removed >= needed),
-        n_removed_lines=F.coalesce(F.array_size("removed_lines"), F.lit(0)).cast("long"),
-        n_removed_words=removed,
-        clean_text=without_lines(F.col("text"), F.col("removed_lines")),
+        "base_failed",
+        kept=~F.col("base_failed") & ~limits.depletes(removed_words),
+        n_removed_lines=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
+        n_removed_words=removed_words,
+        clean_text=without_lines(F.col("text"), F.col("removed.number")),
     )
 
 
-def _hashed_lines(rows: DataFrame) -> DataFrame:
-    """One narrow row per line that has a word."""
-    lines = rows.select(
-        "doc_id", "text_key", "host", F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
-    normalised = F.regexp_replace(F.lower(F.concat_ws(" ", "words")), "[0-9]+", "0")
-    return (
-        with_computed(lines, words=words("line"))
-        .withColumns({"line": F.xxhash64(normalised), "n_words": F.size("words")})
-        .where("n_words > 0")
-        .drop("words")
-    )
-
-
-def _boilerplate(lines: DataFrame, limits: QualityLimits, stage: Stage) -> DataFrame:
-    """The (`host`, `line`) pairs that go, and the key of the text that is `spared`, if any.
+def _boilerplate(measured: DataFrame, limits: QualityLimits, stage: Stage) -> DataFrame:
+    """Every place of a line above its limit, with the number of `documents` that hold it.
 
     Counts are combined before each shuffle.
     """
-    hosts = stage(lines.groupBy("host").agg(F.count_distinct("text_key").alias("host_documents")))
-    documents = F.col("documents")
-    repeated = documents > limits.max_line_documents
-    widespread = repeated & (documents > limits.max_line_share * F.col("host_documents"))
-    template = (documents > limits.max_template_documents) & (
-        F.col("n_words") >= limits.min_template_words
-    )
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"]
+    lines = measured.select(*ROW_KEY, "host", "n_words", "base_failed", F.inline("lines"))
+    is_short = F.col("line_words") <= limits.short_line_words
+    limit = F.when(is_short, limits.max_short_line_documents).otherwise(limits.max_line_documents)
     frequent = stage(
-        lines.groupBy("host", "line", "n_words", "text_key")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("host", "line", "n_words")
-        .agg(F.count("*").alias("documents"), first.alias("first"))
-        .where(repeated | template)
-    )
-    return stage(
-        frequent.join(hosts, "host")
-        .where(widespread | template)
-        .select("host", "line", F.when(~widespread, F.col("first")).alias("spared"))
+        lines.groupBy(*_LINE, "line_words")
+        .agg(F.count_distinct("text_key").alias("documents"))
+        .where(F.col("documents") > limit)
+        .drop("line_words")
     )
+    return lines.join(frequent, _LINE)
 
 
-def _removals(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
-    removed = F.collect_set(F.struct("number", "n_words")).alias("removed")
-    return (
-        lines.join(boilerplate, ["host", "line"])
-        .where(~F.col("text_key").eqNullSafe(F.col("spared")))
-        .groupBy("doc_id", "text_key")
-        .agg(removed)
-        .select(
-            "doc_id",
-            "text_key",
-            F.col("removed.number").alias("removed_lines"),
-            total(F.col("removed.n_words")).alias("n_removed_words"),
+def _removals(boilerplate: DataFrame, limits: QualityLimits, stage: Stage) -> DataFrame:
+    """The lines that are `removed` from each document, once the first holders have been spared."""
+    place = ("number", "line_words")
+    lost_words = total(F.collect_set(F.struct(*place))["line_words"])
+    sound = boilerplate.where("NOT base_failed")
+    fates = stage(
+        sound.groupBy("text_key", "n_words").agg(limits.depletes(lost_words).alias("depleted"))
+    )
+    order = F.struct(F.isnull("doc_id"), *ROW_KEY)
+    is_content = 2 * F.count_if("depleted") > F.col("documents")
+    holders = stage(
+        sound.groupBy(*_LINE, "documents", "text_key")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .join(fates, "text_key")
+        .groupBy(*_LINE, "documents")
+        .agg(
+            F.min(order)["text_key"].alias("first"),
+            F.when(is_content, F.min(F.when(F.col("depleted"), order))["text_key"]).alias("owner"),
         )
     )
 
+    roles = (F.col("text_key").eqNullSafe(F.col(role)).alias(role) for role in ("owner", "first"))
+    foreign = F.filter("held", lambda line: ~line["owner"])
+    later = F.filter(foreign, lambda line: ~line["first"])
+    removed = F.when(limits.depletes(total(foreign["line_words"])), later).otherwise(foreign)
+    return (
+        boilerplate.join(holders, _LINE, "left")
+        .groupBy(*ROW_KEY, "n_words")
+        .agg(F.collect_set(F.struct(*place, *roles)).alias("held"))
+        .select(*ROW_KEY, removed.alias("removed"))
+    )
+
+
+def _measured(rows: DataFrame, limits: QualityLimits) -> DataFrame:
+    """One narrow row per document: its measures, and the hashes of the `lines` that have a word."""
 
-def _measured(rows: DataFrame) -> DataFrame:
-    worded_lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+    def hashed(line_words: Column, number: Column) -> Column:
+        normalised = F.regexp_replace(F.lower(F.concat_ws(" ", line_words)), "[0-9]+", "0")
+        return F.struct(
+            number.alias("number"),
+            F.xxhash64(normalised).alias("line"),
+            F.size(line_words).alias("line_words"),
+        )
+
+    rows = rows.select(*ROW_KEY, "host", "text")
+    for step in (
+        {"written": F.split("text", "\n")},
+        {"by_line": F.transform("written", lambda line: words(line))},
+        {
+            "words": F.flatten("by_line"),
+            "lines": F.filter(F.transform("by_line", hashed), lambda line: line["line_words"] > 0),
+        },
+        {"windows": _window_hashes(F.col("words"))},
+    ):
+        rows = with_computed(rows, **step)
+    worded_lines = F.transform("lines.number", lambda number: F.col("written")[number])
     measures = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit(_SYMBOLS)),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": let(_windows(F.col("words")), _words_in_repeated_windows),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct(worded_lines)),
+        "n_repeat_words": _words_in_repeated_windows(F.col("words"), F.col("windows")),
     }
-    return with_computed(
-        with_computed(rows, words=words("text"), lines=worded_lines),
-        **{name: measure.cast("long") for name, measure in measures.items()},
-    ).drop("words", "lines")
+    n_words = F.col("n_words")
+    base_failed = (n_words < limits.min_words) | (
+        100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
+    )
+    counts = (measure.cast("long").alias(name) for name, measure in measures.items())
+    return rows.select(*ROW_KEY, "host", "lines", *counts).withColumn("base_failed", base_failed)
 
 
-def _windows(text_words: Column) -> Column:
-    return F.transform(
-        indexes(F.size(text_words) - _WINDOW_WORDS + 1),
-        lambda start: F.concat_ws(" ", *(text_words[start + i] for i in range(_WINDOW_WORDS))),
-    )
+def _window_hashes(text_words: Column) -> Column:
+    """A hash of each window, made by joining overlapping runs of words that double in length."""
+    hashes, span = F.transform(text_words, lambda word: F.xxhash64(word)), 1
+    while span < _WINDOW_WORDS:
+        shift = min(span, _WINDOW_WORDS - span)
+        hashes, span = let(hashes, partial(_joined_with_later, shift)), span + shift
+    return hashes
 
 
-def _words_in_repeated_windows(windows: Column) -> Column:
-    """Sort the windows so that equal ones meet, then measure the union of those that do."""
+def _joined_with_later(shift: int, hashes: Column) -> Column:
+    count = F.greatest(F.size(hashes) - shift, F.lit(0))
+    earlier, later = F.slice(hashes, 1, count), F.slice(hashes, 1 + shift, count)
+    return F.zip_with(earlier, later, lambda one, other: F.xxhash64(one, other))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _words_in_repeated_windows(text_words: Column, hashes: Column) -> Column:
+    """The size of the repeated windows' union. Only those whose hash repeats are spelled out."""
+
+    def keyed(key: Column, start: Column) -> Column:
+        return F.struct(key.alias("key"), start.alias("start"))
+
+    def spelled(start: Column) -> Column:
+        window = (text_words[start + offset] for offset in range(_WINDOW_WORDS))
+        return keyed(F.concat_ws(" ", *window), start)
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, place: Column) -> Column:
@@ -171,9 +205,20 @@ def _words_in_repeated_windows(windows: Column) -> Column:
 
         return total(F.transform(starts, new_words))
 
-    entries = F.transform(
-        windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
-    )
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
-        let(let(F.sort_array(entries), repeated_starts), covered)
-    )
+    suspects = _starts_of_twins(F.transform(hashes, keyed))
+    repeated = F.sort_array(_starts_of_twins(F.transform(suspects, spelled)))
+    all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+    return F.when(all_differ, 0).otherwise(let(repeated, covered))
+
+
+def _starts_of_twins(windows: Column) -> Column:
+    """Sort windows so that equal keys meet, and give the `start` of those that do."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(window: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (window["key"] == before["key"]) | (window["key"] == after["key"])
+
+        return F.filter(ordered, has_twin)["start"]
+
+    return let(F.sort_array(windows), twins)
