@@ -102,3 +102,47 @@ def test_an_item_under_many_ids_is_found_from_any_part(spark):
     found = by_id(find_benchmark_leaks(documents, frame(spark, items, "item_id long, text string")))
     for doc_id in range(len(texts)):
         assert [leak.item_id for leak in found[doc_id].leaks] == list(range(50))
+
+
+def test_a_long_leak_is_found_and_a_template_is_not_whatever_the_item_count(spark):
+    rng, items, texts = random.Random(0), [], {-1000: FILLER}
+    for count in (1, 2, 20, 21, 200):
+        passage, template = prose(rng, 200), prose(rng, 15)
+        items += [f"{passage} {prose(rng, 12)}" for _ in range(count)]
+        items += [f"{template} {prose(rng, 25)}" for _ in range(count + 1)]
+        texts[count] = f"{prose(rng, 40)} {' '.join(passage.split()[50:140])} {prose(rng, 40)}"
+        texts[-count] = f"a form says {template} and no more"
+    benchmark = frame(spark, enumerate(items), "item_id long, text string")
+    found = by_id(find_benchmark_leaks(frame(spark, texts.items()), benchmark))
+    assert {i: len(row.leaks) for i, row in found.items()} == {i: max(i, 0) for i in texts}
+
+
+def test_every_copy_is_listed_and_the_report_names_the_first_of_equals(spark, tmp_path):
+    item = prose(random.Random(0), 30)
+    documents = frame(spark, enumerate([f"{item} three more words {item}", f"{item} " * 500]))
+    benchmark = frame(spark, [(9, item), (4, item.upper())], "item_id long, text string")
+    found = by_id(find_benchmark_leaks(documents, benchmark))
+    copies = [(item_id, 1.0, start, start + 30) for item_id in (4, 9) for start in (0, 33)]
+    assert list(map(tuple, found[0].leaks)) == copies
+    assert [leak.start_word for leak in found[1].leaks] == 2 * list(range(0, 15_000, 30))
+
+    for name, table in {"documents": documents, "benchmark": benchmark}.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert by_id(queries.benchmark_leaks(spark, str(tmp_path)))[0][1:] == (True, 1.0, 2, 4, 0, 30)
+
+
+def test_seeds_find_nearly_all_that_alignment_without_seeds_accepts(spark):
+    # The edited copies are made up for the test.
+    rng = random.Random(0)
+    items = [prose(rng, 40) for _ in range(240)]
+    texts = [
+        f"{prose(rng, 20)} {edited(rng, item, 4 + number % 20)} {prose(rng, 20)}"
+        for number, item in enumerate(items)
+    ]
+    scores = [textbook_score(item.split(), text.split()) for item, text in zip(items, texts)]
+    accepted = {(i, score / (40 * MATCH)) for i, score in enumerate(scores) if score >= 13 * MATCH}
+    benchmark = frame(spark, enumerate(items), "item_id long, text string")
+    rows = find_benchmark_leaks(frame(spark, enumerate(texts)), benchmark, block_bytes=20_000)
+    found = {(row.doc_id, row.leak_score) for row in rows.where("contaminated").collect()}
+    assert 150 < len(accepted) < len(texts)
+    assert found <= accepted and len(found) >= 0.97 * len(accepted)

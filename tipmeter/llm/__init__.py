@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-Each operator takes a table with `doc_id` and `text` and returns the same rows with its results as
+Most operators take a table with `doc_id` and `text` and return the same rows with their results as
 further columns. Unless an operator's docstring says more, odd input is treated alike everywhere:
 
 - A null text counts as an empty one. Texts are processed whole, however long.

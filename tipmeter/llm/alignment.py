@@ -3,14 +3,16 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
-from tipmeter.llm.batches import HashIndex, Words, counting_up, ngram_hashes
+from tipmeter.llm.batches import HashIndex, counting_up, ngram_hashes
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# A copy is sought up to this many times its item's length away from a seed.
+REACH = 2
+
 
 @dataclass(frozen=True)
 class AlignmentSettings:
@@ -24,16 +26,16 @@ class AlignmentSettings:
     A passage is a copy if its alignment is worth `min_share` of the item's words, or
     `enough_words` of a long item. It must be worth `min_words`, or all of a shorter item.
 
-    An n-gram is shared if more than `shared_above_items` differently worded items hold it. A match
-    on shared seeds alone may be a mere template, so `enough_words` does not apply to it.
+    An n-gram is shared if differently worded items hold it, two or a million alike. A match on
+    shared seeds alone may be a mere template, so there it takes `enough_shared_words`.
     """
 
     seed_words: int = 3
     max_seed_chance: float = 1e-7
-    shared_above_items: int = 20
     min_seeds: int = 4
     min_share: float = 0.5
     enough_words: int = 13
+    enough_shared_words: int = 25
     min_words: int = 6
 
 
@@ -58,63 +60,53 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best // unit, best % unit, best_end
 
 
+def choose_seeds(
+    surprisals: np.ndarray, shared: np.ndarray, settings: AlignmentSettings
+) -> np.ndarray:
+    """Which of an item's n-grams are seeds, given which are `shared`.
+
+    `surprisals` holds minus the log of each word's share of the corpus.
+    """
+    rarities = sum(surprisals[at : at + len(shared)] for at in range(settings.seed_words))
+    chosen = np.zeros(len(shared), bool)
+    for part in (slice(None), ~shared):
+        rarest = np.sort(rarities[part])[-settings.min_seeds :]
+        chosen[part] |= rarities[part] >= rarest.min(initial=-math.log(settings.max_seed_chance))
+    return chosen
+
+
 class SeedIndex:
-    """The seeds of a bounded block of test items."""
+    """A bounded block of test items: the hashes of each one's words and seeds, and shared seeds."""
 
     def __init__(
-        self, items: Words, surprisals: np.ndarray, shared: np.ndarray, settings: AlignmentSettings
+        self,
+        words: list[np.ndarray],
+        seeds: list[np.ndarray],
+        shared: np.ndarray,
+        settings: AlignmentSettings,
     ):
-        """`surprisals` holds minus the log of each item word's share of the corpus, and `shared`
-        the hashes of the block's n-grams that are shared in the whole benchmark.
-        """
-        self._words, self._item_bounds, self._settings = items.hashes, items.bounds, settings
-        self._lengths = np.diff(items.bounds)
-        size, places = settings.seed_words, [np.empty(0, np.int64)]
-        ngrams = ngram_hashes(items.hashes, size)
-        own = ~np.isin(ngrams, shared)
-        rarities = sum(surprisals[offset : offset + len(ngrams)] for offset in range(size))
-        for start, end in pairwise(items.bounds.tolist()):
-            whole = np.arange(start, end + 1 - size)
-            for part in (whole, whole[own[whole]]):
-                rarest = np.sort(rarities[part])[-settings.min_seeds :]
-                limit = rarest.min(initial=-math.log(settings.max_seed_chance))
-                places.append(part[rarities[part] >= limit])
-        seeds = np.unique(np.concatenate(places))
-        hashes = ngrams[seeds]
-        order = np.argsort(hashes)
-        self._index, self._seed_items = HashIndex(hashes), items.owners()[seeds[order]]
-        self._bounds = np.append(np.searchsorted(hashes[order], self._index.hashes), len(seeds))
+        self._settings, self._words = settings, np.concatenate(words)
+        self._lengths = np.array([len(each) for each in words])
+        self._item_bounds = np.append(0, np.cumsum(self._lengths))
+        hashes = np.concatenate(seeds)
+        order, self._index = np.argsort(hashes), HashIndex(hashes)
+        self._seeds = [np.searchsorted(self._index.hashes, each) for each in seeds]
+        self._seed_items = np.arange(len(seeds)).repeat([len(each) for each in seeds])[order]
+        self._bounds = np.append(np.searchsorted(hashes[order], self._index.hashes), len(hashes))
         self._shared = np.isin(self._index.hashes, shared)
-        self._seed_at = np.full(len(items.hashes), -1, np.int32)
-        self._seed_at[seeds] = np.searchsorted(self._index.hashes, hashes)
-
-    def copies(self, texts: Words) -> Iterator[tuple[int, int, float, int, int]]:
-        """The text, item, score from 0 to 1, and range of words of every copy."""
-        for text, places, seeds in self._seeded_stretches(texts):
-            words = texts.hashes[texts.bounds[text] : texts.bounds[text + 1]]
-            for item in self._candidates(words, places, seeds).tolist():
-                for copy in self._aligned(item, words, places, seeds):
-                    yield text, item, *copy
-
-    def _seeded_stretches(self, texts: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Join the texts' n-grams to the seeds, and cut the hits where no item spans the gap."""
-        size = self._settings.seed_words
-        places, seeds = self._index.find(ngram_hashes(texts.hashes, size))
-        owners = np.searchsorted(texts.bounds, places, side="right") - 1
-        inside = places + size <= texts.bounds[owners + 1]
-        places, seeds, owners = places[inside], seeds[inside], owners[inside]
-        breaks = (np.diff(owners) != 0) | (np.diff(places) > 2 * self._lengths.max(initial=0))
-        firsts = np.flatnonzero(np.append(True, breaks)[: len(places)]).tolist()
-        for first, end in pairwise([*firsts, len(places)]):
-            text = int(owners[first])
-            yield text, places[first:end] - texts.bounds[text], seeds[first:end]
-
-    def _candidates(self, text: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+
+    def copies(self, passage: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
+        """The item, score from 0 to 1, and range of words of every copy in a passage."""
+        places, seeds = self._index.find(ngram_hashes(passage, self._settings.seed_words))
+        for item in self._candidates(passage, seeds).tolist() if len(seeds) else ():
+            own = np.isin(seeds, self._seeds[item])
+            for copy in self._aligned(item, passage, places[own], self._shared[seeds[own]]):
+                yield item, *copy
+
+    def _candidates(self, passage: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """The items that hold one of the seeds, less those that cannot score enough."""
         items = self._holders(seeds)
         shared_alone = ~np.isin(items, self._holders(seeds[~self._shared[seeds]]))
-        reach = 2 * self._lengths[items].max()
-        passage = text[max(0, places[0] - reach) : places[-1] + reach]
         return items[self._ceilings(items, passage) >= self._needed(items, shared_alone)]
 
     def _holders(self, seeds: np.ndarray) -> np.ndarray:
@@ -134,25 +126,43 @@ class SeedIndex:
         runs = so_far - np.minimum.accumulate(so_far)
         return np.maximum.reduceat(runs, firsts + np.arange(len(items)))
 
-    def _needed(self, items: np.ndarray | int, shared_alone: np.ndarray) -> np.ndarray:
+    def _needed(self, items: np.ndarray | int, shared_alone: np.ndarray | bool) -> np.ndarray:
         """The least score of a copy of each item."""
         settings, lengths = self._settings, self._lengths[items]
-        enough = np.where(shared_alone, lengths, settings.enough_words)
+        enough = np.where(shared_alone, settings.enough_shared_words, settings.enough_words)
         worth = np.minimum(settings.min_share * lengths, enough)
         return MATCH * np.minimum(lengths, np.maximum(worth, settings.min_words))
 
     def _aligned(
-        self, item: int, text: np.ndarray, places: np.ndarray, seeds: np.ndarray
+        self, item: int, passage: np.ndarray, hits: np.ndarray, shared: np.ndarray
     ) -> Iterator[tuple[float, int, int]]:
-        """Chain an item's hits that lie close, and align it with the text around each chain."""
-        span = slice(*self._item_bounds[item : item + 2])
-        words, hit = self._words[span], np.isin(seeds, self._seed_at[span])
-        places, shared, reach = places[hit], self._shared[seeds[hit]], 2 * len(words)
-        cuts = np.flatnonzero(np.diff(places) > reach) + 1
-        for chain, is_shared in zip(np.split(places, cuts), np.split(shared, cuts), strict=True):
-            start = max(0, int(chain[0]) - reach)
-            score, begin, end = smith_waterman(words, text[start : chain[-1] + reach])
-            matched = (chain >= start + begin) & (chain + self._settings.seed_words <= start + end)
-            shared_alone = (is_shared[matched] if matched.any() else is_shared).all()
-            if score >= self._needed(item, shared_alone):
-                yield score / (MATCH * len(words)), start + begin, start + end
+        """Align the item around its first hit, and then with what remains on both sides."""
+        words = self._words[slice(*self._item_bounds[item : item + 2])]
+        reach, tail = REACH * len(words), self._settings.seed_words - 1
+        waiting = [(0, len(passage))]
+        while waiting:
+            low, high = waiting.pop()
+            first, last = np.searchsorted(hits, (low, high - tail))
+            if first >= last:
+                continue
+            hit = int(hits[first])
+            start, stop = max(low, hit - reach), hit + 2 * reach
+            score, begin, end = _uncut_alignment(words, passage[start:high], stop - start)
+            begin, end = start + begin, start + end
+            if score < self._needed(item, False):
+                waiting.append((hit + reach, high))
+                continue
+            waiting += [(low, begin), (end, high)]
+            matched = shared[slice(*np.searchsorted(hits, (begin, end - tail)))]
+            if score >= self._needed(item, (matched if len(matched) else shared[first:last]).all()):
+                yield score / (MATCH * len(words)), begin, end
+
+
+def _uncut_alignment(item: np.ndarray, passage: np.ndarray, length: int) -> tuple[int, int, int]:
+    """The best alignment in the first `length` words, or in more while that improves it."""
+    score, begin, end = smith_waterman(item, passage[:length])
+    while length < min(len(passage), end + REACH * len(item)):
+        length = end + REACH * len(item)
+        if (longer := smith_waterman(item, passage[:length]))[0] > score:
+            score, begin, end = longer
+    return score, begin, end

@@ -1,12 +1,14 @@
 """Benchmark decontamination: finding the documents that hold a test item, verbatim or edited.
 
-The test items are taken in blocks of bounded size. A block's seeds are broadcast and joined to
-the n-grams of all documents where these are read, so only confirmed copies are shuffled.
+The documents are read twice, however large the benchmark: to count the items' words, and to cut
+out the passages around possible seeds. Only these passages are shuffled. Their n-grams are joined
+to the seeds, and each passage is aligned with the blocks of items that it shares a seed with.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,31 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tipmeter.llm.alignment import AlignmentSettings, SeedIndex
-from tipmeter.llm.batches import (
-    HashIndex,
-    Words,
-    counting_up,
-    mix,
-    ngram_hashes,
-    plain_words,
-    small_batches,
-)
+from tipmeter.llm.alignment import REACH, AlignmentSettings, SeedIndex, choose_seeds
+from tipmeter.llm.batches import large_batches, ngram_hashes, plain_words, small_batches
 from tipmeter.llm.corpus import ROW_KEY, Aside, Corpus
+from tipmeter.llm.hash_filter import HashFilter
 from tipmeter.llm.shared import Shared
 from tipmeter.llm.staging import Stage, lasting, staging
 
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 2 * 1024 * 1024
+
+_WORD_BYTES = 8
+
+# Word counts are combined over this much text before they leave a task.
+_COUNTED_BYTES = 8 * 1024 * 1024
 
+_HASHES = pa.list_(pa.int64())
+_ROW = dict.fromkeys(ROW_KEY, pa.int64())
+_WORDED_ITEMS = pa.schema({"item_ids": _HASHES, "words": _HASHES, "ngrams": _HASHES})
+_SEEDED_ITEMS = pa.schema(dict.fromkeys(("item_ids", "words", "seeds", "shared_seeds"), _HASHES))
+_PASSAGES = pa.schema(_ROW | {"start": pa.int64(), "words": _HASHES, "seeds": _HASHES})
 _COPIES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "text_key": pa.int64(),
-        "item_ids": pa.list_(pa.int64()),
-        "score": pa.float64(),
-        "start_word": pa.int64(),
-        "end_word": pa.int64(),
-    }
+    _ROW
+    | {"item_ids": _HASHES, "score": pa.float64(), "start_word": pa.int64(), "end_word": pa.int64()}
 )
 
 
@@ -56,27 +55,17 @@ def find_benchmark_leaks(
     item once. Null texts, and items shorter than a seed, match nothing. Null ids on either side
     are treated like any other.
 
-    Each block of about `block_bytes` of items reads the documents twice: to count words, and to
-    search. The result does not depend on the blocks, and equal texts are aligned once.
+    One task aligns about `block_bytes` of items with as many of passages. The result does not
+    depend on the blocks, and equally worded items are aligned once.
     """
-    corpus, given = Corpus(documents), Aside(benchmark)
+    corpus = Corpus(documents)
     texts = corpus.rows.select(*ROW_KEY, "text")
     with staging(documents.sparkSession, "decontamination") as stage:
-        item_id, text = given.given("item_id").cast("long"), given.given("text").cast("string")
-        items = given.rows.select(item_id.alias("item_id"), text.alias("text"))
-        item_ids = F.collect_set(F.struct("item_id"))["item_id"].alias("item_ids")
-        items = stage(items.where("text IS NOT NULL").groupBy("text").agg(item_ids))
-        size = F.sum(F.octet_length("text") + 8 * F.size("item_ids"))
-        blocks = math.ceil((items.agg(size).first()[0] or 1) / block_bytes)
-        items = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)))
-        ngrams = stage(_shared_ngrams(items, settings))
-        copies = [
-            _search(texts, items.where(block), ngrams.where(block), settings, stage)
-            for block in (F.col("block") == number for number in range(blocks))
-        ]
+        items = stage(_seeded(stage(_wordings(benchmark, settings)), texts, settings, stage))
+        passages = _passages(texts, items, settings, stage)
         leak = F.struct("item_id", "score", "start_word", "end_word")
         leaks = lasting(
-            reduce(DataFrame.union, copies)
+            _copies(passages, items, settings, block_bytes, stage)
             .withColumn("item_id", F.explode("item_ids"))
             .groupBy(*ROW_KEY)
             .agg(F.sort_array(F.collect_set(leak)).alias("leaks")),
@@ -90,82 +79,182 @@ def find_benchmark_leaks(
     )
 
 
-def _shared_ngrams(items: DataFrame, settings: AlignmentSettings) -> DataFrame:
-    """Every `ngram` that is shared among all the items, once for each `block` that holds it."""
-    ngrams = partial(_item_ngrams, settings.seed_words)
+def _wordings(benchmark: DataFrame, settings: AlignmentSettings) -> DataFrame:
+    """Each distinct sequence of `words`, with its `ngrams` and the ids of its items."""
+
+    def worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            split = plain_words(batch["text"])
+            words = np.split(split.hashes, split.bounds[1:-1])
+            ngrams = [ngram_hashes(each, settings.seed_words) for each in words]
+            yield pa.record_batch([batch["item_ids"], _lists(words), _lists(ngrams)], _WORDED_ITEMS)
+
+    given = Aside(benchmark)
+    item_id, text = given.given("item_id").cast("long"), given.given("text").cast("string")
     return (
-        items.select("text", "block")
-        .mapInArrow(ngrams, "ngram long, wording long, block long")
-        .groupBy("ngram")
-        .agg(F.count_distinct("wording").alias("items"), F.collect_set("block").alias("blocks"))
-        .where(F.col("items") > settings.shared_above_items)
-        .select("ngram", F.explode("blocks").alias("block"))
+        given.rows.select(F.array(item_id).alias("item_ids"), text.alias("text"))
+        .where("text IS NOT NULL")
+        .mapInArrow(worded, from_arrow_schema(_WORDED_ITEMS))
+        .where("size(ngrams) > 0")
+        .groupBy("words", "ngrams")
+        .agg(F.flatten(F.collect_set("item_ids")).alias("item_ids"))
+        .withColumn("wording", F.xxhash64("words"))
     )
 
 
-def _item_ngrams(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The items' n-grams. Items that differ only in case and punctuation have one `wording`."""
-    for batch in small_batches(batches):
-        words = plain_words(batch["text"])
-        owners, positions = words.owners(), counting_up(np.diff(words.bounds))
-        wordings = np.zeros(len(batch), np.uint64)
-        np.add.at(wordings, owners, mix(words.hashes + positions.astype(np.uint64)))
-        starts = np.flatnonzero(positions >= size - 1) - (size - 1)
-        yield pa.record_batch(
-            {
-                "ngram": ngram_hashes(words.hashes, size)[starts].view(np.int64),
-                "wording": wordings[owners[starts]].view(np.int64),
-                "block": batch["block"].take(owners[starts]),
-            }
-        )
+def _seeded(
+    items: DataFrame, texts: DataFrame, settings: AlignmentSettings, stage: Stage
+) -> DataFrame:
+    """The items with their `seeds`, and those among them that other items share."""
+    counts = _word_counts(texts, items, stage)
+    all_words = (counts.agg(F.sum("count")).first()[0] or 0) + 1
+    places = items.select(
+        "wording", F.posexplode(F.arrays_zip(F.col("words").alias("word"), "ngrams"))
+    ).select("wording", "pos", "col.word", F.col("col.ngrams").alias("ngram"))
+    shared = stage(
+        places.groupBy("ngram").agg((F.min("wording") < F.max("wording")).alias("shared"))
+    )
+    surprisal = -F.log((F.coalesce("count", F.lit(0)) + 1) / all_words)
+    fact = F.struct("pos", surprisal.alias("surprisal"), "shared")
+    facts = (
+        places.join(counts, "word", "left")
+        .join(shared, "ngram", "left")
+        .groupBy("wording")
+        .agg(F.sort_array(F.collect_list(fact)).alias("facts"))
+        .select("wording", "facts.surprisal", F.array_compact("facts.shared").alias("shared"))
+    )
 
+    def with_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seeds, shared_seeds = [], []
+            known = (_arrays(batch[name]) for name in ("surprisal", "shared"))
+            for ngrams, surprisals, is_shared in zip(_hashes(batch["ngrams"]), *known, strict=True):
+                chosen = choose_seeds(surprisals, is_shared, settings)
+                seeds.append(ngrams[chosen])
+                shared_seeds.append(ngrams[chosen & is_shared])
+            columns = [batch["item_ids"], batch["words"], _lists(seeds), _lists(shared_seeds)]
+            yield pa.record_batch(columns, _SEEDED_ITEMS)
 
-def _search(
-    texts: DataFrame, block: DataFrame, ngrams: DataFrame, settings: AlignmentSettings, stage: Stage
-) -> DataFrame:
-    items, shared_ngrams = block.toArrow(), ngrams.toArrow()["ngram"].to_numpy().view(np.uint64)
-    words = plain_words(items["text"].combine_chunks())
-    index = SeedIndex(words, _surprisals(texts, words), shared_ngrams, settings)
-    shared = Shared(texts.sparkSession, (index, items["item_ids"].to_pylist()))
-    copies = stage(texts.mapInArrow(partial(_copies, shared), from_arrow_schema(_COPIES)))
-    shared.destroy()
-    return copies
-
-
-def _surprisals(texts: DataFrame, items: Words) -> np.ndarray:
-    """Minus the log of each item word's share of all words in the corpus."""
-    vocabulary = HashIndex(items.hashes)
-    shared = Shared(texts.sparkSession, vocabulary)
-    counted = (
+    return items.join(facts, "wording").mapInArrow(with_seeds, from_arrow_schema(_SEEDED_ITEMS))
+
+
+def _word_counts(texts: DataFrame, items: DataFrame, stage: Stage) -> DataFrame:
+    """The corpus's `count` of every `word` that the items may hold. Null stands for the others."""
+    wanted = Shared(texts.sparkSession, HashFilter(items.select(F.explode("words").alias("hash"))))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item_words = wanted.load()
+        for batch in large_batches(batches, _COUNTED_BYTES):
+            parts = [plain_words(part["text"]).hashes for part in small_batches([batch])]
+            distinct, times = np.unique(np.concatenate(parts), return_counts=True)
+            known = item_words.passes(distinct)
+            words = pa.array([*distinct[known].view(np.int64).tolist(), None], pa.int64())
+            others = times.sum() - times[known].sum()
+            yield pa.record_batch({"word": words, "count": np.append(times[known], others)})
+
+    counts = stage(
         texts.select("text")
-        .mapInArrow(partial(_count_words, shared), "place long, count long")
-        .groupBy("place")
+        .mapInArrow(counted, "word long, count long")
+        .groupBy("word")
         .agg(F.sum("count").alias("count"))
-        .toArrow()
     )
-    shared.destroy()
-    counts = np.ones(len(vocabulary.hashes) + 1)
-    counts[counted["place"].to_numpy()] += counted["count"].to_numpy()
-    all_words = counted["count"].to_numpy().sum() + 1
-    return -np.log(counts / all_words)[vocabulary.find(items.hashes)[1]]
+    wanted.destroy()
+    return counts
 
 
-def _count_words(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's count of each word in the vocabulary. One further place counts all other words."""
-    vocabulary = shared.load()
-    counts = np.zeros(len(vocabulary.hashes) + 1, np.int64)
-    for batch in small_batches(batches):
-        distinct, times = np.unique(plain_words(batch["text"]).hashes, return_counts=True)
-        known, places = vocabulary.find(distinct)
-        counts[places] += times[known]
-        counts[-1] += times.sum() - times[known].sum()
-    yield pa.record_batch({"place": np.flatnonzero(counts), "count": counts[counts > 0]})
+def _passages(
+    texts: DataFrame, items: DataFrame, settings: AlignmentSettings, stage: Stage
+) -> DataFrame:
+    """The words within reach of the n-grams that may be `seeds`, with their `start` in the text."""
+    reach = REACH * (items.agg(F.max(F.size("words"))).first()[0] or 0)
+    wanted = Shared(texts.sparkSession, HashFilter(items.select(F.explode("seeds").alias("hash"))))
+    cut_out = partial(_cut_out, wanted, settings.seed_words, reach)
+    passages = stage(texts.mapInArrow(cut_out, from_arrow_schema(_PASSAGES)))
+    wanted.destroy()
+    return passages
 
 
-def _copies(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index, item_ids = shared.load()
+def _cut_out(
+    wanted: Shared, seed_words: int, reach: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    seeds = wanted.load()
     for batch in small_batches(batches):
-        if copies := list(index.copies(plain_words(batch["text"]))):
-            rows, items, *alignments = map(list, zip(*copies, strict=True))
-            keys = [batch[name].take(rows) for name in ROW_KEY]
-            yield pa.record_batch([*keys, [item_ids[item] for item in items], *alignments], _COPIES)
+        words = plain_words(batch["text"])
+        ngrams = ngram_hashes(words.hashes, seed_words)
+        hits = seeds.passes(ngrams)
+        owners = np.searchsorted(words.bounds, hits, side="right") - 1
+        inside = hits + seed_words <= words.bounds[owners + 1]
+        hits, owners = hits[inside], owners[inside]
+        if not len(hits):
+            continue
+        breaks = np.flatnonzero((np.diff(owners) != 0) | (np.diff(hits) > 2 * reach)) + 1
+        edges = np.concatenate([[0], breaks, [len(hits)]])
+        rows = owners[edges[:-1]]
+        starts = np.maximum(hits[edges[:-1]] - reach, words.bounds[rows])
+        ends = np.minimum(hits[edges[1:] - 1] + reach, words.bounds[rows + 1])
+        columns = [
+            *(batch[name].take(rows) for name in ROW_KEY),
+            starts - words.bounds[rows],
+            _lists([words.hashes[start:end] for start, end in zip(starts, ends, strict=True)]),
+            _lists([np.unique(ngrams[hits[first:end]]) for first, end in pairwise(edges)]),
+        ]
+        yield pa.record_batch(columns, _PASSAGES)
+
+
+def _copies(
+    passages: DataFrame,
+    items: DataFrame,
+    settings: AlignmentSettings,
+    block_bytes: int,
+    stage: Stage,
+) -> DataFrame:
+    """Align passages and items. A block that many passages meet is copied into as many lanes."""
+    size = F.size("words") * _WORD_BYTES
+    blocks = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / block_bytes)
+    items = items.withColumn("block", F.pmod(F.xxhash64("words"), F.lit(blocks)))
+    passages = passages.withColumn("passage", F.xxhash64(*ROW_KEY, "start"))
+    seeds = stage(items.select("block", F.explode("seeds").alias("seed")).distinct())
+    meetings = stage(
+        passages.select("passage", size.alias("bytes"), F.explode("seeds").alias("seed"))
+        .join(seeds, "seed")
+        .drop("seed")
+        .distinct()
+    )
+    needed = F.least(F.ceil(F.sum("bytes") / block_bytes), F.count("*"))
+    lanes = stage(meetings.groupBy("block").agg(needed.alias("lanes")))
+    dealt = (
+        passages.drop("seeds")
+        .join(meetings.join(lanes, "block").hint("shuffle_hash"), "passage")
+        .withColumn("lane", F.pmod("passage", "lanes"))
+    )
+    copied = stage(items.join(lanes, "block")).withColumn(
+        "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    )
+
+    def aligned(its_passages: pa.Table, block: pa.Table) -> pa.Table:
+        shared = np.concatenate(_hashes(block["shared_seeds"]))
+        index = SeedIndex(_hashes(block["words"]), _hashes(block["seeds"]), shared, settings)
+        item_ids, keys = block["item_ids"].to_pylist(), its_passages.select([*ROW_KEY, "start"])
+        copies = [
+            row
+            | {"item_ids": item_ids[item], "score": score}
+            | {"start_word": row["start"] + begin, "end_word": row["start"] + end}
+            for row, words in zip(keys.to_pylist(), _hashes(its_passages["words"]), strict=True)
+            for item, score, begin, end in index.copies(words)
+        ]
+        return pa.Table.from_pylist(copies, _COPIES)
+
+    lanes_met = dealt.groupBy("block", "lane").cogroup(copied.groupBy("block", "lane"))
+    return lanes_met.applyInArrow(aligned, from_arrow_schema(_COPIES))
+
+
+def _lists(hashes: list[np.ndarray]) -> pa.Array:
+    return pa.array([each.view(np.int64) for each in hashes], _HASHES)
+
+
+def _arrays(lists: pa.Array) -> list[np.ndarray]:
+    return [each.values.to_numpy(zero_copy_only=False) for each in lists]
+
+
+def _hashes(lists: pa.Array) -> list[np.ndarray]:
+    return [each.view(np.uint64) for each in _arrays(lists)]

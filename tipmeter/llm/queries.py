@@ -66,7 +66,10 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a test item, and its best-aligned copy."""
+    """Whether each document holds a test item, and its best-aligned copy.
+
+    Of equally good copies, that of the smallest `item_id` counts, and then the earliest.
+    """
     found = find_benchmark_leaks(
         table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
     )
