@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.texts import by_id, edited, frame, prose
-from tipmeter.llm import queries, statements
+from tipmeter.llm import near_dedup, queries, statements
 from tipmeter.llm.components import connected_components
 from tipmeter.llm.minhash import MinHasher, MinHashSettings, shingle_sets
 from tipmeter.llm.near_dedup import find_near_duplicates
@@ -49,6 +49,26 @@ def test_groups_of_any_size_match_brute_force(spark, block_shingles):
     assert {i: row.component_id for i, row in found.items()} == brute_force_components(numbered)
 
 
+@pytest.mark.parametrize("own_words", [40, 25])
+def test_twice_the_template_pages_shuffle_about_twice_the_texts(spark, monkeypatch, own_words):
+    rng, links, shuffled = random.Random(0), near_dedup._links, {}
+    template = prose(rng, 140)
+
+    def counting(tiles, hasher):
+        shuffled[pairs].append(tiles.count())
+        return links(tiles, hasher)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    for pairs in (150, 300):
+        pages = [f"{template} {prose(rng, own_words - 1)}" for _ in range(pairs)]
+        texts = dict(enumerate(f"{page} {last}" for page in pages for last in ("one", "other")))
+        shuffled[pairs], settings = [], MinHashSettings(block_shingles=10_000)
+        found = by_id(find_near_duplicates(frame(spark, texts.items()), settings))
+        assert {i: row.component_id for i, row in found.items()} == brute_force_components(texts)
+        assert shuffled[pairs][1] <= 2 * len(texts)
+    assert sum(shuffled[300]) < 2.4 * sum(shuffled[150])
+
+
 def test_the_threshold_is_exact():
     words = [f"w{number}" for number in range(104)]
     hasher = MinHasher(MinHashSettings())

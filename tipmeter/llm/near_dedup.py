@@ -6,8 +6,10 @@ candidate pair lies in some canopy, and a text travels once per canopy instead o
 
 Canopies are cut into blocks of bounded size. A task compares two blocks and returns a spanning
 forest, never the pairs. Most canopies are one block. In a large one, every block first meets block
-0, a random sample, which connects the bulk of a group of copies at linear cost. Only members that
-are still apart, and that share enough shingles to have a link at all, then meet all the blocks.
+0, a random sample, which connects the bulk of a group of copies at linear cost.
+
+The members of large canopies that are still apart are then grouped anew by their rarest shingles,
+which loses no link. Pages that merely share a template part there, and are never compared.
 """
 
 from collections.abc import Iterator
@@ -16,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipmeter.llm.batches import small_batches
@@ -29,6 +31,7 @@ from tipmeter.llm.staging import Stage, lasting, staging
 _MIN_WEIGHT = 500
 
 _SKETCH = "doc_id long, text_key long, n_shingles long, set_key binary, buckets array<long>"
+_SHINGLES = "doc_id long, text_key long, n_shingles long, label long, shingles array<long>"
 
 
 def find_near_duplicates(
@@ -53,10 +56,12 @@ def find_near_duplicates(
             .join(canopies.hint("shuffle_hash"), list(ROW_KEY), "left_semi")
             .distinct()
         )
-        members = canopies.join(texts, list(ROW_KEY))
-        stars = connected_components(copies.union(_links(_first_tiles(members), hasher)), stage)
-        if not canopies.where("blocks > 2").isEmpty():
-            tiles = _remaining_tiles(stage(members.where("blocks > 2")), stars, settings, stage)
+        tiles = _first_tiles(canopies.join(texts, list(ROW_KEY)))
+        stars = connected_components(copies.union(_links(tiles, hasher)), stage)
+        apart = _still_apart(canopies, stars, stage)
+        if not apart.isEmpty():
+            regrouped = _by_rarest_shingles(apart, texts, settings, stage)
+            tiles = _remaining_tiles(regrouped, texts, settings, stage)
             stars = connected_components(stars.union(_links(tiles, hasher)), stage)
         rows = sketches.groupBy(*ROW_KEY, "n_shingles").agg(F.count("*").alias("n_repeats"))
         findings = lasting(_labelled(rows, stars), "components")
@@ -120,12 +125,8 @@ def _canopies(originals: DataFrame, settings: MinHashSettings, stage: Stage) ->
         .distinct()
         .join(originals.select(*ROW_KEY, "n_shingles"), "doc_id")
     )
-    sizes = stage(
-        members.groupBy("leader").agg(
-            _blocks(_weight(settings), settings).alias("blocks"),
-            F.min("n_shingles").alias("smallest_set"),
-        )
-    )
+    blocks = _blocks(_weight(settings), settings).alias("blocks")
+    sizes = stage(members.groupBy("leader").agg(blocks))
     return stage(members.join(sizes, "leader"))
 
 
@@ -157,14 +158,75 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return members.select("leader", tile.alias("tile"), F.col("doc_id").alias("label"), "text")
 
 
+def _still_apart(canopies: DataFrame, stars: DataFrame, stage: Stage) -> DataFrame:
+    """The members, with their `label`, of the large canopies that are not yet one component."""
+    members = stage(_labelled(canopies.where("blocks > 2"), stars))
+    divided = members.groupBy("leader").agg(_is_divided().alias("divided")).where("divided")
+    return stage(
+        members.join(stage(divided), "leader", "left_semi").drop("leader", "blocks").distinct()
+    )
+
+
+def _is_divided() -> Column:
+    return F.min("label") < F.max("label")
+
+
+def _by_rarest_shingles(
+    members: DataFrame, texts: DataFrame, settings: MinHashSettings, stage: Stage
+) -> DataFrame:
+    """New canopies that hold every linked pair of members with different labels.
+
+    With all shingles in one order from rare to common, a pair shares no more than either set has
+    from their first common shingle on. That shingle must thus come early in both, and the earlier
+    the larger the other set is. After Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection" (WWW 2008).
+    """
+    percent, size = settings.min_percent, F.col("n_shingles")
+    shingles = stage(
+        texts.join(members, list(ROW_KEY)).mapInArrow(partial(_shingled, settings), _SHINGLES)
+    ).select(*members.columns, F.explode("shingles").alias("shingle"))
+    holders = stage(shingles.groupBy("shingle").count().where("count > 1"))
+    commonest_first = Window.partitionBy(*ROW_KEY).orderBy(F.desc("count"), "shingle")
+    largest_partner = F.floor((100 + percent) * F.col("remaining") / percent) - size
+    prefixes = stage(
+        shingles.join(holders, "shingle")
+        .withColumn("remaining", F.row_number().over(commonest_first))
+        .where(100 * F.col("remaining") >= percent * size)
+        .select(*members.columns, "shingle", largest_partner.alias("largest_partner"))
+    )
+    buckets = stage(
+        prefixes.groupBy("shingle")
+        .agg(
+            F.min("doc_id").alias("leader"),
+            F.min(size).alias("smallest_set"),
+            F.max("largest_partner").alias("largest_set"),
+            _is_divided().alias("divided"),
+        )
+        .where("divided AND smallest_set <= largest_set")
+    )
+    return stage(
+        prefixes.join(buckets, "shingle")
+        .where("smallest_set <= largest_partner AND n_shingles <= largest_set")
+        .select("leader", *members.columns)
+        .distinct()
+    )
+
+
+def _shingled(
+    settings: MinHashSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        sets = [each.view(np.int64) for each in shingle_sets(batch["text"], settings.shingle_words)]
+        yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
+
+
 def _remaining_tiles(
-    members: DataFrame, stars: DataFrame, settings: MinHashSettings, stage: Stage
+    members: DataFrame, texts: DataFrame, settings: MinHashSettings, stage: Stage
 ) -> DataFrame:
-    """Tiles that cover every pair which could still join two components of a large canopy.
+    """Tiles that cover every pair which could still join two components of a canopy.
 
     The blocks of the canopy's largest component come last, and do not meet one another.
     """
-    members = stage(_labelled(_linkable(members, settings), stars))
     layout = stage(
         members.groupBy("leader", "label")
         .agg(_weight(settings).alias("weight"))
@@ -185,41 +247,12 @@ def _remaining_tiles(
     tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
     return (
         members.join(layout, "leader")
+        .join(texts, list(ROW_KEY))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select("leader", tile.alias("tile"), "label", "text")
     )
 
 
-def _linkable(members: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Leave out the members that provably have no link in their canopy.
-
-    A member's intersection with any other lacks the shingles that it alone holds, and their union
-    is at least those plus the canopy's smallest set.
-    """
-
-    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            sets = shingle_sets(batch["text"], settings.shingle_words)
-            rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-            shingles = pa.array(np.concatenate(sets).view(np.int64))
-            yield batch.drop_columns("text").take(rows).append_column("shingle", shingles)
-
-    private = (
-        members.select("leader", *ROW_KEY, "text")
-        .mapInArrow(exploded, "leader long, doc_id long, text_key long, shingle long")
-        .groupBy("leader", "shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ROW_KEY))
-        .where("holders = 1")
-        .groupBy("leader", *ROW_KEY)
-        .agg(F.count("*").alias("n_private"))
-    )
-    size, n_private = F.col("n_shingles"), F.coalesce("n_private", F.lit(0))
-    least_union = F.greatest(size, n_private + F.col("smallest_set"))
-    return members.join(private, ["leader", *ROW_KEY], "left").where(
-        100 * (size - n_private) >= settings.min_percent * least_union
-    )
-
-
 def _links(tiles: DataFrame, hasher: MinHasher) -> DataFrame:
     def spanning_forest(tile: pa.Table) -> pa.Table:
         labels = tile["label"].to_numpy()
