@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,7 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import by_id, frame
 from tipmeter.llm import queries
-from tipmeter.llm.hypergeometric import communication_matrix, hypergeometric
+from tipmeter.llm.hypergeometric import (
+    communication_matrix,
+    hypergeometric,
+    multivariate_hypergeometric,
+)
 from tipmeter.llm.sharding import shuffle_into_shards, write_shards
 
 
@@ -53,6 +58,50 @@ def test_the_matrix_keeps_margins_of_billions(spark):
     assert 0 < abs(cells[2, 0] - sizes[2] / 3) < 250_000
 
 
+def test_kinds_in_different_groups_are_drawn_from_one_urn(spark, monkeypatch):
+    monkeypatch.setattr("tipmeter.llm.hypergeometric._KINDS_PER_GROUP", 2)
+    sizes = [2, 1, 3, 0, 2]
+    drawn = multivariate_hypergeometric(F.lit(sizes).cast("array<long>"), F.lit(4), F.col("id"))
+    counts = Counter(tuple(row[0]) for row in spark.range(14_000).select(drawn).collect())
+    urn = [kind for kind, size in enumerate(sizes) for _ in range(size)]
+    ways = Counter(tuple(map(taken.count, range(5))) for taken in combinations(urn, 4))
+    assert counts.keys() == ways.keys()
+    for outcome, count in counts.items():
+        expected = 14_000 * ways[outcome] / ways.total()
+        assert abs(count - expected) <= 4 * math.sqrt(expected)
+
+
+def test_a_wide_matrix_is_drawn_in_many_tasks_as_a_plain_shuffle_would_fill_it(spark):
+    side, rows = 256, 256 * 512
+    sources = frame(spark, ((source, 512) for source in range(side)), "source int, count long")
+    matrix = communication_matrix(sources, rows, side, 0).withColumn("task", F.spark_partition_id())
+    cells = matrix.toPandas()
+    assert cells.task.nunique() >= 4 and cells.task.value_counts().nunique() == 1
+    for margin in ("source", "target"):
+        assert set(cells.groupby(margin)["count"].sum()) == {512}
+    places = np.arange(rows) // 512
+    shuffled = np.bincount(places * side + np.random.default_rng(0).permutation(places))
+    for count in range(7):
+        assert abs((cells["count"] == count).mean() - (shuffled == count).mean()) < 0.01
+
+
+def test_whole_arrangements_mix_like_a_plain_shuffle_also_in_blocks_set_by_bytes(spark):
+    documents = spark.range(6000).toDF("doc_id").withColumn("text", F.lit("x" * 100))
+    sharded = shuffle_into_shards(documents, 2, block_bytes=50_000)
+    placed = sharded.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.task.nunique() == 12
+
+    def traits(order: np.ndarray) -> list[float]:
+        tenths = np.bincount(np.arange(6000) // 600 * 10 + order // 600)
+        rises = [(order[step:] > order[:-step]).sum() for step in (1, 6)]
+        return [tenths.var(), np.abs(np.diff(order)).mean(), *rises]
+
+    rng = np.random.default_rng(0)
+    plain = np.array([traits(rng.permutation(6000)) for _ in range(300)])
+    found = traits(placed.sort_values(["shard", "slot"]).doc_id.to_numpy())
+    assert (np.abs(found - plain.mean(axis=0)) < 4 * plain.std(axis=0)).all()
+
+
 def test_the_manifest_survives_a_round_trip_through_files(spark, sample_dir, tmp_path):
     write_shards(queries.shard_manifest(spark, sample_dir), str(tmp_path / "shards"))
     stored = by_id(spark.read.parquet(str(tmp_path / "shards")))

@@ -9,6 +9,12 @@ from tipmeter.llm.expressions import let, total, uniform, with_computed
 _DEVIATIONS = 10
 _MARGIN = 25
 
+_KINDS_PER_GROUP = 256
+
+# Below this many draws, a task would take longer to start than to run.
+_DRAWS_PER_TASK = 4096
+_MAX_TASKS_PER_CORE = 4
+
 
 def hypergeometric(marked: Column, population: Column, draws: Column, key: Column) -> Column:
     """How many of the `marked` items are among `draws` taken without replacement.
@@ -38,8 +44,24 @@ def hypergeometric(marked: Column, population: Column, draws: Column, key: Colum
 
 
 def multivariate_hypergeometric(counts: Column, draws: Column, key: Column) -> Column:
-    """How many items of each kind are among `draws` taken from an urn with these `counts`."""
+    """How many items of each kind are among `draws` taken from an urn with these `counts`.
+
+    The draws are divided among groups of kinds first and then within each group, so the list that
+    grows by one kind at a time stays short.
+    """
+
+    def within(groups: Column) -> Column:
+        def group_drawn(share: Column, number: Column) -> Column:
+            return _kind_by_kind(groups[number], share, F.xxhash64(key, F.lit("group"), number))
+
+        shares = _kind_by_kind(F.transform(groups, lambda group: total(group)), draws, key)
+        return F.flatten(F.transform(shares, group_drawn))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(counts), F.lit(1)), F.lit(_KINDS_PER_GROUP))
+    return let(F.transform(firsts, lambda first: F.slice(counts, first, _KINDS_PER_GROUP)), within)
+
 
+def _kind_by_kind(counts: Column, draws: Column, key: Column) -> Column:
     def urn(population: Column, left: Column, taken: Column) -> Column:
         return F.struct(population.alias("population"), left.alias("draws"), taken.alias("taken"))
 
@@ -63,7 +85,8 @@ def communication_matrix(sources: DataFrame, rows: int, targets: int, seed: int)
     """Draw how many rows each `source` sends to each `target`, as a uniform shuffle would.
 
     `sources` is a bounded table of each `source`'s `count`. The targets are halved again and
-    again, and each half draws its rows from those of the whole, in a task of its own. After
+    again, and each half draws its rows from those of the whole. Each halving has twice the tasks
+    of the one before, until the cluster is full; their number does not affect the matrix. After
     Gustedt, "Randomized Permutations in a Coarse Grained Parallel Environment" (SPAA 2003).
     """
     listed = F.sort_array(F.collect_list(F.struct("source", "count"))).alias("listed")
@@ -84,8 +107,14 @@ def communication_matrix(sources: DataFrame, rows: int, targets: int, seed: int)
     halves = F.array(
         half(low, middle, drawn), half(middle, high, F.zip_with(counts, drawn, lambda a, b: a - b))
     )
-    for _ in range((targets - 1).bit_length()):
-        ranges = with_computed(ranges.repartition("low"), drawn=draw)
+    most_tasks = _MAX_TASKS_PER_CORE * sources.sparkSession.sparkContext.defaultParallelism
+    for halving in range((targets - 1).bit_length()):
+        tasks = min(1 << halving, (targets << halving) // _DRAWS_PER_TASK, most_tasks)
+        if tasks > 1:
+            # The ranges are few bytes, so adaptive execution would merge an open number of tasks.
+            task = F.floor((low + high) / (2 * targets) * tasks).cast("int")
+            ranges = ranges.repartitionById(tasks, task)
+        ranges = with_computed(ranges, drawn=draw)
         ranges = ranges.select("sources", F.inline(halves)).where(low < high)
     cells = F.arrays_zip(F.col("sources").alias("source"), counts.alias("count"))
     return ranges.select(low.alias("target"), F.inline(cells))

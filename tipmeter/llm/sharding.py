@@ -15,8 +15,8 @@ from tipmeter.llm.corpus import Aside
 from tipmeter.llm.hypergeometric import communication_matrix
 from tipmeter.llm.staging import lasting
 
-# Bounds a side of the matrix. Beyond it the blocks grow, and their sorts may spill.
-MAX_BLOCKS = 8192
+# The matrix grows with the square of the blocks, so beyond this many only their bytes add more.
+_ENOUGH_BLOCKS = 8192
 
 
 def shuffle_into_shards(
@@ -25,6 +25,7 @@ def shuffle_into_shards(
     seed: int = 42,
     block_rows: int = 10_000,
     key: str = "doc_id",
+    block_bytes: int = 1024**3,
 ) -> DataFrame:
     """Add `shard` and `slot` (gapless from 0), with every arrangement of the rows equally likely.
 
@@ -32,19 +33,26 @@ def shuffle_into_shards(
     than shards the last ones stay empty. Any table with a `key` column can be sharded, whatever
     its other columns hold.
 
-    If the keys are unique, they and the seed alone fix the result. If keys repeat, nulls included,
-    the rows are first numbered as they lie and written once, so that each gets a place of its own.
+    One task permutes a block of about `block_rows` rows, or more in a very large table, but of no
+    more than about `block_bytes` in text and binary columns.
+
+    If the keys are unique, the rows and the seed alone fix the result. If keys repeat, nulls
+    included, the rows are first numbered as they lie and written once, so that each gets a place
+    of its own.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     table = Aside(documents)
     rows = table.rows.withColumn("ticket", F.xxhash64(F.lit(seed), table.given(key)))
-    count, tickets = rows.agg(F.count("*"), F.count_distinct("ticket")).first()
+    bulky = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    totals = rows.agg(F.count("*"), F.count_distinct("ticket"), *map(F.sum, bulky))
+    count, tickets, *sizes = (total or 0 for total in totals.first())
     if tickets < count:
         numbered = F.xxhash64("ticket", F.monotonically_increasing_id())
         rows = lasting(rows.withColumn("ticket", numbered), "numbered-rows")
 
-    blocks = min(MAX_BLOCKS, max(1, math.ceil(count / block_rows)))
+    by_rows = min(_ENOUGH_BLOCKS, math.ceil(count / block_rows))
+    blocks = max(1, by_rows, min(count, math.ceil(sum(sizes) / block_bytes)))
     targets = shards * math.ceil(blocks / shards)
     rows = rows.withColumn("source", F.pmod(F.xxhash64("ticket"), F.lit(blocks)).cast("int"))
     matrix = communication_matrix(rows.groupBy("source").count(), count, targets, seed)
