@@ -1,7 +1,9 @@
 """The insults and their deliberately corrupted spellings are made up for the tests."""
 
+import math
 import random
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import by_id, frame, prose
+from tipmeter.errors import InputError
 from tipmeter.llm import queries
 from tipmeter.llm.deobfuscation import Decoder, lattice, ngram_codes
 from tipmeter.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -21,7 +24,7 @@ INSULTS = ("idiot", "loser", "stupid")
 def model(spark):
     rng = random.Random(0)
     labels = [(i, int(i % 4 == 0)) for i in range(600)]
-    rows = [(i, f"{prose(rng, 20)} {INSULTS[i % 3] * toxic} {prose(rng, 9)}") for i, toxic in labels]
+    rows = [(i, f"{prose(rng, 20)} {INSULTS[i % 3] * bad} {prose(rng, 9)}") for i, bad in labels]
     return fit_toxicity_model(frame(spark, rows), frame(spark, labels, "doc_id long, toxic int"))
 
 
@@ -53,6 +56,47 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, piece):
     assert costs[decoded] == pytest.approx(min(costs.values()))
 
 
+def terms_of(word: str) -> list:
+    return [word, *(word.encode()[:size] for size in (4, 5, 6, 7) if len(word.encode()) >= size)]
+
+
+def test_lexicon_and_scores_match_plain_counting_however_many_terms_tell(spark, monkeypatch):
+    rng = random.Random(0)
+    rant = " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(25_000))
+    labels = [(i, int(i < 30)) for i in range(300)]
+    rows = [(i, f"{prose(rng, 20)} {INSULTS[i % 3] * bad} {rant * (i < 3)}") for i, bad in labels]
+    documents, known = frame(spark, rows), frame(spark, labels, "doc_id long, toxic int")
+    model = fit_toxicity_model(documents, known)
+    found = by_id(score_toxicity(documents, model))
+
+    toxic, holders = Counter(), Counter()
+    for doc_id, bad in labels:
+        held = {term for word in found[doc_id].restored_text.split() for term in terms_of(word)}
+        holders.update(held)
+        toxic.update(held if bad else ())
+    weights = Counter()
+    for term, bad in toxic.items():
+        spread = 3 * math.sqrt(bad * (holders[term] - bad) / holders[term] + 9 / 4)
+        weights[term] = max(0, (bad + 9 / 2 - spread) / (holders[term] + 9) - 0.1)
+    assert len(model.lexicon) >= sum(weight > 1e-6 for weight in weights.values()) > 110_000
+    for row in found.values():
+        by_word = [max(weights[t] for t in terms_of(word)) for word in row.restored_text.split()]
+        evidence = [1, *sorted(by_word, reverse=True)[:3], np.mean(np.square(by_word)) ** 0.5]
+        assert abs(row.score - 1 / (1 + np.exp(-model.coefficients @ evidence))) < 1e-6
+
+    monkeypatch.setattr("tipmeter.llm.toxicity.MAX_TERMS", 1000)
+    with pytest.raises(InputError, match="too large to share"):
+        fit_toxicity_model(documents, known)
+
+
+def test_odd_texts_score_by_their_evidence_alone(spark, model):
+    long = prose(random.Random(0), 60_000)
+    texts = [None, "", " \n", "kalo", long, f"{long} idiot loser", "sate idiot", "sate idiot"]
+    found = by_id(score_toxicity(frame(spark, enumerate(texts)), model))
+    assert len({found[i].score for i in range(4)}) == 1 and found[6].score == found[7].score
+    assert [found[i].score > 0.5 for i in range(8)] == [False] * 5 + [True] * 3
+
+
 def test_held_out_labels_are_predicted_but_never_read(spark, sample_dir, tmp_path):
     larger_dir = sample_dir.replace("sf0.01", "sf0.1")
     labels = queries.table(spark, larger_dir, "labels")

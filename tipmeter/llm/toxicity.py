@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipmeter.errors import InputError
 from tipmeter.llm.batches import (
     LOW_BYTES,
     HashIndex,
@@ -28,7 +29,10 @@ from tipmeter.llm.corpus import Corpus
 from tipmeter.llm.deobfuscation import NGRAMS, Decoder, character_costs, ngram_codes
 from tipmeter.llm.examples import labelled_examples
 from tipmeter.llm.shared import Shared
-from tipmeter.llm.staging import staging
+from tipmeter.llm.staging import Stage, staging
+
+# The lexicon is broadcast, at 24 bytes a term. A larger one is refused, and never trimmed.
+MAX_TERMS = 10_000_000
 
 # A word's stems are its first bytes, which lets rare inflections share their evidence.
 _STEM_BYTES = (4, 5, 6, 7)
@@ -50,11 +54,10 @@ _NEWTON_STEPS = 50
 class ToxicitySettings:
     """The classifier learns from at most `max_examples` labelled documents, chosen by a hash.
 
-    Its lexicon keeps the `max_terms` strongest terms. Together they bound the model's size.
+    Its lexicon keeps every term of theirs that is evidence of toxicity.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 100_000
     seed: int = 42
 
 
@@ -67,6 +70,9 @@ class Lexicon:
         self._index, self._toxic_share = HashIndex(hashes), toxic_share
         self._toxic, self._clean = (terms[name].to_numpy()[order] for name in ("toxic", "clean"))
 
+    def __len__(self) -> int:
+        return len(self._toxic)
+
     def evidence(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
         """Per text, the weights of its strongest words and the root of their mean weight.
 
@@ -121,7 +127,7 @@ def fit_toxicity_model(
         restore = partial(_restored_examples, Shared(spark, costs))
         restored = stage(examples.mapInArrow(restore, "text string, label int"))
         toxic_share = restored.agg(F.avg("label")).first()[0] or 0.0
-        lexicon = Lexicon(_strongest_terms(restored, toxic_share, settings.max_terms), toxic_share)
+        lexicon = Lexicon(_telling_terms(restored, toxic_share, stage), toxic_share)
         evidence = restored.mapInArrow(
             partial(_example_evidence, Shared(spark, lexicon)),
             "evidence array<double>, label int",
@@ -223,17 +229,17 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _strongest_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
-    share = _least_toxic_share(F.col("toxic"), F.col("clean"))
-    return (
+def _telling_terms(examples: DataFrame, toxic_share: float, stage: Stage) -> pa.Table:
+    terms = stage(
         examples.mapInArrow(_term_counts, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(share > toxic_share)
-        .orderBy(share.desc(), "term")
-        .limit(max_terms)
-        .toArrow()
+        .where(F.col("toxic") > 0)
+        .where(_least_toxic_share(F.col("toxic"), F.col("clean")) > toxic_share)
     )
+    if (count := terms.count()) > MAX_TERMS:
+        raise InputError(f"A lexicon of {count} terms is too large to share; lower max_examples")
+    return terms.toArrow()
 
 
 def _example_evidence(
