@@ -1,22 +1,30 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tests.llm.texts import by_id, frame, prose
 from tipmeter.llm import queries
-from tipmeter.llm.mixing import MixingSettings, draw_mixture, fit_rates, mix_to_targets
+from tipmeter.llm.mixing import (
+    MixingSettings,
+    UnsettledRates,
+    draw_mixture,
+    fit_rates,
+    mix_to_targets,
+)
 from tipmeter.llm.staging import staging
 
 NORTH, SOUTH = "ka lo mi".split(), "ru sa te".split()
 
 
-def fitted_totals(spark, posteriors: np.ndarray, tokens: np.ndarray, weights: list[float]):
+def fitted_totals(spark, posteriors: np.ndarray, tokens: np.ndarray, weights: list, **settings):
     rows = [(i, int(n), 1.0, p.tolist()) for i, (n, p) in enumerate(zip(tokens, posteriors))]
     schema = "doc_id long, n_tokens long, repeats double, posteriors array<double>"
     with staging(spark, "test") as stage:
-        found = by_id(fit_rates(frame(spark, rows, schema), weights, MixingSettings(), stage))
+        members = frame(spark, rows, schema)
+        found = by_id(fit_rates(members, weights, MixingSettings(**settings), stage))
     rates = np.array([found[i].rate for i in range(len(rows))])
     return rates, (rates * tokens) @ posteriors / tokens.sum()
 
@@ -36,6 +44,27 @@ def test_targets_out_of_reach_get_the_least_squares_fit(spark):
     assert rates == pytest.approx([0, best], abs=0.02)
 
 
+def test_the_fit_is_the_best_over_all_sets_of_documents_in_use(spark, caplog):
+    rng, weights = np.random.default_rng(1), np.array([0.05, 0.05, 0.9])
+    posteriors, tokens = rng.dirichlet([2.0] * 3, 8), rng.integers(50, 100, 8)
+    brought = tokens[:, None] * posteriors / tokens.sum()
+    scales, fits = brought.sum(axis=0) ** -0.5, []
+    for used in (list(each) for count in (1, 2, 3) for each in combinations(range(8), count)):
+        rates = np.linalg.lstsq((brought[used] * scales).T, weights * scales)[0]
+        fits += [rates @ brought[used]] * bool(rates.min() >= 0)
+    best = min(fits, key=lambda shares: (((shares - weights) * scales) ** 2).sum())
+
+    _, shares = fitted_totals(spark, posteriors, tokens, weights.tolist())
+    assert shares == pytest.approx(best, abs=0.002)
+    assert f"share {np.abs(shares - weights).max():.4f} off its target" in caplog.text
+
+
+def test_a_fit_that_runs_out_of_steps_fails_with_its_remaining_error(spark):
+    posteriors, tokens = np.array([[0.8, 0.2], [0.6, 0.4]]), np.array([10, 10])
+    with pytest.raises(UnsettledRates, match=r"after 2 steps, with a domain's share 0\.\d+ off"):
+        fitted_totals(spark, posteriors, tokens, [0, 1], max_steps=2)
+
+
 def test_mixed_documents_belong_to_both_domains_and_copies_are_drawn(spark):
     rng = random.Random(0)
     examples = [(prose(rng, 300, NORTH), "north"), (prose(rng, 300, SOUTH), "south"), ("ka", None)]
@@ -50,10 +79,11 @@ def test_mixed_documents_belong_to_both_domains_and_copies_are_drawn(spark):
     assert sum(drawn[i] for i in range(100)) / drawn.total() == pytest.approx(0.75, abs=0.05)
 
 
-def test_without_examples_the_corpus_stays_as_it_is(spark):
+def test_without_examples_the_corpus_stays_as_it_is(spark, caplog):
     labelled = frame(spark, [], "text string, domain string")
     row = mix_to_targets(frame(spark, [(1, "ka lo")]), labelled, {"north": 1}).first()
     assert (row.n_tokens, row.posteriors, row.rate, row.copies) == (2, {}, 1.0, 1)
+    assert "Targets without examples are dropped: north" in caplog.text
 
 
 def test_report_meets_its_targets_and_knows_unlabelled_documents(spark, sample_dir):

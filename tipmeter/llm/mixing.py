@@ -6,6 +6,7 @@ targets in least squares. Each step is one aggregate over the table of posterior
 number per domain returns from it.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,21 +16,31 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipmeter.errors import TipmeterError
 from tipmeter.llm.corpus import ROW_KEY, Aside, Corpus
 from tipmeter.llm.domains import fit_domain_classifier
 from tipmeter.llm.expressions import indexes, uniform
 from tipmeter.llm.staging import Stage, lasting, staging
 
+logger = logging.getLogger(__name__)
+
 # Longer chains of steps cost more to plan and to repeat than a write does.
 _STEPS_PER_WRITE = 8
 
+# A settled fit that leaves a domain further than this from its target share is worth a warning.
+_NOTABLE_MISS = 0.01
+
+
+class UnsettledRates(TipmeterError):
+    """The rates were still changing when the steps ran out."""
+
 
 @dataclass(frozen=True)
 class MixingSettings:
     """The mixture has `token_ratio` times the tokens of the corpus.
 
-    Fitting ends after `max_steps`, or once no step moves a domain's total by more than `tolerance`
-    of the mixture's size.
+    Fitting ends once a step moves the domains' totals by no more than `tolerance` of the mixture's
+    size. It fails, with the remaining error, if that takes more than `max_steps`.
     """
 
     token_ratio: float = 1.0
@@ -47,9 +58,9 @@ def mix_to_targets(
     """Give every document the rate at which the domains reach their `targets` shares of tokens.
 
     `labelled` holds examples as `text` and `domain`; those of other domains than the targets',
-    or with a null in either column, are ignored. A target without examples is dropped, and the
-    others are scaled to sum to one. If none remains, all rates are 1. Targets that no rates can
-    reach are approached as closely as possible.
+    or with a null in either column, are ignored. A target without examples is dropped with a
+    warning, and the others are scaled to sum to one. If none remains, all rates are 1. Targets that
+    no rates can reach are approached as closely as possible, and a warning tells by how far.
 
     Adds `n_tokens` (words), `posteriors` (a map by domain), `rate`, and `copies`: the rate rounded
     up or down at random, without bias. A text without words, null included, has rate 0 and null
@@ -60,6 +71,8 @@ def mix_to_targets(
     corpus = Corpus(documents)
     with staging(documents.sparkSession, "mixing") as stage:
         classifier = fit_domain_classifier(labelled, list(targets), stage)
+        if dropped := [domain for domain in targets if domain not in classifier.domains]:
+            logger.warning("Targets without examples are dropped: %s", ", ".join(dropped))
         weights = [targets[domain] for domain in classifier.domains]
         members = stage(classifier.posteriors(corpus.rows))
         rates = lasting(fit_rates(members, weights, settings, stage), "mixing-rates")
@@ -103,6 +116,9 @@ def fit_rates(
     def error(reached: Sequence[float]) -> float:
         return sum(s * (goal - r) ** 2 for s, goal, r in zip(scales, goals, reached, strict=True))
 
+    def miss(reached: Sequence[float]) -> float:
+        return max(abs(goal - r) for goal, r in zip(goals, reached, strict=True)) / (size or 1)
+
     streak = 0
     for step in range(1, settings.max_steps + 1):
         momentum = streak / (streak + 3)
@@ -119,6 +135,13 @@ def fit_rates(
         if math.dist(totals, last_totals) <= settings.tolerance * size:
             break
         streak = streak + 1 if error(totals) < error(last_totals) else 0
+    else:
+        raise UnsettledRates(
+            f"The rates still change after {settings.max_steps} steps, with a domain's share "
+            f"{miss(totals):.4f} off its target; raise max_steps or the tolerance"
+        )
+    level = logging.WARNING if miss(totals) > _NOTABLE_MISS else logging.INFO
+    logger.log(level, "The best rates leave a domain's share %.4f off its target", miss(totals))
     return rows.drop("last_rate")
 
 
