@@ -38,10 +38,11 @@ def test_base_notices_match_brute_force(spark, sample_dir, tmp_path):
         ("cc0-1.0 or mit and agpl-3.0-only", 0.0, {"cc0-1.0", "mit", "agpl-3.0-only"}),
         ("(cc0-1.0 or mit) and agpl-3.0-only", 0.7, {"cc0-1.0", "mit", "agpl-3.0-only"}),
         ("mit and gpl-2.0 with classpath-exception-2.0", 0.4, {"mit", "gpl-2.0"}),
+        ("gpl-3.0 with nonsense", 0.6, {"gpl-3.0"}),
         ("cc-by-nc-sa-4.0. more prose\nand mit", 0.9, {"cc-by-nc-sa-4.0"}),
         ("(" * 5000 + "licenseref-own" + ")" * 5000, 0.5, {"licenseref-own"}),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_expressions_are_evaluated_by_precedence(expression, restriction, licences):
     terms = evaluate(expression)
@@ -65,3 +66,17 @@ def test_tags_and_longer_notices_decide_the_score(spark):
         (["gpl", "lgpl"], 0.4),
         ([MALFORMED_TAG, "reserved"], 1.0),
     ]
+
+
+def test_other_spellings_of_a_notice_restrict_as_much(spark):
+    expected = {
+        "Creative Commons Attribution Non-Commercial 4.0": (["cc-by", "cc-by-nc"], 0.9),
+        "Creative Commons Attribution-NoDerivs 3.0": (["cc-by", "cc-by-nd"], 0.9),
+        "Creative Commons Attribution-Share Alike": (["cc-by", "cc-by-sa"], 0.6),
+        "GNU General Public Licence v3": (["gpl"], 0.6),
+        "Licensed under GPLv3": (["gpl"], 0.6),
+        "Licensed under the LGPL v2.1": (["lgpl"], 0.4),
+    }
+    found = scan_licenses(frame(spark, enumerate(expected))).collect()
+    assert {row.text: (row.labels, row.score) for row in found} == expected
+    assert {row.n_base for row in found} == {0}

@@ -37,6 +37,22 @@ FAMILIES = {
     "reserved": RESERVED,
 }
 
+# The exceptions that let other code be combined with copyleft code on its own terms.
+LINKING_EXCEPTIONS = (
+    "autoconf-exception",
+    "bison-exception",
+    "classpath-exception",
+    "ecos-exception",
+    "font-exception",
+    "freertos-exception",
+    "gcc-exception",
+    "libtool-exception",
+    "linux-syscall-note",
+    "llvm-exception",
+    "universal-foss-exception",
+    "wxwindows-exception",
+)
+
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?)")
 
@@ -61,8 +77,9 @@ def evaluate(text: str, start: int = 0) -> Terms | None:
     """Evaluate the expression at `start` of a lower-case text, or give None if it is malformed.
 
     The reader may choose among licences joined by OR, so the mildest counts; with AND the
-    strictest does. An exception after WITH makes a copyleft licence a weak one. The expression
-    ends with its line, or before that where it is complete and no operator follows.
+    strictest does. A known linking exception after WITH makes a copyleft licence a weak one, and
+    any other changes nothing. The expression ends with its line, or before that where it is
+    complete and no operator follows.
     """
     postfix, end = to_postfix(text, start)
     if not postfix:
@@ -79,7 +96,8 @@ def evaluate(text: str, start: int = 0) -> Terms | None:
             stack.append(((max if token == "and" else min)(left, right), None))
         elif left_name and right_name:
             licences.pop()
-            stack.append((WEAK_COPYLEFT if left == COPYLEFT else left, None))
+            softened = left == COPYLEFT and right_name.startswith(LINKING_EXCEPTIONS)
+            stack.append((WEAK_COPYLEFT if softened else left, None))
         else:
             return None
     return Terms(stack[0][0], frozenset(licences), end)

@@ -27,19 +27,14 @@ FURTHER_NOTICES = {
     "apache license": "apache",
     "boost software license": "bsl",
     "bsd license": "bsd",
-    "cc by nc": "cc-by-nc",
-    "cc by nd": "cc-by-nd",
-    "cc by sa": "cc-by-sa",
     "cc0 1 0": "cc0",
     "creative commons attribution": "cc-by",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "creative commons attribution sharealike": "cc-by-sa",
     "dedicated to the public domain": "public-domain",
     "eclipse public license": "epl",
     "free documentation license": "gfdl",
     "isc license": "isc",
     "lesser general public license": "lgpl",
+    "library general public license": "lgpl",
     "mit license": "mit",
     "mozilla public license": "mpl",
     "open database license": "odbl",
@@ -47,6 +42,29 @@ FURTHER_NOTICES = {
     "redistribution and use in source and binary forms": "bsd",
     "released into the public domain": "public-domain",
 }
+
+# The ways to write the conditions that may follow a Creative Commons attribution licence.
+_CONDITIONS = {
+    "nc": ("nc", "noncommercial", "non commercial"),
+    "nd": ("nd", "noderivatives", "noderivs", "no derivatives", "no derivative works", "no derivs"),
+    "sa": ("sa", "sharealike", "share alike"),
+}
+FURTHER_NOTICES |= {
+    f"{attribution} {spelling}": f"cc-by-{condition}"
+    for attribution in ("cc by", "creative commons attribution")
+    for condition, spellings in _CONDITIONS.items()
+    for spelling in spellings
+}
+FURTHER_NOTICES |= {
+    form.format(family): family
+    for family in ("agpl", "gpl", "lgpl")
+    for form in ("gnu {}", "{}v2", "{}v3", "{} v2", "{} v3")
+}
+FURTHER_NOTICES |= {
+    phrase.replace("license", "licence"): label
+    for phrase, label in (BASE_NOTICES | FURTHER_NOTICES).items()
+    if "license" in phrase
+}
 MALFORMED_TAG = "malformed-tag"
 
 _NOTICES = BASE_NOTICES | FURTHER_NOTICES
