@@ -132,7 +132,7 @@ def _encode(
     encoder, before = TextEncoder(definition.load()), 0
     for batch in large_batches(batches, settings.lot_bytes * 5 // 4):
         ids, bounds = encoder.encode(batch["text"])
-        ids = np.insert(ids.astype(stored_type), bounds[1:], settings.end_id)
+        ids = np.insert(ids.astype(stored_type, copy=False), bounds[1:], settings.end_id)
         bounds = bounds + np.arange(len(bounds))
         yield pa.record_batch(
             {

@@ -5,6 +5,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -16,6 +17,9 @@ _NEVER_BLANK = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byt
 # Distinct words are handed to the tokenizer in strings of this many.
 _WORDS_PER_STRING = 128
 
+# Ids are looked up for this many words at a time, which keeps the working arrays small.
+_WORDS_AT_ONCE = 1 << 17
+
 
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut or padded.
@@ -31,24 +35,31 @@ class TextEncoder:
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
+        self._id_type = np.min_scalar_type(self.largest_id)
         self._by_words = _splits_at_words(json.loads(self._tokenizer.to_str()))
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
-        if not self._by_words:
+        if not self._by_words or not pc.sum(pc.binary_length(texts)).as_py():
             return self._encode_whole(texts)
-        words, first_words = _cut_into_words(texts)
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)
+        words, first_words = _numbered_words(texts)
+        known = self._encode_words(words.dictionary)
+        counts = pc.list_value_length(known).take(words.indices).to_numpy()
+        ids = [
+            known.take(words.indices[at : at + _WORDS_AT_ONCE]).values.to_numpy()
+            for at in range(0, len(words), _WORDS_AT_ONCE)
+        ]
+        bounds = np.insert(np.cumsum(counts, dtype=np.uint32), 0, 0)[first_words]
+        return np.concatenate(ids), bounds.astype(np.int64)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, np.uint32)], [0]
+        ids, counts = [np.empty(0, self._id_type)], [0]
         for rows in slice_bounds(texts):
             strings = texts[rows].to_pylist()
             encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32))
+            ids.append(np.fromiter(chain.from_iterable(its.ids for its in encoded), self._id_type))
             counts += map(len, encoded)
         return np.concatenate(ids), np.cumsum(counts)
 
@@ -83,8 +94,18 @@ def _stays_inside_a_word(token: dict) -> bool:
     return token["content"].isascii() and " " not in token["content"] and not looks_around
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words with their leading spaces, and each text's first word followed by their number."""
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and each text's first word followed by their number."""
+    slices = (texts[rows] for rows in slice_bounds(texts))
+    words, counts = zip(*map(_cut_into_words, slices), strict=True)
+    chunks = pa.chunked_array(words).dictionary_encode().chunks
+    numbers = pa.concat_arrays([chunk.indices for chunk in chunks])
+    numbered = pa.DictionaryArray.from_arrays(numbers, chunks[-1].dictionary)
+    return numbered, np.append(0, np.cumsum(np.concatenate(counts)))
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words with their leading spaces, and how many each text has."""
     data, bounds = text_bytes(texts)
     spaces, cuts = np.flatnonzero(data == ord(" ")), np.zeros(len(data), bool)
     cuts[spaces] = _leads_a_word(data, spaces)
@@ -92,7 +113,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     cuts[bounds - 1] = False
     cuts[bounds] = True
     starts = np.flatnonzero(cuts)
-    return _strings(data, starts).dictionary_encode(), np.searchsorted(starts, bounds)
+    return _strings(data, starts), np.diff(np.searchsorted(starts, bounds))
 
 
 def _leads_a_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -100,5 +121,5 @@ def _leads_a_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers)
