@@ -30,6 +30,9 @@ from tipmeter.llm.staging import Stage, lasting, staging
 # Comparing signatures costs the same for any text, so short ones must not crowd a block.
 _MIN_WEIGHT = 500
 
+# One canopy connects most of a group of copies, and a second the few that share no band with it.
+_LARGE_CANOPIES_VISITED = 2
+
 _SKETCH = "doc_id long, text_key long, n_shingles long, set_key binary, buckets array<long>"
 _SHINGLES = "doc_id long, text_key long, n_shingles long, label long, shingles array<long>"
 
@@ -56,7 +59,7 @@ def find_near_duplicates(
             .join(canopies.hint("shuffle_hash"), list(ROW_KEY), "left_semi")
             .distinct()
         )
-        tiles = _first_tiles(canopies.join(texts, list(ROW_KEY)))
+        tiles = _first_tiles(canopies, texts)
         stars = connected_components(copies.union(_links(tiles, hasher)), stage)
         apart = _still_apart(canopies, stars, stage)
         if not apart.isEmpty():
@@ -150,8 +153,15 @@ def _labelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("parent", "doc_id").alias("label"))
 
 
-def _first_tiles(members: DataFrame) -> DataFrame:
-    """Block 0 beside each other block, which covers all pairs of up to two blocks."""
+def _first_tiles(canopies: DataFrame, texts: DataFrame) -> DataFrame:
+    """Block 0 beside each other block, which covers all pairs of up to two blocks.
+
+    Larger canopies are settled afterwards in any case, so a text visits only its first few.
+    """
+    visit = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("leader"))
+    large = canopies.where("blocks > 2").withColumn("visit", visit)
+    visited = large.where(F.col("visit") <= _LARGE_CANOPIES_VISITED).drop("visit")
+    members = canopies.where("blocks <= 2").union(visited).join(texts, list(ROW_KEY))
     block = _random_block(F.col("blocks"))
     all_tiles = F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1)))
     tile = F.explode(F.when(block == 0, all_tiles).otherwise(F.array(block)))
