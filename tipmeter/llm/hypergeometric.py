@@ -1,5 +1,7 @@
 """Random contingency tables with fixed margins, drawn by Spark expressions alone."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +33,16 @@ def hypergeometric(marked: Column, population: Column, draws: Column, key: Colum
     def walked(weight: Column, weights: Column, choice: Column) -> Column:
         return F.struct(weight.alias("weight"), weights.alias("weights"), choice.alias("choice"))
 
-    def step(walk: Column, value: Column) -> Column:
+    def step(lot: Column, walk: Column, value: Column) -> Column:
         weights = walk["weights"] + walk["weight"]
-        chosen = uniform(key, value) * weights < walk["weight"]
+        chosen = uniform(lot, value) * weights < walk["weight"]
         ratio = (marked - value) / (value + 1) * ((draws - value) / (unmarked - draws + value + 1))
         return walked(
             walk["weight"] * ratio, weights, F.when(chosen, value).otherwise(walk["choice"])
         )
 
-    start = walked(F.lit(1.0), F.lit(0.0), lowest)
-    return F.aggregate(F.sequence(lowest, highest), start, step, lambda walk: walk["choice"])
+    values, start = F.sequence(lowest, highest), walked(F.lit(1.0), F.lit(0.0), lowest)
+    return let(key, lambda lot: F.aggregate(values, start, partial(step, lot)))["choice"]
 
 
 def multivariate_hypergeometric(counts: Column, draws: Column, key: Column) -> Column:
