@@ -29,11 +29,11 @@ _CLASS_PROBABILITIES = "_probabilities"
 # MLlib caches a trip as one integer per slot, and a few objects for its label and its loss.
 _SLOT_BYTES, _TRIP_BYTES = 4, 112
 
-# Every tree level is a Spark job, so small fits are fastest in a few tasks. The limits do not
-# depend on the cluster, which keeps the partitioning, and with it the model, reproducible.
-_MIN_TASK_BYTES = 16 * 1024 * 1024
+# Every tree level is a Spark job in which each task has a fixed cost, so the best number of tasks
+# grows with the square root of the work until they are full. The sizes do not depend on the
+# cluster, which keeps the partitioning, and with it the model, reproducible.
+_SINGLE_TASK_BYTES = 14 * 1024 * 1024
 _MAX_TASK_BYTES = 128 * 1024 * 1024
-_TASKS_OF_A_SMALL_FIT = 5
 
 
 @dataclass(frozen=True)
@@ -199,8 +199,7 @@ def _fitting_places(count: int) -> Semaphore:
 def task_count(trips: int, slots: int) -> int:
     """How many tasks share a fit's trips, by the bytes that MLlib caches for them."""
     size = trips * (_TRIP_BYTES + slots * _SLOT_BYTES)
-    few = min(math.ceil(size / _MIN_TASK_BYTES), _TASKS_OF_A_SMALL_FIT)
-    return max(few, math.ceil(size / _MAX_TASK_BYTES))
+    return max(round(math.sqrt(size / _SINGLE_TASK_BYTES)), math.ceil(size / _MAX_TASK_BYTES))
 
 
 def _booster(stage: str, settings: BoostingSettings) -> GBTClassifier | GBTRegressor:
