@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import frame
 from tipmeter.llm import queries
-from tipmeter.llm.code_bounds import Parts, drifts
+from tipmeter.llm.code_bounds import Bounds, Parts, drifts
 from tipmeter.llm.vector_codes import CodeSettings, compress_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -50,6 +50,28 @@ def test_bounds_follow_moving_entries_like_a_full_search(spread):
     assert spread == 3 or min(rivals[kind] for kind in ("certain", "listed", "all")) > 500
 
 
+@pytest.mark.parametrize("spread, entries", [(3, 20), (200, 20), (10**8, 20), (200, 1)])
+def test_packing_only_loosens_bounds_and_by_under_a_hundredth(spread, entries):
+    rng = np.random.default_rng(0)
+    sizes = ((900, 2, 3), (2, entries, 3))
+    exact = Parts(*(rng.integers(spread, size=size) for size in sizes)).search(min(entries, 6))
+    stored = Bounds.unpacked(exact.entries, exact.packed())
+    slack = np.column_stack([exact.lower - stored.lower, stored.upper - exact.upper])
+    assert ((slack >= 0) & (slack <= exact.lower[:, -1:] / 100)).all()
+    assert (np.diff(stored.lower) >= 0).all()
+
+
+@pytest.mark.parametrize("largest", [127, 128, 2**15])
+def test_components_at_the_edge_of_a_stored_type_stay_exact(spark, largest):
+    vectors = [[-largest, 0.5], [largest, 1.5], [largest, -largest], [1.5 - largest, largest]]
+    settings = CodeSettings(parts=1, entries=2, rounds=1, scale=1)
+    rows = frame(spark, [(i, vector, 0) for i, vector in enumerate(vectors)], SCHEMA)
+    compressed = compress_vectors(rows.coalesce(1), settings)
+    codes, errors, codebooks = plain_k_means(vectors, settings)
+    assert [row[3:] for row in sorted(compressed.rows.collect())] == list(zip(codes, errors))
+    assert np.array_equal(compressed.codebooks, codebooks)
+
+
 def test_report_matches_plain_k_means(spark, sample_dir, tmp_path):
     rows = sorted(map(tuple, queries.table(spark, sample_dir, "embeddings").collect()))
     rows = [(vec_id, vector, label if vec_id % 7 else None) for vec_id, vector, label in rows]

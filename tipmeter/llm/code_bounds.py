@@ -33,6 +33,23 @@ class Bounds:
         """The first `listed` entries. The bound of the next one becomes the outer bound."""
         return Bounds(self.entries[:, :listed], self.lower[:, : listed + 1], self.upper)
 
+    def packed(self) -> np.ndarray:
+        """Bytes for each part: a shift that makes its bounds fit one, `upper`, and `lower`'s rises.
+
+        The rises are small numbers, which compress better than the bounds themselves.
+        """
+        _, bits = np.frexp(np.maximum(self.lower[:, -1], self.upper))
+        shift = (bits - 8).clip(min=0)
+        rises = np.diff(self.lower >> shift[:, None], prepend=0)
+        return np.column_stack([shift, self.upper >> shift, rises]).astype(np.uint8)
+
+    @classmethod
+    def unpacked(cls, entries: np.ndarray, packed: np.ndarray) -> "Bounds":
+        """Bounds from their bytes. The bits that the shift dropped are rounded outwards."""
+        shift, upper, rises = np.split(packed.astype(np.int64), [1, 2], axis=1)
+        upper = ((upper + 1) << shift) - 1
+        return cls(entries.astype(np.int64), rises.cumsum(axis=1) << shift, upper[:, 0])
+
 
 def drifts(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """At most how far each entry of each codebook has moved."""

@@ -1,34 +1,37 @@
 """Vector compression by product quantization, in exact integer arithmetic.
 
 Vectors are cut into parts, and each part position learns a codebook by k-means over all rows. A
-round reads the table of bounds that the round before wrote, and writes the next one. No vector is
-shuffled: only each task's sums per entry travel, and only the codebooks are broadcast.
+round reads the table of bounds that the round before wrote, and writes the next one, so at most two
+exist at a time. No vector is shuffled while the codebooks are learned: only each task's sums per
+entry travel, and only the codebooks are broadcast.
 """
 
 import json
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipmeter.llm.batches import text_bytes
 from tipmeter.llm.code_bounds import Bounds, Parts, drifts
 from tipmeter.llm.corpus import Aside
 from tipmeter.llm.shared import Shared
-from tipmeter.llm.staging import Stage, lasting, staging
+from tipmeter.llm.staging import lasting
+from tipmeter.runtime.scratch import work_folder
 
 logger = logging.getLogger(__name__)
 
 _ROW_KEY = ("vec_id", "vector_key")
-_BOUNDS = (
-    "vec_id long, vector_key long, grid array<long>, entries array<long>, lower array<long>, "
-    "upper array<long>, rivals array<long>, error long"
-)
+_CODES = "vec_id long, vector_key long, code binary, error long"
+
+# Spark copies a binary value in one go, but converts and encodes an array element by element.
+_BOUNDS = "grid binary, entries binary, bounds binary, rivals binary"
 
 # Keeps the distances of one full search within a few megabytes.
 _COMPONENTS_AT_ONCE = 32_768
@@ -102,135 +105,173 @@ def compress_vectors(
     rows = table.rows.withColumns(
         {"vec_id": table.given("vec_id").cast("long"), "vector_key": F.xxhash64(values)}
     )
-    grids = _grids(rows.select(*_ROW_KEY, values.alias("values")), settings)
-    with staging(vectors.sparkSession, "vector-codes") as stage:
-        bounds, codebooks, listed = _refine(grids, settings, stage)
-        codes = lasting(_codes(bounds, settings.parts), "vector-codes")
+    usable, grid_type = _usable(rows.select(*_ROW_KEY, values.alias("values")), settings)
+    codes, codebooks, listed = _refine(usable, grid_type, settings)
+    codes = codes.select(F.struct(*_ROW_KEY).alias("row"), "code", "error")
     coded = rows.join(codes.hint("shuffle_hash"), F.struct(*_ROW_KEY) == F.col("row"), "left")
     return CompressedVectors(
         table.result(coded, "code", "error"), codebooks, settings.scale, tuple(listed)
     )
 
 
-def _grids(rows: DataFrame, settings: CodeSettings) -> DataFrame:
-    """The vectors that can be coded, as whole numbers."""
-    finite = rows.where(F.forall("values", lambda x: F.abs(x) < math.inf))
+def _usable(rows: DataFrame, settings: CodeSettings) -> tuple[DataFrame, np.dtype]:
+    """The vectors that can be coded, and the narrowest type that holds them as whole numbers."""
+    # Each test is null for a vector with a null component, which is thus left out as well.
+    nan, above, below = (F.array_contains("values", x) for x in (math.nan, math.inf, -math.inf))
+    finite = rows.where(~(nan | above | below))
     length = F.size("values")
-    largest = F.array_max(F.transform("values", lambda x: F.abs(x))) * settings.scale + 1
+    largest = F.greatest(F.array_max("values"), -F.array_min("values")) * settings.scale + 1
     fits = (length > 0) & (length % settings.parts == 0) & (length * (2 * largest) ** 2 < 2.0**62)
-    lengths = finite.groupBy(F.when(fits, length).alias("length")).count()
-    merit = F.when(F.col("length").isNotNull(), F.struct("count", "length"))
+    lengths = finite.groupBy(F.when(fits, length).alias("length")).agg(
+        F.count("*").alias("count"), F.max(largest).alias("largest")
+    )
+    merit = F.when(F.col("length").isNotNull(), F.struct("count", "length", "largest"))
     commonest, total = lengths.agg(F.max(merit), F.sum("count")).first()
-    usable, dimension = commonest or (0, 0)
+    usable, dimension, magnitude = commonest or (0, 0, 1)
     if total and usable < total:
         logger.warning("%d vectors get no code for their length or magnitude", total - usable)
-    grid = F.transform("values", lambda x: F.floor(x * settings.scale))
-    return finite.where(fits & (length == dimension)).select(*_ROW_KEY, grid.alias("grid"))
+    return finite.where(fits & (length == dimension)), np.min_scalar_type(-math.ceil(magnitude))
+
+
+@dataclass(frozen=True)
+class _Assignment:
+    """One pass that finds each part's nearest entry and keeps bounds for `listed` entries.
+
+    The first reads the vectors' `values`. A later one reads the bounds of the one before, since
+    which the entries have moved by at most `drift`.
+    """
+
+    codebooks: np.ndarray
+    listed: int
+    scale: int
+    grid_type: np.dtype
+    drift: np.ndarray | None = None
+
+    def apply(self, batch: pa.RecordBatch, with_bounds: bool) -> pa.RecordBatch:
+        if self.drift is None:
+            values = batch["values"].flatten().to_numpy()
+            parts = Parts(_on_grid(values, self.scale), self.codebooks)
+            bounds, rivals = parts.search(self.listed), np.full(len(parts.points), self.listed + 1)
+        else:
+            parts = Parts(_numbers(batch["grid"], self.grid_type), self.codebooks)
+            stored = (_numbers(batch[name]) for name in ("entries", "bounds"))
+            known = Bounds.unpacked(*(each.reshape(len(parts.points), -1) for each in stored))
+            bounds, rivals = parts.follow(known.narrowed(self.listed), self.drift)
+
+        rows = len(batch)
+        columns = {name: batch[name] for name in _ROW_KEY} | {
+            "code": _binaries(bounds.entries[:, 0], rows),
+            "error": parts.errors(bounds).reshape(rows, -1).sum(axis=1),
+        }
+        if with_bounds:
+            columns |= {
+                "grid": _binaries(parts.points, rows, self.grid_type),
+                "entries": _binaries(bounds.entries, rows),
+                "bounds": _binaries(bounds.packed(), rows),
+                "rivals": _binaries(rivals, rows),
+            }
+        return pa.record_batch(columns)
 
 
 def _refine(
-    grids: DataFrame, settings: CodeSettings, stage: Stage
+    rows: DataFrame, grid_type: np.dtype, settings: CodeSettings
 ) -> tuple[DataFrame, np.ndarray, list[int]]:
-    """The bounds of the last assignment, its codebooks, and the length of the lists in each."""
-    spark = grids.sparkSession
-    first = grids.orderBy(F.asc_nulls_last("vec_id"), "grid").take(settings.entries)
+    """The codes of the last assignment, its codebooks, and the length of the lists in each."""
+    spark = rows.sparkSession
+    first = rows.orderBy(F.asc_nulls_last("vec_id"), "values").take(settings.entries)
     if not first:
-        return spark.createDataFrame([], _BOUNDS), np.empty((settings.parts, 0, 0), np.int64), []
+        return spark.createDataFrame([], _CODES), np.empty((settings.parts, 0, 0), np.int64), []
+
+    grids = _on_grid(np.array([row["values"] for row in first]), settings.scale)
+    codebooks = grids.reshape(len(first), settings.parts, -1).swapaxes(0, 1)
+    listed, least = [math.ceil(_FIRST_SHARE * len(first))], math.ceil(_LEAST_SHARE * len(first))
+    step = _Assignment(codebooks, listed[0], settings.scale, grid_type)
+    with work_folder(spark, "vector-bounds") as folder:
+        for number in range(settings.rounds):
+            path = f"{folder}/{number % 2}"
+            with _assigning(rows, step, with_bounds=True) as bounds:
+                bounds.write.parquet(path, mode="overwrite", compression="zstd")
+            rows = spark.read.schema(bounds.schema).parquet(path)
+            codebooks = _means(rows, step)
+            listed.append(_enough_entries(rows, step.listed, least))
+            drift = drifts(step.codebooks, codebooks)
+            step = replace(step, codebooks=codebooks, listed=listed[-1], drift=drift)
+        with _assigning(rows, step, with_bounds=False) as codes:
+            return lasting(codes.distinct(), "vector-codes"), codebooks, listed
+
+
+@contextmanager
+def _assigning(rows: DataFrame, step: _Assignment, with_bounds: bool) -> Iterator[DataFrame]:
+    """The assigned rows, to be written within the block, while their codebooks are broadcast."""
+    shared = Shared(rows.sparkSession, step)
+    size = math.ceil(_COMPONENTS_AT_ONCE / step.codebooks[:, 0].size)
+
+    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        assignment = shared.load()
+        for batch in batches:
+            for start in range(0, len(batch), size):
+                yield assignment.apply(batch[start : start + size], with_bounds)
 
-    def assigned(rows: DataFrame, drift: np.ndarray | None) -> DataFrame:
-        shared = Shared(spark, (codebooks, drift))
-        written = stage(rows.mapInArrow(partial(_assign, shared, listed[-1]), _BOUNDS))
+    try:
+        yield rows.mapInArrow(assigned, f"{_CODES}, {_BOUNDS}" if with_bounds else _CODES)
+    finally:
         shared.destroy()
-        return written
-
-    codebooks = np.array([row.grid for row in first]).reshape(len(first), settings.parts, -1)
-    codebooks, listed = codebooks.swapaxes(0, 1), [math.ceil(_FIRST_SHARE * len(first))]
-    bounds = assigned(grids, None)
-    for _ in range(settings.rounds):
-        before, codebooks = codebooks, _means(bounds, codebooks)
-        listed.append(_enough_entries(bounds, listed[-1], math.ceil(_LEAST_SHARE * len(first))))
-        bounds = assigned(bounds, drifts(before, codebooks))
-    return bounds, codebooks, listed
-
-
-def _assign(
-    shared: Shared, listed: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    codebooks, drift = shared.load()
-    size = math.ceil(_COMPONENTS_AT_ONCE / codebooks[:, 0].size)
-    for batch in (each[at : at + size] for each in batches for at in range(0, len(each), size)):
-        parts = Parts(_numbers(batch["grid"]), codebooks)
-        if drift is None:
-            bounds, rivals = parts.search(listed), np.full(len(parts.points), listed + 1)
-        else:
-            bounds, rivals = parts.follow(_stored_bounds(batch).narrowed(listed), drift)
-        by_part = {**vars(bounds), "rivals": rivals}
-        yield pa.record_batch(
-            {name: batch[name] for name in (*_ROW_KEY, "grid")}
-            | {name: _lists(values, len(batch)) for name, values in by_part.items()}
-            | {"error": parts.errors(bounds).reshape(len(batch), -1).sum(axis=1)}
-        )
-
-
-def _stored_bounds(batch: pa.RecordBatch) -> Bounds:
-    entries, lower, upper = (_numbers(batch[name]) for name in ("entries", "lower", "upper"))
-    return Bounds(entries.reshape(len(upper), -1), lower.reshape(len(upper), -1), upper)
 
 
-def _numbers(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy()
+def _on_grid(values: np.ndarray, scale: int) -> np.ndarray:
+    return np.floor(values * scale).astype(np.int64)
 
 
-def _lists(values: np.ndarray, rows: int) -> pa.Array:
-    offsets = np.arange(rows + 1, dtype=np.int32) * (values.size // rows)
-    return pa.ListArray.from_arrays(offsets, values.ravel())
+def _numbers(binaries: pa.Array, stored_type: np.dtype = np.uint8) -> np.ndarray:
+    return text_bytes(binaries, padding=0)[0].view(stored_type).astype(np.int64)
 
 
-def _nearest(parts: int) -> Column:
-    """The first of each part's listed entries."""
-    listed = (F.size("entries") / parts).cast("int")
-    return F.array(*(F.col("entries")[position * listed] for position in range(parts)))
+def _binaries(numbers: np.ndarray, rows: int, stored_type: np.dtype = np.uint8) -> pa.Array:
+    data = pa.py_buffer(numbers.astype(stored_type).tobytes())
+    return pa.Array.from_buffers(pa.binary(data.size // rows), rows, [None, data]).cast(pa.binary())
 
 
-def _means(bounds: DataFrame, codebooks: np.ndarray) -> np.ndarray:
+def _means(bounds: DataFrame, step: _Assignment) -> np.ndarray:
     """The codebooks with each used entry at the floor of the mean of its parts."""
-    parts, entries, width = codebooks.shape
+    (parts, entries, width), grid_type = step.codebooks.shape, step.grid_type
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, counts = np.zeros((2, parts * entries * width), np.int64)
         for batch in batches:
-            chosen = _numbers(batch["nearest"]).reshape(-1, parts) + np.arange(parts) * entries
+            chosen = _numbers(batch["code"]).reshape(-1, parts) + np.arange(parts) * entries
             cells = (chosen.reshape(-1, 1) * width + np.arange(width)).ravel()
-            np.add.at(sums, cells, _numbers(batch["grid"]))
+            np.add.at(sums, cells, _numbers(batch["grid"], grid_type))
             counts += np.bincount(cells, minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used, "total": sums[used], "parts": counts[used]})
 
     total = "sum(CAST(total AS DECIMAL(25)))"
     moved = (
-        bounds.select("grid", _nearest(parts).alias("nearest"))
+        bounds.select("grid", "code")
         .mapInArrow(summed, "cell long, total long, parts long")
         .groupBy("cell")
         .agg(F.expr(f"({total} - pmod({total}, sum(parts))) DIV sum(parts)").alias("mean"))
         .toArrow()
     )
-    means = codebooks.flatten()
+    means = step.codebooks.flatten()
     means[moved["cell"].to_numpy()] = moved["mean"].to_numpy()
-    return means.reshape(codebooks.shape)
+    return means.reshape(step.codebooks.shape)
 
 
 def _enough_entries(bounds: DataFrame, listed: int, least: int) -> int:
     """How many entries the next assignment lists, from how many the last one made use of."""
-    used = bounds.select(F.explode("rivals").alias("rivals")).where(F.col("rivals") <= listed)
-    counted = sorted(used.groupBy("rivals").count().collect())
+
+    def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(listed + 2, np.int64)
+        for batch in batches:
+            counts += np.bincount(_numbers(batch["rivals"]), minlength=len(counts))
+        used = np.flatnonzero(counts[: listed + 1])
+        yield pa.record_batch({"rivals": used, "parts": counts[used]})
+
+    tallies = bounds.select("rivals").mapInArrow(tallied, "rivals long, parts long")
+    counted = sorted(tallies.groupBy("rivals").sum("parts").collect())
     if not counted:
         return listed
     lengths, counts = np.transpose(counted)
     enough = lengths[np.searchsorted(np.cumsum(counts), _PARTS_SERVED * counts.sum())]
     return max(least, int(enough))
-
-
-def _codes(bounds: DataFrame, parts: int) -> DataFrame:
-    digits = F.transform(_nearest(parts), lambda entry: F.lpad(F.hex(entry), 2, "0"))
-    code = F.unhex(F.array_join(digits, "")).alias("code")
-    return bounds.select(F.struct(*_ROW_KEY).alias("row"), code, "error").distinct()
