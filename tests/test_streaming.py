@@ -23,6 +23,7 @@ from tipmeter.queries import inputs
 from tipmeter.queries.predictions import request_features
 from tipmeter.sources.trip_data import open_trip_data
 from tipmeter.streaming import requests, trips
+from tipmeter.streaming.sinks import DerivedTable
 from tipmeter.streaming.sources import pin_months, read_request_stream, read_trip_streams
 
 
@@ -110,12 +111,41 @@ def test_the_monitor_adds_up_to_the_test_metrics(stream_trips, awkward_table, mo
 
 
 def test_each_request_gets_the_batch_answer_once(
-    spark, stream_requests, awkward_dir, models, tmp_path
+    spark, stream_requests, awkward_dir, models, tmp_path, monkeypatch
 ):
+    scorings = Counter()
+
+    def counted(features, its_models):
+        scorings.update(row.request_id for row in features.collect())
+        return score_requests(features, its_models)
+
+    monkeypatch.setattr(requests, "score_requests", counted)
     stored = stream_requests(partial(requests.live_answers, models=models)).drop("requested_at")
     in_batch = score_requests(request_features(spark, awkward_dir), models).together()
     assert_same_rows(stored, in_batch.select(*stored.columns))
     assert state_operators(tmp_path / "out") == ["dedupe"]
+    assert scorings == {request["request_id"]: 1 for request in builders.awkward_requests()}
+    assert len(scorings) < len(builders.awkward_requests())
+
+
+def test_derived_rows_count_only_once_their_batch_is_recorded(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("the store is away")
+
+    def landed(first: int) -> DerivedTable:
+        spark.range(first, first + 2, 1, 1).write.parquet(str(tmp_path / "in"), mode="append")
+        stream = spark.readStream.schema("id long").parquet(str(tmp_path / "in"))
+        return DerivedTable(stream, str(tmp_path), lambda rows: rows.selectExpr("-id AS id"))
+
+    table = landed(1)
+    assert table.read().collect() == []
+    table.catch_up()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is away"):
+        patch.setattr("tipmeter.runtime.filesystem.write_text", fail)
+        landed(3).catch_up()
+    assert (tmp_path / "table/batch=1").is_dir()
+    assert sorted(row.id for row in table.read().collect()) == [-2, -1]
+    assert sorted(row.id for row in table.catch_up().collect()) == [-4, -3, -2, -1]
 
 
 def test_demand_tells_requests_from_retries(spark, stream_requests, awkward_dir, tmp_path):

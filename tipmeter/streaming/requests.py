@@ -15,7 +15,7 @@ from tipmeter.config import SERVICE_NAMES
 from tipmeter.models.hurdle import HurdleModel
 from tipmeter.models.scoring import score_requests
 from tipmeter.operators.requests import request_features, with_boroughs
-from tipmeter.streaming.sinks import AppendedTable, LiveTable, UpsertedTable
+from tipmeter.streaming.sinks import DerivedTable, LiveTable, UpsertedTable
 
 OTHER_SERVICE = "other"
 
@@ -39,11 +39,17 @@ def first_arrivals(requests: DataFrame) -> DataFrame:
 def live_answers(
     requests: DataFrame, options: DataFrame, folder: str, models: Mapping[str, HurdleModel]
 ) -> LiveTable:
-    """One answer per request: its `status` and, if that is 'ok', its scores."""
-    answers = score_requests(request_features(requests, options), models).together()
-    # Scoring branches by service. Dropping retries afterwards keeps one state for all branches.
+    """One answer per request: its `status` and, if that is 'ok', its scores.
+
+    Retries are dropped first, so the models see each request once.
+    """
     columns = ("request_id", "requested_at", "taxi_type", "status", *schemas.SCORES.names)
-    return AppendedTable(first_arrivals(answers.select(*columns)), folder, large_state=True)
+
+    def answers(features: DataFrame) -> DataFrame:
+        return score_requests(features, models).together().select(*columns)
+
+    new_requests = request_features(first_arrivals(requests), options)
+    return DerivedTable(new_requests, folder, answers, large_state=True)
 
 
 def live_demand(requests: DataFrame, options: DataFrame, folder: str) -> LiveTable:

@@ -1,7 +1,7 @@
 """Stored tables that a stream keeps current, exactly once across restarts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tipmeter.runtime.concurrency import concurrently
 from tipmeter.runtime.scratch import constant_table, store, work_folder
 from tipmeter.runtime.session import STATE_IN_ROCKSDB, preferring
 from tipmeter.sources.snapshots import Snapshots, upsert
+from tipmeter.sources.versions import Versions
 
 
 class LiveTable(ABC):
@@ -73,6 +74,46 @@ class AppendedTable(LiveTable):
         return writer.partitionBy(*self._partition_by)
 
 
+class DerivedTable(LiveTable):
+    """Appends what `derive` makes of each batch, as one partition per batch.
+
+    The batch is stored first, so `derive` may branch while the stream keeps a single state. A
+    partition counts once its batch is recorded as finished, and is written again until then.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: str,
+        derive: Callable[[DataFrame], DataFrame],
+        large_state: bool = False,
+    ):
+        super().__init__(rows, folder, large_state)
+        self._derive = derive
+        self._finished = Versions(self._spark, f"{folder}/finished", slots=2)
+
+    def read(self) -> DataFrame:
+        if not (batches := self._finished_batches()):
+            return self._derive(constant_table(self._spark, [], self._rows.schema))
+        return self._spark.read.parquet(self._table).where(F.col("batch") < batches).drop("batch")
+
+    def _writer(self) -> DataStreamWriter:
+        return self._rows.writeStream.foreachBatch(self._append)
+
+    def _append(self, rows: DataFrame, batch_id: int) -> None:
+        with work_folder(self._spark, "batch") as folder:
+            # A repeated batch is computed too, because that is what saves the stream's state.
+            rows = store(rows, f"{folder}/rows")
+            if batch_id >= self._finished_batches():
+                store(self._derive(rows), f"{self._table}/batch={batch_id}")
+                with self._finished.writing() as record:
+                    filesystem.write_text(self._spark, f"{record}/batches", str(batch_id + 1))
+
+    def _finished_batches(self) -> int:
+        record = self._finished.current()
+        return int(filesystem.read_text(self._spark, f"{record}/batches")) if record else 0
+
+
 class UpsertedTable(LiveTable):
     """Upserts the groups that each batch changes in a streaming aggregate.
 
