@@ -1,11 +1,23 @@
+import random
 import re
 
 import pytest
 
 from tests.llm.texts import by_id, frame
 from tipmeter.llm import queries
-from tipmeter.llm.license_expressions import evaluate
-from tipmeter.llm.license_scan import BASE_NOTICES, MALFORMED_TAG, scan_licenses
+from tipmeter.llm.license_expressions import evaluate, restriction
+from tipmeter.llm.license_scan import BASE_NOTICES, FURTHER_NOTICES, MALFORMED_TAG, scan_licenses
+
+# Operands of expressions, and how far each restricts.
+OPERANDS = {
+    "Unlicense": 0.0,
+    "MIT": 0.2,
+    "GPL-2.0 WITH Classpath-exception-2.0": 0.4,
+    "LicenseRef-own": 0.5,
+    "GPL-3.0+ WITH nothing-known": 0.6,
+    "AGPL-3.0-only": 0.7,
+    "BUSL-1.1": 0.9,
+}
 
 
 def brute_force(text: str) -> tuple:
@@ -21,6 +33,52 @@ def brute_force(text: str) -> tuple:
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def random_expression(rng: random.Random, depth: int, inside: str = "OR") -> tuple[str, float, set]:
+    """An expression with few brackets, and the restriction and licences of its tree."""
+    if depth == 0 or rng.random() < 0.2:
+        operand = rng.choice(list(OPERANDS))
+        return operand, OPERANDS[operand], {operand.split()[0].lower()}
+    operator, combined = rng.choice([("AND", max), ("OR", min)])
+    sides, values, licences = zip(*(random_expression(rng, depth - 1, operator) for _ in range(2)))
+    text = f" {operator} ".join(sides)
+    if (inside, operator) == ("AND", "OR") or rng.random() < 0.2:
+        text = f"({text})"
+    return text, combined(values), set.union(*licences)
+
+
+def notices_by_brute_force(words: list[str]) -> tuple[float, set]:
+    """The strictest of the notices that lie in no other, and the labels of all."""
+    places = {
+        (start, start + len(phrase.split())): label
+        for phrase, label in (BASE_NOTICES | FURTHER_NOTICES).items()
+        for start in range(len(words))
+        if phrase.split() == words[start : start + len(phrase.split())]
+    }
+    outer = [
+        restriction(label)
+        for (start, end), label in places.items()
+        if sum(low <= start and end <= high for low, high in places) == 1
+    ]
+    return max(outer, default=0.0), set(places.values())
+
+
+def test_labels_and_scores_of_notices_and_tags_match_brute_force(spark):
+    rng, texts, expected = random.Random(0), [], []
+    phrases = [*BASE_NOTICES, *FURTHER_NOTICES, *["cc", "by", "nc", "lesser", "über"] * 8]
+    for _ in range(500):
+        words = " ".join(rng.choices(phrases, k=rng.randrange(4))).split()
+        score, labels = notices_by_brute_force(words)
+        lines = ["".join(word.title() + rng.choice([" ", "-", ",\n"]) for word in words)]
+        for _ in range(rng.randrange(3)):
+            expression, value, licences = random_expression(rng, 3)
+            lines.insert(rng.randint(0, len(lines)), f"# SPDX-License-Identifier: {expression}")
+            score, labels = max(score, value), labels | licences
+        texts.append("\n".join(lines))
+        expected.append((sorted(labels), score))
+    found = sorted(scan_licenses(frame(spark, enumerate(texts))).collect())
+    assert [(row.labels, row.score) for row in found] == expected
+
+
 def test_base_notices_match_brute_force(spark, sample_dir, tmp_path):
     awkward = ["CC_BY cc cc\nby by", "écc by, cc by", "All-Rights\0RESERVED", "cc by", "cc"]
     documents = queries.table(spark, sample_dir, "documents").select("doc_id", "text")

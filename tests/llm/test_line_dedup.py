@@ -16,6 +16,35 @@ from tipmeter.llm.line_dedup import (
 )
 
 
+def brute_force(texts: dict[int, str | None]) -> dict[int, tuple]:
+    """Read the documents in the order of their ids, and remember who held each key first."""
+    owners, results = {}, {}
+    for doc_id in sorted(texts):
+        lines, kept = (texts[doc_id] or "").split("\n"), []
+        for line in lines:
+            key = line.strip(" \t\n\v\f\r").encode().lower().decode()
+            if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id:
+                kept.append(line)
+        results[doc_id] = len(lines), len(lines) - len(kept), "\n".join(kept)
+    return results
+
+
+def test_awkward_lines_match_brute_force(spark):
+    rng = random.Random(0)
+    pool = ["", "😀" * 9, "😀" * 10, "long line " * 3000, *(prose(rng, 3) for _ in range(300))]
+    margins = ["", "", " ", "\t\r", "\v\f", "\N{NO-BREAK SPACE}", "\0"]
+
+    def line() -> str:
+        words = "the footer of every third" if rng.random() < 1 / 3 else rng.choice(pool)
+        return rng.choice(margins) + rng.choice([words, words.upper()]) + rng.choice(margins)
+
+    ids = rng.sample(range(-999, 999), 400)
+    texts = {i: "\n".join(line() for _ in range(rng.randrange(9))) for i in ids} | {1000: None}
+    found = by_id(dedup_lines(frame(spark, texts.items()).repartition(3)))
+    results = {i: (row.n_lines, row.n_dropped, row.clean_text) for i, row in found.items()}
+    assert results == brute_force(texts)
+
+
 def test_report_matches_its_sql(spark, sample_dir):
     expected = run_sql(statements.DEDUPLICATED_LINES, sample_dir)
     assert_same_rows(queries.deduplicated_lines(spark, sample_dir), expected)

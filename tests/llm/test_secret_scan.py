@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,56 @@ def brute_force(text: str) -> list[str]:
     return [span for _, _, span in spans]
 
 
+def battery(token: str, alphabet: str) -> float:
+    """The four tests from their textbook formulas, joined by Fisher's method."""
+    size, length, pairs = len(alphabet), len(token), len(token) - 1
+    pearson = sum((token.count(each) - length / size) ** 2 for each in alphabet) * size / length
+    spread = 2 / (9 * (size - 1))
+    uniformity = (math.cbrt(pearson / (size - 1)) - 1 + spread) / math.sqrt(spread)
+
+    digits, share = sum(map(str.isdigit, token)), sum(map(str.isdigit, alphabet)) / size
+    classes = ((digits, share), (length - digits, 1 - share))
+    ratio = sum(2 * seen * math.log(seen / length / chance) for seen, chance in classes if seen)
+
+    centred = [alphabet.index(each) - (size - 1) / 2 for each in token]
+    products = [one * other for one, other in pairwise(centred)]
+    runs = (sum(product < 0 for product in products) - pairs / 2) / math.sqrt(pairs / 4)
+    correlation = sum(products) / ((size**2 - 1) / 12) / math.sqrt(pairs)
+
+    two_sided = (math.sqrt(max(ratio, 0)), abs(runs), abs(correlation))
+    tails = [math.erfc(uniformity / 2**0.5) / 2, *(math.erfc(z / 2**0.5) for z in two_sided)]
+    surprise = -sum(math.log(max(tail, 1e-30)) for tail in tails)
+    return math.exp(-surprise) * sum(surprise**k / math.factorial(k) for k in range(4))
+
+
+def random_by_brute_force(tokens: list[str]) -> dict[str, float]:
+    """The p-values of the tokens that Benjamini and Hochberg's sorted list leaves standing."""
+    strata, standing = defaultdict(list), {}
+    for token in tokens:
+        alphabet = next(each for each in ALPHABETS.values() if set(token) <= set(each))
+        if (bits := len(token) * math.log2(len(alphabet))) >= 80:
+            p_value = battery(token, alphabet)
+            on_grid = math.exp(math.ceil(16 * math.log(max(p_value, 1e-30))) / 16)
+            strata[alphabet, math.floor(2 * math.log2(bits))].append((on_grid, p_value, token))
+    for tested in map(sorted, strata.values()):
+        low = (rank for rank, (p, *_) in enumerate(tested, 1) if p <= 0.01 * rank / len(tested))
+        standing |= {token: p_value for _, p_value, token in tested[max(low, default=0) :]}
+    return standing
+
+
+def test_random_spans_and_their_p_values_match_brute_force(spark):
+    rng, tokens = random.Random(0), []
+    for _ in range(600):
+        alphabet = ALPHABETS[rng.choice(["upper_hex", "base32", "base36", "base62", "base64"])]
+        bias = rng.choice([0, 0, 1, 3])
+        weights = [(place + 1) ** bias for place in range(len(alphabet))]
+        tokens.append("".join(rng.choices(alphabet, weights, k=rng.choice([21, 30, 45, 90]))))
+    found = scan_secrets(frame(spark, enumerate(f"é {token}." for token in tokens))).collect()
+    spans = {row.text[span.start : span.end]: span.p_value for row in found for span in row.secrets}
+    assert spans == pytest.approx(random_by_brute_force(tokens), abs=1e-5)
+    assert 300 < len(spans) < 500
+
+
 def test_known_kinds_match_brute_force(spark, sample_dir, tmp_path):
     awkward = [
         "😀 é API_KEY' : 'abcdef token:token:abcdefg ſecret=abcdefg",
