@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipmeter.config import SAMPLE_CAPS, SEED, SERVICE_NAMES, SERVICES, VALID_MONTH, YEAR, Service
 from tipmeter.errors import InputError, TipmeterError
+from tipmeter.models.boosting import BoostingSettings
 from tipmeter.models.bundles import load_bundles
 from tipmeter.operators import maps, summaries
 from tipmeter.operators.reports import overview_text
@@ -66,8 +67,9 @@ def _chosen_service(rows: DataFrame, args: Namespace) -> DataFrame:
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build models, metrics, summaries and notes from raw trips."""
     caps = None if args.caps is None else {**SAMPLE_CAPS, **dict(args.caps)}
+    settings = BoostingSettings(compact=args.compact)
     artifacts = build.build_artifacts(
-        spark, args.data, args.artifacts, args.seed, caps, args.year, keep_builds=args.keep
+        spark, args.data, args.artifacts, args.seed, caps, args.year, settings, args.keep
     )
     _show(build.build_report(artifacts))
 
@@ -106,8 +108,9 @@ def _spatial(spark: SparkSession, args: Namespace) -> None:
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Fit new versions on a prepared training table, and serve those that are no worse."""
-    registry = ModelRegistry(spark, args.registry)
-    registry.retrain(_prepared_table(spark, args), args.last_fit_month, args.valid_month)
+    registry, table = ModelRegistry(spark, args.registry), _prepared_table(spark, args)
+    settings = BoostingSettings(compact=args.compact)
+    registry.retrain(table, args.last_fit_month, args.valid_month, settings=settings)
     _show(registry.versions().orderBy("taxi_type", "version"))
 
 
@@ -268,6 +271,10 @@ def _parser() -> ArgumentParser:
             options.add_argument(operand)
         if "data" in operands:
             options.add_argument("--year", type=int, default=YEAR)
+        if run in (_build, _retrain):
+            options.add_argument(
+                "--compact", action="store_true", help="fit on level means, not one-hot categories"
+            )
         return options
 
     options = command(_build, "data", "artifacts")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tipmeter.config import CLASSIFIER, FEATURES, REGRESSOR, SEED
 from tipmeter.functions.features import is_tipped
-from tipmeter.models.encoder import VECTOR, Encoder
+from tipmeter.models.encoder import VECTOR, Encoder, learn_means
 from tipmeter.runtime.scratch import checkpoint_root, store, work_folder
 
 logger = logging.getLogger(__name__)
@@ -43,6 +43,9 @@ class BoostingSettings:
     Boosting ends with the first round after which the last `patience` rounds have not lowered the
     loss on the held-back trips by more than `tolerance`. Each fit caches its trips, so at most
     `concurrent_fits` run at a time.
+
+    A `compact` fit replaces each category by its level's mean target among the trips that the trees
+    learn from, steadied by `prior_trips`. Its memory and time then do not grow with the levels.
     """
 
     max_rounds: int = 150
@@ -55,6 +58,8 @@ class BoostingSettings:
     tolerance: float = 1e-7
     concurrent_fits: int = 4
     seed: int = SEED
+    compact: bool = False
+    prior_trips: int = 20
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -148,6 +153,8 @@ def fit_stage(
         return None
     if not learning.can_teach(stage):
         learning, judging = everything, _Trips(trips.limit(0), 0, 0)
+    if settings.compact:
+        encoder = learn_means(encoder, learning.rows, TARGETS[stage], settings.prior_trips)
 
     with (
         _fitting_places(settings.concurrent_fits),

@@ -3,18 +3,23 @@
 Every level of the stage's vocabulary has a place in the vector. MLlib's trees store and visit every
 slot of every trip, so two levels of one feature share a slot, as +1 and as -1. That loses no split:
 a threshold above zero sets the first level apart, and a threshold below zero the second.
+
+A compact fit uses a `MeanEncoder` instead, whose vector has one slot for each feature.
 """
 
+import json
 import math
 from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Interaction, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipmeter.config import NUMERIC_FEATURES
 from tipmeter.errors import InputError
+from tipmeter.operators.reshape import feature_levels
 from tipmeter.operators.vocabulary import feature_vocabulary
 
 VECTOR = "_features"
@@ -66,7 +71,7 @@ class Encoder:
         return encoded.select(*rows.columns, F.col(VECTOR).alias(VECTOR, metadata=size))
 
     def _number_levels(self, rows: DataFrame) -> DataFrame:
-        """Add each level's number from 0. Other values come last."""
+        """Add each level's number from 0. Other values get some number beyond the last."""
         features = list(self.levels)
         indexer = StringIndexerModel.from_arrays_of_labels(
             list(self.levels.values()), features, [f"_{name}" for name in features], "keep"
@@ -74,6 +79,56 @@ class Encoder:
         return indexer.transform(rows)
 
 
+@dataclass(frozen=True)
+class MeanEncoder(Encoder):
+    """Gives a categorical feature a single slot, which holds the mean target of the row's level.
+
+    A split then parts the levels with low means from those with high ones, instead of setting one
+    level apart. Each feature's `means` follow its levels, and end with that of any other value.
+    """
+
+    means: dict[str, list[float]]
+
+    @property
+    def slot_features(self) -> list[str]:
+        return [*NUMERIC_FEATURES, *self.levels]
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        def mean(name: str) -> Column:
+            means = F.from_json(F.lit(json.dumps(self.means[name])), "array<double>")
+            return means[F.least(F.col(f"_{name}").cast("int"), F.lit(len(self.levels[name])))]
+
+        slots = F.array(*map(_finite, NUMERIC_FEATURES), *map(mean, self.levels))
+        return self._number_levels(rows).select(*rows.columns, array_to_vector(slots).alias(VECTOR))
+
+
+def learn_means(encoder: Encoder, trips: DataFrame, target: str, prior_trips: int) -> MeanEncoder:
+    """The mean of a finite `target` for each level, over some of the encoder's own fit trips.
+
+    Every level counts `prior_trips` more at the mean of all, so that a rare one stays near that
+    and one without trips gets it exactly. Decimal sums do not depend on the order of the trips.
+    """
+    sums = (
+        feature_levels(trips, list(encoder.levels), keep=[target])
+        .groupBy("feature", "level_name")
+        .agg(F.count("*"), F.sum(F.col(target).cast("decimal(18, 9)")))
+    )
+    seen: dict[str, dict[str, tuple[int, float]]] = defaultdict(dict)
+    for feature, level, count, total in sums.collect():
+        seen[feature][level] = count, float(total)
+
+    def means(feature: str) -> list[float]:
+        all_trips, grand_total = map(math.fsum, zip(*seen[feature].values(), strict=True))
+        overall = grand_total / all_trips
+        steadied = {
+            level: (total + prior_trips * overall) / (count + prior_trips)
+            for level, (count, total) in seen[feature].items()
+        }
+        return [*(steadied.get(level, overall) for level in encoder.levels[feature]), overall]
+
+    return MeanEncoder(encoder.levels, {feature: means(feature) for feature in encoder.levels})
+
+
 def learn_encoders(fit_trips: DataFrame) -> dict[tuple[str, str], Encoder]:
     """The encoder of each service and stage that has trips, from one `feature_vocabulary`."""
     vocabulary = feature_vocabulary(fit_trips).take(MAX_LEVELS + 1)
