@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import by_id, frame, prose
 from tipmeter.llm import queries
@@ -79,6 +80,15 @@ def test_mixed_documents_belong_to_both_domains_and_copies_are_drawn(spark):
     assert sum(drawn[i] for i in range(100)) / drawn.total() == pytest.approx(0.75, abs=0.05)
 
 
+def test_the_copies_of_a_rare_document_are_made_by_many_tasks(spark):
+    counts = [None, 0, 1, 63, 64, 65, 128, 700, 65_536, 140_001]
+    mixed = frame(spark, list(enumerate(counts)), "run long, copies long").coalesce(1)
+    drawn = draw_mixture(mixed).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    numbers = drawn.groupby("run")["copy"].agg(sorted).to_dict()
+    assert numbers == {row: list(range(count)) for row, count in enumerate(counts) if count}
+    assert drawn.task.value_counts().max() < len(drawn) / 6
+
+
 def test_without_examples_the_corpus_stays_as_it_is(spark, caplog):
     labelled = frame(spark, [], "text string, domain string")
     row = mix_to_targets(frame(spark, [(1, "ka lo")]), labelled, {"north": 1}).first()

@@ -30,6 +30,9 @@ _STEPS_PER_WRITE = 8
 # A settled fit that leaves a domain further than this from its target share is worth a warning.
 _NOTABLE_MISS = 0.01
 
+# A row's copies are dealt out in runs of these lengths in turn, so that no task makes them all.
+_RUN_LENGTHS = (65_536, 64)
+
 
 class UnsettledRates(TipmeterError):
     """The rates were still changing when the steps ran out."""
@@ -89,11 +92,27 @@ def mix_to_targets(
 
 
 def draw_mixture(mixed: DataFrame) -> DataFrame:
-    """Repeat each row of `mix_to_targets` as often as its `copies` say, numbered by `copy`."""
+    """Repeat each row of `mix_to_targets` as often as its `copies` say, numbered by `copy`.
+
+    A row with null or no copies goes. The few documents of a rare domain may have to fill its whole
+    share, so rows with many copies are shuffled and repeated by many tasks. The rest stay in place.
+    """
     table = Aside(mixed)
-    return table.result(
-        table.rows.withColumn("copy", F.explode(indexes(table.given("copies")))), "copy"
-    )
+    tasks = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = table.rows.withColumns({"copy": F.lit(0).cast("long"), "run": table.given("copies")})
+    is_long = F.col("run") > _RUN_LENGTHS[-1]
+    dealt = rows.where(is_long)
+    for length in _RUN_LENGTHS:
+        dealt = _cut_runs(dealt, length).repartition(tasks)
+    return table.result(_cut_runs(rows.where(~is_long).union(dealt), 1), "copy")
+
+
+def _cut_runs(rows: DataFrame, length: int) -> DataFrame:
+    """Cut each `run` of copies, whose first is number `copy`, into runs of at most `length`."""
+    pieces = rows.withColumn("piece", F.explode(indexes(F.ceil(F.col("run") / length))))
+    skipped = F.col("piece") * length
+    cut = {"copy": F.col("copy") + skipped, "run": F.least(F.col("run") - skipped, F.lit(length))}
+    return pieces.withColumns(cut).drop("piece")
 
 
 def fit_rates(
