@@ -1,4 +1,4 @@
-"""GeoJSON feature collections, read in splits wherever the features start on lines of their own."""
+"""GeoJSON feature collections, read in splits: by their lines, or else by their braces."""
 
 import json
 import re
@@ -16,8 +16,12 @@ from tipmeter.sources.conform import require_input
 _MAX_FRAME_LINES = 100
 _MAX_FRAME_LINE_CHARS = 10_000
 
+# A feature lies inside the collection's braces and its list's brackets.
+_FEATURE_DEPTH = 2
+
 _OPENING = re.compile(r'"features"\s*:\s*\[\s*\Z')
-_SEPARATORS = ", \t\n"
+_BLANKS = " \t\r\n"
+_SEPARATORS = f",{_BLANKS}"
 _PLACE = ["file_path", "file_block_start", "order"]
 
 
@@ -32,32 +36,93 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     is cut off or garbled gives a row of nulls while the others load. If a broken line held several
     features, they give one such row.
 
-    A collection on a single line cannot be split. One task cuts its features out before the cluster
-    parses them, and it fails unless it is valid JSON. So does any file that lacks its end.
+    A minified or unindented collection is split at its braces instead. A garbled feature then gives
+    a row of nulls as long as its quotes and brackets pair up. If they do not, the read fails, as it
+    does for any file that lacks its end. Only a folder of several collections, or such a file whose
+    list does not start and end with an object, is cut up by one task per file.
     """
     require_input(spark, path)
-    body = _body(_lines(spark, path))
-    entries = None if body is None else _entries(body)
-    features = None
-    if entries is None or _may_be_miscut(entries):
-        features = _cut_from_whole(spark, path)
-    if features is None and entries is None:
-        raise InputError(f"{path} is not a GeoJSON feature collection")
-    if features is None:
-        features = _numbered(entries)
-    parsed = features.select("place", F.from_json("text", schemas.ZONE_SHAPES).alias("feature"))
+    feature = F.from_json("text", schemas.ZONE_SHAPES).alias("feature")
+    parsed = _features(spark, path).select("place", feature)
     position = F.coalesce("feature.feature_pos", "place").alias("feature_pos")
     return parsed.select(position, "feature.properties", "feature.geometry")
 
 
+def _features(spark: SparkSession, path: str) -> DataFrame:
+    """The `text` and `place` of each feature, by the first way of cutting that suits the file."""
+    body = None if _is_minified(spark, path) else _body(_lines(spark, path))
+    entries = None if body is None else _entries(body)
+    if entries is not None and not _may_be_miscut(entries):
+        return _numbered(entries)
+    if (body := _body(_lines_from_braces(spark, path))) is not None:
+        return _numbered(_entries(body))
+    if (features := _cut_from_whole(spark, path)) is not None:
+        return features
+    if entries is None:
+        raise InputError(f"{path} is not a GeoJSON feature collection")
+    return _numbered(entries)
+
+
+def _is_minified(spark: SparkSession, path: str) -> bool:
+    """Whether many objects in a row share a line, which may then be too long for one task."""
+    objects = spark.read.text(path, lineSep="{").select(F.col("value").contains("\n"))
+    past_frame = objects.take(2 * _MAX_FRAME_LINES)[_MAX_FRAME_LINES:]
+    return len(past_frame) == _MAX_FRAME_LINES and not any(breaks for (breaks,) in past_frame)
+
+
+def _placed(records: DataFrame, text: Column) -> DataFrame:
+    """Each `text` taken from a file's records, with its place in the file."""
+    split = (F.col("_metadata")[name].alias(name) for name in _PLACE[:-1])
+    texts = records.select(*split, text.alias("text"))
+    return texts.withColumn("order", F.monotonically_increasing_id())
+
+
+def _kept_lines(lines: DataFrame) -> DataFrame:
+    return materialize(lines.where(F.btrim("text", F.lit(_SEPARATORS)) != ""), "geojson-lines")
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """The `text` of each line that holds more than separators, with its place in the file."""
-    lines = spark.read.text(path).select(
-        *(F.col("_metadata")[name].alias(name) for name in _PLACE[:-1]),
-        F.monotonically_increasing_id().alias("order"),
-        F.col("value").alias("text"),
+    return _kept_lines(_placed(spark.read.text(path), F.col("value")))
+
+
+def _lines_from_braces(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that the file would have with each feature on its own; none if it is unbalanced.
+
+    The text is cut before every opening brace and after every closing one. A running count of the
+    quotes tells which pieces start inside a string, and one of the brackets outside strings tells
+    how deep each piece lies.
+    """
+    cut = F.explode(F.split(F.concat(F.lit("{"), "value"), r"(?<=\})"))
+    stretches = F.split(F.regexp_replace("text", r"\\.", ""), '"')
+    pieces = _placed(spark.read.text(path, lineSep="{"), cut)
+    pieces = _counted(pieces, pieces=F.lit(1), quotes=F.size(stretches) - 1)
+
+    unquoted = F.filter(stretches, lambda _, number: (F.col("quotes_before") + number) % 2 == 0)
+    structure = F.array_join(unquoted, "")
+    opened, closed = (F.regexp_count(structure, F.lit(kind)) for kind in (r"[{\[]", r"[}\]]"))
+    # The first piece is whatever precedes the first brace.
+    pieces = _counted(pieces.where("pieces_before > 0"), depth=opened - closed)
+
+    breaks = (F.col("depth_before") == _FEATURE_DEPTH) & (F.col("quotes_before") % 2 == 0)
+    balanced = pieces.where("depth_total = 0 AND quotes_total % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct(*_PLACE[1:], "text")))
+    lines = (
+        _counted(balanced, breaks=breaks.cast("int"))
+        .groupBy("file_path", "breaks_so_far")
+        .agg(in_order.alias("pieces"))
     )
-    return materialize(lines.where(F.btrim("text", F.lit(_SEPARATORS)) != ""), "geojson-lines")
+    start = (F.col("pieces")[0][name].alias(name) for name in _PLACE[1:])
+    text = F.btrim(F.array_join("pieces.text", ""), F.lit(_BLANKS))
+    return _kept_lines(lines.select("file_path", *start, text.alias("text")))
+
+
+def _counted(rows: DataFrame, **amounts: Column) -> DataFrame:
+    """Add each amount's running totals through the file, and `<amount>_before` each row."""
+    stored = materialize(rows.withColumns(amounts), "geojson-pieces")
+    totals = with_running_totals(stored, _PLACE[:1], _PLACE[1:], list(amounts))
+    before = {f"{name}_before": F.col(f"{name}_so_far") - F.col(name) for name in amounts}
+    return totals.withColumns(before)
 
 
 def _body(lines: DataFrame) -> DataFrame | None:
