@@ -5,37 +5,35 @@ from functools import cache
 
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tipmeter.models.boosting import Booster
 from tipmeter.queries import training
 
 # This report always grows its own trees, so its agreement with the others shows that fits repeat.
 FITS_ALONE = training.build_artifacts
 
-_grown = {}
+_grow, _grown = Booster._fit, {}
 
 
 @cache
 def result_of(report: Callable, spark: SparkSession, data_dir: str) -> pd.DataFrame:
     """A report's rows, computed once per test session.
 
-    Where MLlib is given the same vectors and settings again, the trees that it grew are used again.
-    Everything else, cutting them back included, runs anew for each report.
+    Where a booster is given the same trips and settings again, its trees are used again.
+    Everything else runs anew for each report.
     """
     with pytest.MonkeyPatch.context() as patch:
-        for booster in () if report is FITS_ALONE else (GBTClassifier, GBTRegressor):
-            patch.setattr(booster, "_fit", _fit_once)
+        if report is not FITS_ALONE:
+            patch.setattr(Booster, "_fit", _fit_once)
         return report(spark, data_dir).toArrow().to_pandas()
 
 
 def _fit_once(booster, rows):
-    content = F.hash(F.unwrap_udt(booster.getFeaturesCol()), booster.getLabelCol())
-    settings = sorted((param.name, value) for param, value in booster.extractParamMap().items())
+    content = F.hash(*rows.columns)
+    settings = booster.stage, repr(booster.encoder), booster.size, booster.settings
     key = (*settings, *rows.agg(F.count("*"), F.sum(content)).first())
     if key not in _grown:
-        _grown[key] = JavaEstimator._fit(booster, rows)
+        _grown[key] = _grow(booster, rows)
     return _grown[key]
