@@ -13,8 +13,7 @@ from tipmeter.models import binned_trips, boosting, histograms
 from tipmeter.models.boosting import DEFAULT_SETTINGS, TARGETS, is_held_back, task_count
 from tipmeter.models.encoder import VECTOR
 from tipmeter.models.hurdle import fit_single_stage
-from tipmeter.runtime import filesystem
-from tipmeter.runtime.scratch import checkpoint_root, materialize
+from tipmeter.runtime.scratch import materialize
 
 
 def noisy_trips(spark, count):
@@ -74,11 +73,13 @@ def test_no_tree_is_grown_after_the_stalled_round(spark):
     assert model.trees.getNumTrees < jobs < 30 + hasty.max_depth * model.trees.getNumTrees < 150
 
 
-def test_more_tasks_and_stored_scores_change_nothing_and_leave_nothing(spark, monkeypatch):
+def test_more_tasks_and_stored_scores_change_nothing_and_leave_nothing(
+    spark, monkeypatch, tmp_path
+):
     def held():
-        folders = filesystem.list_folder(spark, checkpoint_root(spark))
-        return {*spark.sparkContext._jsc.getPersistentRDDs(), *(each.name for each in folders)}
+        return {*spark.sparkContext._jsc.getPersistentRDDs(), *tmp_path.iterdir()}
 
+    monkeypatch.setattr("tipmeter.runtime.scratch.checkpoint_root", lambda _: str(tmp_path))
     trips, settings = noisy_trips(spark, 5000), replace(DEFAULT_SETTINGS, max_rounds=5, max_depth=3)
     before = held()
     (alone,) = fit_single_stage(trips, CLASSIFIER, settings).values()
