@@ -1,5 +1,7 @@
 """Boosting from histograms: the same models as MLlib's, for less work."""
 
+import socket
+import sys
 from dataclasses import replace
 
 import numpy as np
@@ -100,3 +102,30 @@ def test_packed_bins_of_any_width_sum_like_plain_ones():
     for found, weights in zip(totals, (None, targets), strict=True):
         expected = [np.bincount(own, weights, size) for own, size in zip(bins, sizes, strict=True)]
         assert np.allclose(found, np.concatenate(expected), atol=1e-7)
+
+
+def test_a_fit_of_one_task_takes_one_job_per_tree(spark):
+    trips, context = noisy_trips(spark, 5000), spark.sparkContext
+    settings = replace(DEFAULT_SETTINGS, max_rounds=14, patience=14)
+    context.setLocalProperty("spark.jobGroup.id", "small fit")
+    try:
+        (model,) = fit_single_stage(trips, REGRESSOR, settings).values()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert model.trees.getNumTrees == 14
+    assert len(context.statusTracker().getJobIdsForGroup("small fit")) < 30 + 14
+
+
+def test_a_settled_worker_sends_without_delay(spark):
+    def undelayed(_):
+        with socket.socket() as unconnected:
+            histograms.settle_worker()
+            return bool(unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY))
+
+    (found,) = spark.sparkContext.parallelize([0], 1).map(undelayed).collect()
+    assert found == (sys.platform == "linux")
+
+
+def test_the_bins_of_a_city_fit_into_six_words():
+    fields = histograms.lay_out([24, 7, 10, 255, 255, 255, 5, 8, 8, 6, 7, 256, 7, 260])
+    assert len({word for word, *_ in fields}) == 6
