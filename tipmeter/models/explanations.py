@@ -1,6 +1,5 @@
 """Why a request got its scores: how far each feature moves them from those of the default ride."""
 
-import re
 from collections.abc import Mapping
 
 import numpy as np
@@ -14,6 +13,7 @@ from pyspark.sql import types as T
 from tipmeter import schemas
 from tipmeter.config import CLASSIFIER, FEATURES
 from tipmeter.models.boosting import StageModel
+from tipmeter.models.bulk import leaves_by_tree
 from tipmeter.models.encoder import VECTOR
 from tipmeter.models.hurdle import HurdleModel, of_service
 from tipmeter.models.shapley import Branch, Leaf, TreeExplainer
@@ -31,9 +31,6 @@ EXPLANATIONS = schemas.struct(
     contributions=T.ArrayType(DOUBLE),
 )
 
-# A line of MLlib's description of a tree, which is indented by one space for each level.
-_NODE = re.compile(r"^  ( *)  (?:Predict: (\S+)|\w+ \(feature (\d+) (<=|>) (\S+)\))$", re.MULTILINE)
-
 
 def explain_scores(requests: DataFrame, models: Mapping[str, HurdleModel]) -> DataFrame:
     """Explain each stage's score of requests that can be scored, without a shuffle.
@@ -85,15 +82,11 @@ def _leaves(model: StageModel) -> tuple[list[Leaf], list[int]]:
     """The leaves of all trees, and the slot of the vector behind each input that they test."""
     # The classifier's trees add up to half the log-odds.
     scale = 2 if model.stage == CLASSIFIER else 1
-    description = model.trees.toDebugString
-    slots = sorted({0, *(int(slot) for _, _, slot, _, _ in _NODE.findall(description) if slot)})
-    inputs, leaves = {slot: number for number, slot in enumerate(slots)}, []
-    for weight, tree in zip(model.trees.treeWeights, description.split("  Tree ")[1:], strict=True):
-        path: tuple[Branch, ...] = ()
-        for depth, value, slot, relation, threshold in _NODE.findall(tree):
-            path = path[: len(depth)]
-            if value:
-                leaves.append(Leaf(scale * weight * float(value), path))
-            else:
-                path += (Branch(inputs[int(slot)], float(threshold), relation == ">"),)
-    return leaves, slots
+    leaves = [leaf for tree in leaves_by_tree(model.trees) for leaf in tree]
+    slots = sorted({0, *(branch.input for leaf in leaves for branch in leaf.path)})
+    inputs = {slot: number for number, slot in enumerate(slots)}
+    renumbered = [
+        Leaf(scale * value, tuple(Branch(inputs[slot], *test) for slot, *test in path))
+        for value, path in leaves
+    ]
+    return renumbered, slots
