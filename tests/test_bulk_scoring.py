@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.test_boosting import noisy_trips
 from tipmeter.config import CLASSIFIER, REGRESSOR
-from tipmeter.models.boosting import DEFAULT_SETTINGS
+from tipmeter.models.boosting import DEFAULT_SETTINGS, stage_trips
 from tipmeter.models.bulk import leaves_by_tree
 from tipmeter.models.encoder import Encoder
 from tipmeter.models.hurdle import fit_single_stage
@@ -68,10 +68,22 @@ def test_a_bulk_score_does_not_depend_on_the_other_rows(fitted):
     assert np.array_equal(together, apart)
 
 
+def test_losses_by_round_are_those_of_mllib(fitted):
+    trips, model = fitted
+    vectors = model.encoder.encode(stage_trips(trips, model.stage))
+    if model.stage == REGRESSOR:
+        expected = list(model.trees.evaluateEachIteration(vectors, "squared"))
+    else:
+        # MLlib reports twice the negative log likelihood.
+        expected = [loss / 2 for loss in model.trees.evaluateEachIteration(vectors)]
+    assert model.loss_by_round(trips) == pytest.approx(expected, rel=1e-12)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "score_trips",
+        "boosting_curve",
     ],
 )
 def test_reports_on_whole_tables_build_no_vectors(spark, learnable_dir, without_vectors, name):

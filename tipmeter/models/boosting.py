@@ -120,7 +120,8 @@ class StageModel:
     def loss_by_round(self, trips: DataFrame) -> list[float]:
         """The mean log loss or squared error on at least one trip, after each round."""
         rows = stage_trips(trips, self.stage).where(_has_finite_target(self.stage))
-        return _losses(self.trees, self.encoder.encode(rows))
+        loss, _ = _OBJECTIVES[self.stage]
+        return bulk.mean_losses(rows, self._tables, self.encoder, _target(self.stage), loss)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain from all splits, with its levels taken together."""
@@ -286,10 +287,3 @@ def _model_params(stage: str, settings: BoostingSettings) -> dict:
         unused = {"predictionCol": "", "rawPredictionCol": ""}
         return shared | unused | {"lossType": "logistic", "probabilityCol": _CLASS_PROBABILITIES}
     return shared | {"lossType": "squared", "predictionCol": "predicted_log_tip"}
-
-
-def _losses(trees: Trees, encoded: DataFrame) -> list[float]:
-    if isinstance(trees, GBTRegressionModel):
-        return list(trees.evaluateEachIteration(encoded, "squared"))
-    # MLlib reports twice the negative log likelihood.
-    return [loss / 2 for loss in trees.evaluateEachIteration(encoded)]

@@ -2,12 +2,15 @@
 
 import math
 import re
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipmeter.models.encoder import Encoder
+from tipmeter.models.histograms import settle_worker
 from tipmeter.models.leaf_tables import Condition, LeafTables
 from tipmeter.models.shapley import Branch, Leaf
 from tipmeter.models.trees import Trees
@@ -65,3 +68,29 @@ def tree_sum(tables: LeafTables, encoder: Encoder) -> Column:
         return pa.array(tables.scores(columns))
 
     return summed_leaves(*encoder.columns())
+
+
+def mean_losses(
+    rows: DataFrame, tables: LeafTables, encoder: Encoder, target: Column, loss: Callable
+) -> list[float]:
+    """The rows' mean `loss` after each tree, from one pass over them."""
+
+    def summed_losses(batches):
+        settle_worker()
+        trips = lost = 0
+        for batch in batches:
+            *columns, targets = batch.columns
+            trips, targets = trips + len(batch), np.asarray(targets, float)
+            for some, scores in tables.scores_by_round(columns):
+                lost += loss(targets[some, None], scores).sum(axis=0)
+        if trips:
+            sums = {"tree": np.arange(len(lost)), "trips": np.full(len(lost), trips), "lost": lost}
+            yield pa.record_batch(sums)
+
+    means = (
+        rows.select(*encoder.columns(), target.alias("target"))
+        .mapInArrow(summed_losses, "tree long, trips long, lost double")
+        .groupBy("tree")
+        .agg(F.sum("lost") / F.sum("trips"))
+    )
+    return [mean for _, mean in sorted(means.collect())]
