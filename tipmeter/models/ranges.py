@@ -24,10 +24,12 @@ BAND_KEY = ["taxi_type", "band"]
 PRIOR_TRIPS = 50
 
 
-def with_bands(trips: DataFrame, regressors: Mapping[str, StageModel]) -> DataFrame:
+def with_bands(
+    trips: DataFrame, regressors: Mapping[str, StageModel], in_bulk: bool = False
+) -> DataFrame:
     """Add `predicted_log_tip` and the `band` that it falls into."""
     band = F.floor(F.col("predicted_log_tip") / _BAND_WIDTH)
-    return score_by_service(trips, regressors).withColumn("band", band)
+    return score_by_service(trips, regressors, in_bulk).withColumn("band", band)
 
 
 def tip_ranges(holdout: Holdout, regressors: Mapping[str, StageModel]) -> DataFrame:
@@ -39,7 +41,7 @@ def tip_ranges(holdout: Holdout, regressors: Mapping[str, StageModel]) -> DataFr
     the more the quantiles of all the service's residuals count.
     """
     spreads = materialize(
-        with_bands(holdout.tipped_fit, regressors)
+        with_bands(holdout.tipped_fit, regressors, in_bulk=True)
         .withColumn("residual", -log_tip_error())
         .groupingSets([BAND_KEY, ["taxi_type"]], *BAND_KEY)
         .agg(trip_count(), quantiles("residual", list(RANGE_QUANTILES.values())).alias("shifts")),
@@ -59,6 +61,7 @@ def tip_ranges(holdout: Holdout, regressors: Mapping[str, StageModel]) -> DataFr
         rounded(to_dollars(F.col("predicted_log_tip") + shift(at)), 2).alias(name)
         for at, name in enumerate(RANGE_QUANTILES)
     ]
-    trips = join_lookup(with_bands(holdout.tipped_test, regressors), by_service, ["taxi_type"])
+    trips = with_bands(holdout.tipped_test, regressors, in_bulk=True)
+    trips = join_lookup(trips, by_service, ["taxi_type"])
     trips = join_lookup(trips, by_band, BAND_KEY)
     return trips.select("taxi_type", "trip_id", "tip_amount", *bounds)
