@@ -86,6 +86,7 @@ def test_losses_by_round_are_those_of_mllib(fitted):
         "boosting_curve",
         "expected_tip_hotspots",
         "conditional_tip_range",
+        "rolling_backtest",
     ],
 )
 def test_reports_on_whole_tables_build_no_vectors(spark, learnable_dir, without_vectors, name):
