@@ -90,6 +90,7 @@ def test_losses_by_round_are_those_of_mllib(fitted):
         "retrain_and_promote",
         "fit_on_sample",
         "build_artifacts",
+        "baseline_comparison",
     ],
 )
 def test_reports_on_whole_tables_build_no_vectors(spark, learnable_dir, without_vectors, name):
