@@ -15,6 +15,8 @@ from tipmeter.models.bulk import leaves_by_tree
 from tipmeter.models.encoder import Encoder
 from tipmeter.models.hurdle import fit_single_stage
 from tipmeter.queries.catalog import REPORTS
+from tipmeter.sources.trip_data import open_trip_data
+from tipmeter.streaming.trips import live_model_monitor
 
 
 @pytest.fixture(
@@ -99,3 +101,8 @@ def test_losses_by_round_are_those_of_mllib(fitted):
 )
 def test_reports_on_whole_tables_build_no_vectors(spark, learnable_dir, without_vectors, name):
     assert REPORTS[name](spark, learnable_dir).collect()
+
+
+def test_the_monitor_builds_no_vectors(spark, learnable_dir, models, without_vectors, tmp_path):
+    data = open_trip_data(spark, learnable_dir)
+    assert live_model_monitor(data.trips, data.lookup, str(tmp_path), models)

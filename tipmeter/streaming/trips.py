@@ -51,7 +51,7 @@ def live_model_monitor(
     key = ("taxi_type", "pickup_date")
     unseen = with_zone_names(clean_trips(raw_trips.where(in_test_months())), lookup)
     days = (
-        score_by_service(unseen, models)
+        score_by_service(unseen, models, in_bulk=True)
         .groupBy("taxi_type", pickup_date())
         .agg(
             trip_count(),
