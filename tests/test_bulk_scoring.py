@@ -98,6 +98,7 @@ def test_losses_by_round_are_those_of_mllib(fitted):
         "subgroup_metrics",
         "score_requests",
         "metric_intervals",
+        "metrics_report",
     ],
 )
 def test_reports_on_whole_tables_build_no_vectors(spark, learnable_dir, without_vectors, name):
