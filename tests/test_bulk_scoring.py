@@ -99,6 +99,7 @@ def test_losses_by_round_are_those_of_mllib(fitted):
         "score_requests",
         "metric_intervals",
         "metrics_report",
+        "load_artifacts",
     ],
 )
 def test_reports_on_whole_tables_build_no_vectors(spark, learnable_dir, without_vectors, name):
