@@ -100,6 +100,7 @@ def test_losses_by_round_are_those_of_mllib(fitted):
         "metric_intervals",
         "metrics_report",
         "load_artifacts",
+        "prediction_detail",
     ],
 )
 def test_reports_on_whole_tables_build_no_vectors(spark, learnable_dir, without_vectors, name):
