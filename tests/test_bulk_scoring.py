@@ -101,6 +101,7 @@ def test_losses_by_round_are_those_of_mllib(fitted):
         "metrics_report",
         "load_artifacts",
         "prediction_detail",
+        "explain_requests",
     ],
 )
 def test_reports_on_whole_tables_build_no_vectors(spark, learnable_dir, without_vectors, name):

@@ -36,11 +36,7 @@ def leaves_by_tree(trees: Trees) -> list[list[Leaf]]:
 
 def leaf_tables(trees: Trees, encoder: Encoder) -> LeafTables:
     """The trees as tables over the encoder's `columns`."""
-    slots = [
-        (feature, shared)
-        for feature, name in enumerate(encoder.features)
-        for shared in encoder.slot_levels(name) or [None]
-    ]
+    slots = encoder.slots
 
     def condition(branch: Branch) -> Condition:
         feature, shared = slots[branch.input]

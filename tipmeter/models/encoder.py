@@ -56,6 +56,15 @@ class Encoder:
         one_hot = (name for name, levels in self.levels.items() for _ in range(_width(levels)))
         return [*NUMERIC_FEATURES, *one_hot]
 
+    @property
+    def slots(self) -> list[tuple[int, tuple[int, int | None] | None]]:
+        """For each slot, the number of its feature and any `slot_levels`."""
+        return [
+            (feature, shared)
+            for feature, name in enumerate(self.features)
+            for shared in self.slot_levels(name) or [None]
+        ]
+
     def slot_levels(self, feature: str) -> list[tuple[int, int | None]]:
         """For each one-hot slot of a feature, the numbers of the levels that are +1 and -1."""
         levels = self.levels.get(feature, [])

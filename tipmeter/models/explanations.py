@@ -1,11 +1,10 @@
 """Why a request got its scores: how far each feature moves them from those of the default ride."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +13,7 @@ from tipmeter import schemas
 from tipmeter.config import CLASSIFIER, FEATURES
 from tipmeter.models.boosting import StageModel
 from tipmeter.models.bulk import leaves_by_tree
-from tipmeter.models.encoder import VECTOR
+from tipmeter.models.encoder import Encoder
 from tipmeter.models.hurdle import HurdleModel, of_service
 from tipmeter.models.shapley import Branch, Leaf, TreeExplainer
 from tipmeter.operators.requests import FORM_DEFAULTS
@@ -50,34 +49,48 @@ def explain_scores(requests: DataFrame, models: Mapping[str, HurdleModel]) -> Da
 
 def _explain_stage(requests: DataFrame, model: StageModel) -> DataFrame:
     leaves, slots = _leaves(model)
-    slicer = VectorSlicer(inputCol=VECTOR, outputCol="used_slots", indices=slots)
-
-    def with_inputs(rows: DataFrame) -> DataFrame:
-        sliced = slicer.transform(model.encoder.encode(rows))
-        return sliced.withColumn("inputs", vector_to_array(F.col("used_slots")))
-
+    columns, slot_values = model.encoder.columns(), _slot_reader(model.encoder, slots)
     default_ride = constant_table(requests.sparkSession, [FORM_DEFAULTS], schemas.FEATURE_COLUMNS)
     slot_features = model.encoder.slot_features
     features = [FEATURES.index(slot_features[slot]) for slot in slots]
-    baseline = with_inputs(default_ride).select("inputs").first().inputs
+    (baseline,) = slot_values(default_ride.select(*columns).toArrow().columns)
     explainer = TreeExplainer(leaves, features, len(FEATURES), baseline)
 
     @F.arrow_udf("score double, contributions array<double>")
-    def explained(inputs: pa.Array) -> pa.Array:
-        scores, shares = explainer.explain(inputs.flatten().to_numpy().reshape(-1, len(slots)))
+    def explained(*inputs: pa.Array) -> pa.Array:
+        scores, shares = explainer.explain(slot_values(inputs))
         bounds = np.arange(len(scores) + 1, dtype=np.int32) * len(FEATURES)
-        columns = [pa.array(scores), pa.ListArray.from_arrays(bounds, shares.ravel())]
-        return pa.StructArray.from_arrays(columns, ["score", "contributions"])
+        fields = [pa.array(scores), pa.ListArray.from_arrays(bounds, shares.ravel())]
+        return pa.StructArray.from_arrays(fields, ["score", "contributions"])
 
     return (
-        with_inputs(requests)
-        .select("request_id", "taxi_type", explained("inputs").alias("explained"))
+        requests.select("request_id", "taxi_type", explained(*columns).alias("explained"))
         .select("*", "explained.*")
         .withColumns({"stage": F.lit(model.stage), "base_score": F.lit(explainer.base_score)})
         .select(*EXPLANATIONS.names)
     )
 
 
+def _slot_reader(encoder: Encoder, slots: Sequence[int]) -> Callable:
+    """A function from the encoder's `columns` to rows of these slots, which builds no vectors."""
+    owners, shared = zip(*map(encoder.slots.__getitem__, slots), strict=True)
+    plus, minus = np.array([pair or (None, None) for pair in shared], float).T
+    names, levels = encoder.features, encoder.levels
+    inputs = {name: np.array(encoder.level_inputs(name), float) for name in levels}
+
+    def input_of(name, column):
+        if name not in levels:
+            return np.asarray(column)
+        numbers = pc.index_in(column, pa.array(levels[name], column.type))
+        return inputs[name][numbers.fill_null(len(levels[name])).to_numpy()]
+
+    def slot_values(columns):
+        values = np.array(list(map(input_of, names, columns))).take(owners, axis=0).T
+        return np.where(np.isnan(plus), values, (values == plus).view(np.int8) - (values == minus))
+
+    return slot_values
+
+
 def _leaves(model: StageModel) -> tuple[list[Leaf], list[int]]:
     """The leaves of all trees, and the slot of the vector behind each input that they test."""
     # The classifier's trees add up to half the log-odds.

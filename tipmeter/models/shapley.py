@@ -62,6 +62,16 @@ class TreeExplainer:
         self._baseline_strays = self._strays(np.array([baseline]))
         self.base_score = float(self._values @ (self._baseline_strays[:, 0] == 0))
 
+        # By set of features: how many it has, and which is the first.
+        members = np.arange(1 << features)[:, None] >> np.arange(features) & 1
+        self._sizes = members.sum(axis=1).astype(np.uint8)
+        self._firsts = members.argmax(axis=1).astype(np.uint8)
+        # By a and b: the share of a leaf's value that each of the a features gets.
+        sizes = range(features + 1)
+        self._shares = 1 / np.array(
+            [[max(a, 1) * math.comb(a + b, a) for b in sizes] for a in sizes]
+        )
+
     def explain(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The score of each row of inputs, and its features' contributions."""
         parts = np.array_split(rows, 1 + len(rows) * len(self._values) // _CELLS_AT_ONCE)
@@ -78,17 +88,24 @@ class TreeExplainer:
         return strays
 
     def _explain(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        strays, bits = self._strays(rows), np.arange(self._features, dtype=np.uint16)[:, None]
-        leaves, owners = np.nonzero(strays & self._baseline_strays == 0)
-        gaining = (self._baseline_strays[leaves, 0] >> bits & 1).astype(bool)
-        losing = (strays[leaves, owners] >> bits & 1).astype(bool)
-        a, b = gaining.sum(axis=0), losing.sum(axis=0)
-        factorials = np.cumprod([1.0, *range(1, self._features + 1)])
-        passing = self._values[leaves] * factorials[a] * factorials[b] / factorials[a + b]
-        gains, losses = passing / np.maximum(a, 1), passing / np.maximum(b, 1)
-        contributions = [
-            np.bincount(owners, gains * gained - losses * lost, len(rows))
-            for gained, lost in zip(gaining, losing, strict=True)
-        ]
-        scores = np.bincount(owners, self._values[leaves] * (b == 0), len(rows))
-        return scores, np.column_stack(contributions)
+        strays = self._strays(rows)
+        reached = np.flatnonzero(strays & self._baseline_strays == 0)
+        leaves = reached // len(rows)
+        owners, values = reached - leaves * len(rows), self._values.take(leaves)
+        gaining, losing = self._baseline_strays.take(leaves), strays.take(reached)
+        a, b = self._sizes.take(gaining), self._sizes.take(losing)
+        state = a.astype(np.intp) * len(self._shares) + b
+        gains = self._by_feature(len(rows), owners, gaining, values * self._shares.take(state))
+        losses = self._by_feature(len(rows), owners, losing, values * self._shares.T.take(state))
+        return np.bincount(owners, values * (b == 0), len(rows)), gains - losses
+
+    def _by_feature(
+        self, rows: int, owners: np.ndarray, sets: np.ndarray, amounts: np.ndarray
+    ) -> np.ndarray:
+        """Per row and feature, the sum of the row's amounts whose set has that feature."""
+        totals, starts = np.zeros(rows * self._features), owners * self._features
+        while len(left := np.flatnonzero(sets > 0)):
+            starts, sets, amounts = (column.take(left) for column in (starts, sets, amounts))
+            np.add.at(totals, starts + self._firsts.take(sets), amounts)
+            sets &= sets - 1
+        return totals.reshape(rows, self._features)
