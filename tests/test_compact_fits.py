@@ -1,6 +1,7 @@
 """Fits that give each category one slot, which holds its level's mean target."""
 
 from dataclasses import replace
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tipmeter.errors import InputError
 from tipmeter.models import diagnostics
 from tipmeter.models.boosting import TARGETS, is_held_back
 from tipmeter.models.bundles import load_bundles, save_bundles
-from tipmeter.models.encoder import VECTOR
+from tipmeter.models.encoder import VECTOR, Encoder, learn_means
 from tipmeter.models.explanations import explain_scores
 from tipmeter.models.hurdle import fit_services, of_service
 from tipmeter.operators.holdout import temporal_holdout
@@ -49,6 +50,18 @@ def test_slots_hold_the_means_of_the_trips_that_the_trees_learn_from(yellow, com
             assert list(row[VECTOR]) == pytest.approx([*(row[n] for n in NUMERIC_FEATURES), *means])
 
 
+def test_means_are_exact_to_nine_places_without_decimal_arithmetic(spark, monkeypatch, capsys):
+    zone, target = (F.col("id") % 2).cast("string"), F.log1p("id") * 130 - 200
+    trips = spark.range(1000).select(zone.alias("pickup_zone"), target.alias("target"))
+    targets = [round(Decimal(repr(row.target)), 9) for row in trips.collect()]
+    collect = type(trips).collect
+    monkeypatch.setattr(type(trips), "collect", lambda rows: rows.explain() or collect(rows))
+    means = learn_means(Encoder({"pickup_zone": ["0", "1"]}), trips, "target", 0).means
+    assert means["pickup_zone"][:2] == [float(sum(targets[level::2])) / 500 for level in (0, 1)]
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "decimal" not in plan
+
+
 def test_compact_models_learn_the_rules_and_score_alike_once_saved(
     spark, yellow, compact, tmp_path
 ):

@@ -36,6 +36,9 @@ _LARGEST_NUMBER = 1e300
 # Up to this many slots cost less as single numbers than as a sparse vector.
 _NARROW_SLOTS = 8
 
+# Targets are summed in billionths, whose high and low bits are added apart so as not to overflow.
+_TARGET_UNITS, _LOW_BITS = 10**9, 20
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -157,16 +160,18 @@ def learn_means(encoder: Encoder, trips: DataFrame, target: str, prior_trips: in
     """The mean of a finite `target` for each level, over some of the encoder's own fit trips.
 
     Every level counts `prior_trips` more at the mean of all, so that a rare one stays near that
-    and one without trips gets it exactly. Decimal sums do not depend on the order of the trips.
+    and one without trips gets it exactly. Integer sums do not depend on the order of the trips.
     """
+    units = F.floor(F.col(target) * float(_TARGET_UNITS) + 0.5)
+    parts = {"_high": F.shiftright(units, _LOW_BITS), "_low": F.pmod(units, F.lit(1 << _LOW_BITS))}
     sums = (
-        feature_levels(trips, list(encoder.levels), keep=[target])
+        feature_levels(trips.withColumns(parts), list(encoder.levels), keep=list(parts))
         .groupBy("feature", "level_name")
-        .agg(F.count("*"), F.sum(F.col(target).cast("decimal(18, 9)")))
+        .agg(F.count("*"), *map(F.sum, parts))
     )
     seen: dict[str, dict[str, tuple[int, float]]] = defaultdict(dict)
-    for feature, level, count, total in sums.collect():
-        seen[feature][level] = count, float(total)
+    for feature, level, count, high, low in sums.collect():
+        seen[feature][level] = count, ((high << _LOW_BITS) + low) / _TARGET_UNITS
 
     def means(feature: str) -> list[float]:
         all_trips, grand_total = map(math.fsum, zip(*seen[feature].values(), strict=True))
