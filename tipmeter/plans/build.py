@@ -1,6 +1,6 @@
 """The offline build, from raw trips to a folder of artifacts, and the check of such a folder."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +52,12 @@ def build_artifacts(
         artifacts = ArtifactFolder(spark, path)
         table = store_training_table(data, folder, caps, seed)
 
-        def models_and_metrics() -> None:
-            models = publish_models(table, artifacts, replace(settings, seed=seed))
+        def metrics(models: Mapping[str, HurdleModel]) -> None:
             artifacts.write_metrics(service_metrics(table, models))
 
+        def models_and_metrics() -> None:
+            publish_models(table, artifacts, replace(settings, seed=seed), metrics)
+
         def summaries_and_notes() -> None:
             publish_summaries(table, sample_rows(table, seed=seed), artifacts)
             profile = dataset_profile(_file_counts(data, table, caps), data.lookup, caps or {})
@@ -77,11 +79,19 @@ def _file_counts(data: TripData, table: DataFrame, caps: Mapping[str, int] | Non
 
 
 def publish_models(
-    table: DataFrame, artifacts: ArtifactFolder, settings: BoostingSettings = DEFAULT_SETTINGS
+    table: DataFrame,
+    artifacts: ArtifactFolder,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    while_saving: Callable[[Mapping[str, HurdleModel]], None] = lambda models: None,
 ) -> dict[str, HurdleModel]:
-    """Fit each service on the fit months of a stored training table, and save its bundle."""
-    models = fit_services(temporal_holdout(table).fit, settings)
-    save_bundles(artifacts.spark, models, artifacts.path)
+    """Fit each service on the fit months of a stored training table, and save its bundle.
+
+    Saving leaves the executors nearly idle, so other work on the models can run `while_saving`.
+    """
+    spark, models = artifacts.spark, fit_services(temporal_holdout(table).fit, settings)
+    side_by_side(
+        spark, lambda: save_bundles(spark, models, artifacts.path), lambda: while_saving(models)
+    )
     return models
 
 
