@@ -1,13 +1,12 @@
 """Stored tables that a stream keeps current, exactly once across restarts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tipmeter.operators.reshape import union_all
 from tipmeter.runtime import filesystem
 from tipmeter.runtime.concurrency import concurrently
 from tipmeter.runtime.scratch import constant_table, store, work_folder
@@ -144,20 +143,26 @@ class DatedTable(UpsertedTable):
 
     def read(self) -> DataFrame:
         months = filesystem.list_folder(self._spark, self._table)
-        nothing = constant_table(self._spark, [], self._rows.schema)
-        return union_all([nothing, *(self._month(month.name).read("rows") for month in months)])
+        return self._read_months(month.name for month in months)
+
+    def _read_months(self, names: Iterable[str]) -> DataFrame:
+        """One scan, however many months there are."""
+        paths = [path for name in names if (path := self._month(name).path("rows"))]
+        if not paths:
+            return constant_table(self._spark, [], self._rows.schema)
+        return self._spark.read.schema(self._rows.schema).parquet(*paths)
 
     def _upsert(self, changed: DataFrame, _batch_id: int) -> None:
         month = F.concat_ws("-", F.year(self._key[-1]), F.month(self._key[-1]))
         with work_folder(self._spark, "changes") as folder:
             changed = store(changed, f"{folder}/rows")
+            touched = [row[0] for row in changed.select(month).distinct().collect()]
+            merged = upsert(self._read_months(touched), changed, self._key)
+            merged = store(merged, f"{folder}/merged")
 
             def rewrite(name: str) -> None:
-                stored = self._month(name)
-                rows = upsert(stored.read("rows"), changed.where(month == name), self._key)
-                stored.commit(rows=rows)
+                self._month(name).commit(rows=merged.where(month == name))
 
-            touched = [row[0] for row in changed.select(month).distinct().collect()]
             concurrently(self._spark, rewrite, touched)
 
     def _month(self, name: str) -> Snapshots:

@@ -14,7 +14,7 @@ from tipmeter.functions.features import in_test_months, is_tipped, pickup_date
 from tipmeter.functions.measures import tip_measures, tipped_count, trip_count
 from tipmeter.functions.scores import log_tip_error, predicts_tip, root_mean_square
 from tipmeter.models.hurdle import HurdleModel
-from tipmeter.models.scoring import score_by_service
+from tipmeter.models.scoring import score_in_one_pass
 from tipmeter.operators.model_table import clean_trips, model_table, with_zone_names
 from tipmeter.streaming.sinks import AppendedTable, DatedTable, LiveTable, UpsertedTable
 
@@ -51,7 +51,7 @@ def live_model_monitor(
     key = ("taxi_type", "pickup_date")
     unseen = with_zone_names(clean_trips(raw_trips.where(in_test_months())), lookup)
     days = (
-        score_by_service(unseen, models, in_bulk=True)
+        score_in_one_pass(unseen, models)
         .groupBy("taxi_type", pickup_date())
         .agg(
             trip_count(),
